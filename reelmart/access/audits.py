@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.access.privileges import held_privileges, memberships, runnable_routines, with_permission
 from reelmart.operators.graphs import shortest_paths
+from reelmart.session import concurrently
 from reelmart.sources.operational import Source
 
 _RIGHT = ["principal", "routine_name"]
@@ -33,7 +34,8 @@ def revoke_impact(spark: SparkSession, source_dir: str, role: str = "manager") -
     source = Source(spark, source_dir)
     rules = source["access_rule"]
     names_role = F.col("principal").eqNullSafe(role) | F.col("parent_role").eqNullSafe(role)
-    before, after = runnable_routines(rules), runnable_routines(rules.where(~names_role))
+    remaining = rules.where(~names_role)
+    before, after = concurrently(spark, lambda: runnable_routines(rules), lambda: runnable_routines(remaining))
     lost = before.where(F.col("principal") != role).join(after, _RIGHT, "left_anti")
     return lost.join(_call_counts(source), _RIGHT, "left").fillna({"calls": 0})
 

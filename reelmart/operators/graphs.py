@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from reelmart.operators.lookups import lookup, with_group_totals
 from reelmart.sources.scratch import materialize, materialize_and_measure
 
+SHORTCUTS_PER_NODE = 16
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(node, ancestor, hops)`` for every pair that one or more edges connect.
@@ -34,16 +36,13 @@ def inherit(edges: DataFrame, holdings: DataFrame) -> DataFrame:
     """The distinct ``(node, item)`` pairs in which the node or any ancestor holds the item.
 
     Items travel along the edges, so the work follows the size of the result and not the number of
-    ancestors, which is quadratic on a long chain or a large cycle. Each node also keeps one shortcut
-    to an ancestor that is twice as far after every pass, so a chain takes logarithmically many.
+    ancestors, which is quadratic on a long chain or a large cycle. Each node also keeps a few shortcuts
+    to ancestors that are twice as far after every pass. They only save passes; the edges alone decide.
     """
-    edges = edges.where("node <> parent")
     inner = materialize(_inner_edges(edges))
-    onward = inner.join(inner.select(F.col("node").alias("parent")), "parent", "left_semi")
-    shortcuts = onward.groupBy("node").agg(F.min("parent").alias("shortcut"))
     # A row of the state gives its node either an item or a shortcut.
-    start = holdings.distinct().unionByName(shortcuts, allowMissingColumns=True)
-    state, held = materialize_and_measure(start, F.count("item"))
+    start = holdings.unionByName(inner.withColumnRenamed("parent", "shortcut"), allowMissingColumns=True)
+    state, held = materialize_and_measure(_condensed(start), F.count("item"))
     held_before = 0
     while held > held_before:
         held_before = held
@@ -85,12 +84,18 @@ def _shortest(paths: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _pass_down(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Give each node the items of its parents, and both the items and the shortcut of its shortcut."""
+    """Give each node the items of its parents, and both the items and the shortcuts of its shortcuts."""
     jumps = state.where("shortcut IS NOT NULL").selectExpr("node", "shortcut AS parent", "true AS is_jump")
     links = edges.withColumn("is_jump", F.lit(False)).unionByName(jumps)
     offered = links.join(state.withColumnRenamed("node", "parent"), "parent")
     gained = offered.where("item IS NOT NULL OR is_jump").select(*state.columns)
-    return state.where("item IS NOT NULL").unionByName(gained).distinct()
+    return _condensed(state.where("item IS NOT NULL").unionByName(gained))
+
+
+def _condensed(state: DataFrame) -> DataFrame:
+    """Each node's distinct items, and a bounded choice of its shortcuts."""
+    slot = F.pmod(F.xxhash64("shortcut"), F.lit(SHORTCUTS_PER_NODE))
+    return state.groupBy("node", "item", slot).agg(F.min("shortcut").alias("shortcut")).select(*state.columns)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

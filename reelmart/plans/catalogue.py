@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookups import lookup
 from reelmart.sources.operational import Source
 
 
@@ -20,4 +21,4 @@ def main_category() -> Column:
 def film_credits(source: Source) -> DataFrame:
     """``actor_id``, ``film_id`` and the actor's names for each credit whose film and actor exist."""
     pairs = source["film_actor"].select("actor_id", "film_id")
-    return pairs.join(source["film"], "film_id", "left_semi").join(source["actor"], "actor_id")
+    return lookup(pairs.join(source["film"], "film_id", "left_semi"), source["actor"], ["actor_id"], "inner")

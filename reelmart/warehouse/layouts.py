@@ -32,13 +32,21 @@ class Layout:
     def __getitem__(self, name: str) -> Table:
         return {table.name: table for table in self.tables}[name]
 
-    def with_parents(self, *names: str) -> list[Table]:
-        """The named tables and all that they depend on, in load order."""
-        needed = {self[name].name for name in names}
+    def load_stages(self, *names: str) -> list[list[Table]]:
+        """The named tables and their parents, or all tables, in load order.
+
+        They are grouped into stages whose tables depend on earlier stages only.
+        """
+        needed = {self[name].name for name in names} or {table.name for table in self.tables}
         for table in reversed(self.tables):
             if table.name in needed:
                 needed.update(table.constraints.parents.values())
-        return [table for table in self.tables if table.name in needed]
+        stages: list[list[Table]] = [[]]
+        for table in (table for table in self.tables if table.name in needed):
+            if any(other.name in table.constraints.parents.values() for other in stages[-1]):
+                stages.append([])
+            stages[-1].append(table)
+        return stages
 
 
 _CATEGORY = Table(

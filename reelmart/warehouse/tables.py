@@ -1,6 +1,7 @@
 """A stored warehouse: create it, load it, read it, drop it."""
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from reelmart.errors import LocationError
 from reelmart.functions.money import TOTAL, sum_amounts
 from reelmart.operators.changes import insert_returning, project_to_schema
 from reelmart.operators.constraints import with_reasons
+from reelmart.session import concurrently
 from reelmart.sources.operational import Source
 from reelmart.sources.table_store import TableStore, Transaction
 from reelmart.warehouse.layouts import Layout, Table
@@ -25,8 +27,8 @@ class StrictOutcome(NamedTuple):
 class Warehouse:
     """The tables of one layout in a ``TableStore``.
 
-    Rows are only ever added, each with the number of its ``load_run``. Tables are published one at a
-    time, parents first, so a load that stops anywhere is finished by running it again.
+    Rows are only ever added, each with the number of its ``load_run``. Parents are published before
+    their children, so a load that stops anywhere is finished by running it again.
     """
 
     def __init__(self, store: TableStore, layout: Layout):
@@ -78,31 +80,11 @@ class Warehouse:
         Refused rows replace the table's quarantine. They are tried again by every load, so they move
         into the table once the source is put right.
         """
-        run = self.next_run()
-        for table in self.layout.with_parents(*names) if names else self.layout.tables:
-            judged = self._judge(table, source).withColumn("table_name", F.lit(table.name))
-            columns = {**_stored_columns(table), "table_name": "string", "reason": "string"}
-            rows = project_to_schema(self._finish(table, judged, run), columns)
-            with self.store.transaction() as change:
-                change.marks["load_run"] = run
-                change.drop(_quarantine(table.name))
-                change.create(_quarantine(table.name), _ddl(columns))
-                change.append_split(rows, F.isnull("reason"), into=table.name, otherwise=_quarantine(table.name))
+        self._in_stages(self._load_table, source, names)
 
     def load_strictly(self, source: Source) -> list[StrictOutcome]:
         """Load each table whole, or not at all if any new row breaks a constraint; then try the next."""
-        run = self.next_run()
-        outcomes = []
-        for table in self.layout.tables:
-            verdicts = self._judge(table, source).withColumn("bad", F.isnotnull("reason"))
-            if self.layout.skips_conflicts:
-                verdicts = verdicts.groupBy(*table.constraints.key).agg(F.bool_or("bad").alias("bad"))
-            candidates, bad = verdicts.agg(F.count("*"), F.count_if("bad")).first()
-            if candidates and not bad:
-                with self.store.transaction() as change:
-                    self.append(change, table.name, table.new_rows(source, self.read(table.name)), run)
-            outcomes.append(StrictOutcome(table.name, candidates, bad, 0 if bad else candidates))
-        return outcomes
+        return self._in_stages(self._load_table_strictly, source, ())
 
     def refresh(self, source: Source, *names: str) -> None:
         """Add what the named tables lack, in the order given, without consulting the other tables.
@@ -127,6 +109,31 @@ class Warehouse:
     def next_run(self) -> int:
         return self.store.marks.get("load_run", 0) + 1
 
+    def _in_stages(self, load_table: Callable, source: Source, names: Sequence[str]) -> list:
+        run = self.next_run()
+        results = []
+        for stage in self.layout.load_stages(*names):
+            with self.store.transaction() as change:
+                change.marks["load_run"] = run
+                results += concurrently(source.spark, *(partial(load_table, change, t, source, run) for t in stage))
+        return results
+
+    def _load_table(self, change: Transaction, table: Table, source: Source, run: int) -> None:
+        judged = self._judge(table, source).withColumn("table_name", F.lit(table.name))
+        columns = {**_stored_columns(table), "table_name": "string", "reason": "string"}
+        rows = project_to_schema(self._finish(table, judged, run), columns)
+        change.drop(_quarantine(table.name))
+        change.append_split(rows, F.isnull("reason"), into=table.name, otherwise=_quarantine(table.name))
+
+    def _load_table_strictly(self, change: Transaction, table: Table, source: Source, run: int) -> StrictOutcome:
+        verdicts = self._judge(table, source).withColumn("bad", F.isnotnull("reason"))
+        if self.layout.skips_conflicts:
+            verdicts = verdicts.groupBy(*table.constraints.key).agg(F.bool_or("bad").alias("bad"))
+        candidates, bad = verdicts.agg(F.count("*"), F.count_if("bad")).first()
+        if candidates and not bad:
+            self.append(change, table.name, table.new_rows(source, self.read(table.name)), run)
+        return StrictOutcome(table.name, candidates, bad, 0 if bad else candidates)
+
     def _judge(self, table: Table, source: Source) -> DataFrame:
         loaded_columns = (name for name in table.columns if name != table.serial)
         rows = table.new_rows(source, self.read(table.name)).select(*loaded_columns)
