@@ -20,6 +20,7 @@ from reelmart.plans.catalogue import main_category
 from reelmart.sources.operational import Source
 from reelmart.sources.scratch import materialize
 
+CATALOGUE = "all"
 # How much the whole catalogue counts beside a customer's own shelves.
 CATALOGUE_WEIGHT = 0.1
 # Renters added to each shelf's total, so that a film does not stand out just because its shelf is bare.
@@ -33,30 +34,27 @@ def recommend_films(
     picks = materialize(shelf_picks(Source(spark, source_dir), cutoff))
     popularity = picks.groupBy("shelf", "film_id").agg(F.count("*").alias("renters"))
     charts = assign_keys(popularity, "position", ["shelf", F.desc("renters"), "film_id"])
-    seen = picks.where("shelf.section.is_catalogue")
+    offers = _positions_to_try(picks, charts, places).join(charts, "position")
+    # Seen films go through the same aggregate, as rows without a score, which saves an anti-join.
+    seen = picks.where(F.col("shelf") == CATALOGUE).select("customer_id", "film_id")
     scored = (
-        _positions_to_try(picks, charts, places)
-        .join(charts, "position")
+        offers.selectExpr("customer_id", "film_id", "weight * renters AS score")
+        .unionByName(seen, allowMissingColumns=True)
         .groupBy("customer_id", "film_id")
-        .agg(F.max(F.col("weight") * F.col("renters")).alias("score"))
-        .join(seen, ["customer_id", "film_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "film_id"], places)
     return best.select("customer_id", "place", "film_id", "score")
 
 
 def shelf_picks(source: Source, cutoff: Moment) -> DataFrame:
-    """Each distinct customer, film and shelf: the one that the copy stands on, and the catalogue."""
-    categories = source["film"].select("film_id", main_category()["category_id"].alias("category_id"))
-    copies = source["inventory"].join(categories, "film_id")
+    """Each distinct customer, film and ``shelf``, with the ``section`` that holds its category's shelves."""
+    sections = source["film"].select("film_id", F.concat_ws("", main_category()["category_id"]).alias("section"))
+    copies = source["inventory"].join(sections, "film_id").withColumn("shelf", F.concat_ws("@", "section", "store_id"))
     rentals = source["rental"].where(F.isnotnull("customer_id") & (F.col("rental_date") < timestamp(cutoff)))
-    shelves = "stack(2, false, category_id, store_id, true, NULL, NULL) AS (is_catalogue, category_id, store_id)"
-    return (
-        rentals.join(copies, "inventory_id")
-        .selectExpr("customer_id", "film_id", shelves)
-        .distinct()
-        .selectExpr("customer_id", "film_id", "struct(struct(is_catalogue, category_id) AS section, store_id) AS shelf")
-    )
+    both = f"stack(2, section, shelf, '{CATALOGUE}', '{CATALOGUE}') AS (section, shelf)"
+    return rentals.join(copies, "inventory_id").selectExpr("customer_id", "film_id", both).distinct()
 
 
 def _positions_to_try(picks: DataFrame, charts: DataFrame, places: int) -> DataFrame:
@@ -67,11 +65,9 @@ def _positions_to_try(picks: DataFrame, charts: DataFrame, places: int) -> DataF
     shelves = charts.groupBy("shelf").agg(
         F.min("position").alias("top"), F.count("*").alias("films"), F.sum("renters").alias("all_renters")
     )
-    habits = picks.groupBy("customer_id", "shelf").agg(F.count("*").alias("taken"))
-    habits = with_group_totals(
-        habits.withColumn("section", F.col("shelf.section")), ["customer_id", "section"], F.sum("taken").alias("seen")
-    )
-    emphasis = F.when(F.col("section.is_catalogue"), CATALOGUE_WEIGHT).otherwise(1.0)
+    habits = picks.groupBy("customer_id", "section", "shelf").agg(F.count("*").alias("taken"))
+    habits = with_group_totals(habits, ["customer_id", "section"], F.sum("taken").alias("seen"))
+    emphasis = F.when(F.col("shelf") == CATALOGUE, CATALOGUE_WEIGHT).otherwise(1.0)
     reach = lookup(habits, shelves, ["shelf"]).select(
         "customer_id",
         "top",

@@ -14,13 +14,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark splits a skewed join only when both sides come straight from a shuffle and the next step
     does not rely on the join's partitioning. A plain join misses that when ``table`` was just grouped
-    by the key, or when the result is grouped by it next. A null-safe comparison is partitioned on
-    other expressions, so it gets shuffles of its own. Null keys still match nothing.
+    by the key, or when the result is grouped by it next. Here the join compares ``greatest(key, key)``,
+    which is the key but does not look like it to the planner, so it always gets shuffles of its own.
     """
     renamed = {key: f"_matched_{key}" for key in keys}
-    known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(renamed)
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(known, same_key, how).drop(*renamed.values())
+    same = (f"greatest({key}, {key}) = greatest({other}, {other})" for key, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how).drop(*renamed.values())
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

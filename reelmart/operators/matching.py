@@ -1,6 +1,8 @@
 """Many wildcard searches against many texts, as an equi-join."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import literal_runs, search_regex_sql
@@ -22,30 +24,31 @@ def search_join(searches: DataFrame, search: str, rows: DataFrame, text: str) ->
     filed, lengths = materialize_and_measure(
         _file_searches(searches, search, folded), F.collect_set(F.char_length("_fragment"))
     )
-    fragments = F.concat(*(_fragments(F.col("_folded"), length) for length in sorted(lengths) or [0]))
-    offered = folded.withColumn("_fragment", F.explode(F.array_distinct(fragments)))
+    first_occurrence = "char_length(_fragment) = _length AND instr(_folded, _fragment) = _start"
     # Most searches hold no wildcard, and a substring test is far cheaper than a regular expression.
     is_match = "IF(_plain IS NULL, _folded RLIKE _regex, contains(_folded, _plain))"
-    return offered.join(filed, "_fragment").where(is_match).select(*searches.columns, *rows.columns)
+    candidates = _with_fragments(folded, "_folded", lengths or [0]).join(filed, "_fragment")
+    return candidates.where(f"IF({first_occurrence}, {is_match}, false)").select(*searches.columns, *rows.columns)
 
 
 def _file_searches(searches: DataFrame, search: str, folded: DataFrame) -> DataFrame:
-    fragment = F.explode(F.array_distinct(_fragments(F.col("_folded"), FRAGMENT_LENGTH)))
-    frequencies = folded.select(fragment.alias("_fragment")).groupBy("_fragment").agg(F.count("*").alias("_rows"))
-    choices = F.flatten(F.transform(literal_runs(search), lambda run: _fragments(run, FRAGMENT_LENGTH)))
-    options = searches.withColumn("_fragment", F.explode(F.array_append(choices, "")))
-    longest_then_rarest = [F.char_length("_fragment").desc(), F.asc_nulls_first("_rows"), "_fragment"]
-    return first_per_key(lookup(options, frequencies, ["_fragment"]), [search], longest_then_rarest).withColumns(
-        {
-            "_plain": F.when(~F.col(search).rlike(r"[%_\\]"), F.lower(search)),
-            "_regex": F.expr(search_regex_sql(search)),
-        }
+    frequencies = _with_fragments(folded, "_folded", [FRAGMENT_LENGTH]).groupBy("_fragment").count()
+    runs = searches.withColumn("_run", F.explode(F.array_append(literal_runs(search), "")))
+    options = lookup(_with_fragments(runs, "_run", [FRAGMENT_LENGTH]), frequencies, ["_fragment"])
+    longest_then_rarest = [F.char_length("_fragment").desc(), F.asc_nulls_first("count"), "_fragment"]
+    return first_per_key(options, [search], longest_then_rarest).select(
+        *searches.columns,
+        "_fragment",
+        F.when(~F.col(search).rlike(r"[%_\\]"), F.lower(search)).alias("_plain"),
+        F.expr(search_regex_sql(search)).alias("_regex"),
     )
 
 
-def _fragments(text: Column, length: int) -> Column:
-    """Every stretch of ``length`` characters in a text, or the text itself if it is shorter."""
-    if length == 0:
-        return F.array(F.lit(""))
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.substring(text, start, length))
+def _with_fragments(rows: DataFrame, text: str, lengths: Sequence[int]) -> DataFrame:
+    """One row per ``_fragment`` of each length and its ``_start``. A shorter text is its own fragment."""
+    return (
+        rows.withColumn("_length", F.explode(F.lit(list(lengths))))
+        .selectExpr("*", f"explode(sequence(1, greatest(char_length({text}) - _length + 1, 1))) AS _start")
+        .where("_length > 0 OR _start = 1")
+        .withColumn("_fragment", F.expr(f"substring({text}, _start, _length)"))
+    )

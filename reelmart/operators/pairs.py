@@ -1,15 +1,15 @@
-"""Pairs of items that share at least two baskets, found without pairing up whole baskets.
+"""Pairs of items that share at least two baskets, counted exactly, without pairing up large baskets.
 
-Such a pair and two of its baskets form a four-cycle between items and baskets. Following Chiba and
-Nishizeki, "Arboricity and Subgraph Listing Algorithms" (1985), each membership is expanded on its
-cheaper side only:
+In a basket of a few items, each has only a few partners. Larger baskets follow Chiba and Nishizeki,
+"Arboricity and Subgraph Listing Algorithms" (1985): a pair and two of its baskets form a four-cycle,
+and each membership is expanded on its cheaper side only.
 
 * An item that is in at least as many baskets as this basket has items *leads* in it, and is paired
   with the basket's rarer items.
 * Any other item looks up its own few baskets instead. Two such items are paired only once they have
   met in a second basket, so they are certain to be in the result.
 
-A huge basket therefore costs about its own size plus its share of the result, and counts are exact.
+A huge basket therefore costs about its own size plus its share of the result.
 """
 
 from collections.abc import Sequence
@@ -17,52 +17,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.lookups import with_group_totals
+from reelmart.operators.lookups import lookup, with_group_totals
 from reelmart.sources.scratch import materialize, materialize_and_measure
 
+SMALL_BASKET = 32
 PARTNERS_PER_TILE = 500
 
 
-def repeated_pairs(memberships: DataFrame, partners_per_tile: int = PARTNERS_PER_TILE) -> DataFrame:
-    """``(item_a, item_b, baskets, lift)`` from ``(basket, item)`` rows, with ``item_a`` the lower.
+def repeated_pairs(
+    picks: DataFrame, basket: Sequence[str], small_basket: int = SMALL_BASKET, tile: int = PARTNERS_PER_TILE
+) -> DataFrame:
+    """``(item_a, item_b, baskets, lift)`` from rows with an ``item`` and the ``basket`` columns, none null.
 
-    ``lift`` is how many times more often the two share a basket than independent items would.
+    ``item_a`` is the lower. ``lift`` is how many times more often the two meet than independent items would.
     """
-    distinct = materialize(memberships.distinct())
-    sized = with_group_totals(distinct, ["basket"], F.count("*").alias("size"), F.min("item").alias("first_item"))
-    members, all_baskets = materialize_and_measure(
-        with_group_totals(sized, ["item"], F.count("*").alias("frequency")),
-        F.count_if(F.col("item") == F.col("first_item")),
+    basket = list(basket)
+    members = materialize(picks.select(*basket, "item").distinct())
+    frequencies = materialize(members.groupBy("item").agg(F.count("*").alias("frequency")))
+    is_large = F.col("size") > small_basket
+    large, (all_baskets, large_baskets) = materialize_and_measure(
+        members.groupBy(*basket).agg(F.count("*").alias("size")), F.array(F.count("*"), F.count_if(is_large)), is_large
     )
-    # Comparing this struct orders the items from rare to frequent.
-    ranked = F.struct("frequency", "item").alias("ranked")
-    members = members.where("size > 1 AND frequency > 1").select("basket", "item", "size", ranked)
-    leads = F.col("ranked.frequency") >= F.col("size")
-    led = _pair_up(members.where(leads), members, ["basket"], partners_per_tile)
-    confirmed = _pairs_met_elsewhere(members.where(~leads), members, partners_per_tile)
-    counted = led.unionByName(confirmed).groupBy("high", "low").agg(F.count("*").alias("baskets"))
-    expected = F.col("high.frequency").cast("double") * F.col("low.frequency")
-    return counted.where("baskets > 1").select(
-        F.least("high.item", "low.item").alias("item_a"),
-        F.greatest("high.item", "low.item").alias("item_b"),
-        "baskets",
-        (F.col("baskets") * float(all_baskets) / expected).alias("lift"),
+    meetings = _meetings_in_small(members.join(large, basket, "left_anti") if large_baskets else members, basket)
+    if large_baskets:
+        crowded = materialize(members.join(large, basket).join(frequencies, "item").where("frequency > 1"))
+        meetings = meetings.unionByName(_meetings_in_large(crowded, members, basket, tile))
+    return (
+        meetings.groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("baskets"))
+        .where("baskets > 1")
+        .join(frequencies.toDF("item_a", "frequency_a"), "item_a")
+        .join(frequencies.toDF("item_b", "frequency_b"), "item_b")
+        .selectExpr("item_a", "item_b", "baskets", f"{all_baskets}D * baskets / (1D * frequency_a * frequency_b) AS lift")
     )
 
 
-def _pairs_met_elsewhere(followers: DataFrame, members: DataFrame, partners_per_tile: int) -> DataFrame:
-    """Within each basket, the pairs of ``followers`` that share some other basket too."""
-    elsewhere = members.select("item", F.col("basket").alias("other"))
-    overlaps = followers.drop("size").join(elsewhere, "item").where("basket <> other")
-    sized = with_group_totals(overlaps, ["basket", "other"], F.count("*").alias("size"))
-    shared = materialize(sized.where("size > 1"))
-    return _pair_up(shared, shared, ["basket", "other"], partners_per_tile).distinct()
+def _meetings_in_small(members: DataFrame, basket: list[str]) -> DataFrame:
+    lower, higher = (members.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
+    return lower.join(higher, basket).where("item_a < item_b").select("item_a", "item_b")
 
 
-def _pair_up(highs: DataFrame, lows: DataFrame, group: Sequence[str], partners_per_tile: int) -> DataFrame:
-    """Join each of ``highs`` to the rarer ``lows`` of its group. Large groups are cut into tiles."""
-    tiles = F.ceil(F.col("size") / partners_per_tile)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    high = highs.select(*group, every_tile.alias("tile"), F.col("ranked").alias("high"))
-    low = lows.select(*group, F.pmod(F.xxhash64("item"), tiles).alias("tile"), F.col("ranked").alias("low"))
-    return high.join(low, [*group, "tile"]).where("high > low").select("basket", "high", "low")
+def _meetings_in_large(crowded: DataFrame, members: DataFrame, basket: list[str], tile: int) -> DataFrame:
+    """One row per large basket and pair in it, leaving out only pairs that meet nowhere else."""
+    led = _pair_up(crowded.where("frequency >= size"), crowded, basket, tile)
+    other = [f"other_{name}" for name in basket]
+    elsewhere = members.toDF(*other, "item")
+    overlaps = lookup(crowded.where("frequency < size").drop("size"), elsewhere, ["item"], "inner").where(
+        " OR ".join(f"{name} <> other_{name}" for name in basket)
+    )
+    shared = materialize(with_group_totals(overlaps, basket + other, F.count("*").alias("size")).where("size > 1"))
+    confirmed = _pair_up(shared, shared, basket + other, tile).drop(*other).distinct()
+    return led.unionByName(confirmed).select("item_a", "item_b")
+
+
+def _pair_up(leaders: DataFrame, partners: DataFrame, group: list[str], tile: int) -> DataFrame:
+    """Join each leader to the rarer partners in its group. A large group is cut into tiles of partners."""
+    tiles = f"ceil(size / {tile})"
+    high = leaders.selectExpr(*group, f"explode(sequence(0, {tiles} - 1)) AS tile", "struct(frequency, item) AS high")
+    low = partners.selectExpr(*group, f"pmod(xxhash64(item), {tiles}) AS tile", "struct(frequency, item) AS low")
+    pairs = high.join(low, [*group, "tile"]).where("high > low")
+    return pairs.selectExpr(*group, "least(high.item, low.item) AS item_a", "greatest(high.item, low.item) AS item_b")

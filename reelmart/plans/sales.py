@@ -27,16 +27,15 @@ def returned_rentals(source: Source) -> DataFrame:
 def join_rental_facts(source: Source, payments: DataFrame) -> DataFrame:
     """Give rows that name a ``rental_id`` its film, store and time; drop those that can be no sale.
 
-    The time dimension is keyed by the rental, so it comes from the same scan and needs no join. Only
-    the date crosses the shuffles; its parts are added afterwards.
+    The time dimension is keyed by the rental, so it comes from the same scan and needs no join. The
+    payments are joined first, so that a small batch of them drags no other rentals through the rest.
     """
-    rentals = (
-        returned_rentals(source)
-        .join(staff_stores(source), "staff_id")
+    rentals = returned_rentals(source).select("rental_id", "inventory_id", "staff_id", "return_day")
+    return (
+        payments.join(rentals.join(staff_stores(source), "staff_id"), "rental_id")
         .join(film_copies(source), "inventory_id")
-        .select("rental_id", "film_id", "store_id", "return_day")
+        .withColumns({"time_id": F.col("rental_id"), **date_parts("return_day")})
     )
-    return payments.join(rentals, "rental_id").withColumns({"time_id": F.col("rental_id"), **date_parts("return_day")})
 
 
 def sales(source: Source) -> DataFrame:

@@ -59,8 +59,8 @@ def films_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     source = Source(spark, source_dir)
     rentals = source["rental"].dropna(subset=["customer_id", "staff_id", "rental_date"])
-    basket = F.struct("customer_id", "staff_id", calendar_date("rental_date").alias("day"))
-    memberships = rentals.join(film_copies(source), "inventory_id").select(
-        basket.alias("basket"), F.col("film_id").alias("item")
+    picks = rentals.join(film_copies(source), "inventory_id").select(
+        "customer_id", "staff_id", calendar_date("rental_date").alias("day"), F.col("film_id").alias("item")
     )
-    return repeated_pairs(memberships).withColumnsRenamed({"item_a": "film_a", "item_b": "film_b"})
+    pairs = repeated_pairs(picks, basket=["customer_id", "staff_id", "day"])
+    return pairs.withColumnsRenamed({"item_a": "film_a", "item_b": "film_b"})

@@ -42,10 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and take one aggregate of the rows in the same pass."""
+def materialize_and_measure(rows: DataFrame, measure: Column, keep: Column | None = None) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, and take one aggregate of all rows in the same pass.
+
+    With ``keep``, only the rows for which it holds are stored.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
+    measured = rows.observe(observation, measure.alias("value"))
+    stored = materialize(measured if keep is None else measured.where(keep))
     return stored, observation.get["value"]
 
 
