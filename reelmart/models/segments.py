@@ -32,7 +32,8 @@ def customer_segments(
         for name, (mean, spread) in zip(MEASURES, scales, strict=True)
     )
     points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01, solver="row").fit(points)
     spending = [centre[MEASURES.index("paid")] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

@@ -61,10 +61,12 @@ def star_credits(source: Source, stored: DataFrame) -> DataFrame:
 def star_sales(source: Source, stored: DataFrame) -> DataFrame:
     """One row per rental. Its further payments are key conflicts; the lowest amount survives.
 
-    Payments without an amount give the rental a row of their own, so that the checks see them.
+    Payments without an amount give the rental a row of their own, stored or not, so that the checks see them.
     """
-    per_rental = source["payment"].groupBy("rental_id", F.isnull("amount")).agg(F.min("amount").alias("amount"))
-    return join_rental_facts(source, insert_missing(stored, per_rental.select("rental_id", "amount"), ["rental_id"]))
+    payments = source["payment"].select("rental_id", "amount")
+    lowest = payments.dropna().groupBy("rental_id").agg(F.min("amount").alias("amount"))
+    blank = payments.where("amount IS NULL").distinct()
+    return join_rental_facts(source, insert_missing(stored, lowest, ["rental_id"]).unionByName(blank))
 
 
 def _stores_with_country(source: Source) -> DataFrame:

@@ -1 +1,5 @@
 """Test data and slow but obvious versions of the jobs. Every name, address and contact here is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.tables")

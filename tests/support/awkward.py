@@ -85,20 +85,23 @@ class _Maker:
             }
             for film in self.ids["film"]
         ]
+        films[3].update(title="Action Hero", rental_rate="4.99", categories=[{"category_id": 1, "category_name": "Heist"}])
         pairs = {(self.link("actor") or 1, self.link("film") or 1): self.moment() for _ in range(200)}
+        copies = [
+            {
+                "inventory_id": copy,
+                "film_id": self.link("film"),
+                "store_id": self.link("store"),
+                "last_update": self.pick((None, self.moment())),
+            }
+            for copy in self.ids["inventory"]
+        ]
+        copies[3].update(film_id=films[3]["film_id"])
         return {
             "film": films,
             "actor": [{"actor_id": actor, **self.names()} for actor in self.ids["actor"]],
             "film_actor": [{"actor_id": a, "film_id": f, "last_update": at} for (a, f), at in pairs.items()],
-            "inventory": [
-                {
-                    "inventory_id": copy,
-                    "film_id": self.link("film"),
-                    "store_id": self.link("store"),
-                    "last_update": self.pick((None, self.moment())),
-                }
-                for copy in self.ids["inventory"]
-            ],
+            "inventory": copies,
         }
 
     def categories(self, size: int) -> list[dict]:
@@ -132,6 +135,10 @@ class _Maker:
             }
             for rental, start in started.items()
         ]
+        # The most paid rental is a sale, and many of those that return calls name are open.
+        rentals[3].update(return_date=self.moment(), staff_id=self.ids["staff"][3], inventory_id=self.ids["inventory"][3])
+        for rental in rentals[20:50]:
+            rental["return_date"] = None
         payments = [
             {
                 "rental_id": rental,
@@ -152,7 +159,7 @@ class _Maker:
             {
                 "request_id": request,
                 "request_type": self.pick((*ROUTINES, *ROUTINES, "register_return", "close_till", "unknown", None)),
-                "caller": self.pick((*_PRINCIPALS, "stranger", None)),
+                "caller": self.pick((*_PRINCIPALS, "deputy", "deputy", "senior", "stranger", None)),
                 "called_at": self.moment("2024-01-01", "2024-01-20", "2023-03-12 02:30"),
                 **self.person(),
                 **self.parties(),
@@ -189,7 +196,12 @@ class _Maker:
             for _ in range(80)
         ]
         listed = [{"entry_type": "object", "object_kind": kind, "object_name": name} for kind, name in objects]
-        return members + grants + listed
+        # One login has its rights through the manager alone, and one has a second path to some of them.
+        logins = [
+            {"entry_type": "member", "principal": login, "parent_role": role}
+            for login, role in (("deputy", "manager"), ("senior", "manager"), ("senior", "team 0"))
+        ]
+        return members + logins + grants + listed
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         repeated = rows + self.random.choices(rows, k=len(rows) // 8)

@@ -1,6 +1,7 @@
 """Writing source tables from Python rows, and reading results back."""
 
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -10,7 +11,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,13 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(typed, schema), table_folder / f"{uuid4().hex}.parquet")
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows. Times and amounts may be written as text."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    typed = [{field.name: _value(value, field.type) for field, value in zip(schema, row, strict=True)} for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(typed, schema), columns)
+
+
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables in ``folder``."""
     with duckdb.connect() as database:
