@@ -40,6 +40,15 @@ def revoke_impact(spark: SparkSession, source_dir: str, role: str = "manager") -
     return lost.join(_call_counts(source), _RIGHT, "left").fillna({"calls": 0})
 
 
+def unused_privileges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the routines that a login may run but never called. A login is a principal without members."""
+    source = Source(spark, source_dir)
+    rules = source["access_rule"]
+    roles = memberships(rules).selectExpr("parent AS principal").distinct()
+    of_logins = runnable_routines(rules).join(roles, "principal", "left_anti")
+    return of_logins.join(_call_counts(source), _RIGHT, "left_anti")
+
+
 def _call_counts(source: Source) -> DataFrame:
     calls = source["desk_request"].selectExpr("request_id", "caller AS principal", "request_type AS routine_name")
     return calls.distinct().groupBy(*_RIGHT).agg(F.count("*").alias("calls"))

@@ -57,3 +57,10 @@ LEFT JOIN desk_request ON caller = principal AND request_type = routine_name
 WHERE principal <> 'manager'
 GROUP BY ALL
 """
+
+UNUSED_PRIVILEGES = f"""
+SELECT * FROM ({_routines("access_rule")} EXCEPT SELECT caller, request_type FROM desk_request) unused
+WHERE NOT EXISTS (
+    SELECT 1 FROM access_rule m
+    WHERE m.entry_type = 'member' AND m.principal IS NOT NULL AND m.parent_role = unused.principal)
+"""

@@ -8,14 +8,15 @@ from reelmart.desk.migration import onboard_cities_as_written, process_returns_a
 from reelmart.desk.rentals import record_rentals, screen_rental_requests
 from reelmart.desk.replay import apply_authorized_requests, merge_rental_changes
 from reelmart.desk.returns import process_returns, stamp_returned_copies
-from reelmart.desk.search import find_customers_by_name, search_films, search_films_batch
-from reelmart.desk.signups import get_or_create_places, lookup_signup_country, onboard_customers
+from reelmart.desk.search import find_customers_by_name, search_films, search_films_batch, searches_without_results
+from reelmart.desk.signups import get_or_create_places, lookup_signup_country, misplaced_signups, onboard_customers
 from reelmart.desk.sql_functions import sql_routines
 
 __all__ = [
     "onboard_customers",
     "get_or_create_places",
     "lookup_signup_country",
+    "misplaced_signups",
     "record_rentals",
     "screen_rental_requests",
     "process_returns",
@@ -27,6 +28,7 @@ __all__ = [
     "apply_authorized_requests",
     "search_films",
     "search_films_batch",
+    "searches_without_results",
     "find_customers_by_name",
     "sql_routines",
     "process_returns_as_written",

@@ -58,6 +58,13 @@ FROM {calls("insert_customer")} LEFT JOIN city c ON c.country = country_name
 GROUP BY request_id
 """
 
+MISPLACED_SIGN_UPS = f"""
+SELECT request_id, city_name, country_name, c.city_id, c.country AS city_country
+FROM {calls("insert_customer")} JOIN city c ON c.city = city_name
+WHERE c.city_id = (SELECT min(city_id) FROM city same WHERE same.city = city_name)
+  AND country_name IS NOT NULL AND c.country IS DISTINCT FROM country_name
+"""
+
 _TYPED_DATE = r"\d\d\d\d-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
 
 RENTAL_ANSWERS = f"""
@@ -188,6 +195,12 @@ FROM (SELECT search_text, count(*) AS requests FROM {calls("search_movie")} GROU
 JOIN film ON lower(title) LIKE '%' || lower(search_text) || '%' ESCAPE '\'
 """
 
+SEARCHES_WITHOUT_RESULTS = f"""
+SELECT search_text, count(*) AS requests
+FROM {calls("search_movie")} ANTI JOIN ({SEARCH_RESULTS}) USING (search_text)
+WHERE search_text IS NOT NULL GROUP BY ALL
+"""
+
 CUSTOMERS_FOUND = """
 SELECT customer_id, store_id, first_name, last_name, email, address_id, active, last_update
 FROM rental_customer WHERE first_name = 'Maruel'

@@ -22,6 +22,13 @@ def search_films_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return search_results(Source(spark, source_dir))
 
 
+def searches_without_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the logged search texts that match no title: typos, and films that the chain does not stock."""
+    source = Source(spark, source_dir)
+    answered = search_results(source).select("search_text").distinct()
+    return logged_searches(source).join(answered, "search_text", "left_anti")
+
+
 def find_customers_by_name(spark: SparkSession, source_dir: str, first_name: str = "Maruel") -> DataFrame:
     """Look up the accounts with exactly this first name, active or not."""
     accounts = Source(spark, source_dir)["rental_customer"]

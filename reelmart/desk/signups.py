@@ -10,7 +10,7 @@ from reelmart.desk.books import Books
 from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.changes import get_or_create, next_key
 from reelmart.operators.guards import fail_on, reject_where
-from reelmart.operators.lookups import lookup_scalar
+from reelmart.operators.lookups import lookup_first, lookup_scalar
 from reelmart.operators.ordering import assign_keys
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import ADDRESS_COLUMNS, SIGN_UP
@@ -57,6 +57,15 @@ def lookup_signup_country(spark: SparkSession, source_dir: str, strict: bool = F
     return answers.select("request_id", "status", "matches", "country_id")
 
 
+def misplaced_signups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the sign-ups that will be given a known city of the right name, but not in the country they named."""
+    source = Source(spark, source_dir)
+    calls = source.calls(SIGN_UP, "city_name", "country_name").dropna()
+    cities = source["city"].selectExpr("city AS city_name", "city_id", "country AS city_country")
+    matched = lookup_first(calls, cities, ["city_name"], ["city_id"])
+    return matched.where("city_id IS NOT NULL AND city_country IS DISTINCT FROM country_name")
+
+
 def located_sign_ups(tables: Source, *arguments: str) -> DataFrame:
     """The sign-up calls with their ``country_id`` and ``city_id``, and whether they add either."""
     calls = tables.calls(SIGN_UP, "city_name", "country_name", *arguments)

@@ -1,60 +1,73 @@
 """A category for each film, from the words of its title and description.
 
-This is naive Bayes over the distinct words of a film. The model is only a table of counts, so a film's
-own label is left out exactly, by subtracting the film from the counts that it is judged by.
+This is multinomial naive Bayes. The model is only a table of counts, so a film's own label is left out
+exactly, by subtracting the film from the counts that it is judged by.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookups import lookup
 from reelmart.sources.operational import Source
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize_and_measure
 
-# Added to every count, so that a word unseen in a category does not rule the category out.
-SMOOTHING = 1.0
+# Every category starts with this share of the whole catalogue's words, whatever their labels. An unseen word
+# then rules no category out, and a small category is not punished for the common words that it lacks.
+BACKGROUND_SHARE = 0.1
 
 
 def predict_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose a category for every film, learned from the other films that have exactly one."""
     films = Source(spark, source_dir)["film"]
-    words = _words(films)
-    counts = materialize(words.groupBy("word", F.col("label").alias("category_id")).count())
-    scores = _scores(words, counts.where("category_id IS NOT NULL"), counts.select("word").distinct().count())
     # A film has one score per category. Taking the best from all keeps exp() from overflowing.
-    ranked = scores.groupBy("film_id").agg(
-        F.max(F.struct("score", "category_id")).alias("best"), F.sort_array(F.collect_list("score")).alias("scores")
+    ranked = (
+        _scores(_words(films))
+        .groupBy("film_id")
+        .agg(F.max(F.struct("score", "category_id")).alias("best"), F.sort_array(F.collect_list("score")).alias("each"))
     )
     proposals = ranked.selectExpr(
         "film_id",
         "best.category_id AS predicted_category_id",
-        "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best.score)) AS confidence",
+        "1 / aggregate(each, 0D, (total, score) -> total + exp(score - best.score)) AS confidence",
     )
     return films.select("film_id").join(proposals, "film_id", "left")
 
 
 def _words(films: DataFrame) -> DataFrame:
-    """One row per film and word. Every film also has the empty word, whose counts are the priors."""
+    """How many ``times`` each film has each word. All have the empty word once; its counts are the priors."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
-    worded = films.select(
-        "film_id",
-        F.expr("IF(size(categories) = 1, get(categories, 0).category_id, NULL)").alias("label"),
-        F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)"))).alias("words"),
+    return (
+        films.withColumn("words", F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)")))
+        .selectExpr(
+            "film_id",
+            "IF(size(categories) = 1, get(categories, 0).category_id, NULL) AS label",
+            "size(words) AS length",
+            "explode(array_append(words, '')) AS word",
+        )
+        .groupBy("film_id", "label", "length", "word")
+        .agg(F.count("*").alias("times"))
     )
-    return worded.selectExpr("film_id", "label", "size(words) AS length", "explode(array_append(words, '')) AS word")
 
 
-def _scores(words: DataFrame, counts: DataFrame, vocabulary: int) -> DataFrame:
+def _scores(words: DataFrame) -> DataFrame:
     """The log probability of each film under each category, up to a constant per film."""
-    own = F.col("label").eqNullSafe(F.col("category_id")).cast("int")
-    others = F.col("count") - own
+    counted = words.groupBy("word", F.col("label").alias("category_id")).agg(F.sum("times").alias("uses"))
+    # This window holds one row per category.
+    background = BACKGROUND_SHARE * F.sum("uses").over(Window.partitionBy("word"))
+    counts, all_uses = materialize_and_measure(
+        counted.withColumn("background", background), F.sum("uses"), keep=F.isnotnull("category_id")
+    )
     is_prior = F.col("word") == ""
-    weight = F.when(is_prior, F.log(others)).otherwise(F.log1p(others / SMOOTHING))
+    own = F.col("label").eqNullSafe(F.col("category_id")).cast("int")
+    by_others = F.col("uses") - own * F.col("times")
+    weight = F.when(is_prior, F.log(by_others)).otherwise(F.col("times") * F.log1p(by_others / F.col("background")))
     evidence = (
-        words.join(counts, "word")
-        .where(others > 0)
+        lookup(words, counts, ["word"], "inner")
+        .where(by_others > 0)
         .groupBy("film_id", "label", "length", "category_id")
         .agg(F.sum(weight).alias("evidence"))
     )
-    volumes = counts.groupBy("category_id").agg(F.sum(F.when(is_prior, 0).otherwise(F.col("count"))).alias("volume"))
-    dilution = F.col("length") * F.log(F.col("volume") - own * F.col("length") + SMOOTHING * vocabulary)
-    return evidence.join(volumes, "category_id").withColumn("score", F.col("evidence") - dilution)
+    volumes = counts.groupBy("category_id").agg(F.sum(F.when(is_prior, 0).otherwise(F.col("uses"))).alias("volume"))
+    volume = F.col("volume") - own * F.col("length") + BACKGROUND_SHARE * (all_uses or 0)
+    score = F.col("evidence") - F.col("length") * F.log(volume)
+    return lookup(evidence, volumes, ["category_id"]).withColumn("score", score)

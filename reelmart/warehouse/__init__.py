@@ -5,6 +5,7 @@ from reelmart.warehouse.loads import (
     load_dim_store,
     load_snowflake,
     load_star,
+    quarantine_report,
     snowflake_actor,
     snowflake_category,
     snowflake_fact,
@@ -12,10 +13,11 @@ from reelmart.warehouse.loads import (
     star_actor,
     star_fact,
     star_film,
+    star_sales_by_day,
     strict_star_load,
 )
 from reelmart.warehouse.maintenance import rebuild_warehouse, repair_facts
-from reelmart.warehouse.migration import star_film_as_written
+from reelmart.warehouse.migration import load_snowflake_as_written, load_star_as_written, star_film_as_written
 from reelmart.warehouse.refreshes import (
     extend_actor_bridge,
     load_dim_time,
@@ -28,6 +30,8 @@ __all__ = [
     "load_snowflake",
     "load_star",
     "strict_star_load",
+    "quarantine_report",
+    "star_sales_by_day",
     "snowflake_category",
     "load_dim_store",
     "snowflake_film",
@@ -45,4 +49,6 @@ __all__ = [
     "repair_facts",
     "export_sales_extract",
     "star_film_as_written",
+    "load_snowflake_as_written",
+    "load_star_as_written",
 ]

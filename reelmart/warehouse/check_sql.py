@@ -59,13 +59,18 @@ SELECT rental_id, film_id, store_id, time_id, amount
 FROM sale JOIN ({SNOWFLAKE_FILM}) USING (film_id) JOIN ({STORE_DIMENSION}) USING (store_id)
 """
 
-STAR_FACT = f"""
+
+def _fact_per_rental(films: str) -> str:
+    return f"""
 WITH {SALES}
 SELECT rental_id, film_id, store_id, time_id, min(amount) AS amount
-FROM sale JOIN ({STAR_FILM}) USING (film_id) JOIN ({STORE_DIMENSION}) USING (store_id)
+FROM sale JOIN ({films}) USING (film_id) JOIN ({STORE_DIMENSION}) USING (store_id)
 GROUP BY ALL
 """
 
+
+STAR_FACT = _fact_per_rental(STAR_FILM)
+
 SNOWFLAKE_SUMMARY = f"""
 SELECT 'fact_rental' AS table_name, count(*) AS row_count, {total("amount")} AS amount_total
 FROM ({SNOWFLAKE_FACT})
@@ -85,6 +90,70 @@ UNION ALL SELECT 'dim_film', count(*), NULL FROM ({STAR_FILM})
 UNION ALL SELECT 'bridge_actor', count(*), NULL FROM ({STAR_ACTOR})
 """
 
+SNOWFLAKE_SUMMARY_AS_WRITTEN = f"""
+SELECT table_name, row_count * if(table_name IN ('bridge_actor', 'fact_rental'), 2, 1) AS row_count,
+       (amount_total * 2)::DECIMAL(18,2) AS amount_total
+FROM ({SNOWFLAKE_SUMMARY})
+"""
+
+STAR_SUMMARY_AS_WRITTEN = f"""
+SELECT 'fact_rental' AS table_name, count(*) AS row_count, {total("amount")} AS amount_total
+FROM ({_fact_per_rental(STAR_FILM_AS_WRITTEN)})
+UNION ALL SELECT 'dim_store', count(*), NULL FROM ({STORE_DIMENSION})
+UNION ALL SELECT 'dim_time', count(*), NULL FROM ({TIME_DIMENSION})
+UNION ALL SELECT 'dim_film', count(*), NULL FROM ({STAR_FILM_AS_WRITTEN})
+UNION ALL SELECT 'bridge_actor', 2 * count(*), NULL FROM ({STAR_ACTOR})
+"""
+
+STAR_SALES_BY_DAY = f"""
+SELECT {total("amount")} AS total, month, return_day
+FROM ({STAR_FACT}) JOIN ({TIME_DIMENSION}) USING (time_id)
+GROUP BY ALL ORDER BY month, return_day
+"""
+
+
+def _text_faults(**limits: int) -> str:
+    nulls = (f"if({name} IS NULL, '{name} is null', NULL)" for name in limits)
+    lengths = (
+        f"if(length(rtrim({name}, ' ')) > {limit}, '{name} is longer than {limit}', NULL)"
+        for name, limit in limits.items()
+    )
+    return ", ".join((*nulls, *lengths))
+
+
+def _missing_from(name: str, key: str, table: str) -> str:
+    return f"if({key} IN (SELECT {key} FROM ({table})), NULL, '{key} is not in {name}')"
+
+
+_FILM_NOT_LOADED = _missing_from("dim_film", "film_id", SNOWFLAKE_FILM)
+
+SNOWFLAKE_REFUSALS = f"""
+WITH {SALES}, {CATEGORIES},
+judged (table_name, reason, amount) AS (
+    SELECT 'fact_rental',
+           concat_ws('; ', if(amount IS NULL, 'amount is null', NULL),
+                     {_missing_from("dim_store", "store_id", STORE_DIMENSION)}, {_FILM_NOT_LOADED}),
+           coalesce(amount, 0)
+    FROM posting
+    UNION ALL
+    SELECT 'dim_category', concat_ws('; ', {_text_faults(category_name=25)}), NULL
+    FROM (SELECT DISTINCT category_id, category_name FROM entry)
+    UNION ALL
+    SELECT 'dim_store', concat_ws('; ', {_text_faults(city=50, country=50)}), NULL
+    FROM store JOIN city c USING (city_id) WHERE country_id IS NOT NULL
+    UNION ALL
+    SELECT 'dim_film',
+           concat_ws('; ', {_text_faults(film_title=255)}, if(entries > 1, 'film_id is repeated', NULL),
+                     {_missing_from("dim_category", "category_id", CATEGORY_DIMENSION)}),
+           NULL
+    FROM (SELECT title AS film_title, entries, category_id FROM entry)
+    UNION ALL
+    SELECT 'bridge_actor', concat_ws('; ', {_text_faults(first_name=45, last_name=45)}, {_FILM_NOT_LOADED}), NULL
+    FROM film_actor JOIN actor USING (actor_id) JOIN film USING (film_id))
+SELECT table_name, reason, count(*) AS row_count, sum(amount)::DECIMAL(18,2) AS amount_total
+FROM judged WHERE reason <> '' GROUP BY ALL
+"""
+
 STRICT_STAR_OUTCOMES = f"""
 WITH {SALES}, {CATEGORIES},
 stores AS (

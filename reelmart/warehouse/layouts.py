@@ -10,13 +10,15 @@ from reelmart.operators.constraints import Constraints
 from reelmart.sources.operational import Source
 from reelmart.warehouse import loaders
 
+Loader = Callable[[Source, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
     name: str
     columns: Mapping[str, str]
     constraints: Constraints
-    new_rows: Callable[[Source, DataFrame], DataFrame]
+    new_rows: Loader
     # A generated column that numbers the loaded rows, within each run in the order of the key.
     serial: str | None = None
 

@@ -37,6 +37,22 @@ def strict_star_load(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return literal_rows(spark, warehouse.load_strictly(source), schema)
 
 
+def quarantine_report(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, layout: str = "snowflake"
+) -> DataFrame:
+    """Load a warehouse and count the rows that it refuses, by table and reason, with the revenue held back."""
+    source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, LAYOUTS[layout])
+    warehouse.load(source)
+    return warehouse.refusals()
+
+
+def star_sales_by_day(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the star fact and report daily revenue from the stored tables, at one payment per rental."""
+    source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, STAR)
+    warehouse.load(source, "fact_rental")
+    return stored_sales_by_day(warehouse.read("fact_rental"), warehouse.read("dim_time"))
+
+
 def snowflake_category(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the category dimension: each category in use whose name fits."""
     return _load_table(spark, source_dir, warehouse_dir, SNOWFLAKE, "dim_category")

@@ -1,12 +1,21 @@
-"""What the loaders of the legacy database really stored, to compare with during a migration."""
+"""What the loaders of the legacy database really stored, to compare with during a migration.
+
+They had two faults that the regular loads do not. The star's film loader swapped title and category, and
+several loaders ignored what was stored already, so that running them again doubled their rows.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import too_long
+from reelmart.operators.changes import insert_missing
 from reelmart.plans.catalogue import main_category
 from reelmart.sources.operational import Source
-from reelmart.warehouse.layouts import STAR
+from reelmart.warehouse import loaders
+from reelmart.warehouse.layouts import SNOWFLAKE, STAR, Layout, Loader
+from reelmart.warehouse.tables import open_warehouse
 
 
 def star_film_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -14,11 +23,64 @@ def star_film_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each text has to fit the column that it lands in, not the one it was meant for.
     """
-    films = Source(spark, source_dir)["film"].select(
-        "film_id",
-        F.col("title").alias("category_name"),
-        main_category()["category_name"].alias("film_title"),
-    )
+    films = _swapped_films(Source(spark, source_dir))
     for name, limit in STAR["dim_film"].constraints.lengths.items():
         films = films.where(~too_long(name, limit)).withColumn(name, F.substring(name, 1, limit))
     return films
+
+
+def load_snowflake_as_written(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Tell what the snowflake holds after ``runs`` legacy loads, each of which adds all credits and sales again."""
+    layout = _as_written(
+        SNOWFLAKE,
+        dim_film=_films_unless_any_is_stored,
+        bridge_actor=_unguarded(loaders.snowflake_credits),
+        fact_rental=_unguarded(loaders.snowflake_sales),
+    )
+    return _load_repeatedly(spark, source_dir, warehouse_dir, layout, runs)
+
+
+def load_star_as_written(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Tell what the star holds after ``runs`` legacy loads, which swap the film's texts and repeat all credits."""
+    layout = _as_written(STAR, dim_film=_missing_swapped_films, bridge_actor=_unguarded(loaders.star_credits))
+    return _load_repeatedly(spark, source_dir, warehouse_dir, layout, runs)
+
+
+def _as_written(layout: Layout, **faulty: Loader) -> Layout:
+    """A layout with some loaders exchanged. Its own name keeps it out of any regular warehouse."""
+    tables = tuple(replace(table, new_rows=faulty.get(table.name, table.new_rows)) for table in layout.tables)
+    return replace(layout, name=f"legacy {layout.name}", tables=tables)
+
+
+def _load_repeatedly(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, layout: Layout, runs: int
+) -> DataFrame:
+    source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, layout)
+    for _ in range(runs):
+        warehouse.load(source)
+    return warehouse.summary()
+
+
+def _unguarded(loader: Loader) -> Loader:
+    return lambda source, stored: loader(source, stored.limit(0))
+
+
+def _films_unless_any_is_stored(source: Source, stored: DataFrame) -> DataFrame:
+    """One stored film broke the key and failed the whole statement, so new films were lost with it."""
+    films = loaders.snowflake_films(source, stored.limit(0))
+    return films if films.join(stored, "film_id", "left_semi").isEmpty() else films.limit(0)
+
+
+def _missing_swapped_films(source: Source, stored: DataFrame) -> DataFrame:
+    return insert_missing(stored, _swapped_films(source), ["film_id"])
+
+
+def _swapped_films(source: Source) -> DataFrame:
+    categorised = source["film"].where(main_category().isNotNull())
+    return categorised.select(
+        "film_id", F.col("title").alias("category_name"), main_category()["category_name"].alias("film_title")
+    )

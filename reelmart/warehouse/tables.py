@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import LocationError
@@ -65,11 +65,15 @@ class Warehouse:
     def summary(self) -> DataFrame:
         """``table_name`` and ``row_count`` of each stored table, with the fact's ``amount_total``."""
         lines = (
-            self.read(table.name).agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                (sum_amounts("amount") if "amount" in table.columns else F.lit(None).cast(TOTAL)).alias("amount_total"),
-            )
+            self.read(table.name).agg(F.lit(table.name).alias("table_name"), *_size_and_amount(table))
+            for table in self.layout.tables
+        )
+        return reduce(DataFrame.unionByName, lines)
+
+    def refusals(self) -> DataFrame:
+        """The same figures for the quarantined rows of each table and ``reason``."""
+        lines = (
+            self.quarantined(table.name).groupBy("table_name", "reason").agg(*_size_and_amount(table))
             for table in self.layout.tables
         )
         return reduce(DataFrame.unionByName, lines)
@@ -159,6 +163,11 @@ def open_warehouse(
     return source, Warehouse(source.open_target(warehouse_dir), layout).create()
 
 
+def _size_and_amount(table: Table) -> tuple[Column, Column]:
+    amount = sum_amounts("amount") if "amount" in table.columns else F.lit(None).cast(TOTAL)
+    return F.count("*").alias("row_count"), amount.alias("amount_total")
+
+
 def _stored_columns(table: Table) -> dict[str, str]:
     return {**table.columns, "load_run": "int"}
 
