@@ -10,7 +10,7 @@ from reelmart.desk.replay import apply_authorized_requests, merge_rental_changes
 from reelmart.desk.returns import process_returns, stamp_returned_copies
 from reelmart.desk.search import find_customers_by_name, search_films, search_films_batch, searches_without_results
 from reelmart.desk.signups import get_or_create_places, lookup_signup_country, misplaced_signups, onboard_customers
-from reelmart.desk.sql_functions import sql_routines
+from reelmart.desk.sql_functions import run_sql, sql_routines
 
 __all__ = [
     "onboard_customers",
@@ -31,6 +31,7 @@ __all__ = [
     "searches_without_results",
     "find_customers_by_name",
     "sql_routines",
+    "run_sql",
     "process_returns_as_written",
     "onboard_cities_as_written",
 ]

@@ -27,13 +27,13 @@ def process_returns_as_written(spark: SparkSession, source_dir: str) -> DataFram
         .join(rentals, "rental_id", "left")
         .join(source["film"], "film_id", "left")
     )
-    judged = reject_where(
+    checked = reject_where(
         looked_up,
         unknown_rental=F.isnull("was_returned"),
         already_returned=F.expr("was_returned OR first_request < request_id"),
     )
     fee = F.when((F.col("status") == OK) & F.isnotnull("rental_rate"), F.lit(0).cast(AMOUNT))
-    return judged.select("request_id", "rental_id", "status", fee.alias("fee"))
+    return checked.select("request_id", "rental_id", "status", fee.alias("fee"))
 
 
 def onboard_cities_as_written(spark: SparkSession, source_dir: str) -> DataFrame:

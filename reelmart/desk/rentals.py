@@ -50,8 +50,8 @@ def rental_answers(tables: Source) -> DataFrame:
     dated = calls.withColumns(
         {"rental_date": parse_timestamp("typed_date"), "return_date": F.lit(None).cast("timestamp_ntz")}
     )
-    judged = reject_where(dated, bad_timestamp=F.isnotnull("typed_date") & F.isnull("rental_date"))
-    return insert_returning(tables["rental"], judged, "rental_id", ["request_id"], F.col("status") == OK)
+    checked = reject_where(dated, bad_timestamp=F.isnotnull("typed_date") & F.isnull("rental_date"))
+    return insert_returning(tables["rental"], checked, "rental_id", ["request_id"], F.col("status") == OK)
 
 
 def _add_rentals(tables: Source, change: Transaction) -> None:

@@ -77,7 +77,7 @@ def return_answers(tables: Source, closed: DataFrame) -> DataFrame:
     rentals = _rentals(tables).selectExpr("rental_id", "opened_by", "return_date IS NOT NULL AS was_returned")
     outcomes = closed.selectExpr("rental_id", "request_id AS closed_by", "days_late", "fee")
     calls = lookup(tables.calls(RETURN, "rental_id"), rentals, ["rental_id"]).join(outcomes, "rental_id", "left")
-    judged = reject_where(
+    checked = reject_where(
         calls,
         unknown_rental=F.expr(f"was_returned IS NULL OR NOT ({_EXISTS_BY_THEN})"),
         already_returned=F.expr("was_returned OR closed_by < request_id"),
@@ -85,7 +85,7 @@ def return_answers(tables: Source, closed: DataFrame) -> DataFrame:
         fee_overflow=F.expr("closed_by IS NULL OR closed_by > request_id"),
     )
     charged = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in ("days_late", "fee"))
-    return judged.select("request_id", "rental_id", "status", *charged)
+    return checked.select("request_id", "rental_id", "status", *charged)
 
 
 def with_return_dates(rental: DataFrame, closed: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 Both are SQL functions, which Spark inlines into the calling query and optimizes with it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.fees import GRACE_DAYS
 from reelmart.functions.money import AMOUNT, TOTAL
 from reelmart.functions.text import search_regex_sql
-from reelmart.sources.operational import Source
+from reelmart.sources.operational import TABLE_NAMES, Source
+from reelmart.sources.table_store import TableStore
 
 _FEES_OF_FILMS_FOUND = f"""
     WITH found AS (SELECT film_id, title FROM search_movie(:text)),
@@ -59,3 +62,19 @@ def sql_routines(spark: SparkSession, source_dir: str, text: str = "Action") ->
     register_sql_functions(source["film"])
     tables = {name: source[name] for name in ("film", "inventory", "rental")}
     return spark.sql(_FEES_OF_FILMS_FOUND, args={"text": text}, **tables)
+
+
+def run_sql(spark: SparkSession, source_dir: str, query: str, stored_dirs: Sequence[str] = ()) -> DataFrame:
+    """Run your own SQL over the source tables and both functions.
+
+    The tables stored in ``stored_dirs``, such as a warehouse, are there too and hide those of the same name.
+    """
+    source = Source(spark, source_dir)
+    register_sql_functions(source["film"])
+    for name in TABLE_NAMES:
+        source[name].createOrReplaceTempView(name)
+    for location in stored_dirs:
+        store = TableStore(spark, location)
+        for name in store.table_names:
+            store.read(name).createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -1,7 +1,7 @@
 """A category for each film, from the words of its title and description.
 
 This is multinomial naive Bayes. The model is only a table of counts, so a film's own label is left out
-exactly, by subtracting the film from the counts that it is judged by.
+exactly, by subtracting the film from the counts that it is scored with.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

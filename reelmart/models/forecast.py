@@ -29,7 +29,8 @@ def forecast_store_rentals(
     source = Source(spark, source_dir)
     start = calendar_date(timestamp(first_day))
     past = store_rentals(source).where(F.col("rental_date") < start.cast("timestamp_ntz"))
-    history = materialize(past.groupBy("store_id", F.datediff(start, calendar_date("rental_date")).alias("age")).count())
+    age = F.datediff(start, calendar_date("rental_date"))
+    history = materialize(past.groupBy("store_id", age.alias("age")).count())
     weight = F.col("count") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
     share = F.try_divide(F.sum(weight), history.agg(F.sum(weight)).scalar())
     store_shares = history.groupBy("store_id").agg(share.alias("store_share"))

@@ -42,13 +42,14 @@ def repeated_pairs(
     if large_baskets:
         crowded = materialize(members.join(large, basket).join(frequencies, "item").where("frequency > 1"))
         meetings = meetings.unionByName(_meetings_in_large(crowded, members, basket, tile))
+    lift = F.col("baskets") * float(all_baskets) / (F.col("frequency_a").cast("double") * F.col("frequency_b"))
     return (
         meetings.groupBy("item_a", "item_b")
         .agg(F.count("*").alias("baskets"))
         .where("baskets > 1")
         .join(frequencies.toDF("item_a", "frequency_a"), "item_a")
         .join(frequencies.toDF("item_b", "frequency_b"), "item_b")
-        .selectExpr("item_a", "item_b", "baskets", f"{all_baskets}D * baskets / (1D * frequency_a * frequency_b) AS lift")
+        .select("item_a", "item_b", "baskets", lift.alias("lift"))
     )
 
 

@@ -78,5 +78,5 @@ def rentals_out_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def _steps(spans: DataFrame, state: str) -> DataFrame:
     """The days on which rentals enter and leave a state, with the change in their number."""
     reached = spans.where(f"back_from IS NULL OR back_from > {state}_from")
-    steps = reached.selectExpr("store_id", f"stack(2, {state}_from, count, back_from, -count) AS (calendar_day, {state})")
-    return steps.where("calendar_day IS NOT NULL")
+    up_and_down = f"stack(2, {state}_from, count, back_from, -count) AS (calendar_day, {state})"
+    return reached.selectExpr("store_id", up_and_down).where("calendar_day IS NOT NULL")

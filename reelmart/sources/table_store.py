@@ -38,6 +38,10 @@ class TableStore:
         """Small values saved together with the tables, such as how far a job has got."""
         return dict(self._state["marks"])
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._state["tables"])
+
     def exists(self, name: str) -> bool:
         return name in self._state["tables"]
 
@@ -61,6 +65,15 @@ class TableStore:
         """The values of the partition columns for each partition that a partitioned table holds."""
         return sorted(_partition_of(folder) for folder in self._table(name)["folders"])
 
+    def unused_folders(self) -> list[str]:
+        """The written folders of which no table uses anything: replaced, dropped or never published.
+
+        They can be deleted while no job is writing here and nobody is reading an older version.
+        """
+        tables = self._state["tables"].values()
+        used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table["folders"]}
+        return [f"{self.location}/{folder}" for folder in self.folder.find("*/write=*") if folder not in used]
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Gather changes, and publish them as one new version if the block ends without an error."""

@@ -163,8 +163,8 @@ def _not_paid_in_time(rentals: DataFrame, paid_days: DataFrame) -> DataFrame:
 def _rental_periods(arrivals: DataFrame) -> list[int]:
     """The months of the arriving rentals, and of those that the arriving payments may settle."""
     day_before = F.expr("payment_date - INTERVAL 24 HOURS")
-    months = arrivals.select(F.explode(F.array(*map(period, ("rental_date", "payment_date", day_before)))).alias("month"))
-    return months.agg(F.collect_set("month")).first()[0]
+    months = F.array(period("rental_date"), period("payment_date"), period(day_before))
+    return arrivals.select(F.explode(months).alias("month")).agg(F.collect_set("month")).first()[0]
 
 
 def _periods_within_reach(visits: MonthlyTable, rentals: DataFrame) -> list[int]:

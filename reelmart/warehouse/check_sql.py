@@ -129,7 +129,7 @@ _FILM_NOT_LOADED = _missing_from("dim_film", "film_id", SNOWFLAKE_FILM)
 
 SNOWFLAKE_REFUSALS = f"""
 WITH {SALES}, {CATEGORIES},
-judged (table_name, reason, amount) AS (
+checked (table_name, reason, amount) AS (
     SELECT 'fact_rental',
            concat_ws('; ', if(amount IS NULL, 'amount is null', NULL),
                      {_missing_from("dim_store", "store_id", STORE_DIMENSION)}, {_FILM_NOT_LOADED}),
@@ -151,7 +151,7 @@ judged (table_name, reason, amount) AS (
     SELECT 'bridge_actor', concat_ws('; ', {_text_faults(first_name=45, last_name=45)}, {_FILM_NOT_LOADED}), NULL
     FROM film_actor JOIN actor USING (actor_id) JOIN film USING (film_id))
 SELECT table_name, reason, count(*) AS row_count, sum(amount)::DECIMAL(18,2) AS amount_total
-FROM judged WHERE reason <> '' GROUP BY ALL
+FROM checked WHERE reason <> '' GROUP BY ALL
 """
 
 STRICT_STAR_OUTCOMES = f"""

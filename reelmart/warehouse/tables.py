@@ -123,14 +123,14 @@ class Warehouse:
         return results
 
     def _load_table(self, change: Transaction, table: Table, source: Source, run: int) -> None:
-        judged = self._judge(table, source).withColumn("table_name", F.lit(table.name))
+        checked = self._checked_rows(table, source).withColumn("table_name", F.lit(table.name))
         columns = {**_stored_columns(table), "table_name": "string", "reason": "string"}
-        rows = project_to_schema(self._finish(table, judged, run), columns)
+        rows = project_to_schema(self._finish(table, checked, run), columns)
         change.drop(_quarantine(table.name))
         change.append_split(rows, F.isnull("reason"), into=table.name, otherwise=_quarantine(table.name))
 
     def _load_table_strictly(self, change: Transaction, table: Table, source: Source, run: int) -> StrictOutcome:
-        verdicts = self._judge(table, source).withColumn("bad", F.isnotnull("reason"))
+        verdicts = self._checked_rows(table, source).withColumn("bad", F.isnotnull("reason"))
         if self.layout.skips_conflicts:
             verdicts = verdicts.groupBy(*table.constraints.key).agg(F.bool_or("bad").alias("bad"))
         candidates, bad = verdicts.agg(F.count("*"), F.count_if("bad")).first()
@@ -138,21 +138,21 @@ class Warehouse:
             self.append(change, table.name, table.new_rows(source, self.read(table.name)), run)
         return StrictOutcome(table.name, candidates, bad, 0 if bad else candidates)
 
-    def _judge(self, table: Table, source: Source) -> DataFrame:
+    def _checked_rows(self, table: Table, source: Source) -> DataFrame:
         loaded_columns = (name for name in table.columns if name != table.serial)
         rows = table.new_rows(source, self.read(table.name)).select(*loaded_columns)
         return with_reasons(rows, table.constraints, self.read, check_repeats=not self.layout.skips_conflicts)
 
-    def _finish(self, table: Table, judged: DataFrame, run: int) -> DataFrame:
+    def _finish(self, table: Table, checked: DataFrame, run: int) -> DataFrame:
         """Number the accepted rows and cut their surplus trailing spaces. Refused rows stay as they came."""
         accepted = F.isnull("reason")
         if table.serial:
-            judged = insert_returning(self.read(table.name), judged, table.serial, table.constraints.key, accepted)
+            checked = insert_returning(self.read(table.name), checked, table.serial, table.constraints.key, accepted)
         cut = {
             name: F.when(accepted, F.substring(name, 1, limit)).otherwise(F.col(name))
             for name, limit in table.constraints.lengths.items()
         }
-        return judged.withColumns({**cut, "load_run": F.lit(run)})
+        return checked.withColumns({**cut, "load_run": F.lit(run)})
 
 
 def open_warehouse(

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 from random import Random
 
 TICK = timedelta(microseconds=1)
+# The position of the row in each table that a third of all links lead to.
+HOT = 3
 _MOMENTS = ("2022-12-31 23:45", "2023-01-01", "2023-03-12 02:30", "2023-06-30 23:40", "2023-07-01", "2023-11-05 01:30")
 _NUDGES = (timedelta(0), TICK, -TICK, *(timedelta(minutes=minutes) for minutes in (5, 10, 30, 60, 1440, -1440)))
 _LOANS = (timedelta(0), *(timedelta(hours=hours) for hours in (-30, 5, 72, 96, 120, 24 * 14, 24 * 114, 24 * 300)))
@@ -48,7 +50,7 @@ class _Maker:
     def link(self, kind: str) -> int | None:
         """An id of that kind: a third of the time the same one, and now and then null or dangling."""
         ids = self.ids[kind]
-        return self.random.choices([ids[3], self.pick(ids), None, 1], [33, 59, 4, 4])[0]
+        return self.random.choices([ids[HOT], self.pick(ids), None, 1], [33, 59, 4, 4])[0]
 
     def moment(self, *bases: str) -> datetime:
         return datetime.fromisoformat(self.pick(bases or _MOMENTS)) + self.pick(_NUDGES) + self.pick(_NUDGES)
@@ -69,9 +71,9 @@ class _Maker:
         ]
         staff = [{"staff_id": member, "store_id": self.link("store")} for member in self.ids["staff"]]
         # The most used city, store and employee are sound, so that the loads have something to accept.
-        cities[3].update(city="Orn", country_id=2, country="Tesk")
-        stores[3].update(city_id=cities[3]["city_id"])
-        staff[3].update(store_id=stores[3]["store_id"])
+        cities[HOT].update(city="Orn", country_id=2, country="Tesk")
+        stores[HOT].update(city_id=cities[HOT]["city_id"])
+        staff[HOT].update(store_id=stores[HOT]["store_id"])
         return {"city": cities, "store": stores, "staff": staff}
 
     def catalogue(self) -> dict[str, list[dict]]:
@@ -85,7 +87,8 @@ class _Maker:
             }
             for film in self.ids["film"]
         ]
-        films[3].update(title="Action Hero", rental_rate="4.99", categories=[{"category_id": 1, "category_name": "Heist"}])
+        heist = {"category_id": 1, "category_name": _CATEGORIES[1]}
+        films[HOT].update(title="Action Hero", rental_rate="4.99", categories=[heist])
         pairs = {(self.link("actor") or 1, self.link("film") or 1): self.moment() for _ in range(200)}
         copies = [
             {
@@ -96,7 +99,7 @@ class _Maker:
             }
             for copy in self.ids["inventory"]
         ]
-        copies[3].update(film_id=films[3]["film_id"])
+        copies[HOT].update(film_id=films[HOT]["film_id"])
         return {
             "film": films,
             "actor": [{"actor_id": actor, **self.names()} for actor in self.ids["actor"]],
@@ -136,7 +139,8 @@ class _Maker:
             for rental, start in started.items()
         ]
         # The most paid rental is a sale, and many of those that return calls name are open.
-        rentals[3].update(return_date=self.moment(), staff_id=self.ids["staff"][3], inventory_id=self.ids["inventory"][3])
+        rentals[HOT].update(staff_id=self.ids["staff"][HOT], inventory_id=self.ids["inventory"][HOT])
+        rentals[HOT].update(return_date=self.moment())
         for rental in rentals[20:50]:
             rental["return_date"] = None
         payments = [

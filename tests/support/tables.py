@@ -31,7 +31,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Let one more file of a table arrive. Times and amounts may be written as text."""
     schema = _arrow_schema(name)
-    typed = [{field.name: _value({**_ALWAYS_SET, **row}.get(field.name), field.type) for field in schema} for row in rows]
+    filled = ({**_ALWAYS_SET, **row} for row in rows)
+    typed = [{field.name: _value(row.get(field.name), field.type) for field in schema} for row in filled]
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(typed, schema), table_folder / f"{uuid4().hex}.parquet")

@@ -29,7 +29,8 @@ def without_nulls(row: dict) -> dict:
 
 def test_the_whole_log_equals_its_calls_applied_singly_despite_a_pause_and_a_stop(spark, awkward, awkward_rows, target):
     source_files = file_listing(awkward)
-    assert desk.apply_authorized_requests(spark, awkward, target, through=1200).agg({"request_id": "max"}).first()[0] == 1200
+    early_answers = records(desk.apply_authorized_requests(spark, awkward, target, through=1200))
+    assert max(answer["request_id"] for answer in early_answers) == 1200
     with stop_at_publication(3):
         desk.apply_authorized_requests(spark, awkward, target)
     answers = records(desk.apply_authorized_requests(spark, awkward, target).drop("request_type"))
@@ -131,7 +132,8 @@ def test_rental_ids_continue_over_runs_and_bad_dates_are_quarantined(spark, shop
 
 def test_flagged_and_clear_requests_are_stored_apart(spark, shop_with_log, target):
     columns = "request_id request_type inventory_id customer_id staff_id"
-    source = shop_with_log(rows(columns, *((number, "register_rental", copy, 1, 1) for number, copy in enumerate((1, 1, 2)))))
+    calls = [(number, "register_rental", copy, 1, 1) for number, copy in enumerate((1, 1, 2))]
+    source = shop_with_log(rows(columns, *calls))
     for _ in range(2):
         desk.screen_rental_requests(spark, source, target)
     store = TableStore(spark, target)
@@ -194,5 +196,15 @@ def test_the_sql_fee_is_the_fee_of_the_jobs(spark, awkward):
     assert bag(by_sql) == bag(desk.late_fees(spark, awkward).select("rental_id", "fee"))
 
 
+def test_own_sql_sees_the_source_the_functions_and_a_warehouse(spark, shop, target):
+    warehouse.refresh_snowflake(spark, shop, target, cutoffs=())
+    query = """
+        SELECT category_name, sum(amount)
+        FROM search_movie('action') JOIN fact_rental USING (film_id) JOIN film_category USING (film_id)
+        GROUP BY ALL ORDER BY ALL"""
+    revenue = desk.run_sql(spark, shop, query, [target])
+    assert tuples(revenue) == [("Drama", Decimal("0.99")), ("Heist", Decimal("8.98"))]
+
+
 def test_customers_are_found_by_their_exact_name(spark, shop):
     assert [desk.find_customers_by_name(spark, shop, name).count() for name in ("Ana", "ana", "Ana ")] == [1, 0, 0]

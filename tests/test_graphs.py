@@ -51,7 +51,8 @@ def test_inheritance(spark, edges):
         (node, item) for node in range(120) for holder, item in holdings if holder in {node, *hops_from(node, edges)}
     }
     with plans_of_writes() as passes:
-        assert bag(inherit(graph(spark, edges), frame(spark, "node bigint, item string", holdings))) == Counter(expected)
+        found = inherit(graph(spark, edges), frame(spark, "node bigint, item string", holdings))
+    assert bag(found) == Counter(expected)
     assert len(passes) <= MOST_PASSES
 
 

@@ -28,7 +28,9 @@ def test_no_data_gives_no_rows(spark, empty, name):
 
 
 def test_late_returns_are_ranked_above_punctual_ones(spark, large_sample):
-    query = f"SELECT rental_id, return_date >= rental_date + INTERVAL 96 HOUR FROM rental WHERE rental_date >= '{CUTOFF}'"
+    query = f"""
+        SELECT rental_id, return_date >= rental_date + INTERVAL 96 HOUR
+        FROM rental WHERE rental_date >= '{CUTOFF}'"""
     outcomes = dict(tuples(run_sql(large_sample, query)))
     scores = dict(tuples(models.predict_late_return(spark, large_sample)))
     assert scores.keys() == outcomes.keys()
@@ -66,8 +68,8 @@ def test_a_films_own_label_does_not_affect_its_proposal(spark, tmp_path):
 
     others = (2, "VAULT getaway", [HEIST]), (3, "letters ransom", [DRAMA]), (4, None, None)
     own_labels = {"heist": [HEIST], "drama": [DRAMA], "unique": [{"category_id": 9}], "none": []}
-    first_films = {proposals(name, (1, "vault getaway ransom", label), *others)[0] for name, label in own_labels.items()}
-    assert [category for _, category, _ in first_films] == [HEIST["category_id"]]
+    distinct = {proposals(name, (1, "vault getaway ransom", label), *others)[0] for name, label in own_labels.items()}
+    assert [category for _, category, _ in distinct] == [HEIST["category_id"]]
     assert proposals("alone", (1, "vault", [HEIST]), (2, "", None)) == [(1, None, None), (2, 1, 1.0)]
 
 
@@ -163,7 +165,8 @@ def test_the_measures_behind_the_segments(spark, request, tables):
     query = """
         SELECT customer_id, count(*) AS rentals,
                greatest(DATE '2024-01-01' - max(rental_date)::DATE, 0)::INT AS idle_days,
-               (SELECT greatest(sum(amount), 0) FROM payment p WHERE p.customer_id = r.customer_id)::DECIMAL(18,2) AS paid
+               (SELECT greatest(sum(amount), 0)::DECIMAL(18,2)
+                FROM payment p WHERE p.customer_id = r.customer_id) AS paid
         FROM rental r WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL GROUP BY customer_id"""
     segments = models.customer_segments(spark, source)
     assert_matches_sql(segments.where("segment BETWEEN 0 AND 4").drop("segment"), source, query)

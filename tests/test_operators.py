@@ -80,8 +80,8 @@ def test_a_row_lists_every_constraint_that_it_breaks(spark):
         "key int, name string, price decimal(6,2), owner int",
         [(1, "ab  ", "9.99", None), (2, "abc", "10", 1), (2, None, None, 1), (None, "a", "1", 5)],
     )
-    judged = with_reasons(rows, constraints, {"owners": frame(spark, "owner int", [(1,)])}.get)
-    assert {reason for *_, reason in tuples(judged)} == {
+    checked = with_reasons(rows, constraints, {"owners": frame(spark, "owner int", [(1,)])}.get)
+    assert {reason for *_, reason in tuples(checked)} == {
         None,
         "name is longer than 2; price does not fit decimal(3,2); key is repeated",
         "name is null; key is repeated",

@@ -36,6 +36,7 @@ def test_replacing_and_dropping_leave_earlier_files_and_readers_alone(spark, tar
     with store.transaction() as change:
         change.replace("numbers", store.read("numbers").where("id > 1"))
     assert stored_ids(spark, target, "numbers") == [2]
+    assert [spark.read.parquet(folder).count() for folder in store.unused_folders()] == [3]
     with store.transaction() as change:
         change.drop("numbers")
         change.create("numbers", "id bigint")
