@@ -200,7 +200,11 @@ class _Maker:
             for _ in range(80)
         ]
         listed = [{"entry_type": "object", "object_kind": kind, "object_name": name} for kind, name in objects]
-        # One login has its rights through the manager alone, and one has a second path to some of them.
+        # The manager may run everything. One login depends on that alone, and one has a second path.
+        grants += [
+            {"entry_type": "grant", "principal": "manager", "privilege": "ALL", "object_kind": kind}
+            for kind in ("function", "procedure")
+        ]
         logins = [
             {"entry_type": "member", "principal": login, "parent_role": role}
             for login, role in (("deputy", "manager"), ("senior", "manager"), ("senior", "team 0"))
