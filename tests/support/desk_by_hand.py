@@ -69,7 +69,7 @@ class Desk:
             grant["principal"] in roles
             and grant["privilege"] in ("EXECUTE", "ALL")
             and grant["object_kind"] in kinds
-            and grant["object_name"] in (routine, None)
+            and grant.get("object_name") in (routine, None)
             for grant in grants
         )
 
