@@ -25,8 +25,8 @@ def role_closure(spark: SparkSession, source_dir: str) -> DataFrame:
 def denied_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the desk calls whose caller had no right to make them."""
     source = Source(spark, source_dir)
-    calls = source["desk_request"].select("request_id", "caller", "request_type", "called_at")
-    return with_permission(calls, source["access_rule"]).where("NOT permitted").drop("permitted").distinct()
+    calls = source["desk_request"].select("request_id", "caller", "request_type", "called_at").distinct()
+    return with_permission(calls, source["access_rule"]).where("NOT permitted").drop("permitted")
 
 
 def revoke_impact(spark: SparkSession, source_dir: str, role: str = "manager") -> DataFrame:

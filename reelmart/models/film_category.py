@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.lookups import lookup
 from reelmart.sources.operational import Source
-from reelmart.sources.scratch import materialize_and_measure
+from reelmart.sources.scratch import materialize, materialize_and_measure
 
 # Every category starts with this share of the whole catalogue's words, whatever their labels. An unseen word
 # then rules no category out, and a small category is not punished for the common words that it lacks.
 BACKGROUND_SHARE = 0.1
+# A word is common if it makes up one in this many of all words, so there are at most this many.
+MOST_COMMON_WORDS = 10_000
 
 
 def predict_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,7 +23,7 @@ def predict_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
     films = Source(spark, source_dir)["film"]
     # A film has one score per category. Taking the best from all keeps exp() from overflowing.
     ranked = (
-        _scores(_words(films))
+        _scores(materialize(_words(films)))
         .groupBy("film_id")
         .agg(F.max(F.struct("score", "category_id")).alias("best"), F.sort_array(F.collect_list("score")).alias("each"))
     )
@@ -36,8 +38,10 @@ def predict_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def _words(films: DataFrame) -> DataFrame:
     """How many ``times`` each film has each word. All have the empty word once; its counts are the priors."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
+    # With each film's words in one partition, the sums per film are done before anything is shuffled again.
     return (
-        films.withColumn("words", F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)")))
+        films.repartition("film_id")
+        .withColumn("words", F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)")))
         .selectExpr(
             "film_id",
             "IF(size(categories) = 1, get(categories, 0).category_id, NULL) AS label",
@@ -57,17 +61,26 @@ def _scores(words: DataFrame) -> DataFrame:
     counts, all_uses = materialize_and_measure(
         counted.withColumn("background", background), F.sum("uses"), keep=F.isnotnull("category_id")
     )
+    all_background = BACKGROUND_SHARE * (all_uses or 0)
     is_prior = F.col("word") == ""
     own = F.col("label").eqNullSafe(F.col("category_id")).cast("int")
     by_others = F.col("uses") - own * F.col("times")
     weight = F.when(is_prior, F.log(by_others)).otherwise(F.col("times") * F.log1p(by_others / F.col("background")))
     evidence = (
-        lookup(words, counts, ["word"], "inner")
+        _with_counts(words, counts, all_background)
         .where(by_others > 0)
         .groupBy("film_id", "label", "length", "category_id")
         .agg(F.sum(weight).alias("evidence"))
     )
     volumes = counts.groupBy("category_id").agg(F.sum(F.when(is_prior, 0).otherwise(F.col("uses"))).alias("volume"))
-    volume = F.col("volume") - own * F.col("length") + BACKGROUND_SHARE * (all_uses or 0)
+    volume = F.col("volume") - own * F.col("length") + all_background
     score = F.col("evidence") - F.col("length") * F.log(volume)
     return lookup(evidence, volumes, ["category_id"]).withColumn("score", score)
+
+
+def _with_counts(words: DataFrame, counts: DataFrame, all_background: float) -> DataFrame:
+    """Common words are most of the rows and all of the hot keys. Joined apart, they are few enough to broadcast."""
+    is_common = F.col("background") * MOST_COMMON_WORDS >= all_background
+    common = materialize(counts.where(is_common))
+    rare_words = words.join(common.select("word").distinct(), "word", "left_anti")
+    return words.join(common, "word").unionByName(rare_words.join(counts.where(~is_common), "word"))

@@ -72,6 +72,6 @@ def _positions_to_try(picks: DataFrame, charts: DataFrame, places: int) -> DataF
         "customer_id",
         "top",
         (emphasis * F.col("taken") / (F.col("all_renters") + SHELF_PRIOR)).alias("weight"),
-        F.least(F.col("seen") + places, "films").alias("depth"),
+        F.least(F.col("seen") + places, "films").alias("copies"),
     )
-    return replicate(reach, "depth").selectExpr("customer_id", "weight", "top + copy AS position")
+    return replicate(reach).selectExpr("customer_id", "weight", "top + copy AS position")

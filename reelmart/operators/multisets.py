@@ -1,4 +1,8 @@
-"""Tables without a key, in which equal rows each count."""
+"""Tables without a key, in which equal rows each count.
+
+Equal rows compress so well that Spark, which looks for skew in shuffled bytes, overlooks even a huge group of
+them. They are therefore folded into one row with a number of ``copies``, and expanded again after all joins.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,31 +10,29 @@ from pyspark.sql import functions as F
 COPIES_PER_CHUNK = 10_000
 
 
-def replicate(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says, numbering the repeats from 0 in ``copy``.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def missing_copies(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each distinct row that occurs more often in ``rows`` than in ``target``, with the ``copies`` it lacks."""
+    wanted = rows.withColumn("copies", F.lit(1))
+    held = target.select(*rows.columns, F.lit(-1).alias("copies"))
+    return wanted.unionByName(held).groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+
+
+def replicate(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row as often as its ``copies`` says, numbering the repeats from 0 in ``copy``.
 
     A row with more than ``chunk`` copies is cut into chunks that are spread over the cluster first.
     The other rows are repeated where they are, without a shuffle.
     """
-    count, first = F.col(copies), F.col("_first_copy")
-    few = rows.where(count.between(1, chunk)).withColumn("_first_copy", F.lit(0))
+    few = rows.where(f"copies BETWEEN 1 AND {chunk}").selectExpr("*", "0 AS _first")
     many = (
-        rows.where(count > chunk)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first_copy", *rows.columns)
+        rows.where(f"copies > {chunk}")
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {chunk})) AS _first")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", "copies")
     )
-    numbers = F.sequence(first, F.least(first + chunk, count) - 1)
-    return few.unionByName(many).withColumn("copy", F.explode(numbers)).drop("_first_copy", copies)
-
-
-def missing_copies(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows to add so that ``target`` holds each of ``rows`` as often as it occurs there.
-
-    This is ``rows.exceptAll(target)``, except that Spark would rebuild all copies of a row in one task.
-    """
-    if target.isEmpty():
-        return rows
-    wanted = rows.withColumn("_copies", F.lit(1))
-    held = target.select(*rows.columns, F.lit(-1).alias("_copies"))
-    balance = wanted.unionByName(held).groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
-    return replicate(balance, "_copies").drop("copy")
+    numbered = f"explode(sequence(_first, least(_first + {chunk}, copies) - 1)) AS copy"
+    return few.unionByName(many).selectExpr("*", numbered).drop("_first", "copies")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.money import sum_amounts
 from reelmart.functions.timestamps import calendar_date, date_parts
+from reelmart.operators.multisets import count_copies
 from reelmart.plans.catalogue import film_copies
 from reelmart.plans.stores import staff_stores
 from reelmart.sources.operational import Source
@@ -39,8 +40,8 @@ def join_rental_facts(source: Source, payments: DataFrame) -> DataFrame:
 
 
 def sales(source: Source) -> DataFrame:
-    """The per-payment fact with the columns of its time dimension: one row per sale."""
-    return join_rental_facts(source, _amounts(source))
+    """The per-payment fact with the columns of its time dimension. Equal sales share a row and count in ``copies``."""
+    return join_rental_facts(source, count_copies(_amounts(source)))
 
 
 def sales_per_rental(source: Source) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.money import money_product, sum_amounts
+from reelmart.functions.money import money_product, sum_amounts, sum_totals
+from reelmart.functions.timestamps import date_parts
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.guards import reject_where
 from reelmart.operators.lookups import lookup, with_group_totals
@@ -31,13 +32,18 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         no_film=F.isnull("film_id"),
         no_store=F.isnull("store_id"),
     )
-    outcome = F.expr("IF(amount IS NULL, 'no_amount', coalesce(status, 'no_rental'))")
-    return (
+    # Adding up first keeps a rental with very many payments from being a hot key in the join.
+    paid = (
         source["payment"]
-        .join(fates.select("rental_id", "status"), "rental_id", "left")
-        .groupBy(F.year("payment_date").alias("year"), F.month("payment_date").alias("month"), outcome.alias("outcome"))
+        .withColumns({**date_parts("payment_date"), "is_blank": F.isnull("amount")})
+        .groupBy("rental_id", "year", "month", "is_blank")
         .agg(F.count("*").alias("payments"), sum_amounts("amount").alias("total"))
     )
+    return (
+        paid.join(fates.select("rental_id", "status"), "rental_id", "left")
+        .groupBy("year", "month", F.expr("IF(is_blank, 'no_amount', coalesce(status, 'no_rental')) AS outcome"))
+        .agg(F.sum("payments").alias("payments"), sum_totals("total").alias("total"))
+    )
 
 
 def repeated_payments(spark: SparkSession, source_dir: str, gap_minutes: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.money import TOTAL, or_zero, sum_amounts, sum_totals
+from reelmart.functions.money import TOTAL, money_product, or_zero, sum_amounts, sum_totals
 from reelmart.plans.catalogue import main_category
 from reelmart.plans.sales import sales, sales_per_rental
 from reelmart.plans.stores import store_geography
@@ -12,17 +12,20 @@ from reelmart.sources.operational import Source
 
 def sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per return date, sorted by month number and then date, so that years interleave."""
-    return _daily_totals(sales(Source(spark, source_dir)))
+    fact = sales(Source(spark, source_dir))
+    return _daily_totals(fact.withColumn("total", money_product("copies", "amount")))
 
 
 def stored_sales_by_day(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """The same report from the stored tables of either warehouse layout."""
-    return _daily_totals(fact.join(dim_time, "time_id"))
+    per_rental = fact.groupBy("time_id").agg(sum_amounts("amount").alias("total"))
+    return _daily_totals(per_rental.join(dim_time, "time_id"))
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per calendar month of return."""
-    return sales(Source(spark, source_dir)).groupBy("year", "month").agg(sum_amounts("amount").alias("total"))
+    months = sales_per_rental(Source(spark, source_dir)).groupBy("year", "month")
+    return months.agg(sum_totals("total").alias("total"))
 
 
 def layout_revenue_gap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,11 +71,11 @@ def sales_cube_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's daily revenue without gaps, with a seven-day and a year-to-date total."""
-    daily = sales(Source(spark, source_dir)).groupBy("store_id", F.col("return_day").alias("sale_day"))
+    daily = sales_per_rental(Source(spark, source_dir)).groupBy("store_id", F.col("return_day").alias("sale_day"))
     # From here on a store has one row per day, so its windows are bounded by the calendar.
     next_sale = F.lead("sale_day").over(Window.partitionBy("store_id").orderBy("sale_day"))
     every_day = (
-        daily.agg(sum_amounts("amount").alias("total"))
+        daily.agg(sum_totals("total").alias("total"))
         .withColumn("quiet_until", F.coalesce(F.date_sub(next_sale, 1), "sale_day"))
         .withColumn("return_day", F.explode(F.sequence("sale_day", "quiet_until")))
         .withColumn("total", or_zero(F.when(F.col("return_day") == F.col("sale_day"), F.col("total"))))
@@ -95,5 +98,5 @@ def rentals_and_revenue(source: Source, *keys: str) -> DataFrame:
 
 
 def _daily_totals(dated_sales: DataFrame) -> DataFrame:
-    totals = dated_sales.groupBy("month", "return_day").agg(sum_amounts("amount").alias("total"))
+    totals = dated_sales.groupBy("month", "return_day").agg(sum_totals("total").alias("total"))
     return totals.select("total", "month", "return_day").orderBy("month", "return_day")

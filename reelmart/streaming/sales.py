@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import LocationError
-from reelmart.functions.money import sum_amounts, sum_totals
-from reelmart.plans.sales import sales
+from reelmart.functions.money import sum_totals
+from reelmart.plans.sales import sales, sales_per_rental
 from reelmart.sources.operational import Source
 from reelmart.sources.table_store import Transaction
 from reelmart.streaming.feed import feed, within_batch_range
@@ -52,7 +52,7 @@ def stream_snowflake_fact(
         raise LocationError(f"The fact in {warehouse.store.location} was loaded in batches. Use refresh_snowflake.")
 
     def add_sales(payments: DataFrame, change: Transaction) -> None:
-        warehouse.append(change, "fact_rental", _sales_of(payments, source), warehouse.next_run())
+        warehouse.append(change, "fact_rental", sales(_with_batch(source, payments)), warehouse.next_run())
 
     feed(_amounts(source, files_per_batch), warehouse.store, "stream_fact", add_sales, every)
     return warehouse.read("fact_rental")
@@ -95,8 +95,7 @@ def stream_sales_by_day(
         return days.groupBy("return_day", "month").agg(*totals)
 
     def revise_days(payments: DataFrame, change: Transaction) -> None:
-        totals = F.count("*").alias("payments"), sum_amounts("amount").alias("total")
-        report.upsert(change, _sales_of(payments, source).groupBy("return_day", "month").agg(*totals), add_up)
+        report.upsert(change, add_up(sales_per_rental(_with_batch(source, payments))), add_up)
 
     feed(_amounts(source, files_per_batch), report.store, "stream_sales_by_day", revise_days, every)
     return report.read()
@@ -106,6 +105,6 @@ def _amounts(source: Source, files_per_batch: int | None) -> DataFrame:
     return source.stream("payment", files_per_batch).select("rental_id", "amount").dropna()
 
 
-def _sales_of(payments: DataFrame, source: Source) -> DataFrame:
+def _with_batch(source: Source, payments: DataFrame) -> Source:
     rentals = source["rental"].where(within_batch_range(payments, "rental_id"))
-    return sales(source.with_tables(payment=payments, rental=rentals))
+    return source.with_tables(payment=payments, rental=rentals)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.multisets import COPIES_PER_CHUNK, replicate
 from reelmart.plans.catalogue import main_category
 from reelmart.plans.sales import sales
 from reelmart.plans.stores import store_geography
@@ -42,10 +43,12 @@ def export_sales_extract(
         source = source.with_tables(rental=source["rental"].where(wanted))
     else:
         replaced = export.partitions(EXTRACT) if export.exists(EXTRACT) else []
-    # Rebalancing gives a small month one file and spreads a large one over many tasks.
+    # Rebalancing gives a small month one file and spreads a large one, or a mass of equal sales, over many tasks.
     arranged = (
-        sales_extract(source)
-        .hint("rebalance", "year", "month")
+        replicate(_described_sales(source))
+        .withColumn("chunk", F.expr(f"copy div {COPIES_PER_CHUNK}"))
+        .hint("rebalance", "year", "month", "chunk")
+        .select(*EXTRACT_COLUMNS)
         .sortWithinPartitions("year", "month", "return_day", F.asc_nulls_last("category_name"))
     )
     with export.transaction() as change:
@@ -53,8 +56,8 @@ def export_sales_extract(
     return export.read(EXTRACT)
 
 
-def sales_extract(source: Source) -> DataFrame:
+def _described_sales(source: Source) -> DataFrame:
     films = source["film"].select(
         "film_id", F.col("title").alias("film_title"), main_category()["category_name"].alias("category_name")
     )
-    return sales(source).join(films, "film_id").join(store_geography(source), "store_id").select(*EXTRACT_COLUMNS)
+    return sales(source).join(films, "film_id").join(store_geography(source), "store_id")

@@ -37,7 +37,7 @@ def snowflake_credits(source: Source, stored: DataFrame) -> DataFrame:
 
 
 def snowflake_sales(source: Source, stored: DataFrame) -> DataFrame:
-    """One row per payment. Payments have no key, so equal ones are told apart by counting them."""
+    """Payments have no key, so equal ones are told apart by counting. Each row stands for its ``copies``."""
     return join_rental_facts(source, missing_copies(stored, source["payment"].select("rental_id", "amount")))
 
 

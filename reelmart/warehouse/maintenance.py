@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.errors import LocationError
 from reelmart.functions.money import money_product
 from reelmart.operators.multisets import replicate
-from reelmart.plans.sales import join_rental_facts
+from reelmart.plans.sales import sales
 from reelmart.sources.literals import literal_rows
 from reelmart.sources.operational import Source
 from reelmart.sources.scratch import materialize
@@ -49,7 +49,7 @@ def repair_facts(
         raise LocationError(f"{repaired.location} holds a warehouse already. Repair into a new folder.")
     fact = damaged.read("fact_rental", with_run=True)
     tally = materialize(_tally(fact, source))
-    kept = replicate(tally.withColumn("kept", F.least("stored_rows", "source_rows")), "kept")
+    kept = replicate(tally.withColumn("copies", F.least("stored_rows", "source_rows")))
     with repaired.transaction() as change:
         change.marks.update(layout=SNOWFLAKE.name, load_run=damaged.next_run() - 1)
         for table in SNOWFLAKE.tables:
@@ -66,8 +66,7 @@ def _tally(fact: DataFrame, source: Source) -> DataFrame:
     sale = ["rental_id", "amount"]
     first_loaded = (F.min_by(name, "load_run").alias(name) for name in fact.columns if name not in sale)
     stored = fact.groupBy(*sale).agg(F.count("*").alias("stored_rows"), *first_loaded)
-    paid = source["payment"].where("amount IS NOT NULL").groupBy(*sale).agg(F.count("*").alias("source_rows"))
-    wanted = join_rental_facts(source, paid).select(*paid.columns)
+    wanted = sales(source).select(*sale, F.col("copies").alias("source_rows"))
     return stored.join(wanted, sale, "left").fillna({"source_rows": 0})
 
 

@@ -11,6 +11,7 @@ from reelmart.errors import LocationError
 from reelmart.functions.money import TOTAL, sum_amounts
 from reelmart.operators.changes import insert_returning, project_to_schema
 from reelmart.operators.constraints import with_reasons
+from reelmart.operators.multisets import replicate
 from reelmart.session import concurrently
 from reelmart.sources.operational import Source
 from reelmart.sources.table_store import TableStore, Transaction
@@ -104,10 +105,10 @@ class Warehouse:
                 self.append(change, name, self.layout[name].new_rows(source, self.read(name)), run)
 
     def append(self, change: Transaction, name: str, rows: DataFrame, run: int) -> None:
-        """Add rows to a table as part of ``change``, unchecked and whether or not it holds them."""
+        """Add a loader's rows to a table as part of ``change``, unchecked and whether or not it holds them."""
         table = self.layout[name]
-        finished = self._finish(table, rows.withColumn("reason", F.lit(None).cast("string")), run)
-        change.append(name, project_to_schema(finished, _stored_columns(table)))
+        unchecked = _expanded(rows).withColumn("reason", F.lit(None).cast("string"))
+        change.append(name, project_to_schema(self._finish(table, unchecked, run), _stored_columns(table)))
         change.marks["load_run"] = run
 
     def next_run(self) -> int:
@@ -139,9 +140,9 @@ class Warehouse:
         return StrictOutcome(table.name, candidates, bad, 0 if bad else candidates)
 
     def _checked_rows(self, table: Table, source: Source) -> DataFrame:
-        loaded_columns = (name for name in table.columns if name != table.serial)
-        rows = table.new_rows(source, self.read(table.name)).select(*loaded_columns)
-        return with_reasons(rows, table.constraints, self.read, check_repeats=not self.layout.skips_conflicts)
+        rows = table.new_rows(source, self.read(table.name))
+        checked = with_reasons(rows, table.constraints, self.read, check_repeats=not self.layout.skips_conflicts)
+        return _expanded(checked)
 
     def _finish(self, table: Table, checked: DataFrame, run: int) -> DataFrame:
         """Number the accepted rows and cut their surplus trailing spaces. Refused rows stay as they came."""
@@ -163,6 +164,10 @@ def open_warehouse(
     return source, Warehouse(source.open_target(warehouse_dir), layout).create()
 
 
+def _expanded(rows: DataFrame) -> DataFrame:
+    return replicate(rows) if "copies" in rows.columns else rows
+
+
 def _size_and_amount(table: Table) -> tuple[Column, Column]:
     amount = sum_amounts("amount") if "amount" in table.columns else F.lit(None).cast(TOTAL)
     return F.count("*").alias("row_count"), amount.alias("amount_total")

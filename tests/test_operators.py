@@ -92,12 +92,12 @@ def test_a_row_lists_every_constraint_that_it_breaks(spark):
 def test_missing_copies_counts_equal_rows(spark):
     wanted, held = [(1, "a")] * 3 + [(2, None)] * 2 + [(3, "c")], [(1, "a"), (2, None), (3, "c"), (3, "c"), (4, "d")]
     found = missing_copies(frame(spark, KEYED, held), frame(spark, KEYED, wanted))
-    assert bag(found) == Counter(wanted) - Counter(held)
+    assert {row[:2]: row[2] for row in tuples(found)} == Counter(wanted) - Counter(held)
 
 
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     counts = {"none": 0, "one chunk": 10, "many": 1005}
-    copies = replicate(frame(spark, "name string, copies bigint", counts.items()), "copies", chunk=10)
+    copies = replicate(frame(spark, "name string, copies bigint", counts.items()), chunk=10)
     assert bag(copies) == Counter((name, copy) for name, count in counts.items() for copy in range(count))
     tasks = copies.withColumn("task", F.spark_partition_id()).where("name = 'many'").select("task")
     assert len(bag(tasks)) >= min(2, spark.sparkContext.defaultParallelism)

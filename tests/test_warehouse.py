@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart import reports, warehouse
 from reelmart.errors import LocationError
@@ -112,6 +113,15 @@ def test_late_payments_join_the_snowflake_and_leave_the_star_as_it_was(spark, ow
     assert first_rental(warehouse.refresh_star) == [("1.00", 1)]
 
 
+@pytest.mark.parametrize("job", [warehouse.snowflake_fact, warehouse.export_sales_extract], ids=["fact", "extract"])
+def test_a_mass_of_equal_payments_is_kept_whole_and_written_by_several_tasks(spark, own_shop, many_partitions, job):
+    add_file(own_shop, "payment", rows("rental_id amount", (3, "4.99")) * 200_000)
+    stored = job(spark, own_shop).where("rental_id = 3")
+    rows_per_file = bag(stored.select(F.input_file_name()))
+    assert rows_per_file.total() == 200_001
+    assert len(rows_per_file) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_new_credits_continue_the_stored_numbers(spark, own_shop, target):
     warehouse.extend_actor_bridge(spark, own_shop, target, cutoffs=())
     add_file(own_shop, "film_actor", rows("actor_id film_id", (2, 4), (2, 2)))
