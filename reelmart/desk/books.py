@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.errors import LocationError
 from reelmart.sources.operational import TABLE_NAMES, Source
 from reelmart.sources.table_store import Transaction
 
@@ -27,9 +26,7 @@ class Books:
         self._source = Source(spark, source_dir)
         self._job = job
         self.store = self._source.open_target(target_dir)
-        owner = self.store.marks.get("job", job)
-        if owner != job:
-            raise LocationError(f"{self.store.location} holds the books of {owner}, not those of {job}.")
+        self.store.check_owner(job)
         log = self._source["desk_request"]
         if through is not None:
             log = log.where(F.col("request_id") <= through)
@@ -58,4 +55,4 @@ class Books:
             pending = pending.where(F.col("request_id") > done)
         with self.store.transaction() as change:
             step(self.current().with_tables(desk_request=pending), change)
-            change.marks.update({"job": self._job, mark: self._newest})
+            change.marks.update({"owner": self._job, mark: self._newest})

@@ -54,7 +54,7 @@ def apply_authorized_requests(
     source_dir: str,
     target_dir: str | None = None,
     through: int | None = None,
-    as_of: Moment | None = POSTING_TIME,
+    as_of: Moment = POSTING_TIME,
 ) -> DataFrame:
     """Apply every logged call that its caller may make, write the changed tables, and answer each call.
 

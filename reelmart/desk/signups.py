@@ -17,7 +17,7 @@ from reelmart.sources.schemas import ADDRESS_COLUMNS, SIGN_UP
 from reelmart.sources.scratch import materialize
 from reelmart.sources.table_store import Transaction
 
-# The time stamped on new accounts unless a job is given another. ``None`` means the real clock.
+# The time stamped on new accounts unless a job is given another. ``"now"`` means the real clock.
 POSTING_TIME = "2024-02-01"
 
 _PERSON = ("store_id", "first_name", "last_name", "email")
@@ -25,7 +25,7 @@ _STREET = ("address", "address2", "district", "postal_code", "phone")
 
 
 def onboard_customers(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: Moment | None = POSTING_TIME
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: Moment = POSTING_TIME
 ) -> DataFrame:
     """Sign up customers: find or add each country and city, then add an address and an active account.
 

@@ -13,6 +13,10 @@ class MissingTableError(ReelmartError):
     """A stored table was read before it was created, or after it was dropped."""
 
 
+class SchemaError(ReelmartError):
+    """Rows lack a column of the stored table that they are meant for, or have it with another type."""
+
+
 class ConcurrentWriteError(ReelmartError):
     """Another writer changed the same stored tables first. Nothing of this write is visible."""
 

@@ -20,9 +20,11 @@ def timestamp(moment: Moment) -> Column:
     return F.lit(datetime.fromisoformat(str(moment)).isoformat()).cast("timestamp_ntz")
 
 
-def stamp_now(spark: SparkSession, as_of: Moment | None = None) -> Column:
-    """One time for all rows that a job writes: ``as_of``, or the session's clock, read once."""
-    return timestamp(as_of or spark.range(1).select(F.localtimestamp()).first()[0])
+def stamp_now(spark: SparkSession, as_of: Moment = "now") -> Column:
+    """One time for a whole job: ``as_of``, or for ``"now"`` the session's clock, read once."""
+    if as_of == "now":
+        as_of = spark.range(1).select(F.localtimestamp().cast("string")).first()[0]
+    return timestamp(as_of)
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:

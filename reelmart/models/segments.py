@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import or_zero, sum_amounts
-from reelmart.functions.timestamps import Moment, calendar_date, timestamp
+from reelmart.functions.timestamps import Moment, calendar_date, stamp_now
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import SNAPSHOT_TIME
 from reelmart.sources.scratch import materialize_and_measure
@@ -42,7 +42,7 @@ def customer_segments(
 
 def customer_measures(source: Source, as_of: Moment) -> DataFrame:
     """For each customer with a dated rental: how many, how many days since the last, and what they paid."""
-    idle_days = F.datediff(calendar_date(timestamp(as_of)), calendar_date(F.max("rental_date")))
+    idle_days = F.datediff(calendar_date(stamp_now(source.spark, as_of)), calendar_date(F.max("rental_date")))
     rented = (
         source["rental"]
         .dropna(subset=["customer_id", "rental_date"])

@@ -2,7 +2,7 @@
 
 Every loop runs until nothing changes, with no limit on depth. Each pass is stored in the shared
 folder, so a lost executor costs at most part of one pass, and only a single number per pass leaves
-the cluster. No step gathers a node's neighbours in one task.
+the executors. No step gathers a node's neighbours in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -37,7 +37,8 @@ def inherit(edges: DataFrame, holdings: DataFrame) -> DataFrame:
 
     Items travel along the edges, so the work follows the size of the result and not the number of
     ancestors, which is quadratic on a long chain or a large cycle. Each node also keeps a few shortcuts
-    to ancestors that are twice as far after every pass. They only save passes; the edges alone decide.
+    to ancestors that are twice as far after every pass. Which ones it keeps affects only the number of
+    passes, since every pass also follows all edges.
     """
     inner = materialize(_inner_edges(edges))
     # A row of the state gives its node either an item or a shortcut.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import overflows
-from reelmart.functions.timestamps import Moment, timestamp
+from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.constraints import key_violations, length_violations, null_violations, orphans
 from reelmart.plans.pricing import with_fee, with_rate
 from reelmart.sources.operational import Source
@@ -89,7 +89,7 @@ def check_length(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_precision(spark: SparkSession, source_dir: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
     """The rentals whose late fee is too large for a single amount. Open ones are priced at ``as_of``."""
     source = Source(spark, source_dir)
-    priced = with_fee(with_rate(source, source["rental"]), F.coalesce("return_date", timestamp(as_of)))
+    priced = with_fee(with_rate(source, source["rental"]), F.coalesce("return_date", stamp_now(spark, as_of)))
     # The first condition needs no rate, so Spark applies it before the join.
     too_large = priced.where((F.col("days_late") > _DAYS_THAT_ALWAYS_FIT) & overflows("fee"))
     return too_large.selectExpr("rental_id", "return_date IS NULL AS is_open", "days_late", "fee")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.fees import due_at
-from reelmart.functions.timestamps import Moment, calendar_date, midnight_from, timestamp
+from reelmart.functions.timestamps import Moment, calendar_date, midnight_from, stamp_now
 from reelmart.plans.pricing import with_fee, with_rate
 from reelmart.plans.stores import store_rentals
 from reelmart.sources.operational import Source
@@ -15,7 +15,7 @@ from reelmart.sources.scratch import materialize
 def overdue_rentals(spark: SparkSession, source_dir: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
     """The open rentals that are past due, with the customer to remind and the fee run up so far."""
     source = Source(spark, source_dir)
-    now = timestamp(as_of)
+    now = stamp_now(spark, as_of)
     still_out = source["rental"].where("return_date IS NULL").withColumn("due_at", due_at("rental_date"))
     return (
         with_fee(with_rate(source, still_out.where(F.col("due_at") < now), "title"), now)

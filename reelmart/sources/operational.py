@@ -31,16 +31,10 @@ class Source:
         self._cutoff: Moment | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._replaced:
-            return self._replaced[name]
-        if name in _UNFOLDED:
-            return _UNFOLDED[name](self)
-        if name not in self._scans:
-            reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
-            self._scans[name] = reader.parquet(f"{self.location}/{name}.parquet")
+        rows = self._replaced[name] if name in self._replaced else self._read(name)
         if self._cutoff is not None and name in WRITTEN_AT:
-            return self._scans[name].where(F.col(WRITTEN_AT[name]) < timestamp(self._cutoff))
-        return self._scans[name]
+            return rows.where(F.col(WRITTEN_AT[name]) < timestamp(self._cutoff))
+        return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, those present and those that arrive later."""
@@ -74,6 +68,14 @@ class Source:
             raise LocationError(f"Refusing to write to {location}, which is part of the input.")
         return store
 
+    def _read(self, name: str) -> DataFrame:
+        if name in _UNFOLDED:
+            return _UNFOLDED[name](self)
+        # Files are listed once, so that all steps of a job see the same ones.
+        if name not in self._scans:
+            self._scans[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+        return self._scans[name]
+
 
 def _film_category(source: Source) -> DataFrame:
     return source["film"].select("film_id", F.inline("categories"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.errors import ConcurrentWriteError, MissingTableError
+from reelmart.errors import ConcurrentWriteError, LocationError, MissingTableError, SchemaError
 from reelmart.sources.files import Folder
 
 
@@ -42,6 +42,11 @@ class TableStore:
     def table_names(self) -> list[str]:
         return sorted(self._state["tables"])
 
+    def check_owner(self, owner: str) -> None:
+        """Refuse a folder whose mark ``owner`` says that it is in use for something else."""
+        if self.marks.get("owner", owner) != owner:
+            raise LocationError(f"{self.location} belongs to {self.marks['owner']}, not to {owner}.")
+
     def exists(self, name: str) -> bool:
         return name in self._state["tables"]
 
@@ -112,7 +117,7 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self.create(name, rows.schema)
+        self._admit(name, rows)
         self._tables[name]["folders"].append(self._write(name, rows))
 
     def append_and_read(self, name: str, rows: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ class Transaction:
         routed = rows.withColumn("table", F.when(condition, into).otherwise(otherwise))
         folder = self._write(into, routed, ["table"])
         for name in (into, otherwise):
-            self.create(name, rows.schema)
+            self._admit(name, rows)
             self._tables[name]["folders"] += self.store.folder.find(f"{folder}/table={name}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -141,13 +146,21 @@ class Transaction:
 
         The partition columns ``by`` hold whole numbers and no nulls.
         """
-        self.create(name, rows.schema)
+        self._admit(name, rows)
         written = self.store.folder.find(self._write(name, rows, by) + "/*=*" * len(by))
         replaced = {*clear, *map(_partition_of, written)}
         table = self._tables[name]
         kept = [folder for folder in table["folders"] if _partition_of(folder) not in replaced]
         table.update(partitioned=True, folders=kept + written)
 
+    def _admit(self, name: str, rows: DataFrame) -> None:
+        """Make sure that the table exists and that ``rows`` have its columns. Further ones are never read."""
+        self.create(name, rows.schema)
+        declared = StructType.fromJson(self._tables[name]["schema"])
+        missing = {(field.name, field.dataType.simpleString()) for field in declared} - set(rows.dtypes)
+        if missing:
+            raise SchemaError(f"The rows for {name} lack the columns {sorted(missing)}.")
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/write={uuid4()}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.store.location}/{folder}")

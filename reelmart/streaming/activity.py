@@ -30,7 +30,7 @@ def stream_returns(
     schema = """rental_id bigint, request_id bigint, return_date timestamp_ntz, fee decimal(5,2),
         rental_date timestamp_ntz"""
     # The month of the rental never changes, while that of its closing may.
-    closed = MonthlyTable(source.open_target(target_dir), "closing", schema, time="rental_date")
+    closed = MonthlyTable(source.open_target(target_dir), "closed_rental", schema, time="rental_date")
 
     def close(calls: DataFrame, change: Transaction) -> None:
         rentals = source["rental"].where(within_batch_range(calls, "rental_id"))

@@ -45,13 +45,13 @@ def repair_facts(
     source = Source(spark, source_dir)
     damaged = Warehouse(TableStore(spark, warehouse_dir), SNOWFLAKE)
     repaired = source.open_target(repaired_dir)
-    if repaired.exists("fact_rental"):
-        raise LocationError(f"{repaired.location} holds a warehouse already. Repair into a new folder.")
+    if repaired.table_names:
+        raise LocationError(f"{repaired.location} holds tables already. Repair into a new folder.")
     fact = damaged.read("fact_rental", with_run=True)
     tally = materialize(_tally(fact, source))
     kept = replicate(tally.withColumn("copies", F.least("stored_rows", "source_rows")))
     with repaired.transaction() as change:
-        change.marks.update(layout=SNOWFLAKE.name, load_run=damaged.next_run() - 1)
+        change.marks.update(owner=damaged.store.marks["owner"], load_run=damaged.next_run() - 1)
         for table in SNOWFLAKE.tables:
             rows = kept.select(*fact.columns) if table.name == "fact_rental" else damaged.store.read(table.name)
             change.append(table.name, rows)

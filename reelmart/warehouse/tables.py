@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.errors import LocationError
 from reelmart.functions.money import TOTAL, sum_amounts
 from reelmart.operators.changes import insert_returning, project_to_schema
 from reelmart.operators.constraints import with_reasons
@@ -33,27 +32,25 @@ class Warehouse:
     """
 
     def __init__(self, store: TableStore, layout: Layout):
-        held = store.marks.get("layout", layout.name)
-        if held != layout.name:
-            raise LocationError(f"{store.location} holds a {held} warehouse. Drop it to change the layout.")
         self.store = store
         self.layout = layout
+        self._owner = f"a {layout.name} warehouse"
+        store.check_owner(self._owner)
 
     def create(self) -> "Warehouse":
         """Create the layout's empty, typed tables where they are absent."""
         with self.store.transaction() as change:
-            change.marks["layout"] = self.layout.name
+            change.marks["owner"] = self._owner
             for table in self.layout.tables:
                 change.create(table.name, _ddl(_stored_columns(table)))
         return self
 
     def drop(self) -> None:
-        """Drop the layout's tables and their quarantine. Absent ones are no error."""
+        """Drop whichever tables exist, with their quarantine and reports, and free the folder for any layout."""
         with self.store.transaction() as change:
             change.marks.clear()
-            for table in self.layout.tables:
-                change.drop(table.name)
-                change.drop(_quarantine(table.name))
+            for name in self.store.table_names:
+                change.drop(name)
 
     def read(self, name: str, with_run: bool = False) -> DataFrame:
         rows = self.store.read(name)

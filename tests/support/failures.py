@@ -1,10 +1,12 @@
-"""Stopping a job at the worst moments: just before its written files are published, or just after."""
+"""Failures on purpose: a job that stops at the worst moment, and shuffle output that gets lost."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from reelmart.sources.files import Folder
 
@@ -24,3 +26,24 @@ def stop_at_publication(number: int, just_after: bool = False) -> Iterator[None]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "publish_text", publish_or_fail)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def forget() -> None:
+        # The pauses grow, so that even the slowest stage gets through in the end.
+        for losses in count():
+            if finished.wait(every_seconds * 1.1**losses):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=forget)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

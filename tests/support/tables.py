@@ -35,7 +35,10 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     typed = [{field.name: _value(row.get(field.name), field.type) for field in schema} for row in filled]
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, schema), table_folder / f"{uuid4().hex}.parquet")
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    hidden = table_folder / f".{uuid4().hex}"
+    pq.write_table(pa.Table.from_pylist(typed, schema), hidden)
+    hidden.rename(table_folder / f"{uuid4().hex}.parquet")
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.errors import ConcurrentWriteError, LocationError, MissingTableError
+from reelmart.errors import ConcurrentWriteError, LocationError, MissingTableError, SchemaError
 from reelmart.sources.operational import Source
 from reelmart.sources.scratch import materialize, materialize_and_measure, shared_folder
 from reelmart.sources.table_store import TableStore
@@ -45,6 +45,12 @@ def test_replacing_and_dropping_leave_earlier_files_and_readers_alone(spark, tar
     assert earlier_files.items() <= file_listing(target).items()
 
 
+def test_rows_of_another_type_are_refused(spark, target):
+    with pytest.raises(SchemaError, match="string"), TableStore(spark, target).transaction() as change:
+        change.create("names", "id string")
+        change.append("names", spark.range(1))
+
+
 def test_the_slower_of_two_writers_is_refused(spark, target):
     first, second = TableStore(spark, target), TableStore(spark, target)
     with first.transaction() as change:

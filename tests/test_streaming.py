@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 from random import Random
 
@@ -6,6 +7,7 @@ import pytest
 from reelmart import streaming, warehouse
 from reelmart.desk.check_sql import CLOSINGS
 from reelmart.errors import LocationError
+from reelmart.session import concurrently
 from reelmart.sources.table_store import TableStore
 from reelmart.streaming import check_sql
 from reelmart.warehouse.check_sql import TIME_DIMENSION
@@ -95,3 +97,27 @@ def test_a_fact_is_streamed_from_the_start_only_into_an_empty_table(spark, shop,
     for _ in range(2):
         Warehouse(TableStore(spark, target), SNOWFLAKE).drop()
         assert streaming.stream_snowflake_fact(spark, shop, target).count() == 4
+
+
+def test_a_continuous_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", rental=rows("rental_id return_date", (1, "2023-05-01")))
+
+    def wait_for_rows(wanted):
+        deadline = time.monotonic() + 120
+        while not ((store := TableStore(spark, target)).exists("dim_time") and store.count("dim_time") == wanted):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    def deliver_and_stop():
+        try:
+            wait_for_rows(1)
+            add_file(source, "rental", rows("rental_id return_date", (1, "2023-05-01"), (2, "2023-05-02")))
+            wait_for_rows(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    times, _ = concurrently(
+        spark, lambda: streaming.stream_dim_time(spark, source, target, every="1 second"), deliver_and_stop
+    )
+    assert sorted(tuples(times.select("time_id"))) == [(1,), (2,)]
