@@ -101,14 +101,10 @@ def _extend_place_lists(tables: Source, change: Transaction) -> None:
     adding = materialize(located_sign_ups(tables).where("adds_country OR adds_city"))
     for kind in ("country", "city"):
         change.replace(kind, tables[kind].unionByName(_added(adding, tables, kind)))
-    countries, cities = (
-        adding.where(f"adds_{kind}").selectExpr(
-            f"'{kind}' AS place_kind",
-            f"{kind}_id AS place_id",
-            f"{kind} AS place_name",
-            f"{parent} AS country_id",
-            "request_id",
-        )
-        for kind, parent in (("country", "NULL"), ("city", "country_id"))
+    countries = adding.where("adds_country").selectExpr(
+        "'country' AS place_kind", "country_id AS place_id", "country AS place_name", "request_id"
     )
-    change.append("added_place", countries.unionByName(cities))
+    cities = adding.where("adds_city").selectExpr(
+        "'city' AS place_kind", "city_id AS place_id", "city AS place_name", "country_id", "request_id"
+    )
+    change.append("added_place", cities.unionByName(countries, allowMissingColumns=True))

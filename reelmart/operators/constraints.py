@@ -40,8 +40,11 @@ def with_reasons(
     for name, numeric_type in constraints.precisions.items():
         broken[f"{name} does not fit {numeric_type}"] = overflows(name, numeric_type)
     if constraints.key and check_repeats:
-        rows = lookup(rows, key_violations(rows, constraints.key), constraints.key)
-        broken[f"{', '.join(constraints.key)} is repeated"] = F.isnotnull("row_count")
+        # Only the keys are shuffled to find out. Most batches have no repeats and need no join.
+        repeats, repeated_keys = materialize_and_measure(key_violations(rows, constraints.key), F.count("*"))
+        if repeated_keys:
+            rows = lookup(rows, repeats, constraints.key)
+            broken[f"{', '.join(constraints.key)} is repeated"] = F.isnotnull("row_count")
     for name, parent in constraints.parents.items():
         rows = flag_present(rows, read_parent(parent), name, f"_has_{name}")
         broken[f"{name} is not in {parent}"] = F.isnotnull(name) & ~F.col(f"_has_{name}")

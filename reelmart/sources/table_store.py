@@ -70,6 +70,13 @@ class TableStore:
         """The values of the partition columns for each partition that a partitioned table holds."""
         return sorted(_partition_of(folder) for folder in self._table(name)["folders"])
 
+    def compact(self) -> None:
+        """Merge the appends of each unpartitioned table. Spark packs small files into few tasks by itself."""
+        with self.transaction() as change:
+            for name, table in self._state["tables"].items():
+                if not table["partitioned"] and len(table["folders"]) > 1:
+                    change.replace(name, self.read(name))
+
     def unused_folders(self) -> list[str]:
         """The written folders of which no table uses anything: replaced, dropped or never published.
 

@@ -94,9 +94,10 @@ def stream_unpaid_rentals(
 
     def match(arrivals: DataFrame, change: Transaction) -> None:
         rentals = arrivals.where("rental_date IS NOT NULL").drop("payment_date")
-        paid_days = change.append_and_read("paid_day", _paid_days(arrivals))
-        touched = []
-        if store.exists("paid_day"):
+        is_first_batch = not store.exists("paid_day")
+        paid_days, touched = change.append_and_read("paid_day", _paid_days(arrivals)), []
+        if not is_first_batch:
+            # Earlier payments may settle the new rentals, and the new payments may settle listed ones.
             paid_days = paid_days.unionByName(store.read("paid_day").where(within_batch_range(rentals, "rental_id")))
             touched = _rental_periods(arrivals)
         unpaid.rewrite(change, touched, _not_paid_in_time(unpaid.read(touched).unionByName(rentals), paid_days))

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with clock changes, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
+        # Some tests lose shuffle output far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # The tests are thousands of tiny Spark jobs, which start faster this way.
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

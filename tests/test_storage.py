@@ -45,6 +45,15 @@ def test_replacing_and_dropping_leave_earlier_files_and_readers_alone(spark, tar
     assert earlier_files.items() <= file_listing(target).items()
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, target):
+    store = TableStore(spark, target)
+    with store.transaction() as change:
+        for size in (1, 2):
+            change.append("numbers", spark.range(size))
+    store.compact()
+    assert (stored_ids(spark, target, "numbers"), len(store.unused_folders())) == ([0, 0, 1], 2)
+
+
 def test_rows_of_another_type_are_refused(spark, target):
     with pytest.raises(SchemaError, match="string"), TableStore(spark, target).transaction() as change:
         change.create("names", "id string")
