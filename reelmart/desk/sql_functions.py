@@ -13,18 +13,19 @@ from reelmart.functions.text import search_regex_sql
 from reelmart.sources.operational import TABLE_NAMES, Source
 from reelmart.sources.table_store import TableStore
 
+# The hint separates the two joins on film_id, so that Spark can split a film with very many copies.
 _FEES_OF_FILMS_FOUND = f"""
     WITH found AS (SELECT film_id, title FROM search_movie(:text)),
+    priced AS (SELECT /*+ REBALANCE */ film_id, rental_rate FROM found JOIN {{film}} USING (film_id)),
     charged AS (
-        SELECT i.film_id,
+        SELECT film_id,
                count(*) AS returned_rentals,
-               sum(CAST(late_fee(r.rental_date, r.return_date, f.rental_rate) AS {TOTAL})) AS fee_total
-        FROM found
-        JOIN {{film}} f USING (film_id)
-        JOIN {{inventory}} i ON i.film_id = found.film_id
-        JOIN {{rental}} r ON r.inventory_id = i.inventory_id
-        WHERE r.return_date IS NOT NULL
-        GROUP BY i.film_id
+               sum(CAST(late_fee(rental_date, return_date, rental_rate) AS {TOTAL})) AS fee_total
+        FROM priced
+        JOIN {{inventory}} USING (film_id)
+        JOIN {{rental}} USING (inventory_id)
+        WHERE return_date IS NOT NULL
+        GROUP BY film_id
     )
     SELECT film_id, title,
            coalesce(returned_rentals, 0) AS returned_rentals,
