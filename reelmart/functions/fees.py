@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.columns import ColumnOrName, column
 from reelmart.functions.timestamps import elapsed_days
 
+# The days that a copy may be out without a fee.
 GRACE_DAYS = 3
 
 

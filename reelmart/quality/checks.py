@@ -30,6 +30,7 @@ FOREIGN_KEYS = (
     ("rental_customer", "city_id", "city"),
 )
 
+# The source columns that fill a required warehouse column.
 REQUIRED = {
     "payment": ("amount",),
     "film": ("title",),
@@ -37,6 +38,7 @@ REQUIRED = {
     "city": ("city", "country"),
 }
 
+# The most characters that the warehouse stores of each source text.
 LENGTHS = {
     "film": {"title": 255},
     "actor": {"first_name": 45, "last_name": 45},
