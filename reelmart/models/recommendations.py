@@ -34,11 +34,10 @@ def recommend_films(
     picks = materialize(shelf_picks(Source(spark, source_dir), cutoff))
     popularity = picks.groupBy("shelf", "film_id").agg(F.count("*").alias("renters"))
     charts = assign_keys(popularity, "position", ["shelf", F.desc("renters"), "film_id"])
-    offers = _positions_to_try(picks, charts, places).join(charts, "position")
     # Seen films go through the same aggregate, as rows without a score, which saves an anti-join.
     seen = picks.where(F.col("shelf") == CATALOGUE).select("customer_id", "film_id")
     scored = (
-        offers.selectExpr("customer_id", "film_id", "weight * renters AS score")
+        _offers(materialize(_shelves_to_try(picks, charts, places)), charts)
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("customer_id", "film_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
@@ -57,8 +56,8 @@ def shelf_picks(source: Source, cutoff: Moment) -> DataFrame:
     return rentals.join(copies, "inventory_id").selectExpr("customer_id", "film_id", both).distinct()
 
 
-def _positions_to_try(picks: DataFrame, charts: DataFrame, places: int) -> DataFrame:
-    """For each customer, the chart positions that may hold one of their best unseen films.
+def _shelves_to_try(picks: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """Each customer's shelves, with the ``depth`` of the chart that is sure to hold enough unseen films.
 
     The films that they have seen on a shelf are at most those they took from its category in any store.
     """
@@ -68,10 +67,25 @@ def _positions_to_try(picks: DataFrame, charts: DataFrame, places: int) -> DataF
     habits = picks.groupBy("customer_id", "section", "shelf").agg(F.count("*").alias("taken"))
     habits = with_group_totals(habits, ["customer_id", "section"], F.sum("taken").alias("seen"))
     emphasis = F.when(F.col("shelf") == CATALOGUE, CATALOGUE_WEIGHT).otherwise(1.0)
-    reach = lookup(habits, shelves, ["shelf"]).select(
+    return lookup(habits, shelves, ["shelf"]).select(
         "customer_id",
         "top",
+        "films",
         (emphasis * F.col("taken") / (F.col("all_renters") + SHELF_PRIOR)).alias("weight"),
-        F.least(F.col("seen") + places, "films").alias("copies"),
+        (F.col("seen") + places).alias("depth"),
+    )
+
+
+def _offers(shelves: DataFrame, charts: DataFrame) -> DataFrame:
+    """The scored films within each shelf's depth, without those that cannot make the customer's list.
+
+    One shelf that has its full depth could fill the list alone, so nothing below its last film is needed.
+    """
+    last_films = shelves.where("depth <= films").selectExpr("customer_id", "weight", "top + depth - 1 AS position")
+    bars = last_films.join(charts, "position").groupBy("customer_id").agg(F.expr("max(weight * renters) AS bar"))
+    return (
+        replicate(lookup(shelves, bars, ["customer_id"]).withColumn("copies", F.least("depth", "films")))
+        .join(charts, F.expr("position = top + copy"))
+        .where("weight * renters >= coalesce(bar, 0)")
+        .selectExpr("customer_id", "film_id", "weight * renters AS score")
     )
-    return replicate(reach).selectExpr("customer_id", "weight", "top + copy AS position")

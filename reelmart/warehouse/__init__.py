@@ -1,5 +1,6 @@
 """The sales warehouse in its snowflake and star layouts: loads, refreshes, repairs and extracts."""
 
+from reelmart.sources.normalized import import_database_dump
 from reelmart.warehouse.export import export_sales_extract
 from reelmart.warehouse.loads import (
     load_dim_store,
@@ -16,7 +17,7 @@ from reelmart.warehouse.loads import (
     star_sales_by_day,
     strict_star_load,
 )
-from reelmart.warehouse.maintenance import rebuild_warehouse, repair_facts
+from reelmart.warehouse.maintenance import audit_warehouse, rebuild_warehouse, repair_facts
 from reelmart.warehouse.migration import load_snowflake_as_written, load_star_as_written, star_film_as_written
 from reelmart.warehouse.refreshes import (
     extend_actor_bridge,
@@ -27,6 +28,7 @@ from reelmart.warehouse.refreshes import (
 )
 
 __all__ = [
+    "import_database_dump",
     "load_snowflake",
     "load_star",
     "strict_star_load",
@@ -45,6 +47,7 @@ __all__ = [
     "refresh_star",
     "extend_actor_bridge",
     "resume_load",
+    "audit_warehouse",
     "rebuild_warehouse",
     "repair_facts",
     "export_sales_extract",

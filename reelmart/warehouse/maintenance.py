@@ -1,4 +1,4 @@
-"""Changing a warehouse's layout, and repairing a fact that was loaded too often."""
+"""Auditing a warehouse, changing its layout, and repairing a fact that was loaded too often."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,16 @@ from reelmart.sources.literals import literal_rows
 from reelmart.sources.operational import Source
 from reelmart.sources.scratch import materialize
 from reelmart.sources.table_store import TableStore
-from reelmart.warehouse.layouts import SNOWFLAKE, STAR
+from reelmart.warehouse.layouts import LAYOUTS, SNOWFLAKE, STAR
 from reelmart.warehouse.refreshes import SALES_TABLES
 from reelmart.warehouse.tables import Warehouse, open_warehouse
 
 
+def audit_warehouse(spark: SparkSession, warehouse_dir: str, layout: str = "snowflake") -> DataFrame:
+    """Count the stored rows that break a constraint, by table and reason. Refreshes and streams can add such."""
+    return Warehouse(TableStore(spark, warehouse_dir), LAYOUTS[layout]).violations()
+
+
 def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Change a warehouse from the snowflake to the star layout, and list its tables at each stage.
 

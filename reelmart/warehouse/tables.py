@@ -70,11 +70,11 @@ class Warehouse:
 
     def refusals(self) -> DataFrame:
         """The same figures for the quarantined rows of each table and ``reason``."""
-        lines = (
-            self.quarantined(table.name).groupBy("table_name", "reason").agg(*_size_and_amount(table))
-            for table in self.layout.tables
-        )
-        return reduce(DataFrame.unionByName, lines)
+        return self._by_reason(lambda table: self.quarantined(table.name))
+
+    def violations(self) -> DataFrame:
+        """The same figures for the rows that are stored although they break a constraint."""
+        return self._by_reason(lambda table: with_reasons(self.read(table.name), table.constraints, self.read))
 
     def load(self, source: Source, *names: str) -> None:
         """Load the named tables and their parents, or all tables, under their constraints.
@@ -111,6 +111,16 @@ class Warehouse:
     def next_run(self) -> int:
         return self.store.marks.get("load_run", 0) + 1
 
+    def _by_reason(self, checked_rows: Callable[[Table], DataFrame]) -> DataFrame:
+        lines = (
+            checked_rows(table)
+            .where("reason IS NOT NULL")
+            .groupBy(F.lit(table.name).alias("table_name"), "reason")
+            .agg(*_size_and_amount(table))
+            for table in self.layout.tables
+        )
+        return reduce(DataFrame.unionByName, lines)
+
     def _in_stages(self, load_table: Callable, source: Source, names: Sequence[str]) -> list:
         run = self.next_run()
         results = []

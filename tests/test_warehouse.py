@@ -86,6 +86,17 @@ def test_refused_rows_are_quarantined_until_the_source_is_put_right(spark, shop,
     assert tuples(TableStore(spark, target).read("report_sales_by_day")) == DAILY_SALES
 
 
+def test_an_audit_finds_what_an_unchecked_refresh_let_in(spark, own_shop, target):
+    warehouse.load_star(spark, own_shop, target)
+    assert warehouse.audit_warehouse(spark, target, "star").isEmpty()
+    add_file(own_shop, "inventory", rows("inventory_id film_id", (60, 4)))
+    add_file(own_shop, "rental", rows("rental_id inventory_id staff_id return_date", (7, 60, 1, "2023-05-01")))
+    add_file(own_shop, "payment", rows("rental_id amount", (7, "0.99")))
+    warehouse.refresh_star(spark, own_shop, target, cutoffs=())
+    found = warehouse.audit_warehouse(spark, target, "star")
+    assert tuples(found) == [("fact_rental", "film_id is not in dim_film", 1, Decimal("0.99"))]
+
+
 def test_a_strict_load_writes_clean_tables_and_leaves_a_refused_one_empty(spark, own_shop, target):
     assert_matches_sql(warehouse.strict_star_load(spark, own_shop), own_shop, check_sql.STRICT_STAR_OUTCOMES)
     add_file(own_shop, "payment", rows("rental_id amount", (1, None)))
