@@ -44,5 +44,5 @@ def logged_searches(tables: Source) -> DataFrame:
 def search_results(tables: Source) -> DataFrame:
     """One row per logged text and matching film. A text is searched once, however often it was asked."""
     titles = tables["film"].select("film_id", "title")
-    found = search_join(logged_searches(tables), "search_text", titles, "title")
+    found = search_join(logged_searches(tables), "search_text", titles, "film_id", "title")
     return found.select("search_text", "film_id", "title", "requests")

@@ -11,24 +11,41 @@ from reelmart.operators.ranking import first_per_key
 from reelmart.sources.scratch import materialize_and_measure
 
 FRAGMENT_LENGTH = 4
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a broadcast row takes beside its texts, generously.
+_ROW_BYTES = 200
 
 
-def search_join(searches: DataFrame, search: str, rows: DataFrame, text: str) -> DataFrame:
+def search_join(
+    searches: DataFrame,
+    search: str,
+    rows: DataFrame,
+    key: str,
+    text: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Pair each of ``searches`` with the ``rows`` whose column ``text`` matches its column ``search``.
 
-    The search texts are distinct and not null. Each is filed under one short fragment that every
-    match must contain, the one that is rarest in ``rows``, and is tried only on the rows that do
-    contain it. A search of wildcards alone is filed under the empty fragment, which all rows have.
+    The search texts are distinct and not null, and so is the ``key`` of the rows. Each search is filed under
+    one short fragment that every match must contain, the one that is rarest in ``rows``, and is tried only on
+    the rows that do contain it. A search of wildcards alone is filed under the empty fragment, which all have.
     """
     folded = rows.where(F.isnotnull(text)).withColumn("_folded", F.lower(text))
-    filed, lengths = materialize_and_measure(
-        _file_searches(searches, search, folded), F.collect_set(F.char_length("_fragment"))
+    size = F.sum(F.octet_length(F.concat_ws("", search, "_plain", "_regex")) + _ROW_BYTES)
+    filed, (lengths, filed_bytes) = materialize_and_measure(
+        _file_searches(searches, search, folded), F.struct(F.collect_set(F.char_length("_fragment")), size)
     )
-    first_occurrence = "char_length(_fragment) = _length AND instr(_folded, _fragment) = _start"
+    fragments = _with_fragments(folded, "_folded", lengths or [0])
+    is_first = "char_length(_fragment) = _length AND instr(_folded, _fragment) = _start"
     # Most searches hold no wildcard, and a substring test is far cheaper than a regular expression.
     is_match = "IF(_plain IS NULL, _folded RLIKE _regex, contains(_folded, _plain))"
-    candidates = _with_fragments(folded, "_folded", lengths or [0]).join(filed, "_fragment")
-    return candidates.where(f"IF({first_occurrence}, {is_match}, false)").select(*searches.columns, *rows.columns)
+    # The join is chosen here, since Spark's estimates ignore an explode and it might broadcast the fragments.
+    if (filed_bytes or 0) <= max_broadcast_bytes:
+        found = fragments.join(F.broadcast(filed), "_fragment").where(f"IF({is_first}, {is_match}, false)")
+    else:
+        candidates = fragments.where(is_first).select(key, "_fragment").join(filed.hint("merge"), "_fragment")
+        found = candidates.join(folded, key).where(is_match)
+    return found.select(*searches.columns, *rows.columns)
 
 
 def _file_searches(searches: DataFrame, search: str, folded: DataFrame) -> DataFrame:

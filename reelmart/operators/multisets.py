@@ -7,6 +7,8 @@ them. They are therefore folded into one row with a number of ``copies``, and ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.partitioning import spread
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -29,10 +31,6 @@ def replicate(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     The other rows are repeated where they are, without a shuffle.
     """
     few = rows.where(f"copies BETWEEN 1 AND {chunk}").selectExpr("*", "0 AS _first")
-    many = (
-        rows.where(f"copies > {chunk}")
-        .selectExpr("*", f"explode(sequence(0, copies - 1, {chunk})) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", "copies")
-    )
+    chunks = rows.where(f"copies > {chunk}").selectExpr("*", f"explode(sequence(0, copies - 1, {chunk})) AS _first")
     numbered = f"explode(sequence(_first, least(_first + {chunk}, copies) - 1)) AS copy"
-    return few.unionByName(many).selectExpr("*", numbered).drop("_first", "copies")
+    return few.unionByName(spread(chunks, "_first", "copies")).selectExpr("*", numbered).drop("_first", "copies")

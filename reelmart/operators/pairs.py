@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookups import lookup, with_group_totals
+from reelmart.operators.partitioning import spread
 from reelmart.sources.scratch import materialize, materialize_and_measure
 
 SMALL_BASKET = 32
@@ -76,5 +77,6 @@ def _pair_up(leaders: DataFrame, partners: DataFrame, group: list[str], tile: in
     tiles = f"ceil(size / {tile})"
     high = leaders.selectExpr(*group, f"explode(sequence(0, {tiles} - 1)) AS tile", "struct(frequency, item) AS high")
     low = partners.selectExpr(*group, f"pmod(xxhash64(item), {tiles}) AS tile", "struct(frequency, item) AS low")
-    pairs = high.join(low, [*group, "tile"]).where("high > low")
+    keys = [*group, "tile"]
+    pairs = spread(high, *keys).join(spread(low, *keys).hint("merge"), keys).where("high > low")
     return pairs.selectExpr(*group, "least(high.item, low.item) AS item_a", "greatest(high.item, low.item) AS item_b")

@@ -17,10 +17,12 @@ from reelmart.functions.timestamps import (
     stamp_now,
     timestamp,
 )
-from reelmart.operators.matching import search_join
+from reelmart.operators.matching import MAX_BROADCAST_BYTES, search_join
 from tests.support.desk_by_hand import like
 from tests.support.tables import frame, tuples
 
+TITLES = "id bigint, title string"
+
 
 def value_of(spark, expression):
     return tuples(spark.range(1).select(expression))[0][0]
@@ -103,14 +105,22 @@ def test_many_wildcards_do_not_backtrack(spark):
     assert value_of(spark, matches_search(F.lit("a" * 3000), "a%" * 30 + "b")) is False
 
 
-def test_many_searches_agree_with_matching_by_hand(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_many_searches_agree_with_matching_by_hand(spark, max_broadcast_bytes):
     random = Random(5)
 
     def texts(count, longest):
         return {"".join(random.choices("aaabbE%_\\\n.🎞", k=random.randint(0, longest))) for _ in range(count)}
 
     searches, titles = texts(300, 6), texts(200, 14)
-    found = search_join(
-        frame(spark, "search string", zip(searches)), "search", frame(spark, "title string", zip(titles)), "title"
-    )
+    asked, catalogue = frame(spark, "search string", zip(searches)), frame(spark, TITLES, enumerate(titles))
+    found = search_join(asked, "search", catalogue, "id", "title", max_broadcast_bytes).drop("id")
     assert sorted(tuples(found)) == sorted((s, title) for s in searches for title in titles if like(title, s))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_very_long_titles_are_searched_to_their_end_without_a_copy_per_fragment(spark, max_broadcast_bytes):
+    catalogue = spark.range(20).selectExpr("id", "array_join(sequence(id, id + 4000), '-') AS title")
+    asked = frame(spark, "search string", [("4018-4019",), ("19-%-4018",)])
+    found = search_join(asked, "search", catalogue, "id", "title", max_broadcast_bytes).drop("title")
+    assert sorted(tuples(found)) == [("19-%-4018", 18), ("19-%-4018", 19), ("4018-4019", 19)]
