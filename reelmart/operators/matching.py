@@ -14,6 +14,7 @@ FRAGMENT_LENGTH = 4
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a broadcast row takes beside its texts, generously.
 _ROW_BYTES = 200
+_STARTS_PER_PIECE = 128
 
 
 def search_join(
@@ -36,14 +37,14 @@ def search_join(
         _file_searches(searches, search, folded), F.struct(F.collect_set(F.char_length("_fragment")), size)
     )
     fragments = _with_fragments(folded, "_folded", lengths or [0])
-    is_first = "char_length(_fragment) = _length AND instr(_folded, _fragment) = _start"
     # Most searches hold no wildcard, and a substring test is far cheaper than a regular expression.
     is_match = "IF(_plain IS NULL, _folded RLIKE _regex, contains(_folded, _plain))"
     # The join is chosen here, since Spark's estimates ignore an explode and it might broadcast the fragments.
     if (filed_bytes or 0) <= max_broadcast_bytes:
+        is_first = "char_length(_fragment) = _length AND instr(_folded, _fragment) = _start"
         found = fragments.join(F.broadcast(filed), "_fragment").where(f"IF({is_first}, {is_match}, false)")
     else:
-        candidates = fragments.where(is_first).select(key, "_fragment").join(filed.hint("merge"), "_fragment")
+        candidates = fragments.select(key, "_fragment").distinct().join(filed.hint("merge"), "_fragment")
         found = candidates.join(folded, key).where(is_match)
     return found.select(*searches.columns, *rows.columns)
 
@@ -62,10 +63,16 @@ def _file_searches(searches: DataFrame, search: str, folded: DataFrame) -> DataF
 
 
 def _with_fragments(rows: DataFrame, text: str, lengths: Sequence[int]) -> DataFrame:
-    """One row per ``_fragment`` of each length and its ``_start``. A shorter text is its own fragment."""
+    """One row per ``_fragment`` of each length and its ``_start``. A shorter text is its own fragment.
+
+    ``substring`` walks its text from the beginning, so a long text is cut into overlapping pieces first.
+    """
     return (
         rows.withColumn("_length", F.explode(F.lit(list(lengths))))
-        .selectExpr("*", f"explode(sequence(1, greatest(char_length({text}) - _length + 1, 1))) AS _start")
+        .selectExpr("*", f"greatest(char_length({text}) - _length + 1, 1) AS _last")
+        .selectExpr("*", f"explode(sequence(1, _last, {_STARTS_PER_PIECE})) AS _from")
+        .selectExpr("*", f"substring({text}, _from, {_STARTS_PER_PIECE} + _length) AS _piece")
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {_STARTS_PER_PIECE - 1}, _last))) AS _start")
         .where("_length > 0 OR _start = 1")
-        .withColumn("_fragment", F.expr(f"substring({text}, _start, _length)"))
+        .selectExpr("*", "substring(_piece, _start - _from + 1, _length) AS _fragment")
     )

@@ -200,15 +200,13 @@ class _Maker:
             for _ in range(80)
         ]
         listed = [{"entry_type": "object", "object_kind": kind, "object_name": name} for kind, name in objects]
-        # The manager may run everything. One login depends on that alone, and one has a second path.
+        # The manager may run everything. Of its logins, one has a second role and one makes no calls.
         grants += [
             {"entry_type": "grant", "principal": "manager", "privilege": "ALL", "object_kind": kind}
             for kind in ("function", "procedure")
         ]
-        logins = [
-            {"entry_type": "member", "principal": login, "parent_role": role}
-            for login, role in (("deputy", "manager"), ("senior", "manager"), ("senior", "team 0"))
-        ]
+        roles = (("deputy", "manager"), ("idle", "manager"), ("senior", "manager"), ("senior", "team 0"))
+        logins = [{"entry_type": "member", "principal": login, "parent_role": role} for login, role in roles]
         return members + logins + grants + listed
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
