@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,20 @@ from reelmart import access, desk, models, quality, reports, streaming, warehous
 from reelmart.errors import ReelmartError
 from reelmart.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name)
     for package in (warehouse, desk, reports, quality, access, streaming, models)
     for name in package.__all__
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, output, shown = (options.pop(name) for name in ("job", "master", "output", "show"))
     try:
-        result = JOBS[job](build_session(master), **options)
+        result = jobs[job](build_session(master), **options)
     except ReelmartError as error:
         print(f"{job}: {error}", file=sys.stderr)
         return 1
@@ -34,11 +36,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One command per job, with the job's own parameters as its options."""
     parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

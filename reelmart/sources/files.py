@@ -31,12 +31,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a new file appear whole or not at all. Returns false if the name is taken."""
         draft, final = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)

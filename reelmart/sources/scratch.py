@@ -23,6 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder()
 
 
+def work_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder. It is removed when the application ends."""
+    root = shared_folder(spark)
+    if root not in _work_folders:
+        _work_folders[root] = Folder(spark, root).temporary_child()
+    return _work_folders[root]
+
+
 def fresh_location(spark: SparkSession) -> str:
     """An unused place for the output of a job that was given no target folder."""
     return f"{shared_folder(spark)}/reelmart-output-{uuid4().hex}"
@@ -34,10 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells Spark their true size when it plans the joins that follow.
     """
     spark = rows.sparkSession
-    root = shared_folder(spark)
-    if root not in _work_folders:
-        _work_folders[root] = Folder(spark, root).temporary_child()
-    location = f"{_work_folders[root]}/{uuid4().hex}"
+    location = f"{work_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

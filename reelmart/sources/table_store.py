@@ -94,7 +94,7 @@ class TableStore:
         if draft == self._state:
             return
         draft["version"] += 1
-        if not self.folder.publish_text(f"_versions/{draft['version']:012d}.json", json.dumps(draft)):
+        if not self.folder.publish(f"_versions/{draft['version']:012d}.json", json.dumps(draft).encode()):
             raise ConcurrentWriteError(f"Another job wrote to {self.location} first. Run this one again.")
         self._state = draft
 

@@ -14,17 +14,17 @@ from reelmart.sources.files import Folder
 @contextmanager
 def stop_at_publication(number: int, just_after: bool = False) -> Iterator[None]:
     """Expect the job in this block to get as far as its ``number``-th new version, and fail it there."""
-    publish, attempts = Folder.publish_text, count(1)
+    publish, attempts = Folder.publish, count(1)
 
-    def publish_or_fail(folder: Folder, name: str, text: str) -> bool:
-        if next(attempts) != number:
-            return publish(folder, name, text)
+    def publish_or_fail(folder: Folder, name: str, content: bytes) -> bool:
+        if not name.startswith("_versions") or next(attempts) != number:
+            return publish(folder, name, content)
         if just_after:
-            publish(folder, name, text)
+            publish(folder, name, content)
         raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Folder, "publish_text", publish_or_fail)
+        patch.setattr(Folder, "publish", publish_or_fail)
         yield
 
 
