@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from reelmart.llm.batches import Columns, as_bytes, map_batches, sliced, whole_groups
-from reelmart.llm.corpus import row_key, spare_name
+from reelmart.llm.corpus import row_key
 from reelmart.llm.suffix_array import SuffixArray
 from reelmart.llm.words import Words, covered
 from reelmart.operators.lookups import lookup
@@ -37,7 +37,7 @@ MAX_BUCKET_STRETCHES = 512
 
 _KEY = ["id_key", "text_key"]
 _SPAN_SCHEMA = "id_key long, text_key int, start int, end int"
-_ADDED = ("n_words", "n_removed", "removed_spans")
+_ADDED = ("removed_spans", "n_words", "n_removed")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,29 +56,30 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    own_key = [spare_name(docs, name) for name in _KEY]
-    keyed = docs.drop(*_ADDED).withColumns({"text": F.col("text").cast("string"), **dict(zip(own_key, row_key()))})
+    kept = docs.drop(*_ADDED).withColumn("text", F.col("text").cast("string"))
+    neutral_names = (name if name == "text" else f"carried_{place}" for place, name in enumerate(kept.columns))
+    keyed = kept.select("*", *row_key()).toDF(*neutral_names, *_KEY)
 
     # Both joins hand all columns on, so that they share one shuffle of the documents.
     def with_spans(spans: DataFrame, *fields: str, how: str) -> DataFrame:
-        per_document = spans.groupBy(*_KEY).agg(F.collect_set(F.struct(*fields)))
-        return keyed.join(per_document.toDF(*own_key, "removed_spans"), own_key, how)
+        return keyed.join(spans.groupBy(*_KEY).agg(F.collect_set(F.struct(*fields)).alias("spans")), _KEY, how)
 
-    suspects = _suspect_stretches(keyed.select(*own_key, "text").toDF(*_KEY, "text"), window, max_bucket)
+    suspects = _suspect_stretches(keyed.select(*_KEY, "text"), window, max_bucket)
     stretches = map_batches(
         with_spans(suspects, "start", "end", "bucket", "salted", how="inner"),
-        partial(_quote_stretches, key=own_key),
+        _quote_stretches,
         f"{_SPAN_SCHEMA}, bucket long, salted boolean, text string",
     )
-    marked = with_spans(_duplicate_spans(stretches, window), "start", "end", how="left").drop(*own_key)
+    marked = with_spans(_duplicate_spans(stretches, window), "start", "end", how="left").drop(*_KEY)
     counts = StructType.fromDDL("n_words long, n_removed long")
-    return map_batches(marked, _cut_spans, StructType([*marked.schema, *counts]))
+    return map_batches(marked, _cut_spans, StructType([*marked.schema, *counts])).toDF(*kept.columns, *_ADDED)
 
 
 def _suspect_stretches(texts: DataFrame, window: int, max_bucket: int) -> DataFrame:
     """The stretches whose anchor occurs more than once, each with the ``bucket`` that leads it to its block."""
-    stretches = materialize(map_batches(texts, partial(_find_stretches, window=window), f"{_SPAN_SCHEMA}, anchor long"))
-    shared = stretches.groupBy("anchor").count().where("count > 1")
+    schema = f"{_SPAN_SCHEMA}, anchor long, occurrences int"
+    stretches = materialize(map_batches(texts, partial(_find_stretches, window=window), schema))
+    shared = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("count")).where("count > 1")
     salts = F.ceil(F.col("count") / max_bucket)
     bucket = F.col("anchor").bitwiseXOR(F.pmod(F.xxhash64(*_KEY, "start"), salts))
     return lookup(stretches, shared, ["anchor"], "inner").withColumns({"bucket": bucket, "salted": salts > 1})
@@ -99,40 +100,48 @@ def _find_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
         starts = np.flatnonzero(words.remaining >= window)
         if not starts.size:
             continue
-        anchors, owners = _anchors(words, window)[starts], words.text_of[starts]
+        phrases = _phrase_hashes(words, phrase := (window + 2) // 3)
+        anchors, owners = _running_minimum(phrases, window - phrase + 1)[starts], words.text_of[starts]
         changes = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])])
         # Periodic text keeps one anchor for any length, so long runs are cut as well.
         numbers = np.arange(len(starts))
         first = np.flatnonzero((numbers - np.maximum.accumulate(numbers * changes)) % window == 0)
         start = starts[first] - words.offsets[owners[first]]
         end = start + np.diff(first, append=len(starts)) + window - 1
-        yield {**_keys(batch, owners[first]), "start": start, "end": end, "anchor": anchors[first]}
+        # An anchor that outlasts its phrase occurs again, so the stretch may repeat a window within itself.
+        recurs = (phrases[starts] == anchors) & ~np.roll(changes, -1)
+        found = {"anchor": anchors[first], "occurrences": 1 + np.logical_or.reduceat(recurs, first)}
+        yield {**_keys(batch, owners[first]), "start": start, "end": end, **found}
 
 
-def _anchors(words: Words, window: int) -> np.ndarray:
-    """For the window from each word on, the lowest hash of its phrases of a third of its length."""
-    phrase = (window + 2) // 3
-    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.codes]
-    lowest = np.zeros(len(words) - phrase + 1, np.uint64)
-    for place in range(phrase):
-        lowest += hashes[place : place + len(lowest)]
-        lowest *= _ODD_MULTIPLIER
-    compared, phrases = 1, window - phrase + 1
-    while compared < phrases:
-        step = min(compared, phrases - compared)
-        lowest, compared = np.minimum(lowest[:-step], lowest[step:]), compared + step
-    return lowest.view(np.int64)
+def _phrase_hashes(words: Words, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on."""
+    per_word = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.codes]
+    hashes = np.zeros(len(words) - length + 1, np.uint64)
+    for place in range(length):
+        hashes += per_word[place : place + len(hashes)]
+        hashes *= _ODD_MULTIPLIER
+    return hashes.view(np.int64)
 
 
-def _quote_stretches(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[Columns]:
+def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of the ``width`` values from each one on."""
+    compared = 1
+    while compared < width:
+        step = min(compared, width - compared)
+        values, compared = np.minimum(values[:-step], values[step:]), compared + step
+    return values
+
+
+def _quote_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """One row per suspect stretch of a document, with its words joined by single spaces."""
     for batch in sliced(batches):
-        owners = pc.list_parent_indices(batch["removed_spans"])
-        stretches = pa.RecordBatch.from_struct_array(batch["removed_spans"].flatten())
+        owners = pc.list_parent_indices(batch["spans"])
+        stretches = pa.RecordBatch.from_struct_array(batch["spans"].flatten())
         words = [text.split() for text in as_bytes(batch["text"].fill_null(""))]
         places = zip(*(column.to_numpy().tolist() for column in (owners, stretches["start"], stretches["end"])))
         yield {
-            **_keys(batch.select(key).rename_columns(_KEY), owners),
+            **_keys(batch, owners),
             **dict(zip(stretches.column_names, stretches.columns)),
             "text": [b" ".join(words[owner][start:end]) for owner, start, end in places],
         }
@@ -169,8 +178,8 @@ class _ReferenceBlock:
         factors = _greedy_factors(match, words, np.flatnonzero(self._copies == 1))
         boundaries = factors + np.maximum(match[factors], 1)
         crossing = covered(len(words), np.maximum(factors, boundaries - self._window) + 1, boundaries)
-        # A match that ends where that of the word before does adds nothing to it.
-        crossing[1:] &= match[1:] >= match[:-1]
+        # A match that ends where the one just checked does adds nothing to it.
+        crossing[1:] &= ~crossing[:-1] | (match[1:] >= match[:-1])
         starts = np.concatenate([factors, np.flatnonzero(crossing)])
         starts = starts[match[starts] >= self._window]
         return {**self._places(starts, match[starts]), "digest": pa.nulls(len(starts))}
@@ -210,11 +219,11 @@ def _greedy_factors(longest_match: np.ndarray, words: Words, texts: np.ndarray)
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in sliced(batches):
         texts = as_bytes(batch["text"])
-        spans = [_merge(found or []) for found in batch["removed_spans"].to_pylist()]
+        spans = [_merge(found or []) for found in batch["spans"].to_pylist()]
         yield {
             **dict(zip(batch.column_names, batch.columns)),
             "text": [_without(text, removed) if removed else text for text, removed in zip(texts, spans)],
-            "removed_spans": spans,
+            "spans": spans,
             "n_words": Words(batch["text"]).counts,
             "n_removed": [sum(end - start for start, end in removed) for removed in spans],
         }
