@@ -7,15 +7,15 @@ discuss the term. A logistic model turns the summed hits into a probability. Sco
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmart.llm.batches import Columns, annotate, as_strings
@@ -28,6 +28,9 @@ MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 5_000
 MAX_LOOKALIKES = 100_000
 MIN_TERM_PRECISION = 0.7
+MIN_TERM_WEIGHT = 0.05
+# How many words of a vocabulary are taken to be abusive before any label is seen.
+EXPECTED_TERMS = 200
 TERMS_PER_DOCUMENT = 4
 CONTEXT_WORDS = 6
 
@@ -50,6 +53,8 @@ _OPENS_QUOTE = re.compile(r"""[(\[]*["'“„‘«‹]""")
 _CLOSES_QUOTE = re.compile(r"""["'”“’»›][.,;:!?)\]]*$""")
 _HITS = "array<struct<position: long, term: string, edits: int, context: double>>"
 
+Count = TypeVar("Count", float, Column)
+
 
 class Hit(NamedTuple):
     position: int
@@ -60,9 +65,12 @@ class Hit(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case ``terms``, and the ``lookalikes`` that are no misspellings of them. It also works unfitted."""
+    """Lower-case ``terms`` with weights from 0 to 1, and the ``lookalikes`` that are no misspellings of them.
+
+    A list of terms is enough to score with; fitting is optional.
+    """
 
-    terms: frozenset[str]
+    terms: Mapping[str, float]
     max_edits: int = 1
     lookalikes: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
@@ -76,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def measure(texts: pa.Array) -> Columns:
         hits = _find_hits(texts, model)
-        return {"score": _logistic(_features(hits) @ model.coefficients), "hits": hits}
+        return {"score": _logistic(_features(hits, model) @ model.coefficients), "hits": hits}
 
     return annotate(docs, measure, f"score double, hits {_HITS}")
 
@@ -93,18 +101,33 @@ def fit_toxicity(
     Without examples of both kinds, the model has just the ``known_terms`` and the prior coefficients.
     """
     sample = materialize(labelled_sample(docs, labels, max_training_rows).distinct())
-    model = ToxicityModel(frozenset(term.lower() for term in known_terms), max_edits)
-    if sample.select("label").distinct().count() < 2:
-        return model
+    known = dict.fromkeys(map(str.lower, known_terms), 1.0)
     worded = materialize(annotate(sample, _distinct_words, "words array<string>").drop("text"))
     occurrences = worded.select(F.xxhash64("words").alias("document"), "label", F.explode("words").alias("word"))
     tallies = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("clean")
     counts = materialize(occurrences.groupBy("word").agg(*tallies))
-    model = replace(model, terms=model.terms | _telling_terms(occurrences, counts))
-    lookalikes = _lookalikes(counts, model)
-    # A lookalike that only one training document holds would be new to the model without that document.
-    cautious = replace(model, lookalikes=frozenset(word for word, clean in lookalikes.items() if clean > 1))
-    return replace(model, lookalikes=frozenset(lookalikes), coefficients=_fit_coefficients(sample, cautious))
+    vocabulary, in_toxic, in_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    if not in_toxic or not in_clean:
+        return ToxicityModel(known, max_edits)
+    log_odds = partial(_log_odds, usual=in_toxic / (in_toxic + in_clean), vocabulary=vocabulary)
+    telling = _telling_words(occurrences, counts, log_odds)
+
+    def terms(toxic_left_out: int = 0, clean_left_out: int = 0) -> dict[str, float]:
+        return {
+            word: float(_logistic(log_odds(toxic - toxic_left_out, max(clean - clean_left_out, 0))))
+            for word, toxic, clean in telling
+        } | known
+
+    lookalikes = _lookalikes(counts, ToxicityModel(terms(), max_edits))
+    model = ToxicityModel(terms(), max_edits, frozenset(lookalikes))
+    # Each example is scored as if it had not been counted, or the lexicon would seem surer than it is.
+    seen_twice = frozenset(word for word, clean in lookalikes.items() if clean > 1)
+    for_clean = replace(model, terms=terms(clean_left_out=1), lookalikes=seen_twice)
+    for_toxic = replace(model, terms=terms(toxic_left_out=1))
+    examples = _with_features(sample.where("label = 1"), for_toxic).union(
+        _with_features(sample.where("label <> 1"), for_clean)
+    )
+    return replace(model, coefficients=_fit_coefficients(examples))
 
 
 def context_score(before: Sequence[str], token: str, after: Sequence[str]) -> float:
@@ -137,7 +160,7 @@ def _automaton(terms: frozenset[str], max_edits: int) -> FuzzyLexicon:
 
 
 def _find_hits(texts: pa.Array, model: ToxicityModel) -> list[list[Hit]]:
-    lexicon, words = _automaton(model.terms, model.max_edits), Words(texts)
+    lexicon, words = _automaton(frozenset(model.terms), model.max_edits), Words(texts)
 
     def match(token: str) -> Match | None:
         for word in spellings(token):
@@ -158,12 +181,12 @@ def _find_hits(texts: pa.Array, model: ToxicityModel) -> list[list[Hit]]:
     return hits
 
 
-def _features(hits_per_text: list[list[Hit]]) -> np.ndarray:
-    """Per text: a constant, and the damped sums of the context scores of its exact and its misspelled hits."""
+def _features(hits_per_text: list[list[Hit]], model: ToxicityModel) -> np.ndarray:
+    """Per text: a constant, and the damped sums of the weights of its exact and its misspelled hits."""
     sums = np.zeros((len(hits_per_text), 2))
     for text, hits in enumerate(hits_per_text):
         for hit in hits:
-            sums[text, min(hit.edits, 1)] += hit.context
+            sums[text, min(hit.edits, 1)] += model.terms[hit.term] * hit.context
     return np.column_stack([np.ones(len(sums)), np.log1p(sums)])
 
 
@@ -177,33 +200,37 @@ def _distinct_words(texts: pa.Array) -> Columns:
     return {"words": pa.ListArray.from_arrays(offsets, distinct["word"].combine_chunks())}
 
 
-def _telling_terms(occurrences: DataFrame, counts: DataFrame) -> frozenset[str]:
-    """The words that stand almost only in toxic documents, more often than chance explains.
+def _log_odds(toxic: Count, clean: Count, usual: float, vocabulary: int) -> Count:
+    """How much likelier a word with these document counts is abusive than not.
 
-    A word must also be among the strongest of some toxic document. That keeps out the rare words that merely
-    accompany real terms, as in a document with many near copies.
+    An ordinary word has the ``usual`` share of its documents among the toxic ones, and an abusive word stands
+    in clean documents a twentieth as often. The larger the vocabulary, the more words look abusive by chance.
     """
-    vocabulary, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
-        return frozenset()
-    usual = toxic / (toxic + clean)
-    telling = 1 - (1 - usual) / 20
-    evidence = F.col("toxic") * math.log(telling / usual) + F.col("clean") * math.log((1 - telling) / (1 - usual))
-    precise = F.col("toxic") >= MIN_TERM_PRECISION * (F.col("toxic") + F.col("clean"))
-    # The more words there are, the more of them look toxic by chance.
-    significant = (F.col("toxic") > 1) & (evidence >= 0.75 * math.log(vocabulary))
-    strong = counts.where(precise & significant).select((-evidence).alias("doubt"), "word")
-    candidates = F.broadcast(strong.orderBy("doubt", "word").limit(MAX_TERMS))
-    strongest = F.slice(F.sort_array(F.collect_set(F.struct("doubt", "word"))), 1, TERMS_PER_DOCUMENT)
-    votes = occurrences.where("label = 1").join(candidates, "word").groupBy("document").agg(strongest.alias("best"))
-    return frozenset(word for (word,) in votes.select(F.explode("best.word")).distinct().collect())
+    abusive = 1 - (1 - usual) / 20
+    prior = min(EXPECTED_TERMS / vocabulary, 0.01)
+    return toxic * math.log(abusive / usual) - clean * math.log(20) + math.log(prior)
+
+
+def _telling_words(occurrences: DataFrame, counts: DataFrame, log_odds: Callable[..., Column]) -> list[Row]:
+    """The counts of the words that may well be abusive and are among the strongest of some toxic document.
+
+    The second condition keeps out rare words that merely accompany real terms, as in a text with many near copies.
+    """
+    toxic, other_clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0))
+    plausible = (toxic > 1) & (log_odds(toxic, other_clean) >= math.log(MIN_TERM_WEIGHT))
+    strong = counts.where(plausible & (toxic >= MIN_TERM_PRECISION * (toxic + other_clean)))
+    ranked = strong.withColumn("doubt", -log_odds(toxic, F.col("clean"))).orderBy("doubt", "word")
+    found = occurrences.where("label = 1").join(F.broadcast(ranked.limit(MAX_TERMS)), "word")
+    strongest = F.slice(F.sort_array(F.collect_set(F.struct("doubt", *counts.columns))), 1, TERMS_PER_DOCUMENT)
+    votes = found.groupBy("document").agg(strongest.alias("strongest"))
+    return votes.select(F.inline("strongest")).drop("doubt").distinct().collect()
 
 
 def _lookalikes(counts: DataFrame, model: ToxicityModel) -> dict[str, int]:
     """The words of mostly clean documents that would pass for misspelled terms, with how many hold them."""
 
     def measure(words: pa.Array) -> Columns:
-        matches = map(_automaton(model.terms, model.max_edits).nearest, as_strings(words))
+        matches = map(_automaton(frozenset(model.terms), model.max_edits).nearest, as_strings(words))
         return {"edits": [match.edits if match else None for match in matches]}
 
     harmless = counts.where("clean >= toxic").select(F.col("word").alias("text"), "clean")
@@ -211,10 +238,9 @@ def _lookalikes(counts: DataFrame, model: ToxicityModel) -> dict[str, int]:
     return dict(close.orderBy(F.desc("clean"), "text").limit(MAX_LOOKALIKES).collect())
 
 
-def _fit_coefficients(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
+def _fit_coefficients(examples: DataFrame) -> tuple[float, ...]:
     """Logistic regression with a Gaussian prior, on the distinct feature rows of the bounded sample."""
-    measured = annotate(sample, partial(_measure_features, model=model), "features array<double>")
-    features, labels, rows = map(np.array, zip(*measured.groupBy("features", "label").count().collect()))
+    features, labels, rows = map(np.array, zip(*sorted(examples.groupBy("features", "label").count().collect())))
     coefficients = prior = np.array(PRIOR_COEFFICIENTS)
     # Steps on the quadratic bound of Jaakkola and Jordan cannot overshoot, even if the classes are separable.
     for _ in range(2000):
@@ -224,8 +250,11 @@ def _fit_coefficients(sample: DataFrame, model: ToxicityModel) -> tuple[float, .
     return tuple(coefficients.round(6).tolist())
 
 
-def _measure_features(texts: pa.Array, model: ToxicityModel) -> Columns:
-    return {"features": _features(_find_hits(texts, model)).tolist()}
+def _with_features(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+    def measure(texts: pa.Array) -> Columns:
+        return {"features": _features(_find_hits(texts, model), model).round(2).tolist()}
+
+    return annotate(sample, measure, "features array<double>")
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
