@@ -37,6 +37,7 @@ BASE_PHRASES = {
 
 _LICENSE = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
+_SHORT_V = f"(?:v| {_V})?"
 _SPDX = "spdx license identifier"
 _GPL = f"general public {_LICENSE}"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
@@ -89,7 +90,7 @@ _TAGS = (
 
 # Sentences that stand in one licence and no other.
 _LICENSE_TEXTS = (
-    ("0bsd", "permission", "for any purpose with or without fee is hereby granted the software is provided"),
+    ("0bsd", "fee", "for any purpose with or without fee is hereby granted the software is provided"),
     ("agpl-3.0", "remote", "remote network interaction use with the gnu general public license"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("apache-2.0", "applicable", "unless required by applicable law or agreed to in writing software distributed"),
@@ -107,8 +108,8 @@ _LICENSE_TEXTS = (
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("gpl-2.0", "freedom", "the licenses for most software are designed to take away your freedom"),
     ("gpl-3.0", "copyleft", "gnu general public license is a free copyleft license for software and other kinds"),
-    ("hpnd", "permission", "this software and its documentation for any purpose and without fee is hereby granted"),
-    ("isc", "permission", "for any purpose with or without fee is hereby granted provided that the above copyright"),
+    ("hpnd", "fee", "this software and its documentation for any purpose and without fee is hereby granted"),
+    ("isc", "fee", "for any purpose with or without fee is hereby granted provided that the above copyright"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this"),
     ("mpl-1.1", "initial", "the initial developer of the original code is"),
@@ -165,11 +166,11 @@ _ADDRESSES = (
 # Names with a version, for the licences whose versions differ in their terms.
 _VERSIONED_NAMES = (
     ("agpl-3.0", "affero", f"(?:gnu )?affero {_GPL} {_BY_FSF}{_V}3(?: 0)?"),
-    ("agpl-3.0", "agpl agpl3 agplv3", f"(?:gnu )?agpl ?{_V}3(?: 0)?"),
+    ("agpl-3.0", "agpl agpl3 agplv3", f"(?:gnu )?agpl{_SHORT_V}3(?: 0)?"),
     ("apache-1.0", "apache", f"apache (?:software )?{_LICENSE} {_V}1 0"),
     ("apache-1.1", "apache", f"apache (?:software )?{_LICENSE} {_V}1 1"),
     ("apache-2.0", "apache", f"apache (?:software )?{_LICENSE} {_V}2(?: 0)?"),
-    ("apache-2.0", "apache apache2", f"apache ?{_V}2(?: 0)? {_LICENSE}d?"),
+    ("apache-2.0", "apache apache2 apachev2", f"apache{_SHORT_V}2(?: 0)? {_LICENSE}d?"),
     ("artistic-1.0", "artistic", f"artistic {_LICENSE} {_V}1(?: 0)?"),
     ("artistic-2.0", "artistic", f"artistic {_LICENSE} {_V}2(?: 0)?"),
     ("bsd-2-clause", "bsd", f"(?:bsd (?:2|two) clause|(?:2|two) clause bsd)(?: {_LICENSE})?"),
@@ -182,15 +183,15 @@ _VERSIONED_NAMES = (
     ("gpl-1.0", "gnu", f"gnu {_GPL} {_BY_FSF}{_V}1(?: 0)?"),
     ("gpl-2.0", "gnu", f"gnu {_GPL} {_BY_FSF}{_V}2(?: 0)?"),
     ("gpl-2.0", "gnu", f"version 2 of the gnu {_GPL}"),
-    ("gpl-2.0", "gpl gpl2 gplv2", f"(?:gnu )?gpl ?{_V}2(?: 0)?"),
+    ("gpl-2.0", "gpl gpl2 gplv2", f"(?:gnu )?gpl{_SHORT_V}2(?: 0)?"),
     ("gpl-3.0", "gnu", f"gnu {_GPL} {_BY_FSF}{_V}3(?: 0)?"),
     ("gpl-3.0", "gnu", f"version 3 of the gnu {_GPL}"),
-    ("gpl-3.0", "gpl gpl3 gplv3", f"(?:gnu )?gpl ?{_V}3(?: 0)?"),
+    ("gpl-3.0", "gpl gpl3 gplv3", f"(?:gnu )?gpl{_SHORT_V}3(?: 0)?"),
     ("lgpl-2.0", "library", f"(?:gnu )?library {_GPL} {_BY_FSF}{_V}2(?: 0)?"),
     ("lgpl-2.1", "lesser", f"(?:gnu )?lesser {_GPL} {_BY_FSF}{_V}2 1"),
-    ("lgpl-2.1", "lgpl lgpl2 lgplv2", f"(?:gnu )?lgpl ?{_V}2 1"),
+    ("lgpl-2.1", "lgpl lgpl2 lgplv2", f"(?:gnu )?lgpl{_SHORT_V}2 1"),
     ("lgpl-3.0", "lesser", f"(?:gnu )?lesser {_GPL} {_BY_FSF}{_V}3(?: 0)?"),
-    ("lgpl-3.0", "lgpl lgpl3 lgplv3", f"(?:gnu )?lgpl ?{_V}3(?: 0)?"),
+    ("lgpl-3.0", "lgpl lgpl3 lgplv3", f"(?:gnu )?lgpl{_SHORT_V}3(?: 0)?"),
     ("mpl-1.0", "mozilla", f"mozilla public {_LICENSE} {_V}1 0"),
     ("mpl-1.1", "mozilla mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}1 1"),
     ("mpl-2.0", "mozilla mpl", f"(?:mozilla public {_LICENSE}|mpl) {_V}2(?: 0)?"),
