@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.access.privileges import held_privileges, memberships, runnable_routines, with_permission
 from reelmart.operators.graphs import shortest_paths
+from reelmart.operators.lookups import flag_present
 from reelmart.session import concurrently
 from reelmart.sources.operational import Source
 
@@ -41,12 +42,17 @@ def revoke_impact(spark: SparkSession, source_dir: str, role: str = "manager") -
 
 
 def unused_privileges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the routines that a login may run but never called. A login is a principal without members."""
+    """List the routines that a principal without members may run but never called, as candidates for revoking.
+
+    The rules do not tell a login from an empty role, so both are listed. ``has_called`` says whether the
+    principal made any call at all, which only a login does. Being a member of itself does not make one a role.
+    """
     source = Source(spark, source_dir)
     rules = source["access_rule"]
-    roles = memberships(rules).selectExpr("parent AS principal").distinct()
-    of_logins = runnable_routines(rules).join(roles, "principal", "left_anti")
-    return of_logins.join(_call_counts(source), _RIGHT, "left_anti")
+    roles = memberships(rules).where("node <> parent").selectExpr("parent AS principal").distinct()
+    used = source["desk_request"].selectExpr("caller AS principal", "request_type AS routine_name").distinct()
+    unused = runnable_routines(rules).join(roles, "principal", "left_anti").join(used, _RIGHT, "left_anti")
+    return flag_present(unused, used.select("principal").distinct(), "principal", "has_called")
 
 
 def _call_counts(source: Source) -> DataFrame:

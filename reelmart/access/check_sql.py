@@ -59,8 +59,9 @@ GROUP BY ALL
 """
 
 UNUSED_PRIVILEGES = f"""
-SELECT * FROM ({_routines("access_rule")} EXCEPT SELECT caller, request_type FROM desk_request) unused
+SELECT *, EXISTS (SELECT 1 FROM desk_request WHERE caller = unused.principal) AS has_called
+FROM ({_routines("access_rule")} EXCEPT SELECT caller, request_type FROM desk_request) unused
 WHERE NOT EXISTS (
     SELECT 1 FROM access_rule m
-    WHERE m.entry_type = 'member' AND m.principal IS NOT NULL AND m.parent_role = unused.principal)
+    WHERE m.entry_type = 'member' AND m.principal <> m.parent_role AND m.parent_role = unused.principal)
 """

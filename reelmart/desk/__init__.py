@@ -6,7 +6,7 @@ A batch gives the same result as applying its calls one by one in ``request_id``
 from reelmart.desk.fees import late_fee_payments, late_fees, returns_to_sales
 from reelmart.desk.migration import onboard_cities_as_written, process_returns_as_written
 from reelmart.desk.rentals import record_rentals, screen_rental_requests
-from reelmart.desk.replay import apply_authorized_requests, merge_rental_changes
+from reelmart.desk.replay import apply_authorized_requests, desk_to_sales, merge_rental_changes
 from reelmart.desk.returns import process_returns, stamp_returned_copies
 from reelmart.desk.search import find_customers_by_name, search_films, search_films_batch, searches_without_results
 from reelmart.desk.signups import get_or_create_places, lookup_signup_country, misplaced_signups, onboard_customers
@@ -26,6 +26,7 @@ __all__ = [
     "returns_to_sales",
     "merge_rental_changes",
     "apply_authorized_requests",
+    "desk_to_sales",
     "search_films",
     "search_films_batch",
     "searches_without_results",

@@ -1,11 +1,13 @@
-"""Where a desk job keeps its changes, and how far into the call log it has got."""
+"""Where a desk job keeps its changes, and which calls it has applied."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.sources.operational import TABLE_NAMES, Source
+from reelmart.operators.changes import insert_missing
+from reelmart.sources.operational import BASED_ON, JOURNAL, Source
+from reelmart.sources.scratch import materialize_and_measure, measuring
 from reelmart.sources.table_store import Transaction
 
 Step = Callable[[Source, Transaction], None]
@@ -15,44 +17,83 @@ class Books:
     """The operational tables as one desk job has changed them. The source itself is never written.
 
     A table that the job updates is stored whole under its own name. For one that it only adds to, the
-    additions are stored as ``new_<name>``. A step's tables are published together with the last
-    ``request_id`` it applied, so no call is applied twice, wherever a run stops. Between runs the log
-    may grow, while the other source tables have to stay as they were.
+    additions are stored as ``new_<name>``. The folder can be the source of any other job.
+
+    Each call of the job's ``routines`` is entered once in a journal, whenever it arrives. A step's tables are
+    published together with its place in the journal, so no call is applied twice, wherever a run stops. Calls
+    apply in ``request_id`` order. One that arrives after a later one was applied may change that one's answer
+    and the ids given out since, so the journal is then applied to the source anew.
+
+    Between runs the log may grow or shed old files. The other source tables have to stay as they were, unless
+    they are another desk job's books, whose changes lead to a replay as well.
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, target_dir: str | None, job: str, through: int | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        target_dir: str | None,
+        job: str,
+        routines: Sequence[str] | None = None,
+        through: int | None = None,
     ):
         self._source = Source(spark, source_dir)
         self._job = job
         self.store = self._source.open_target(target_dir)
         self.store.check_owner(job)
         log = self._source["desk_request"]
+        if routines is not None:
+            log = log.where(F.col("request_type").isin(*routines))
         if through is not None:
             log = log.where(F.col("request_id") <= through)
-        self._newest = log.agg(F.max("request_id")).first()[0]
+        self._enter(log)
+
+    @property
+    def replays(self) -> int:
+        """How often earlier results were withdrawn. Whatever was built on them is out of date when this changes."""
+        return self.store.marks.get("replays", 0)
 
     def current(self) -> Source:
         """The source with all changes so far."""
-        changed = {}
-        for name in TABLE_NAMES:
-            if self.store.exists(name):
-                changed[name] = self.store.read(name)
-            elif self.store.exists(f"new_{name}"):
-                original = self._source[name]
-                changed[name] = original.unionByName(self.store.read(f"new_{name}").select(*original.columns))
-        return self._source.with_tables(**changed)
+        return self._source.with_changes(self.store)
 
     def apply(self, name: str, step: Step, log: DataFrame | None = None) -> None:
         """Run a step on the current tables, with ``desk_request`` cut down to the calls it has not seen."""
-        mark = f"{name}_applied_through"
-        done = self.store.marks.get(mark)
-        has_news = self._newest is not None and (done is None or done < self._newest)
-        if mark in self.store.marks and not has_news:
+        marks = self.store.marks
+        if not marks["outdated"] and name in marks["applied"] and marks["applied"][name] == marks["newest"]:
             return
-        pending = (self._source["desk_request"] if log is None else log).where(F.col("request_id") <= self._newest)
-        if done is not None:
-            pending = pending.where(F.col("request_id") > done)
         with self.store.transaction() as change:
-            step(self.current().with_tables(desk_request=pending), change)
-            change.marks.update({"owner": self._job, mark: self._newest})
+            if marks["outdated"]:
+                for table in set(change.table_names) - {JOURNAL}:
+                    change.drop(table)
+                change.marks.update(outdated=False, applied={}, replays=self.replays + 1)
+            pending = change.read(JOURNAL) if log is None else log
+            if (done := change.marks["applied"].get(name)) is not None:
+                pending = pending.where(F.col("request_id") > done)
+            step(self._source.with_changes(change).with_distinct_calls(pending), change)
+            change.marks["applied"][name] = marks["newest"]
+
+    def _enter(self, log: DataFrame) -> None:
+        """Add the unseen calls to the journal, and note whether they overtake anything that was applied."""
+        with self.store.transaction() as change:
+            lowest, highest = _append_unseen(change, log)
+            marks, versions = change.marks, list(self._source.versions)
+            reached = [last for last in marks.setdefault("applied", {}).values() if last is not None]
+            is_late = lowest is not None and any(lowest < last for last in reached)
+            marks["outdated"] = marks.get("outdated") or is_late or marks.get("source_versions", versions) != versions
+            marks["newest"] = max({marks.get("newest"), highest} - {None}, default=None)
+            marks.update({"owner": self._job, BASED_ON: self._source.location, "source_versions": versions})
+
+
+def _append_unseen(change: Transaction, log: DataFrame) -> tuple[int | None, int | None]:
+    """Returns the lowest and the highest id among the calls that the journal lacked."""
+    id_span = F.struct(F.min("request_id"), F.max("request_id"))
+    if not change.exists(JOURNAL):
+        calls, measured = measuring(log.distinct(), id_span)
+        change.append(JOURNAL, calls)
+        return measured()
+    unseen = insert_missing(change.read(JOURNAL), log, ["request_id"]).distinct()
+    unseen, (lowest, highest) = materialize_and_measure(unseen, id_span)
+    if lowest is not None:
+        change.append(JOURNAL, unseen)
+    return lowest, highest

@@ -1,6 +1,8 @@
 """The desk jobs, with their default arguments, as plain SQL for DuckDB."""
 
+from reelmart.access.check_sql import DENIED_REQUESTS
 from reelmart.plans.check_sql import RATED_RENTALS, calls, days_late, total
+from reelmart.warehouse.check_sql import SNOWFLAKE_FILM, STORE_DIMENSION
 
 
 def _places(kind: str) -> str:
@@ -43,7 +45,10 @@ UNION ALL SELECT 'country', id, name, NULL, added_by FROM added_country
 """
 
 CITIES_AS_WRITTEN = f"""
-WITH {_SIGN_UPS}
+WITH sign_up AS (
+    SELECT * FROM {calls("insert_customer")}
+    WHERE (SELECT count(DISTINCT c.country_id) FROM city c WHERE c.country = country_name) < 2),
+{_places("country")}, {_places("city")}
 SELECT id AS city_id, name AS city,
        if(request_id IN (SELECT added_by FROM added_country), NULL, country_id) AS country_id, request_id
 FROM added_city JOIN country_of ON request_id = added_by
@@ -59,10 +64,14 @@ GROUP BY request_id
 """
 
 MISPLACED_SIGN_UPS = f"""
-SELECT request_id, city_name, country_name, c.city_id, c.country AS city_country
-FROM {calls("insert_customer")} JOIN city c ON c.city = city_name
-WHERE c.city_id = (SELECT min(city_id) FROM city same WHERE same.city = city_name)
-  AND country_name IS NOT NULL AND c.country IS DISTINCT FROM country_name
+WITH {_SIGN_UPS},
+every_city AS (
+    SELECT city_id, country FROM city
+    UNION ALL SELECT id, country_name FROM added_city JOIN sign_up ON request_id = added_by)
+SELECT request_id, city_name, country_name, city_id, country AS city_country,
+       if(country IS NULL, 'no_country', 'other_country') AS status
+FROM sign_up JOIN city_of USING (request_id) JOIN every_city USING (city_id)
+WHERE country_name IS NOT NULL AND country IS DISTINCT FROM country_name
 """
 
 _TYPED_DATE = r"\d\d\d\d-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?"
@@ -173,6 +182,26 @@ SELECT rental_id, rental_date, inventory_id, customer_id, staff_id,
 FROM every_rental LEFT JOIN closing USING (rental_id)
 """
 
+DAILY_REVENUE_AFTER_CALLS = f"""
+WITH permitted AS (SELECT * FROM desk_request ANTI JOIN ({DENIED_REQUESTS}) USING (request_id)),
+merged AS (WITH desk_request AS (SELECT * FROM permitted) SELECT * FROM ({MERGED_RENTALS})),
+sold AS (
+    SELECT m.rental_id, m.return_date::DATE AS return_day, old.rental_id IS NULL AS is_new,
+           if(old.return_date IS NULL, {days_late("m.rental_date", "m.return_date")} * f.rental_rate, 0) AS fee
+    FROM merged m
+    LEFT JOIN rental old ON old.rental_id = m.rental_id
+    JOIN inventory i ON i.inventory_id = m.inventory_id
+    JOIN film f ON f.film_id = i.film_id AND f.film_id IN (SELECT film_id FROM ({SNOWFLAKE_FILM}))
+    JOIN staff s ON s.staff_id = m.staff_id AND s.store_id IN (SELECT store_id FROM ({STORE_DIMENSION}))
+    WHERE m.return_date IS NOT NULL),
+fact AS (
+    SELECT return_day, is_new, amount, 0 AS fee FROM sold JOIN payment USING (rental_id) WHERE amount IS NOT NULL
+    UNION ALL SELECT return_day, is_new, fee, fee FROM sold WHERE fee > 0)
+SELECT return_day, month(return_day)::INT AS month, count(*) AS payments, {total("amount")} AS total,
+       {total("fee")} AS fee_total, {total("if(is_new, amount, 0)")} AS new_rental_total
+FROM fact GROUP BY ALL
+"""
+
 RETURN_ANSWERS_AS_WRITTEN = f"""
 WITH answered AS (
     SELECT c.request_id, c.rental_id, f.rental_rate,

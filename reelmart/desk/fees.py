@@ -11,10 +11,11 @@ from reelmart.functions.timestamps import elapsed_days
 from reelmart.plans.pricing import with_fee, with_rate
 from reelmart.plans.sales import join_rental_facts
 from reelmart.sources.operational import Source
+from reelmart.sources.schemas import RETURN
 from reelmart.sources.table_store import Transaction
 from reelmart.warehouse.layouts import SNOWFLAKE
 from reelmart.warehouse.refreshes import SALES_TABLES
-from reelmart.warehouse.tables import open_warehouse
+from reelmart.warehouse.tables import Warehouse, open_warehouse
 
 
 def late_fees(spark: SparkSession, source_dir: str, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -35,12 +36,12 @@ def late_fee_payments(spark: SparkSession, source_dir: str, target_dir: str | No
 
     def post(tables: Source, change: Transaction) -> None:
         # This job leaves the rental table alone, so its own closings tell which rentals are done.
-        if change.store.exists("closing"):
-            unclosed = tables["rental"].join(change.store.read("closing"), "rental_id", "left_anti")
+        if change.exists("closing"):
+            unclosed = tables["rental"].join(change.read("closing"), "rental_id", "left_anti")
             tables = tables.with_tables(rental=unclosed)
         _post_fees(tables, change, change.append_and_read("closing", closings(tables)))
 
-    books = Books(spark, source_dir, target_dir, "late_fee_payments")
+    books = Books(spark, source_dir, target_dir, "late_fee_payments", [RETURN])
     books.apply("fees", post)
     return fee_payments(books.store.read("closing"))
 
@@ -58,10 +59,11 @@ def returns_to_sales(
         change.replace("rental", with_return_dates(tables["rental"], closed))
         _post_fees(tables, change, closed)
 
-    books = Books(spark, source_dir, target_dir, "returns_to_sales")
+    books = Books(spark, source_dir, target_dir, "returns_to_sales", [RETURN])
     books.apply("returns", close_and_post)
     closed_here = books.current().with_tables(rental=books.store.read("closing"))
     _, warehouse = open_warehouse(spark, source_dir, warehouse_dir or f"{books.store.location}/warehouse", SNOWFLAKE)
+    withdraw_replayed_sales(books, warehouse, closed_here["rental"])
     warehouse.refresh(closed_here, *SALES_TABLES)
     return _revenue_of_closings(closed_here, warehouse.read("fact_rental"))
 
@@ -73,10 +75,19 @@ def fee_payments(closed: DataFrame) -> DataFrame:
     )
 
 
+def withdraw_replayed_sales(books: Books, warehouse: Warehouse, rentals: DataFrame) -> None:
+    """After a replay of the books, take their ``rentals`` out of the warehouse, so that they are loaded anew."""
+    mark = f"replays of {books.store.location}"
+    if warehouse.store.marks.get(mark, 0) != books.replays:
+        with warehouse.store.transaction() as change:
+            warehouse.withdraw(change, rentals)
+            change.marks[mark] = books.replays
+
+
 def _post_fees(tables: Source, change: Transaction, closed: DataFrame) -> None:
     """The first run copies the payment table with the fees added; later runs only append."""
     fees = fee_payments(closed)
-    change.append("payment", fees if change.store.exists("payment") else tables["payment"].unionByName(fees))
+    change.append("payment", fees if change.exists("payment") else tables["payment"].unionByName(fees))
 
 
 def _revenue_of_closings(closed_here: Source, fact: DataFrame) -> DataFrame:

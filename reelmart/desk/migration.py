@@ -39,7 +39,11 @@ def process_returns_as_written(spark: SparkSession, source_dir: str) -> DataFram
 def onboard_cities_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the cities that the legacy sign-up adds, some of which it leaves without a country.
 
-    It added the city before the country, so a call that adds both gives the city a null ``country_id``.
+    It added the city before the country, so a call that adds both gives the city a null ``country_id``. It
+    failed on a new city whose country name has several ids, so a call with such a name never adds anything.
     """
-    adding = located_sign_ups(Source(spark, source_dir)).where("adds_city")
+    source = Source(spark, source_dir)
+    ambiguous = source["country"].groupBy(F.col("country").alias("country_name")).count().where("count > 1")
+    workable = lookup(source["desk_request"], ambiguous, ["country_name"], "left_anti")
+    adding = located_sign_ups(source.with_tables(desk_request=workable)).where("adds_city")
     return adding.selectExpr("city_id", "city", "IF(adds_country, NULL, country_id) AS country_id", "request_id")

@@ -21,7 +21,7 @@ def record_rentals(spark: SparkSession, source_dir: str, target_dir: str | None
 
     Nothing else is checked: a copy that is out is lent again. See ``screen_rental_requests``.
     """
-    books = Books(spark, source_dir, target_dir, "record_rentals")
+    books = Books(spark, source_dir, target_dir, "record_rentals", [RENT])
     books.apply("rentals", _add_rentals)
     answers = books.store.read("new_rental").unionByName(books.store.read("quarantine_rental_request"))
     return answers.select("request_id", "status", "rental_id", "rental_date", *_PARTIES)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelmart.access.privileges import with_permission
 from reelmart.desk.books import Books
+from reelmart.desk.fees import fee_payments, withdraw_replayed_sales
 from reelmart.desk.rentals import rental_answers
 from reelmart.desk.returns import closings, return_answers, with_return_dates, with_return_stamps
 from reelmart.desk.search import search_results
-from reelmart.desk.signups import POSTING_TIME, add_customers
-from reelmart.functions.money import AMOUNT
+from reelmart.desk.signups import add_customers
+from reelmart.functions.money import AMOUNT, sum_amounts, sum_totals
 from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.changes import project_to_schema
 from reelmart.operators.guards import OK, reject_where
@@ -21,6 +22,8 @@ from reelmart.operators.lookups import lookup
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import RENT, RETURN, SEARCH, SIGN_UP
 from reelmart.sources.table_store import Transaction
+from reelmart.warehouse.layouts import SNOWFLAKE
+from reelmart.warehouse.tables import Warehouse, open_warehouse
 
 _ANSWER_COLUMNS = {
     "request_id": "bigint",
@@ -44,7 +47,7 @@ def merge_rental_changes(
     def merge(tables: Source, change: Transaction) -> None:
         _close_rentals(_with_new_rentals(tables, rental_answers(tables)), change)
 
-    books = Books(spark, source_dir, target_dir, "merge_rental_changes", through)
+    books = Books(spark, source_dir, target_dir, "merge_rental_changes", [RENT, RETURN], through)
     books.apply("rentals_and_returns", merge)
     return books.store.read("rental").drop("last_update")
 
@@ -54,7 +57,7 @@ def apply_authorized_requests(
     source_dir: str,
     target_dir: str | None = None,
     through: int | None = None,
-    as_of: Moment = POSTING_TIME,
+    as_of: Moment = "now",
 ) -> DataFrame:
     """Apply every logged call that its caller may make, write the changed tables, and answer each call.
 
@@ -65,15 +68,59 @@ def apply_authorized_requests(
     The four steps are published one after another. A run that stops resumes at the unfinished one, and
     the permissions that it decided on before the stop still hold.
     """
-    books = Books(spark, source_dir, target_dir, "apply_authorized_requests", through)
-    now = stamp_now(spark, as_of)
+    books = Books(spark, source_dir, target_dir, "apply_authorized_requests", through=through)
+    permitted = _apply_permitted_changes(books, stamp_now(spark, as_of))
+    books.apply("searches", _search, permitted)
+    skipped = books.store.read("skipped_request").select("request_id", "request_type", "status")
+    return books.store.read("answer").unionByName(skipped, allowMissingColumns=True)
+
+
+def desk_to_sales(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    as_of: Moment = "now",
+) -> DataFrame:
+    """Apply the permitted calls, post their late fees, load the snowflake from the result, and report each day.
+
+    ``fee_total`` is the part of a day's ``total`` from the fees posted here, and ``new_rental_total`` that from
+    the rentals added here. The warehouse lies inside ``target_dir`` unless ``warehouse_dir`` names one.
+    """
+    books = Books(spark, source_dir, target_dir, "desk_to_sales", [SIGN_UP, RENT, RETURN])
+    _apply_permitted_changes(books, stamp_now(spark, as_of))
+    books.apply("fees", lambda _, change: change.replace("new_payment", fee_payments(change.read("closing"))))
+    added = books.store.read("answer").where(f"request_type = '{RENT}' AND status = '{OK}'").select("rental_id")
+    _, warehouse = open_warehouse(spark, source_dir, warehouse_dir or f"{books.store.location}/warehouse", SNOWFLAKE)
+    withdraw_replayed_sales(books, warehouse, added.union(books.store.read("closing").select("rental_id")))
+    warehouse.load(Source(spark, books.store.location))
+    return _daily_revenue(warehouse, books.store.read("new_payment"), added)
+
+
+def _apply_permitted_changes(books: Books, now: Column) -> DataFrame:
+    """Decide on permissions, and apply the sign-ups, rentals and returns that have one. Returns those calls."""
     books.apply("permissions", _authorize)
     permitted = books.store.read("permitted_request")
     books.apply("sign_ups", lambda tables, change: _sign_up(tables, change, now), permitted)
     books.apply("rentals_and_returns", _lend_and_take_back, permitted)
-    books.apply("searches", _search, permitted)
-    skipped = books.store.read("skipped_request").select("request_id", "request_type", "status")
-    return books.store.read("answer").unionByName(skipped, allowMissingColumns=True)
+    return permitted
+
+
+def _daily_revenue(warehouse: Warehouse, fees: DataFrame, added: DataFrame) -> DataFrame:
+    facts = warehouse.read("fact_rental").groupBy("time_id")
+    return (
+        facts.agg(F.count("*").alias("payments"), sum_amounts("amount").alias("total"))
+        .join(warehouse.read("dim_time"), "time_id")
+        .join(fees.selectExpr("rental_id AS time_id", "amount AS fee"), "time_id", "left")
+        .join(added.selectExpr("rental_id AS time_id", "true AS is_new"), "time_id", "left")
+        .groupBy("return_day", "month")
+        .agg(
+            F.sum("payments").alias("payments"),
+            sum_totals("total").alias("total"),
+            sum_amounts("fee").alias("fee_total"),
+            sum_totals(F.when(F.col("is_new"), F.col("total"))).alias("new_rental_total"),
+        )
+    )
 
 
 def _authorize(tables: Source, change: Transaction) -> None:

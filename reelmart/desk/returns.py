@@ -39,7 +39,7 @@ def process_returns(
         change.replace("rental", with_return_dates(tables["rental"], closed))
         change.replace("inventory", with_return_stamps(tables["inventory"], closed))
 
-    books = Books(spark, source_dir, target_dir, "process_returns")
+    books = Books(spark, source_dir, target_dir, "process_returns", [RETURN])
     books.apply("returns", take_back)
     return books.store.read("return_answer")
 
@@ -58,7 +58,12 @@ def closings(tables: Source) -> DataFrame:
     calls = tables.calls(RETURN, "rental_id", "called_at")
     still_open = _rentals(tables).where("return_date IS NULL")
     attempts = lookup(calls, still_open, ["rental_id"], "inner").where(_EXISTS_BY_THEN)
-    payable = with_fee(with_rate(tables, attempts), "called_at").where(~overflows("fee"))
+    return first_payable(with_rate(tables, attempts))
+
+
+def first_payable(attempts: DataFrame) -> DataFrame:
+    """The closings among return calls that carry their open rental and its rate."""
+    payable = with_fee(attempts, "called_at").where(~overflows("fee"))
     return first_per_key(payable, ["rental_id"], ["request_id"]).selectExpr(
         "rental_id",
         "request_id",

@@ -7,6 +7,7 @@ from reelmart.functions.text import matches_search
 from reelmart.operators.matching import search_join
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import SEARCH
+from reelmart.sources.scratch import materialize
 
 _ACCOUNT = ("customer_id", "store_id", "first_name", "last_name", "email", "address_id", "active", "last_update")
 
@@ -25,8 +26,14 @@ def search_films_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def searches_without_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the logged search texts that match no title: typos, and films that the chain does not stock."""
     source = Source(spark, source_dir)
-    answered = search_results(source).select("search_text").distinct()
-    return logged_searches(source).join(answered, "search_text", "left_anti")
+    searches, titles = materialize(logged_searches(source)), source["film"].select("film_id", "title")
+    # Wildcards alone would be tried on every title, but they ask only for one that is long enough.
+    wildcards_only = F.col("search_text").rlike(r"\A[%_]*\z")
+    longest = titles.agg(F.coalesce(F.max(F.char_length(F.lower("title"))), F.lit(-1))).scalar()
+    too_long = searches.where(wildcards_only & (F.regexp_count("search_text", F.lit("_")) > longest))
+    worded = searches.where(~wildcards_only)
+    answered = search_join(worded, "search_text", titles, "film_id", "title").select("search_text").distinct()
+    return worded.join(answered, "search_text", "left_anti").unionByName(too_long)
 
 
 def find_customers_by_name(spark: SparkSession, source_dir: str, first_name: str = "Maruel") -> DataFrame:

@@ -10,28 +10,25 @@ from reelmart.desk.books import Books
 from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.changes import get_or_create, next_key
 from reelmart.operators.guards import fail_on, reject_where
-from reelmart.operators.lookups import lookup_first, lookup_scalar
+from reelmart.operators.lookups import lookup, lookup_scalar
 from reelmart.operators.ordering import assign_keys
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import ADDRESS_COLUMNS, SIGN_UP
 from reelmart.sources.scratch import materialize
 from reelmart.sources.table_store import Transaction
 
-# The time stamped on new accounts unless a job is given another. ``"now"`` means the real clock.
-POSTING_TIME = "2024-02-01"
-
 _PERSON = ("store_id", "first_name", "last_name", "email")
 _STREET = ("address", "address2", "district", "postal_code", "phone")
 
 
 def onboard_customers(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: Moment = POSTING_TIME
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: Moment = "now"
 ) -> DataFrame:
     """Sign up customers: find or add each country and city, then add an address and an active account.
 
     Every call gets a new address and account, even for a person who is already registered.
     """
-    books = Books(spark, source_dir, target_dir, "onboard_customers")
+    books = Books(spark, source_dir, target_dir, "onboard_customers", [SIGN_UP])
     now = stamp_now(spark, as_of)
     books.apply("sign_ups", lambda tables, change: add_customers(tables, change, now))
     return books.store.read("new_rental_customer").select(
@@ -41,7 +38,7 @@ def onboard_customers(
 
 def get_or_create_places(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Extend the country and city lists with the unknown names in sign-ups, and list the additions."""
-    books = Books(spark, source_dir, target_dir, "get_or_create_places")
+    books = Books(spark, source_dir, target_dir, "get_or_create_places", [SIGN_UP])
     books.apply("places", _extend_place_lists)
     return books.store.read("added_place")
 
@@ -58,12 +55,19 @@ def lookup_signup_country(spark: SparkSession, source_dir: str, strict: bool = F
 
 
 def misplaced_signups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the sign-ups that will be given a known city of the right name, but not in the country they named."""
+    """List the sign-ups that will be given a city of the right name, but not in the country that they named.
+
+    The city may be an old one, or one that an earlier sign-up adds. ``status`` is ``other_country``, or
+    ``no_country`` if the city has no country name to compare with. A sign-up that names no country is not listed.
+    """
     source = Source(spark, source_dir)
-    calls = source.calls(SIGN_UP, "city_name", "country_name").dropna()
-    cities = source["city"].selectExpr("city AS city_name", "city_id", "country AS city_country")
-    matched = lookup_first(calls, cities, ["city_name"], ["city_id"])
-    return matched.where("city_id IS NOT NULL AND city_country IS DISTINCT FROM country_name")
+    sign_ups = materialize(located_sign_ups(source))
+    cities = source["city"].unionByName(_added(sign_ups, source, "city")).selectExpr("city_id", "country AS city_country")
+    placed = lookup(sign_ups.where("country IS NOT NULL"), cities, ["city_id"]).selectExpr(
+        "request_id", "city AS city_name", "country AS country_name", "city_id", "city_country"
+    )
+    misplaced = placed.where("city_country IS DISTINCT FROM country_name")
+    return reject_where(misplaced, "other_country", no_country=F.isnull("city_country"))
 
 
 def located_sign_ups(tables: Source, *arguments: str) -> DataFrame:

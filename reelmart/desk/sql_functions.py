@@ -73,7 +73,8 @@ def run_sql(spark: SparkSession, source_dir: str, query: str, stored_dirs: Seque
     source = Source(spark, source_dir)
     register_sql_functions(source["film"])
     for name in TABLE_NAMES:
-        source[name].createOrReplaceTempView(name)
+        if name in source:
+            source[name].createOrReplaceTempView(name)
     for location in stored_dirs:
         store = TableStore(spark, location)
         for name in store.table_names:

@@ -32,7 +32,8 @@ def with_reasons(
 ) -> DataFrame:
     """Add ``reason``: every constraint that the row breaks, or null if it breaks none.
 
-    ``check_repeats=False`` saves a shuffle for rows whose repeated keys were already skipped.
+    ``check_repeats=False`` saves a shuffle for rows whose repeated keys were already skipped. A parent is not
+    looked up if the rows bring its ``parent_flag`` along.
     """
     columns = rows.columns
     broken = {f"{name} is null": F.isnull(name) for name in (*constraints.key, *constraints.required)}
@@ -47,12 +48,18 @@ def with_reasons(
             rows = lookup(rows, repeats, constraints.key)
             broken[f"{', '.join(constraints.key)} is repeated"] = F.isnotnull("row_count")
     for name, parent in constraints.parents.items():
-        rows = flag_present(rows, read_parent(parent), name, f"_has_{name}")
-        broken[f"{name} is not in {parent}"] = F.isnotnull(name) & ~F.col(f"_has_{name}")
+        if parent_flag(name) not in columns:
+            rows = flag_present(rows, read_parent(parent), name, parent_flag(name))
+        broken[f"{name} is not in {parent}"] = F.isnotnull(name) & ~F.col(parent_flag(name)).eqNullSafe(True)
     reasons = F.concat_ws("; ", *(F.when(condition, reason) for reason, condition in broken.items()))
     return rows.select(*columns, F.nullif(reasons, F.lit("")).alias("reason"))
 
 
+def parent_flag(key: str) -> str:
+    """The name of a column that is true where a foreign key has its parent."""
+    return f"_has_{key}"
+
+
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that is repeated or holds a null, with its ``row_count``."""
     counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))

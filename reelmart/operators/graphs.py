@@ -38,17 +38,16 @@ def inherit(edges: DataFrame, holdings: DataFrame) -> DataFrame:
     Items travel along the edges, so the work follows the size of the result and not the number of
     ancestors, which is quadratic on a long chain or a large cycle. Each node also keeps a few shortcuts
     to ancestors that are twice as far after every pass. Which ones it keeps affects only the number of
-    passes, since every pass also follows all edges.
+    passes, since each item that is new to a node also follows all its edges. A pass stores only what is new.
     """
     inner = materialize(_inner_edges(edges))
     # A row of the state gives its node either an item or a shortcut.
     start = holdings.unionByName(inner.withColumnRenamed("parent", "shortcut"), allowMissingColumns=True)
-    state, held = materialize_and_measure(_condensed(start), F.count("item"))
-    held_before = 0
-    while held > held_before:
-        held_before = held
-        state, held = materialize_and_measure(_pass_down(inner, state), F.count("item"))
-    settled = state.where("item IS NOT NULL").select("node", "item")
+    state, gained = materialize_and_measure(_condensed(start.withColumn("is_new", F.lit(True))), F.count("item"))
+    settled = _items(state)
+    while gained:
+        state, gained = materialize_and_measure(_pass_down(inner, state, settled), F.count("item"))
+        settled = settled.unionByName(_items(state))
     passed_on = edges.join(settled.withColumnRenamed("node", "parent"), "parent").select("node", "item")
     return settled.unionByName(passed_on).distinct()
 
@@ -84,19 +83,26 @@ def _shortest(paths: DataFrame, others: DataFrame) -> DataFrame:
     return paths.unionByName(others).groupBy("node", "ancestor").agg(F.min("hops").alias("hops"))
 
 
-def _pass_down(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Give each node the items of its parents, and both the items and the shortcuts of its shortcuts."""
-    jumps = state.where("shortcut IS NOT NULL").selectExpr("node", "shortcut AS parent", "true AS is_jump")
-    links = edges.withColumn("is_jump", F.lit(False)).unionByName(jumps)
-    offered = links.join(state.withColumnRenamed("node", "parent"), "parent")
-    gained = offered.where("item IS NOT NULL OR is_jump").select(*state.columns)
-    return _condensed(state.where("item IS NOT NULL").unionByName(gained))
+def _items(state: DataFrame) -> DataFrame:
+    return state.where("item IS NOT NULL").select("node", "item")
+
+
+def _pass_down(edges: DataFrame, state: DataFrame, settled: DataFrame) -> DataFrame:
+    """What each node gains: the newest items of its parents, and all items and shortcuts of its shortcuts."""
+    shortcuts = state.where("shortcut IS NOT NULL")
+    links = edges.selectExpr("node", "parent", "false AS is_jump").union(shortcuts.selectExpr("node", "shortcut", "true"))
+    to_children = state.where("item IS NOT NULL").withColumn("is_jump", F.lit(False))
+    to_jumpers = shortcuts.unionByName(settled, allowMissingColumns=True).withColumn("is_jump", F.lit(True))
+    offers = to_children.unionByName(to_jumpers).withColumnRenamed("node", "parent")
+    offered = links.join(offers, ["parent", "is_jump"]).selectExpr(*state.columns, "true AS is_new")
+    return _condensed(offered.unionByName(settled.withColumn("is_new", F.lit(False)), allowMissingColumns=True))
 
 
 def _condensed(state: DataFrame) -> DataFrame:
-    """Each node's distinct items, and a bounded choice of its shortcuts."""
+    """Each node's distinct new items, and a bounded choice of its shortcuts."""
     slot = F.pmod(F.xxhash64("shortcut"), F.lit(SHORTCUTS_PER_NODE))
-    return state.groupBy("node", "item", slot).agg(F.min("shortcut").alias("shortcut")).select(*state.columns)
+    merged = state.groupBy("node", "item", slot).agg(F.min("shortcut").alias("shortcut"), F.every("is_new").alias("new"))
+    return merged.where("new").select("node", "item", "shortcut")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def main_category() -> Column:
     return F.array_min("categories")
 
 
+def film_labels() -> tuple[Column, Column]:
+    """``film_title`` and the ``category_name`` of the main category, as reports show a film."""
+    return F.col("title").alias("film_title"), main_category()["category_name"].alias("category_name")
+
+
 def film_credits(source: Source) -> DataFrame:
     """``actor_id``, ``film_id`` and the actor's names for each credit whose film and actor exist."""
     pairs = source["film_actor"].select("actor_id", "film_id")

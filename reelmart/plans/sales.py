@@ -4,16 +4,25 @@ A *sale* is a payment with an amount whose rental was returned, is of a known fi
 known store. It is dated by the return. Equal payments are separate sales.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import sum_amounts
 from reelmart.functions.timestamps import calendar_date, date_parts
+from reelmart.operators.constraints import parent_flag
+from reelmart.operators.lookups import lookup
 from reelmart.operators.multisets import count_copies
 from reelmart.plans.catalogue import film_copies
 from reelmart.plans.stores import staff_stores
 from reelmart.sources.operational import Source
 
+# The tables that decide whether a payment is a sale.
+SALE_SOURCES = ("rental", "inventory", "film", "staff", "store")
+
+ReadTable = Callable[[str], DataFrame]
+
 
 def returned_rentals(source: Source) -> DataFrame:
     """The time dimension beside the rental's own columns: it has one row per returned rental."""
@@ -25,18 +34,36 @@ def returned_rentals(source: Source) -> DataFrame:
     )
 
 
-def join_rental_facts(source: Source, payments: DataFrame) -> DataFrame:
-    """Give rows that name a ``rental_id`` its film, store and time; drop those that can be no sale.
+def join_rental_facts(
+    source: Source, payments: DataFrame, loaded: ReadTable | None = None, how: str = "inner"
+) -> DataFrame:
+    """Give rows that name a ``rental_id`` its film, store and time.
 
-    The time dimension is keyed by the rental, so it comes from the same scan and needs no join. The
-    payments are joined first, so that a small batch of them drags no other rentals through the rest.
+    Rows that can be no sale are dropped, or with ``how="left"`` get a null ``film_id``. The time dimension is
+    keyed by the rental, so it comes from the same scan. The payments are joined first, so that a small batch
+    of them drags no other rentals through the rest.
+
+    With ``loaded``, each row also tells whether the stored dimensions hold its keys. Each is looked up where
+    the rows lie by that key anyway, which spares the fact a shuffle for each of them.
     """
+
+    def flagged(rows: DataFrame, key: str, dimension: str) -> DataFrame:
+        if loaded is None:
+            return rows
+        return rows.join(loaded(dimension).select(key, F.lit(True).alias(parent_flag(key))), key, "left")
+
+    staff = flagged(staff_stores(source), "store_id", "dim_store")
+    films = flagged(source["film"].select("film_id"), "film_id", "dim_film")
+    copies = lookup(source["inventory"].select("inventory_id", "film_id"), films, ["film_id"], "inner")
     rentals = returned_rentals(source).select("rental_id", "inventory_id", "staff_id", "return_day")
-    return (
-        payments.join(rentals.join(staff_stores(source), "staff_id"), "rental_id")
-        .join(film_copies(source), "inventory_id")
-        .withColumns({"time_id": F.col("rental_id"), **date_parts("return_day")})
-    )
+    dated = payments.join(rentals.join(staff, "staff_id"), "rental_id", how).withColumn("time_id", F.col("rental_id"))
+    return flagged(dated, "time_id", "dim_time").join(copies, "inventory_id", how).withColumns(date_parts("return_day"))
+
+
+def saleable_rentals(source: Source) -> DataFrame:
+    """The film, store and return day of each rental whose payments are sales."""
+    resolved = returned_rentals(source).join(staff_stores(source), "staff_id").join(film_copies(source), "inventory_id")
+    return resolved.select("rental_id", "film_id", "store_id", "time_id", "return_day", "month")
 
 
 def sales(source: Source) -> DataFrame:

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.money import TOTAL, money_product, or_zero, sum_amounts, sum_totals
+from reelmart.functions.money import TOTAL, or_zero, sum_amounts, sum_totals
 from reelmart.plans.catalogue import main_category
-from reelmart.plans.sales import sales, sales_per_rental
+from reelmart.plans.sales import sales_per_rental
 from reelmart.plans.stores import store_geography
 from reelmart.sources.operational import Source
 
 
 def sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per return date, sorted by month number and then date, so that years interleave."""
-    fact = sales(Source(spark, source_dir))
-    return _daily_totals(fact.withColumn("total", money_product("copies", "amount")))
+    return _daily_totals(sales_per_rental(Source(spark, source_dir)))
 
 
 def stored_sales_by_day(fact: DataFrame, dim_time: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.fees import due_at
 from reelmart.functions.timestamps import Moment, calendar_date, midnight_from, stamp_now
+from reelmart.operators.partitioning import spread
 from reelmart.plans.pricing import with_fee, with_rate
 from reelmart.plans.stores import store_rentals
 from reelmart.sources.operational import Source
@@ -61,7 +62,7 @@ def rentals_out_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
         ).count()
     )
     days = spans.agg(F.sequence(F.min("rented_on"), F.max("rented_on"))).scalar()
-    calendar = spans.select("store_id").distinct().withColumn("days", days)
+    calendar = spread(spans.select("store_id").distinct(), "store_id").withColumn("days", days)
     reported = calendar.selectExpr("store_id", "explode(days) AS calendar_day", "true AS is_reported")
     steps = (
         reported.unionByName(_steps(spans, "out"), allowMissingColumns=True)

@@ -1,8 +1,20 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.errors import LocationError
+
+
+class FileVersion(NamedTuple):
+    path: str
+    size: int
+    modified_at: int
 
 
 class Folder:
@@ -13,11 +25,23 @@ class Folder:
         path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._files.makeQualified(path).toString()
+        self._own: set[str] = set()
 
     def contains(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies below it."""
         return f"{other.location}/".startswith(f"{self.location.rstrip('/')}/")
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def versions(self) -> dict[str, FileVersion]:
+        """What lies directly in this folder, by name."""
+        entries = {entry.getPath().getName(): entry for entry in self._files.listStatus(self._path("."))}
+        return {
+            name: FileVersion(f"{self.location}/{name}", entry.getLen(), entry.getModificationTime())
+            for name, entry in entries.items()
+        }
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""
         matches = self._files.globStatus(self._path(pattern)) or []
@@ -41,6 +65,35 @@ class Folder:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)
 
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._path(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a subfolder another place, which must be free."""
+        destination = self._path(new_name)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(self._path(name), destination):
+            raise LocationError(f"Could not move {name} to {new_name} in {self.location}.")
+
+    def new_name(self, prefix: str) -> str:
+        """A name for a subfolder that nothing has had before."""
+        self._own.add(name := f"{prefix}{uuid4().hex}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that got its name from ``new_name``. No other can be removed."""
+        self._own.remove(name)
+        self._files.delete(self._path(name), True)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new subfolder. Whatever is left in it when the block ends is removed."""
+        name = self.new_name("draft-")
+        try:
+            yield name
+        finally:
+            self.discard(name)
+
     def temporary_child(self) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         child = self._path(f"reelmart-work-{uuid4().hex}")
@@ -50,3 +103,10 @@ class Folder:
 
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
+
+
+def file_versions(rows: DataFrame) -> set[FileVersion]:
+    """The files that ``rows`` are read from, with one listing per folder."""
+    places = [unquote(uri).rpartition("/")[::2] for uri in rows.inputFiles()]
+    listings = {folder: Folder(rows.sparkSession, folder).versions() for folder in dict(places)}
+    return {listings[folder][name] for folder, name in places}

@@ -1,5 +1,6 @@
 """The operational database: one Parquet file or folder per table, only ever read."""
 
+from collections.abc import Collection
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from reelmart.errors import LocationError
 from reelmart.functions.timestamps import Moment, timestamp
-from reelmart.sources.files import Folder
+from reelmart.sources.files import FileVersion, Folder, file_versions
 from reelmart.sources.schemas import ADDRESS_COLUMNS, SOURCE_SCHEMAS, WRITTEN_AT
 from reelmart.sources.scratch import fresh_location
-from reelmart.sources.table_store import TableStore
+from reelmart.sources.table_store import Tables, TableStore
+
+# In the folder of a desk job: the mark that names the job's source, and the table of the calls that it took.
+BASED_ON = "based_on"
+JOURNAL = "journal"
 
 # By default a file stream ignores files that are a week older than its newest one.
 _ANY_FILE_AGE = "36500d"
@@ -21,14 +26,29 @@ class Source:
 
     Four tables that are stored inside others are offered under their own names as well:
     ``film_category``, ``category``, ``country`` and ``address``.
+
+    The target folder of a desk job is a source too: the job's own source with its changes, and without the
+    calls that it took. ``versions`` holds the version of each such folder on the way to the export.
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        store = TableStore(spark, location)
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self.location = store.location
+        self.versions: tuple[int, ...] = ()
+        self._export = store.folder
         self._scans: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
+        self._distinct_log: DataFrame | None = None
         self._cutoff: Moment | None = None
+        if BASED_ON in store.marks:
+            base = Source(spark, store.marks[BASED_ON])
+            untaken = base["desk_request"].join(store.read(JOURNAL), "request_id", "left_anti")
+            self._replaced = base.with_changes(store).with_tables(desk_request=untaken)._replaced
+            self._export, self.versions = base._export, (*base.versions, store.version)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._replaced or name in _UNFOLDED or self._export.exists(f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._replaced[name] if name in self._replaced else self._read(name)
@@ -38,16 +58,44 @@ class Source:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, those present and those that arrive later."""
+        if name in self._replaced:
+            raise LocationError(f"A desk job has changed {name} in {self.location}, so it cannot be streamed.")
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, while a glob may match a single file too.
-        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
+        return reader.parquet(f"{self._export.location}/{{{name}.parquet}}")
 
     def calls(self, routine: str, *arguments: str) -> DataFrame:
         """``request_id`` and the named columns of each logged call of a routine, repeats once."""
-        log = self["desk_request"].where(F.col("request_type") == routine)
-        return log.select("request_id", *arguments).distinct()
+        log = self["desk_request"]
+        calls = log.where(F.col("request_type") == routine).select("request_id", *arguments)
+        return calls if log is self._distinct_log else calls.distinct()
+
+    def files(self, *names: str) -> set[FileVersion]:
+        """The files behind some tables, by which a later run can tell what is new or has changed."""
+        return set().union(*(file_versions(self[name]) for name in names))
+
+    def in_files(self, name: str, files: Collection[FileVersion]) -> DataFrame:
+        """The rows of an exported table that lie in the given files."""
+        rows = self._scan(name, *(file.path for file in files)) if files else self._read(name).limit(0)
+        return self.with_tables(**{name: rows})[name]
+
+    def with_distinct_calls(self, log: DataFrame) -> "Source":
+        """This source with another call log, one that is known to hold no repeats."""
+        changed = self.with_tables(desk_request=log)
+        changed._distinct_log = log
+        return changed
+
+    def with_changes(self, stored: Tables) -> "Source":
+        """This source with the tables that ``stored`` holds whole, and the rows that it adds as ``new_<name>``."""
+        changed = {}
+        for name in TABLE_NAMES:
+            if stored.exists(name):
+                changed[name] = stored.read(name)
+            elif stored.exists(f"new_{name}"):
+                changed[name] = self[name].unionByName(stored.read(f"new_{name}").select(*self[name].columns))
+        return self.with_tables(**changed)
 
     def with_tables(self, **tables: DataFrame) -> "Source":
         """This source with some tables swapped for the given rows."""
@@ -64,7 +112,7 @@ class Source:
     def open_target(self, location: str | None = None) -> TableStore:
         """The place for a job's output: ``location``, or a fresh folder. Never the source itself."""
         store = TableStore(self.spark, location or fresh_location(self.spark))
-        if location and Folder(self.spark, self.location).contains(store.folder):
+        if location and any(own.contains(store.folder) for own in (self._export, Folder(self.spark, self.location))):
             raise LocationError(f"Refusing to write to {location}, which is part of the input.")
         return store
 
@@ -73,9 +121,12 @@ class Source:
             return _UNFOLDED[name](self)
         # Files are listed once, so that all steps of a job see the same ones.
         if name not in self._scans:
-            self._scans[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+            self._scans[name] = self._scan(name, f"{self._export.location}/{name}.parquet")
         return self._scans[name]
 
+    def _scan(self, name: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(*paths)
+
 
 def _film_category(source: Source) -> DataFrame:
     return source["film"].select("film_id", F.inline("categories"))

@@ -31,6 +31,13 @@ SOURCE_SCHEMAS = {
         object_kind string, object_name string""",
 }
 
+# Each of these has a table of its later versions: whole rows, in order of arrival.
+REVISED_TABLES = ("film", "store", "city")
+SOURCE_SCHEMAS |= {
+    f"{name}_revision": f"revision_id bigint, changed_at timestamp_ntz, deleted boolean, {SOURCE_SCHEMAS[name]}"
+    for name in REVISED_TABLES
+}
+
 # The time at which the tables were exported. Reports that need a clock default to it.
 SNAPSHOT_TIME = "2024-01-01"
 

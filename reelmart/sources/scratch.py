@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -11,6 +14,7 @@ from reelmart.errors import LocationError
 from reelmart.sources.files import Folder
 
 _work_folders: dict[str, str] = {}
+_short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells Spark their true size when it plans the joins that follow.
     """
     spark = rows.sparkSession
-    location = f"{work_folder(spark)}/{uuid4().hex}"
+    location = f"{_short_lived.get() or work_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -52,10 +56,26 @@ def materialize_and_measure(rows: DataFrame, measure: Column, keep: Column | Non
 
     With ``keep``, only the rows for which it holds are stored.
     """
+    observed, measured = measuring(rows, measure)
+    return materialize(observed if keep is None else observed.where(keep)), measured()
+
+
+def measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """The same rows, and a function that gives an aggregate of them once they have been written."""
     observation = Observation()
-    measured = rows.observe(observation, measure.alias("value"))
-    stored = materialize(measured if keep is None else measured.where(keep))
-    return stored, observation.get["value"]
+    return rows.observe(observation, measure.alias("value")), lambda: observation.get["value"]
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block as soon as it ends, so that a stream leaves nothing behind."""
+    folder = Folder(spark, work_folder(spark))
+    with folder.draft() as name:
+        token = _short_lived.set(f"{folder.location}/{name}")
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
 
 
 @cache

@@ -1,12 +1,13 @@
 """Output tables as plain Parquet folders that become visible together or not at all.
 
-Spark writes every result to a new folder, ``<table>/write=<id>``. A numbered JSON file under
-``_versions`` then lists the folders that make up each table. Readers follow the newest list, so the
-files of a write that failed are never read. No file is changed or deleted afterwards: replacing or
-dropping a table only takes its folders off the list.
+Each table has a home folder, and Spark writes every addition to a new ``write=<id>`` folder in it. A numbered
+JSON file under ``_versions`` then lists the folders that make up each table. Readers follow the newest list, so
+the files of a write that failed are never read. No published file is changed or deleted: a table that is
+replaced, or dropped and created again, gets a new home.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -20,47 +21,36 @@ from pyspark.sql.types import StructType
 from reelmart.errors import ConcurrentWriteError, LocationError, MissingTableError, SchemaError
 from reelmart.sources.files import Folder
 
+APPENDS_PER_MERGE = 16
 
-class TableStore:
-    """The tables under one folder, as they were when it was opened or last written through here."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.folder = Folder(spark, location)
-        self.location = self.folder.location
-        versions = self.folder.find("_versions/*.json")
-        self._state = {"version": 0, "tables": {}, "marks": {}}
-        if versions:
-            self._state = json.loads(self.folder.read_text(versions[-1]))
+class Tables:
+    """What one version of the list holds."""
 
-    @property
-    def marks(self) -> dict[str, Any]:
-        """Small values saved together with the tables, such as how far a job has got."""
-        return dict(self._state["marks"])
+    def __init__(self, spark: SparkSession, folder: Folder, state: dict[str, Any]):
+        self.spark = spark
+        self.folder = folder
+        self.location = folder.location
+        self._state = state
 
     @property
     def table_names(self) -> list[str]:
         return sorted(self._state["tables"])
 
-    def check_owner(self, owner: str) -> None:
-        """Refuse a folder whose mark ``owner`` says that it is in use for something else."""
-        if self.marks.get("owner", owner) != owner:
-            raise LocationError(f"{self.location} belongs to {self.marks['owner']}, not to {owner}.")
-
     def exists(self, name: str) -> bool:
         return name in self._state["tables"]
 
+    def home(self, name: str) -> str:
+        """The folder of a table, for other tools. It holds no refused rows and none of an earlier creation."""
+        return f"{self.location}/{self._table(name)['home']}"
+
     def read(self, name: str) -> DataFrame:
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema)
-        if table["partitioned"]:
-            reader = reader.option("basePath", f"{self.location}/{name}")
-        paths = (f"{self.location}/{folder}" for folder in table["folders"])
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(name, self._table(name)["folders"])
+
+    def read_partitions(self, name: str, wanted: Iterable[tuple[int, ...]]) -> DataFrame:
+        """Some partitions of a table, without even listing the files of the others."""
+        wanted = set(wanted)
+        return self._read(name, [folder for folder in self._table(name)["folders"] if _partition_of(folder) in wanted])
 
     def count(self, name: str) -> int:
         """The number of rows in a table. One without files takes no Spark job."""
@@ -70,6 +60,47 @@ class TableStore:
         """The values of the partition columns for each partition that a partitioned table holds."""
         return sorted(_partition_of(folder) for folder in self._table(name)["folders"])
 
+    def _table(self, name: str) -> dict[str, Any]:
+        if not self.exists(name):
+            raise MissingTableError(f"There is no table {name} in {self.location}.")
+        return self._state["tables"][name]
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        table = self._table(name)
+        schema = StructType.fromJson(table["schema"])
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema)
+        if table["partitioned"]:
+            reader = reader.option("basePath", self.home(name))
+        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders)).select(*schema.names)
+
+
+class TableStore(Tables):
+    """The tables under one folder, as they were when it was opened or last written through here."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        folder = Folder(spark, location)
+        state = {"version": 0, "tables": {}, "marks": {}}
+        if version := _newest_version(folder):
+            state = json.loads(folder.read_text(_version_file(version)))
+        super().__init__(spark, folder, state)
+
+    @property
+    def version(self) -> int:
+        return self._state["version"]
+
+    @property
+    def marks(self) -> dict[str, Any]:
+        """Small values saved together with the tables, such as how far a job has got."""
+        return dict(self._state["marks"])
+
+    def check_owner(self, owner: str) -> None:
+        """Refuse a folder whose mark ``owner`` says that it is in use for something else."""
+        if self.marks.get("owner", owner) != owner:
+            raise LocationError(f"{self.location} belongs to {self.marks['owner']}, not to {owner}.")
+
     def compact(self) -> None:
         """Merge the appends of each unpartitioned table. Spark packs small files into few tasks by itself."""
         with self.transaction() as change:
@@ -88,58 +119,75 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Gather changes, and publish them as one new version if the block ends without an error."""
+        """Gather changes, and publish them as one new version if the block ends without an error.
+
+        After an error, the block's own files are removed. Only a process that is killed leaves them behind.
+        """
         draft = deepcopy(self._state)
-        yield Transaction(self, draft["tables"], draft["marks"])
-        if draft == self._state:
-            return
+        change = Transaction(self.spark, self.folder, draft)
+        try:
+            yield change
+            if draft != self._state:
+                self._publish(draft)
+        except Exception:
+            version = _version_file(self.version + 1)
+            if not (self.folder.exists(version) and self.folder.read_text(version) == json.dumps(draft)):
+                change.discard()
+            raise
+
+    def _publish(self, draft: dict[str, Any]) -> None:
         draft["version"] += 1
-        if not self.folder.publish(f"_versions/{draft['version']:012d}.json", json.dumps(draft).encode()):
+        if not self.folder.publish(_version_file(draft["version"]), json.dumps(draft).encode()):
             raise ConcurrentWriteError(f"Another job wrote to {self.location} first. Run this one again.")
         self._state = draft
 
-    def _table(self, name: str) -> dict[str, Any]:
-        if not self.exists(name):
-            raise MissingTableError(f"There is no table {name} in {self.location}.")
-        return self._state["tables"][name]
 
+class Transaction(Tables):
+    """Changes to a ``TableStore`` that nobody else sees yet. Each call writes its rows at once."""
 
-class Transaction:
-    """Changes to a ``TableStore`` that nobody sees yet. Each call writes its rows at once."""
+    def __init__(self, spark: SparkSession, folder: Folder, state: dict[str, Any]):
+        super().__init__(spark, folder, state)
+        self._written: list[str] = []
 
-    def __init__(self, store: TableStore, tables: dict[str, Any], marks: dict[str, Any]):
-        self.store = store
-        self.marks = marks
-        self._tables = tables
+    @property
+    def marks(self) -> dict[str, Any]:
+        return self._state["marks"]
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Add an empty, typed table unless one of that name exists."""
-        if name not in self._tables:
+        if not self.exists(name):
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._tables[name] = {"schema": declared.jsonValue(), "partitioned": False, "folders": []}
+            self._state["tables"][name] = {
+                "home": f"{name}-{uuid4().hex[:12]}",
+                "schema": declared.jsonValue(),
+                "partitioned": False,
+                "folders": [],
+            }
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
-        self._tables.pop(name, None)
+        self._state["tables"].pop(name, None)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self._admit(name, rows)
-        self._tables[name]["folders"].append(self._write(name, rows))
+        table = self._admit(name, rows)
+        table["folders"].append(self._write(self._new_folder(table["home"]), rows))
 
     def append_and_read(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows and read just those back, so that later steps need not compute them again."""
         self.append(name, rows)
-        folder = self._tables[name]["folders"][-1]
-        return self.store.spark.read.schema(rows.schema).parquet(f"{self.store.location}/{folder}")
+        return self._read(name, self._table(name)["folders"][-1:])
 
     def append_split(self, rows: DataFrame, condition: Column, *, into: str, otherwise: str) -> None:
         """Add each row to one of two tables, computing the rows only once."""
+        tables = {name: self._admit(name, rows) for name in (into, otherwise)}
         routed = rows.withColumn("table", F.when(condition, into).otherwise(otherwise))
-        folder = self._write(into, routed, ["table"])
-        for name in (into, otherwise):
-            self._admit(name, rows)
-            self._tables[name]["folders"] += self.store.folder.find(f"{folder}/table={name}")
+        with self.folder.draft() as draft:
+            self._write(draft, routed, ["table"])
+            for name, table in tables.items():
+                if self.folder.exists(f"{draft}/table={name}"):
+                    table["folders"].append(self._new_folder(table["home"]))
+                    self.folder.move(f"{draft}/table={name}", table["folders"][-1])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from its present rows."""
@@ -153,27 +201,63 @@ class Transaction:
 
         The partition columns ``by`` hold whole numbers and no nulls.
         """
-        self._admit(name, rows)
-        written = self.store.folder.find(self._write(name, rows, by) + "/*=*" * len(by))
+        table = self._admit(name, rows)
+        written = self.folder.find(self._write(self._new_folder(table["home"]), rows, by) + "/*=*" * len(by))
         replaced = {*clear, *map(_partition_of, written)}
-        table = self._tables[name]
         kept = [folder for folder in table["folders"] if _partition_of(folder) not in replaced]
         table.update(partitioned=True, folders=kept + written)
 
-    def _admit(self, name: str, rows: DataFrame) -> None:
+    def merge_recent_appends(self) -> None:
+        """Turn a table's last folders into one whenever enough of them have been merged equally often.
+
+        Called after every append, this keeps both the folders of a table and the rewrites of a row logarithmic.
+        """
+        for name, table in self._state["tables"].items():
+            while not table["partitioned"] and len(recent := table["folders"][-APPENDS_PER_MERGE:]) == APPENDS_PER_MERGE:
+                if len(merges := set(map(_merges_of, recent))) > 1:
+                    break
+                merged = self._write(self._new_folder(f"{table['home']}-merged", merges.pop() + 1), self._read(name, recent))
+                table["folders"][-APPENDS_PER_MERGE:] = [merged]
+
+    def discard(self) -> None:
+        """Remove the files that this transaction wrote."""
+        while self._written:
+            self.folder.discard(self._written.pop())
+
+    def _new_folder(self, home: str, merges: int = 0) -> str:
+        self._written.append(folder := self.folder.new_name(f"{home}/write={merges}-"))
+        return folder
+
+    def _admit(self, name: str, rows: DataFrame) -> dict[str, Any]:
         """Make sure that the table exists and that ``rows`` have its columns. Further ones are never read."""
         self.create(name, rows.schema)
-        declared = StructType.fromJson(self._tables[name]["schema"])
+        declared = StructType.fromJson(self._table(name)["schema"])
         missing = {(field.name, field.dataType.simpleString()) for field in declared} - set(rows.dtypes)
         if missing:
             raise SchemaError(f"The rows for {name} lack the columns {sorted(missing)}.")
+        return self._table(name)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/write={uuid4()}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.location}/{folder}")
+    def _write(self, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         return folder
 
 
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them."""
+    beyond = 1
+    while folder.exists(_version_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda version: not folder.exists(_version_file(version)))
+
+
+def _merges_of(folder: str) -> int:
+    return int(folder.rpartition("write=")[2].partition("-")[0])
+
+
 def _partition_of(folder: str) -> tuple[int, ...]:
-    """``(2023, 5)`` for ``<table>/write=<id>/year=2023/month=5``."""
+    """``(2023, 5)`` for ``<home>/write=<id>/year=2023/month=5``."""
     return tuple(int(level.partition("=")[2]) for level in folder.split("/")[2:])

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.desk.returns import closings
+from reelmart.desk.returns import first_payable
 from reelmart.functions.timestamps import calendar_date, hour_start
 from reelmart.operators.changes import insert_missing
+from reelmart.operators.lookups import lookup
+from reelmart.operators.ranges import id_ranges, within
 from reelmart.operators.ranking import first_per_key
 from reelmart.operators.sessions import merge_sessions, sessionize
+from reelmart.plans.pricing import with_rate
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import RETURN
 from reelmart.sources.table_store import Transaction
-from reelmart.streaming.feed import feed, within_batch_range
+from reelmart.streaming.feed import feed
 from reelmart.streaming.monthly import MonthlyTable, period
+from reelmart.streaming.standing import RentalLookup
 
 VISIT_GAP_SECONDS = 30 * 60
 
@@ -31,14 +35,15 @@ def stream_returns(
         rental_date timestamp_ntz"""
     # The month of the rental never changes, while that of its closing may.
     closed = MonthlyTable(source.open_target(target_dir), "closed_rental", schema, time="rental_date")
+    still_open = with_rate(source, source["rental"].where("return_date IS NULL"))
+    rentals = RentalLookup(source, closed.store, "open_rental", still_open, ["rental", "inventory", "film"])
 
     def close(calls: DataFrame, change: Transaction) -> None:
-        rentals = source["rental"].where(within_batch_range(calls, "rental_id"))
-        rows = closings(source.with_tables(desk_request=calls, rental=rentals)).select(*columns)
+        rows = first_payable(lookup(calls, rentals.near(calls), ["rental_id"], "inner")).select(*columns)
         closed.upsert(change, rows, lambda both: first_per_key(both, ["rental_id"], ["request_id"]))
 
     log = source.stream("desk_request", files_per_batch).where(F.col("request_type") == RETURN)
-    calls = log.select("request_id", "request_type", "rental_id", "called_at")
+    calls = log.select("request_id", "rental_id", "called_at")
     feed(calls, closed.store, "stream_returns", close, every)
     return closed.read().drop("rental_date")
 
@@ -60,7 +65,7 @@ def stream_request_counts(
     def count(calls: DataFrame, change: Transaction) -> None:
         unseen = calls.distinct()
         if store.exists("seen_request"):
-            seen = store.read("seen_request").where(within_batch_range(calls, "request_id"))
+            seen = store.read("seen_request").where(within("request_id", id_ranges(calls, "request_id")))
             unseen = insert_missing(seen, unseen, ["request_id"])
         single_calls = change.append_and_read("seen_request", unseen).select(
             hour_start("called_at").alias("hour_start"),
@@ -98,7 +103,8 @@ def stream_unpaid_rentals(
         paid_days, touched = change.append_and_read("paid_day", _paid_days(arrivals)), []
         if not is_first_batch:
             # Earlier payments may settle the new rentals, and the new payments may settle listed ones.
-            paid_days = paid_days.unionByName(store.read("paid_day").where(within_batch_range(rentals, "rental_id")))
+            nearby = within("rental_id", id_ranges(rentals, "rental_id"))
+            paid_days = paid_days.unionByName(store.read("paid_day").where(nearby))
             touched = _rental_periods(arrivals)
         unpaid.rewrite(change, touched, _not_paid_in_time(unpaid.read(touched).unionByName(rentals), paid_days))
 
@@ -169,9 +175,18 @@ def _rental_periods(arrivals: DataFrame) -> list[int]:
 
 
 def _periods_within_reach(visits: MonthlyTable, rentals: DataFrame) -> list[int]:
-    """The stored months in which a visit may end that one of these rentals extends."""
+    """The months of these rentals, and those in which a visit ends that one of them may extend.
+
+    A visit can last into a later month. The filter on its times reaches the scan, where the statistics of the
+    other months' files rule them out.
+    """
     if not visits.periods():
         return []
-    reach = F.col("rental_date") - F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS))
-    earliest = rentals.agg(F.min(period(reach))).first()[0]
-    return [month for month in visits.periods() if earliest is not None and month >= earliest]
+    gap = F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS))
+    reach = (F.min("rental_date") - gap).cast("string"), (F.max("rental_date") + gap).cast("string")
+    # One row per month.
+    spans = rentals.groupBy(period("rental_date")).agg(*reach).collect()
+    overlaps = (f"visit_end >= TIMESTAMP_NTZ '{low}' AND visit_start <= TIMESTAMP_NTZ '{high}'" for _, low, high in spans)
+    nearby = visits.read().where(" OR ".join(overlaps) or "false")
+    extended = nearby.join(rentals.select("customer_id").distinct(), "customer_id", "left_semi")
+    return sorted({*(month for month, *_ in spans), *extended.agg(F.collect_set(period("visit_end"))).first()[0]})

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmart.sources.scratch import short_lived_scratch
 from reelmart.sources.table_store import TableStore, Transaction
 
 
@@ -19,14 +19,16 @@ def feed(
     """Run ``apply_batch`` on each micro-batch, until the stream is drained or, with ``every``, stopped.
 
     After a failure Spark delivers the last batch again. Its number is published in one version with its
-    changes, so a batch that was applied is recognized and one that was not has left no trace.
+    changes, so a batch that was applied is recognized and one that was not has left no trace. Small appends are
+    merged and intermediate results removed along the way, so a stream can run for as long as it likes.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         progress = store.marks[name]
         if number > progress["batch"]:
-            with store.transaction() as change:
+            with short_lived_scratch(store.spark), store.transaction() as change:
                 apply_batch(batch, change)
+                change.merge_recent_appends()
                 change.marks[name] = {**progress, "batch": number}
 
     # The tables name their checkpoint, so that dropping them makes the stream start over too.
@@ -39,12 +41,3 @@ def feed(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def within_batch_range(batch: DataFrame, key: str, other_key: str | None = None) -> Column:
-    """A filter that keeps another table's rows between the batch's lowest and highest ``key``.
-
-    It is pushed into the Parquet scan. Ids rise with time, so a join with a recent batch skips old files.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(other_key or key).between(low, high)

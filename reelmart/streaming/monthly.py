@@ -29,8 +29,8 @@ class MonthlyTable:
         return [month for (month,) in self.store.partitions(self.name)]
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        rows = self.store.read(self.name)
-        return (rows if periods is None else rows.where(F.col("period").isin(list(periods)))).drop("period")
+        months = self.periods() if periods is None else periods
+        return self.store.read_partitions(self.name, [(month,) for month in months]).drop("period")
 
     def rewrite(self, change: Transaction, periods: Collection[int], rows: DataFrame) -> None:
         """Replace the given months by ``rows``, which may also open months that are not stored yet."""

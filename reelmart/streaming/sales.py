@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.errors import LocationError
-from reelmart.functions.money import sum_totals
-from reelmart.plans.sales import sales, sales_per_rental
+from reelmart.functions.money import sum_amounts, sum_totals
+from reelmart.operators.changes import insert_missing
+from reelmart.operators.multisets import count_copies, missing_copies
+from reelmart.operators.ranges import id_ranges, within
+from reelmart.plans.sales import SALE_SOURCES, saleable_rentals
 from reelmart.sources.operational import Source
-from reelmart.sources.table_store import Transaction
-from reelmart.streaming.feed import feed, within_batch_range
+from reelmart.sources.table_store import TableStore, Transaction
+from reelmart.streaming.feed import feed
 from reelmart.streaming.monthly import MonthlyTable
+from reelmart.streaming.standing import RentalLookup
 from reelmart.warehouse.layouts import LAYOUTS, SNOWFLAKE, STAR
-from reelmart.warehouse.loaders import star_sales
-from reelmart.warehouse.tables import open_warehouse
+from reelmart.warehouse.tables import FACT_WRITER, open_warehouse
 
 
 def stream_dim_time(
@@ -27,7 +29,7 @@ def stream_dim_time(
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, LAYOUTS[layout])
 
     def add_times(rentals: DataFrame, change: Transaction) -> None:
-        stored = warehouse.read("dim_time").where(within_batch_range(rentals, "rental_id", "time_id"))
+        stored = warehouse.read("dim_time").where(within("time_id", id_ranges(rentals, "rental_id")))
         rows = warehouse.layout["dim_time"].new_rows(source.with_tables(rental=rentals), stored)
         warehouse.append(change, "dim_time", rows, warehouse.next_run())
 
@@ -45,14 +47,24 @@ def stream_snowflake_fact(
 ) -> DataFrame:
     """Feed the per-payment fact from arriving payments, each exactly once.
 
-    Payments have no key, so the stream can only tell which ones are stored if it stored them itself.
+    Payments have no key. While the stream is the fact's only writer, whatever arrives is new. Once a batch job
+    has written too, it may have loaded a payment first, so from then on the stream counts the payments of a
+    batch's rentals in the source and in the fact, and adds the difference.
     """
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, SNOWFLAKE)
-    if "stream_fact" not in warehouse.store.marks and warehouse.store.count("fact_rental"):
-        raise LocationError(f"The fact in {warehouse.store.location} was loaded in batches. Use refresh_snowflake.")
+    rentals = _saleable(source, warehouse.store)
 
     def add_sales(payments: DataFrame, change: Transaction) -> None:
-        warehouse.append(change, "fact_rental", sales(_with_batch(source, payments)), warehouse.next_run())
+        is_only_writer = change.marks.get(FACT_WRITER, "stream") == "stream"
+        if is_only_writer:
+            missing = count_copies(payments)
+        else:
+            nearby = within("rental_id", id_ranges(payments, "rental_id"))
+            posted = Source(spark, source_dir)["payment"].where(nearby).select(*payments.columns).dropna()
+            missing = missing_copies(warehouse.read("fact_rental").where(nearby), posted)
+        warehouse.append(change, "fact_rental", missing.join(rentals.near(payments), "rental_id"), warehouse.next_run())
+        if is_only_writer:
+            change.marks[FACT_WRITER] = "stream"
 
     feed(_amounts(source, files_per_batch), warehouse.store, "stream_fact", add_sales, every)
     return warehouse.read("fact_rental")
@@ -67,11 +79,12 @@ def stream_star_fact(
 ) -> DataFrame:
     """Feed the per-rental fact. A rental keeps the lowest amount of the first batch that pays it."""
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, STAR)
+    rentals = _saleable(source, warehouse.store)
 
     def add_rentals(payments: DataFrame, change: Transaction) -> None:
-        nearby = within_batch_range(payments, "rental_id")
-        tables = source.with_tables(payment=payments, rental=source["rental"].where(nearby))
-        rows = star_sales(tables, warehouse.read("fact_rental").where(nearby))
+        stored = warehouse.read("fact_rental").where(within("rental_id", id_ranges(payments, "rental_id")))
+        lowest = payments.groupBy("rental_id").agg(F.min("amount").alias("amount"))
+        rows = insert_missing(stored, lowest, ["rental_id"]).join(rentals.near(payments), "rental_id")
         warehouse.append(change, "fact_rental", rows, warehouse.next_run())
 
     feed(_amounts(source, files_per_batch), warehouse.store, "stream_fact", add_rentals, every)
@@ -89,13 +102,15 @@ def stream_sales_by_day(
     source = Source(spark, source_dir)
     schema = "return_day date, month int, payments bigint, total decimal(18,2)"
     report = MonthlyTable(source.open_target(target_dir), "sales_by_day", schema, time="return_day")
+    rentals = _saleable(source, report.store)
 
     def add_up(days: DataFrame) -> DataFrame:
         totals = F.sum("payments").alias("payments"), sum_totals("total").alias("total")
         return days.groupBy("return_day", "month").agg(*totals)
 
     def revise_days(payments: DataFrame, change: Transaction) -> None:
-        report.upsert(change, add_up(sales_per_rental(_with_batch(source, payments))), add_up)
+        paid = payments.groupBy("rental_id").agg(F.count("*").alias("payments"), sum_amounts("amount").alias("total"))
+        report.upsert(change, add_up(paid.join(rentals.near(payments), "rental_id")), add_up)
 
     feed(_amounts(source, files_per_batch), report.store, "stream_sales_by_day", revise_days, every)
     return report.read()
@@ -105,6 +120,5 @@ def _amounts(source: Source, files_per_batch: int | None) -> DataFrame:
     return source.stream("payment", files_per_batch).select("rental_id", "amount").dropna()
 
 
-def _with_batch(source: Source, payments: DataFrame) -> Source:
-    rentals = source["rental"].where(within_batch_range(payments, "rental_id"))
-    return source.with_tables(payment=payments, rental=rentals)
+def _saleable(source: Source, store: TableStore) -> RentalLookup:
+    return RentalLookup(source, store, "saleable_rental", saleable_rentals(source), SALE_SOURCES)

@@ -1,7 +1,9 @@
 """The sales warehouse in its snowflake and star layouts: loads, refreshes, repairs and extracts."""
 
 from reelmart.sources.normalized import import_database_dump
+from reelmart.warehouse.corrections import release_held_sales, stale_dimension_rows
 from reelmart.warehouse.export import export_sales_extract
+from reelmart.warehouse.history import dimension_history
 from reelmart.warehouse.loads import (
     load_dim_store,
     load_snowflake,
@@ -15,6 +17,7 @@ from reelmart.warehouse.loads import (
     star_fact,
     star_film,
     star_sales_by_day,
+    strict_snowflake_load,
     strict_star_load,
 )
 from reelmart.warehouse.maintenance import audit_warehouse, rebuild_warehouse, repair_facts
@@ -26,11 +29,13 @@ from reelmart.warehouse.refreshes import (
     refresh_star,
     resume_load,
 )
+from reelmart.warehouse.stored_reports import warehouse_sales_report
 
 __all__ = [
     "import_database_dump",
     "load_snowflake",
     "load_star",
+    "strict_snowflake_load",
     "strict_star_load",
     "quarantine_report",
     "star_sales_by_day",
@@ -47,6 +52,10 @@ __all__ = [
     "refresh_star",
     "extend_actor_bridge",
     "resume_load",
+    "release_held_sales",
+    "stale_dimension_rows",
+    "dimension_history",
+    "warehouse_sales_report",
     "audit_warehouse",
     "rebuild_warehouse",
     "repair_facts",

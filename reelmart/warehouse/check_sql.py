@@ -175,6 +175,33 @@ counted (table_name, candidate_rows, bad_rows) AS (
 SELECT *, if(bad_rows = 0, candidate_rows, 0) AS written_rows FROM counted
 """
 
+STRICT_SNOWFLAKE_OUTCOMES = f"""
+WITH {SALES}, {CATEGORIES},
+categories AS (SELECT DISTINCT category_id, {fits("category_name", 25)} AS good FROM entry),
+stores AS (
+    SELECT store_id, {fits("city", 50)} AND {fits("country", 50)} AS good
+    FROM store JOIN city c USING (city_id) WHERE country_id IS NOT NULL),
+films AS (
+    SELECT film_id, entries = 1 AND {fits("title", 255)} AND (SELECT bool_and(good) FROM categories) AS good
+    FROM entry),
+written_film AS (SELECT film_id FROM films WHERE (SELECT bool_and(good) FROM films)),
+credits AS (
+    SELECT {_NAMES_FIT} AND film_id IN (FROM written_film) AS good
+    FROM film_actor JOIN actor USING (actor_id) JOIN film USING (film_id)),
+facts AS (
+    SELECT amount IS NOT NULL AND film_id IN (FROM written_film)
+           AND store_id IN (SELECT store_id FROM stores WHERE (SELECT bool_and(good) FROM stores)) AS good
+    FROM posting),
+counted (table_name, candidate_rows, bad_rows) AS (
+    SELECT 'dim_category', count(*), count(*) FILTER (NOT good) FROM categories
+    UNION ALL SELECT 'dim_store', count(*), count(*) FILTER (NOT good) FROM stores
+    UNION ALL SELECT 'dim_time', count(return_date), 0 FROM rental
+    UNION ALL SELECT 'dim_film', count(*), count(*) FILTER (NOT good) FROM films
+    UNION ALL SELECT 'bridge_actor', count(*), count(*) FILTER (NOT good) FROM credits
+    UNION ALL SELECT 'fact_rental', count(*), count(*) FILTER (NOT good) FROM facts)
+SELECT *, if(bad_rows = 0, candidate_rows, 0) AS written_rows FROM counted
+"""
+
 REFRESHED_SNOWFLAKE_FACT = f"""
 WITH {SALES}
 SELECT rental_id, film_id, store_id, time_id, amount,
@@ -230,3 +257,89 @@ JOIN store USING (store_id)
 LEFT JOIN main_entry USING (film_id)
 LEFT JOIN city c USING (city_id)
 """
+
+
+def _sales_report(layout: str, fact: str) -> str:
+    return f"""
+SELECT '{layout}' AS layout, if(return_day IS NULL, 'month', 'day') AS grain, year, month, return_day,
+       count(*) AS fact_rows, {total("amount")} AS total
+FROM ({fact}) JOIN ({TIME_DIMENSION}) USING (time_id)
+GROUP BY GROUPING SETS ((year, month, return_day), (year, month))
+"""
+
+
+SNOWFLAKE_SALES_REPORT = _sales_report("snowflake", SNOWFLAKE_FACT)
+STAR_SALES_REPORT = _sales_report("star", STAR_FACT)
+
+
+def _versions(name: str) -> str:
+    """A table's rows and their revisions. The rows count as revisions from the beginning of time."""
+    return f"""(
+    SELECT *, '-infinity'::TIMESTAMP AS changed_at, false AS deleted FROM {name}
+    UNION ALL BY NAME FROM {name}_revision)"""
+
+
+def _latest(name: str) -> str:
+    return f"""
+latest_{name} AS (
+    SELECT * FROM {_versions(name)}
+    QUALIFY row_number() OVER (PARTITION BY {name}_id ORDER BY changed_at DESC, revision_id DESC) = 1
+            AND NOT deleted)"""
+
+
+_LATEST = f"{_latest('film')}, {_latest('store')}, {_latest('city')}"
+
+
+def _corrected(query: str) -> str:
+    renamed = "film AS (FROM latest_film), store AS (FROM latest_store), city AS (FROM latest_city)"
+    return f"(WITH {renamed} FROM ({query}))"
+
+
+RELEASED_SALES = f"""
+WITH {_LATEST}
+SELECT rental_id, film_id, store_id, time_id, amount FROM {_corrected(f"WITH {SALES} FROM sale")}
+WHERE film_id IN (SELECT film_id FROM ({SNOWFLAKE_FILM}) UNION SELECT film_id FROM {_corrected(SNOWFLAKE_FILM)})
+  AND store_id IN (SELECT store_id FROM ({STORE_DIMENSION}) UNION SELECT store_id FROM {_corrected(STORE_DIMENSION)})
+EXCEPT ALL FROM ({SNOWFLAKE_FACT})
+"""
+
+_MAIN_CATEGORY_NAME = "list_sort(categories)[1].category_name"
+
+STALE_DIMENSION_ROWS = f"""
+WITH {_LATEST},
+compared (table_name, row_id, column_name, loaded_value, source_value, source_gone) AS (
+    SELECT 'dim_store', store_id, unnest(['city', 'country']), unnest([d.city, d.country]),
+           unnest([c.city, c.country]), s.store_id IS NULL
+    FROM ({STORE_DIMENSION}) d LEFT JOIN latest_store s USING (store_id) LEFT JOIN latest_city c USING (city_id)
+    UNION ALL
+    SELECT 'dim_film', film_id, unnest(['film_title', 'category_name']), unnest([film_title, category_name]),
+           unnest([title, {_MAIN_CATEGORY_NAME}]), f.film_id IS NULL
+    FROM ({STAR_FILM}) LEFT JOIN latest_film f USING (film_id))
+FROM compared WHERE rtrim(loaded_value, ' ') IS DISTINCT FROM rtrim(source_value, ' ')
+"""
+
+
+def _at_each_moment(name: str) -> str:
+    return f"""(
+    SELECT * FROM moments JOIN {_versions(name)} ON changed_at <= moment
+    QUALIFY row_number() OVER (PARTITION BY {name}_id, moment ORDER BY changed_at DESC, revision_id DESC) = 1)"""
+
+
+DIMENSION_HISTORY = f"""
+WITH moments (moment) AS (
+    SELECT changed_at FROM {_versions("store")} UNION SELECT changed_at FROM {_versions("city")}),
+state (table_name, row_id, moment, deleted, film_title, category_name, city, country) AS (
+    SELECT 'dim_film', film_id, changed_at, deleted, title, {_MAIN_CATEGORY_NAME}, NULL, NULL
+    FROM {_versions("film")} QUALIFY row_number() OVER (PARTITION BY film_id, changed_at ORDER BY revision_id DESC) = 1
+    UNION ALL
+    SELECT 'dim_store', store_id, s.moment, s.deleted, NULL, NULL, c.city, c.country
+    FROM {_at_each_moment("store")} s
+    LEFT JOIN {_at_each_moment("city")} c ON c.city_id = s.city_id AND c.moment = s.moment AND NOT c.deleted),
+turn AS (
+    SELECT *, if(deleted, NULL, [film_title, category_name, city, country]) AS texts FROM state
+    QUALIFY texts IS DISTINCT FROM lag(texts) OVER (PARTITION BY table_name, row_id ORDER BY moment))
+SELECT table_name, row_id, (count(*) FILTER (NOT deleted) OVER in_time)::INT AS version,
+       if(isfinite(moment), moment, NULL) AS valid_from, lead(moment) OVER in_time AS valid_to,
+       film_title, category_name, city, country
+FROM turn WINDOW in_time AS (PARTITION BY table_name, row_id ORDER BY moment) QUALIFY NOT deleted
+"""

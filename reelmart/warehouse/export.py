@@ -1,15 +1,19 @@
 """A flat extract of all sales for reporting tools."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.errors import LocationError
 from reelmart.operators.multisets import COPIES_PER_CHUNK, replicate
-from reelmart.plans.catalogue import main_category
+from reelmart.plans.catalogue import film_labels
 from reelmart.plans.sales import sales
 from reelmart.plans.stores import store_geography
+from reelmart.sources.files import Folder
 from reelmart.sources.operational import Source
+from reelmart.sources.table_store import TableStore
 
 EXTRACT = "sales_extract"
 EXTRACT_COLUMNS = (
@@ -26,23 +30,29 @@ EXTRACT_COLUMNS = (
     "amount",
 )
 
+_OWNER = "export_sales_extract"
+
 
 def export_sales_extract(
     spark: SparkSession, source_dir: str, export_dir: str | None = None, months: Sequence[str] = ()
 ) -> DataFrame:
     """Publish every sale with its film, place and date in monthly folders, and read the export back.
 
-    Each file is sorted by day and then by category. With ``months``, such as ``["2023-05"]``, only
-    those are exported and replaced, and the folders of all other months stay as they are.
+    The extract is ``<export_dir>/sales_extract/year=<y>/month=<m>``, plain Parquet for any reader. Each file is
+    sorted by day and then by category. With ``months``, such as ``["2023-05"]``, only those are exported and
+    replaced, and all other folders stay as they are. Earlier exports of a month are kept under ``superseded``.
+    If the job stops, a month may be missing until it is run again, but none is ever there twice.
     """
     source = Source(spark, source_dir)
     export = source.open_target(export_dir)
+    _claim(export)
     if months:
-        replaced = [tuple(map(int, month.split("-"))) for month in months]
-        wanted = " OR ".join(f"(year(return_date) = {y} AND month(return_date) = {m})" for y, m in replaced)
+        periods = [tuple(map(int, month.split("-"))) for month in months]
+        wanted = " OR ".join(f"(year(return_date) = {y} AND month(return_date) = {m})" for y, m in periods)
         source = source.with_tables(rental=source["rental"].where(wanted))
+        replaced = {f"year={year}/month={month}" for year, month in periods}
     else:
-        replaced = export.partitions(EXTRACT) if export.exists(EXTRACT) else []
+        replaced = _months_in(export.folder, EXTRACT)
     # Rebalancing gives a small month one file and spreads a large one, or a mass of equal sales, over many tasks.
     arranged = (
         replicate(_described_sales(source))
@@ -51,13 +61,35 @@ def export_sales_extract(
         .select(*EXTRACT_COLUMNS)
         .sortWithinPartitions("year", "month", "return_day", F.asc_nulls_last("category_name"))
     )
+    with export.folder.draft() as draft:
+        arranged.write.partitionBy("year", "month").parquet(f"{export.location}/{draft}")
+        _swap_in(export.folder, draft, replaced)
+    return spark.read.schema(arranged.schema).parquet(f"{export.location}/{EXTRACT}").select(*EXTRACT_COLUMNS)
+
+
+def _claim(export: TableStore) -> None:
+    """Make sure that the monthly folders are this job's own."""
+    export.check_owner(_OWNER)
+    if "owner" not in export.marks and export.folder.exists(EXTRACT):
+        raise LocationError(f"{export.location}/{EXTRACT} was not written by this job.")
     with export.transaction() as change:
-        change.replace_partitions(EXTRACT, arranged, ["year", "month"], clear=replaced)
-    return export.read(EXTRACT)
+        change.marks["owner"] = _OWNER
+    export.folder.make(EXTRACT)
+
+
+def _months_in(folder: Folder, name: str) -> set[str]:
+    return {path.removeprefix(f"{name}/") for path in folder.find(f"{name}/year=*/month=*")}
+
+
+def _swap_in(folder: Folder, draft: str, replaced: set[str]) -> None:
+    written, archive = _months_in(folder, draft), f"superseded/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    for month in sorted(written | replaced):
+        if folder.exists(f"{EXTRACT}/{month}"):
+            folder.move(f"{EXTRACT}/{month}", f"{archive}/{month}")
+        if month in written:
+            folder.move(f"{draft}/{month}", f"{EXTRACT}/{month}")
 
 
 def _described_sales(source: Source) -> DataFrame:
-    films = source["film"].select(
-        "film_id", F.col("title").alias("film_title"), main_category()["category_name"].alias("category_name")
-    )
+    films = source["film"].select("film_id", *film_labels())
     return sales(source).join(films, "film_id").join(store_geography(source), "store_id")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from reelmart.functions.money import AMOUNT
 from reelmart.operators.constraints import Constraints
-from reelmart.sources.operational import Source
 from reelmart.warehouse import loaders
 
-Loader = Callable[[Source, DataFrame], DataFrame]
+# Takes the source and the stored table. One that flags parents also takes a reader of the stored tables.
+Loader = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class Table:
     new_rows: Loader
     # A generated column that numbers the loaded rows, within each run in the order of the key.
     serial: str | None = None
+    flags_parents: bool = False
 
 
 @dataclass(frozen=True)
@@ -117,6 +118,7 @@ _FACT = Table(
         parents={"store_id": "dim_store", "film_id": "dim_film", "time_id": "dim_time"},
     ),
     loaders.snowflake_sales,
+    flags_parents=True,
 )
 
 SNOWFLAKE = Layout("snowflake", (_CATEGORY, _STORE, _TIME, _FILM, _BRIDGE, _FACT), skips_conflicts=False)

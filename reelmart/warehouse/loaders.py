@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.changes import insert_missing, insert_skip_conflicts
 from reelmart.operators.multisets import missing_copies
 from reelmart.plans.catalogue import film_credits
-from reelmart.plans.sales import join_rental_facts, returned_rentals
+from reelmart.plans.sales import ReadTable, join_rental_facts, returned_rentals
 from reelmart.plans.stores import store_geography
 from reelmart.sources.operational import Source
 
@@ -36,9 +36,9 @@ def snowflake_credits(source: Source, stored: DataFrame) -> DataFrame:
     return insert_missing(stored, film_credits(source), ["film_id", "actor_id"])
 
 
-def snowflake_sales(source: Source, stored: DataFrame) -> DataFrame:
+def snowflake_sales(source: Source, stored: DataFrame, loaded: ReadTable | None = None) -> DataFrame:
     """Payments have no key, so equal ones are told apart by counting. Each row stands for its ``copies``."""
-    return join_rental_facts(source, missing_copies(stored, source["payment"].select("rental_id", "amount")))
+    return join_rental_facts(source, missing_copies(stored, source["payment"].select("rental_id", "amount")), loaded)
 
 
 def star_stores(source: Source, stored: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def star_credits(source: Source, stored: DataFrame) -> DataFrame:
     return insert_skip_conflicts(stored, film_credits(source), ["film_id", "actor_id"], ["last_name"])
 
 
-def star_sales(source: Source, stored: DataFrame) -> DataFrame:
+def star_sales(source: Source, stored: DataFrame, loaded: ReadTable | None = None) -> DataFrame:
     """One row per rental. Its further payments are key conflicts; the lowest amount survives.
 
     Payments without an amount give the rental a row of their own, stored or not, so that the checks see them.
@@ -66,7 +66,7 @@ def star_sales(source: Source, stored: DataFrame) -> DataFrame:
     payments = source["payment"].select("rental_id", "amount")
     lowest = payments.dropna().groupBy("rental_id").agg(F.min("amount").alias("amount"))
     blank = payments.where("amount IS NULL").distinct()
-    return join_rental_facts(source, insert_missing(stored, lowest, ["rental_id"]).unionByName(blank))
+    return join_rental_facts(source, insert_missing(stored, lowest, ["rental_id"]).unionByName(blank), loaded)
 
 
 def _stores_with_country(source: Source) -> DataFrame:

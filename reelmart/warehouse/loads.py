@@ -32,9 +32,12 @@ def load_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 def strict_star_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load each star table whole or not at all, as a database would, and tell which were refused."""
-    source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, STAR)
-    schema = "table_name string, candidate_rows bigint, bad_rows bigint, written_rows bigint"
-    return literal_rows(spark, warehouse.load_strictly(source), schema)
+    return _load_strictly(spark, source_dir, warehouse_dir, STAR)
+
+
+def strict_snowflake_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load each snowflake table whole or not at all, and show how one refusal spreads to the tables below it."""
+    return _load_strictly(spark, source_dir, warehouse_dir, SNOWFLAKE)
 
 
 def quarantine_report(
@@ -95,6 +98,12 @@ def star_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     return _load_table(spark, source_dir, warehouse_dir, STAR, "fact_rental")
 
 
+def _load_strictly(spark: SparkSession, source_dir: str, warehouse_dir: str | None, layout: Layout) -> DataFrame:
+    source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, layout)
+    schema = "table_name string, candidate_rows bigint, bad_rows bigint, written_rows bigint"
+    return literal_rows(spark, warehouse.load_strictly(source), schema)
+
+
 def _load_table(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, layout: Layout, name: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Auditing a warehouse, changing its layout, and repairing a fact that was loaded too often."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.errors import LocationError
@@ -13,7 +13,7 @@ from reelmart.sources.scratch import materialize
 from reelmart.sources.table_store import TableStore
 from reelmart.warehouse.layouts import LAYOUTS, SNOWFLAKE, STAR
 from reelmart.warehouse.refreshes import SALES_TABLES
-from reelmart.warehouse.tables import Warehouse, open_warehouse
+from reelmart.warehouse.tables import FACT_WRITER, Warehouse
 
 
 def audit_warehouse(spark: SparkSession, warehouse_dir: str, layout: str = "snowflake") -> DataFrame:
@@ -25,17 +25,23 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Change a warehouse from the snowflake to the star layout, and list its tables at each stage.
 
     The layouts use the same table names, so the old tables are dropped first. They are brought up to
-    date before that, which gives the counts to compare the new ones with.
+    date before that, which gives the counts to compare the new ones with. Each stage's list is stored when it
+    ends, so a run that stops resumes at the unfinished stage, and a finished rebuild is only reported again.
     """
-    source, old = open_warehouse(spark, source_dir, warehouse_dir, SNOWFLAKE)
-    protocol = _census("created", old.store)
-    old.refresh(source, *SALES_TABLES)
-    protocol += _census("loaded", old.store)
-    old.drop()
-    protocol += _census("dropped", old.store)
-    new = Warehouse(old.store, STAR).create()
-    new.refresh(source, *SALES_TABLES)
-    protocol += _census("rebuilt", new.store)
+    source = Source(spark, source_dir)
+    store = source.open_target(warehouse_dir)
+    stages = {
+        "created": lambda: Warehouse(store, SNOWFLAKE).create(),
+        "loaded": lambda: Warehouse(store, SNOWFLAKE).refresh(source, *SALES_TABLES),
+        "dropped": lambda: Warehouse(store, SNOWFLAKE).drop(keep_marks=["rebuild"]),
+        "rebuilt": lambda: Warehouse(store, STAR).create().refresh(source, *SALES_TABLES),
+    }
+    for stage, carry_out in stages.items():
+        if stage not in store.marks.get("rebuild", {}):
+            carry_out()
+            with store.transaction() as change:
+                change.marks.setdefault("rebuild", {})[stage] = _census(stage, store)
+    protocol = [line for lines in store.marks["rebuild"].values() for line in lines]
     return literal_rows(spark, protocol, "stage string, table_name string, present boolean, row_count bigint")
 
 
@@ -45,7 +51,7 @@ def repair_facts(
     """Copy a snowflake warehouse without its surplus fact rows, and list what was removed.
 
     Equal payments are legitimate, so the rows of a rental and amount are not made distinct: as many
-    stay as the source has sales. The damaged warehouse is left as it is.
+    stay as the source has sales, the first loaded. The damaged warehouse is left as it is.
     """
     source = Source(spark, source_dir)
     damaged = Warehouse(TableStore(spark, warehouse_dir), SNOWFLAKE)
@@ -54,23 +60,30 @@ def repair_facts(
         raise LocationError(f"{repaired.location} holds tables already. Repair into a new folder.")
     fact = damaged.read("fact_rental", with_run=True)
     tally = materialize(_tally(fact, source))
-    kept = replicate(tally.withColumn("copies", F.least("stored_rows", "source_rows")))
+    kept = replicate(tally.withColumn("copies", F.expr("least(count, source_rows - earlier_rows)")))
     with repaired.transaction() as change:
-        change.marks.update(owner=damaged.store.marks["owner"], load_run=damaged.next_run() - 1)
-        for table in SNOWFLAKE.tables:
-            rows = kept.select(*fact.columns) if table.name == "fact_rental" else damaged.store.read(table.name)
-            change.append(table.name, rows)
+        change.marks.update({mark: damaged.store.marks[mark] for mark in ("owner", "layout")})
+        change.marks.update({"load_run": damaged.next_run() - 1, FACT_WRITER: "repair"})
+        for name in damaged.store.table_names:
+            if name.startswith(("dim_", "bridge_", "quarantine_", "report_")):
+                change.append(name, damaged.store.read(name))
+        change.append("fact_rental", kept.select(*fact.columns))
     surplus = money_product(F.col("stored_rows") - F.col("source_rows"), "amount")
-    return tally.where("stored_rows > source_rows").select(
+    return tally.where("earlier_rows = 0 AND stored_rows > source_rows").select(
         "rental_id", "amount", "stored_rows", "source_rows", surplus.alias("surplus_amount")
     )
 
 
 def _tally(fact: DataFrame, source: Source) -> DataFrame:
-    """The first loaded fact row of each rental and amount, with how often it is and should be stored."""
+    """The ``count`` of each sale in each run, with how often that sale was stored before, is, and should be.
+
+    Equal rows are folded first, so a sale's window holds one row per run.
+    """
     sale = ["rental_id", "amount"]
-    first_loaded = (F.min_by(name, "load_run").alias(name) for name in fact.columns if name not in sale)
-    stored = fact.groupBy(*sale).agg(F.count("*").alias("stored_rows"), *first_loaded)
+    of_sale = Window.partitionBy(*sale)
+    so_far = of_sale.orderBy("load_run", *fact.columns).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = {"stored_rows": F.sum("count").over(of_sale), "earlier_rows": F.sum("count").over(so_far) - F.col("count")}
+    stored = fact.groupBy(*fact.columns).count().withColumns(sizes)
     wanted = sales(source).select(*sale, F.col("copies").alias("source_rows"))
     return stored.join(wanted, sale, "left").fillna({"source_rows": 0})
 

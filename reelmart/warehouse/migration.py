@@ -1,7 +1,10 @@
-"""What the loaders of the legacy database really stored, to compare with during a migration.
+"""The effects of two faults in the loaders of the legacy database, to compare with during a migration.
 
-They had two faults that the regular loads do not. The star's film loader swapped title and category, and
-several loaders ignored what was stored already, so that running them again doubled their rows.
+The star's film loader swapped title and category, and several loaders ignored what was stored already, so that
+running them again doubled their rows.
+
+The loads here show these faults on the rows that pass the constraints, and quarantine the others. The legacy
+database failed a whole statement on one such row instead; ``strict`` does the same, and so tells what it held.
 """
 
 from dataclasses import replace
@@ -30,24 +33,24 @@ def star_film_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_snowflake_as_written(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: int = 2
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: int = 2, strict: bool = False
 ) -> DataFrame:
-    """Tell what the snowflake holds after ``runs`` legacy loads, each of which adds all credits and sales again."""
+    """Count the valid rows of a snowflake after ``runs`` loads that each add all credits and sales again."""
     layout = _as_written(
         SNOWFLAKE,
         dim_film=_films_unless_any_is_stored,
         bridge_actor=_unguarded(loaders.snowflake_credits),
         fact_rental=_unguarded(loaders.snowflake_sales),
     )
-    return _load_repeatedly(spark, source_dir, warehouse_dir, layout, runs)
+    return _load_repeatedly(spark, source_dir, warehouse_dir, layout, runs, strict)
 
 
 def load_star_as_written(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: int = 2
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: int = 2, strict: bool = False
 ) -> DataFrame:
-    """Tell what the star holds after ``runs`` legacy loads, which swap the film's texts and repeat all credits."""
+    """Count the valid rows of a star after ``runs`` loads that swap the film's texts and repeat all credits."""
     layout = _as_written(STAR, dim_film=_missing_swapped_films, bridge_actor=_unguarded(loaders.star_credits))
-    return _load_repeatedly(spark, source_dir, warehouse_dir, layout, runs)
+    return _load_repeatedly(spark, source_dir, warehouse_dir, layout, runs, strict)
 
 
 def _as_written(layout: Layout, **faulty: Loader) -> Layout:
@@ -57,16 +60,17 @@ def _as_written(layout: Layout, **faulty: Loader) -> Layout:
 
 
 def _load_repeatedly(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, layout: Layout, runs: int
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, layout: Layout, runs: int, strict: bool
 ) -> DataFrame:
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, layout)
+    load = warehouse.load_strictly if strict else warehouse.load
     for _ in range(runs):
-        warehouse.load(source)
+        load(source)
     return warehouse.summary()
 
 
 def _unguarded(loader: Loader) -> Loader:
-    return lambda source, stored: loader(source, stored.limit(0))
+    return lambda source, stored, *others: loader(source, stored.limit(0), *others)
 
 
 def _films_unless_any_is_stored(source: Source, stored: DataFrame) -> DataFrame:

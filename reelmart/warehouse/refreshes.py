@@ -1,7 +1,7 @@
 """Incremental runs that keep the growing tables current between checked loads.
 
 A refresh can backfill history in stages: one run for each of ``cutoffs``, which sees only the source
-rows written before it, and a last run that sees everything. Pass ``cutoffs=()`` for a single run.
+rows written before it, and a last run that sees everything. By default there is only the last.
 Stored rows never change, and repeating a run adds nothing.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.money import sum_amounts, sum_totals
 from reelmart.functions.timestamps import Moment
 from reelmart.sources.operational import Source
+from reelmart.warehouse.increments import refresh_sales
 from reelmart.warehouse.layouts import LAYOUTS, SNOWFLAKE, STAR
 from reelmart.warehouse.tables import Warehouse, open_warehouse
 
@@ -23,12 +24,12 @@ def load_dim_time(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[Moment] = ("2023-07-01",),
+    cutoffs: Sequence[Moment] = (),
     layout: str = "snowflake",
 ) -> DataFrame:
     """Refresh the time dimension: one row per returned rental, with its return date split up."""
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, LAYOUTS[layout])
-    _refresh_in_stages(source, warehouse, cutoffs, ["dim_time"])
+    _refresh_in_stages(source, warehouse, cutoffs, "dim_time")
     return warehouse.read("dim_time")
 
 
@@ -36,11 +37,12 @@ def refresh_snowflake(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[Moment] = ("2023-01-01", "2023-07-01"),
+    cutoffs: Sequence[Moment] = (),
 ) -> DataFrame:
     """Refresh the per-payment fact. A sale is added by the first run that sees its payment and return."""
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, SNOWFLAKE)
-    _refresh_in_stages(source, warehouse, cutoffs, SALES_TABLES)
+    for cutoff in (*cutoffs, None):
+        refresh_sales(source, warehouse, cutoff)
     return warehouse.read("fact_rental", with_run=True)
 
 
@@ -48,11 +50,12 @@ def refresh_star(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[Moment] = ("2023-01-01", "2023-07-01"),
+    cutoffs: Sequence[Moment] = (),
 ) -> DataFrame:
     """Refresh the per-rental fact. A rental keeps the amount it was first loaded with."""
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, STAR)
-    _refresh_in_stages(source, warehouse, cutoffs, SALES_TABLES)
+    for cutoff in (*cutoffs, None):
+        refresh_sales(source, warehouse, cutoff)
     return warehouse.read("fact_rental", with_run=True)
 
 
@@ -60,11 +63,11 @@ def extend_actor_bridge(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[Moment] = ("2023-01-01",),
+    cutoffs: Sequence[Moment] = (),
 ) -> DataFrame:
     """Add new credits to the star's actor bridge, numbering on from the highest stored key."""
     source, warehouse = open_warehouse(spark, source_dir, warehouse_dir, STAR)
-    _refresh_in_stages(source, warehouse, cutoffs, ["bridge_actor"])
+    _refresh_in_stages(source, warehouse, cutoffs, "bridge_actor")
     return warehouse.read("bridge_actor", with_run=True).drop("first_name", "last_name")
 
 
@@ -91,8 +94,6 @@ def monthly_control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _refresh_in_stages(
-    source: Source, warehouse: Warehouse, cutoffs: Sequence[Moment], names: Sequence[str]
-) -> None:
+def _refresh_in_stages(source: Source, warehouse: Warehouse, cutoffs: Sequence[Moment], name: str) -> None:
     for cutoff in (*cutoffs, None):
-        warehouse.refresh(source.before(cutoff), *names)
+        warehouse.refresh(source.before(cutoff), name)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import TOTAL, sum_amounts
-from reelmart.operators.changes import insert_returning, project_to_schema
+from reelmart.operators.changes import insert_missing, insert_returning, project_to_schema
 from reelmart.operators.constraints import with_reasons
 from reelmart.operators.multisets import replicate
 from reelmart.session import concurrently
@@ -16,6 +16,9 @@ from reelmart.sources.operational import Source
 from reelmart.sources.table_store import TableStore, Transaction
 from reelmart.warehouse.layouts import Layout, Table
 
+# A job that tracks what the fact holds keeps its state under this mark, which every other change of the fact resets.
+FACT_WRITER = "fact_writer"
+
 
 class StrictOutcome(NamedTuple):
     table_name: str
@@ -27,7 +30,7 @@ class StrictOutcome(NamedTuple):
 class Warehouse:
     """The tables of one layout in a ``TableStore``.
 
-    Rows are only ever added, each with the number of its ``load_run``. Parents are published before
+    Loads only ever add rows, each with the number of its ``load_run``. Parents are published before
     their children, so a load that stops anywhere is finished by running it again.
     """
 
@@ -40,15 +43,16 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Create the layout's empty, typed tables where they are absent."""
         with self.store.transaction() as change:
-            change.marks["owner"] = self._owner
+            change.marks.update(owner=self._owner, layout=self.layout.name)
             for table in self.layout.tables:
                 change.create(table.name, _ddl(_stored_columns(table)))
         return self
 
-    def drop(self) -> None:
+    def drop(self, keep_marks: Sequence[str] = ()) -> None:
         """Drop whichever tables exist, with their quarantine and reports, and free the folder for any layout."""
         with self.store.transaction() as change:
-            change.marks.clear()
+            for mark in change.marks.keys() - keep_marks:
+                del change.marks[mark]
             for name in self.store.table_names:
                 change.drop(name)
 
@@ -91,8 +95,8 @@ class Warehouse:
     def refresh(self, source: Source, *names: str) -> None:
         """Add what the named tables lack, in the order given, without consulting the other tables.
 
-        This is the quick run between full loads. It skips payments without an amount and checks
-        nothing else.
+        This compares all of the source with all that is stored. It skips payments without an amount and
+        checks nothing else.
         """
         run = self.next_run()
         if "fact_rental" in names:
@@ -103,10 +107,23 @@ class Warehouse:
 
     def append(self, change: Transaction, name: str, rows: DataFrame, run: int) -> None:
         """Add a loader's rows to a table as part of ``change``, unchecked and whether or not it holds them."""
+        change.append(name, self.as_stored(name, rows, run))
+        change.marks["load_run"] = run
+        _note_change(change, name)
+
+    def as_stored(self, name: str, rows: DataFrame, run: int) -> DataFrame:
+        """A loader's rows in the shape in which their table stores them, unchecked."""
         table = self.layout[name]
         unchecked = _expanded(rows).withColumn("reason", F.lit(None).cast("string"))
-        change.append(name, project_to_schema(self._finish(table, unchecked, run), _stored_columns(table)))
-        change.marks["load_run"] = run
+        return project_to_schema(self._finish(table, unchecked, run), _stored_columns(table))
+
+    def withdraw(self, change: Transaction, rentals: DataFrame) -> None:
+        """Take the time and fact rows of some rentals out. This rewrites both tables, so it is for corrections."""
+        withdrawn = rentals.selectExpr("rental_id AS time_id")
+        for name in ("dim_time", "fact_rental"):
+            stored = change.read(name)
+            change.replace(name, insert_missing(withdrawn, stored, ["time_id"]).select(*stored.columns))
+            _note_change(change, name)
 
     def next_run(self) -> int:
         return self.store.marks.get("load_run", 0) + 1
@@ -136,6 +153,7 @@ class Warehouse:
         rows = project_to_schema(self._finish(table, checked, run), columns)
         change.drop(_quarantine(table.name))
         change.append_split(rows, F.isnull("reason"), into=table.name, otherwise=_quarantine(table.name))
+        _note_change(change, table.name)
 
     def _load_table_strictly(self, change: Transaction, table: Table, source: Source, run: int) -> StrictOutcome:
         verdicts = self._checked_rows(table, source).withColumn("bad", F.isnotnull("reason"))
@@ -144,10 +162,11 @@ class Warehouse:
         candidates, bad = verdicts.agg(F.count("*"), F.count_if("bad")).first()
         if candidates and not bad:
             self.append(change, table.name, table.new_rows(source, self.read(table.name)), run)
-        return StrictOutcome(table.name, candidates, bad, 0 if bad else candidates)
+        return StrictOutcome(table.name, candidates, bad, change.count(table.name) - self.store.count(table.name))
 
     def _checked_rows(self, table: Table, source: Source) -> DataFrame:
-        rows = table.new_rows(source, self.read(table.name))
+        stored = self.read(table.name)
+        rows = table.new_rows(source, stored, self.read) if table.flags_parents else table.new_rows(source, stored)
         checked = with_reasons(rows, table.constraints, self.read, check_repeats=not self.layout.skips_conflicts)
         return _expanded(checked)
 
@@ -171,6 +190,11 @@ def open_warehouse(
     return source, Warehouse(source.open_target(warehouse_dir), layout).create()
 
 
+def _note_change(change: Transaction, name: str) -> None:
+    if name == "fact_rental":
+        change.marks[FACT_WRITER] = "unknown"
+
+
 def _expanded(rows: DataFrame) -> DataFrame:
     return replicate(rows) if "copies" in rows.columns else rows
 

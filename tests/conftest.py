@@ -52,6 +52,8 @@ def many_partitions(configure):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -88,3 +90,9 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def own_shop(spark, tmp_path):
+    """A copy of the small shop that a test may add files to."""
+    return write_tables(tmp_path / "source", **small_shop_tables())

@@ -37,7 +37,7 @@ _PRINCIPALS = ("manager", "Manager", "clerk", *(f"team {number}" for number in r
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
-    return {**maker.places(), **maker.catalogue(), **maker.trade(), **maker.desk()}
+    return {**maker.places(), **maker.catalogue(), **maker.trade(), **maker.desk(), **maker.revisions()}
 
 
 class _Maker:
@@ -179,6 +179,25 @@ class _Maker:
         ]
         return {"desk_request": self.with_repeats(calls), "access_rule": self.with_repeats(self.rules())}
 
+    def revisions(self) -> dict[str, list[dict]]:
+        """Later versions for most ids, for the missing id 1, and many for the hot one, in no order of time."""
+        drafts = [{**self.places(), **self.catalogue()} for _ in range(3)]
+        return {
+            f"{kind}_revision": [
+                {
+                    **row,
+                    f"{kind}_id": self.link(kind) or 1,
+                    "revision_id": number,
+                    "changed_at": self.pick((self.moment("2024-03-10 02:30"), "2024-02-01", "2024-04-01")),
+                    "deleted": self.random.random() < 0.15,
+                }
+                for number, row in enumerate(row for draft in drafts for row in draft[kind])
+            ]
+            # The hot row ends up sound.
+            + [{**drafts[0][kind][HOT], "revision_id": -1, "changed_at": "2024-06-01", "deleted": False}]
+            for kind in ("film", "store", "city")
+        }
+
     def rules(self) -> list[dict]:
         anyone, kinds = (*_PRINCIPALS, None), ("function", "function", "procedure", "table", None)
         objects = [

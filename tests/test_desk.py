@@ -9,6 +9,7 @@ from reelmart.desk.sql_functions import register_sql_functions
 from reelmart.errors import LocationError, RowsRefusedError
 from reelmart.plans.pricing import with_rate
 from reelmart.sources.operational import Source
+from reelmart.sources.schemas import SIGN_UP
 from reelmart.sources.table_store import TableStore
 from tests.support.desk_by_hand import Desk
 from tests.support.failures import stop_at_publication
@@ -31,7 +32,7 @@ def test_the_whole_log_equals_its_calls_applied_singly_despite_a_pause_and_a_sto
     source_files = file_listing(awkward)
     early_answers = records(desk.apply_authorized_requests(spark, awkward, target, through=1200))
     assert max(answer["request_id"] for answer in early_answers) == 1200
-    with stop_at_publication(3):
+    with stop_at_publication(4):
         desk.apply_authorized_requests(spark, awkward, target)
     answers = records(desk.apply_authorized_requests(spark, awkward, target).drop("request_type"))
 
@@ -144,7 +145,7 @@ def test_flagged_and_clear_requests_are_stored_apart(spark, shop_with_log, targe
 
 def test_a_merge_that_pauses_and_stops_applies_no_call_twice(spark, awkward, target):
     first_version = bag(desk.merge_rental_changes(spark, awkward, target, through=900))
-    with stop_at_publication(1):
+    with stop_at_publication(2):
         desk.merge_rental_changes(spark, awkward, target)
     assert bag(TableStore(spark, target).read("rental").select(*RENTAL_COLUMNS)) == first_version
     for _ in range(2):
@@ -163,8 +164,8 @@ def test_no_fee_is_posted_twice(spark, shop_with_log, target):
 
 def test_returns_reach_a_loaded_warehouse_once_even_after_a_stop(spark, shop_with_log, target, tmp_path):
     source, warehouse_dir = shop_with_log(return_calls((1, 5, "2023-05-03 20:00"))), tmp_path / "warehouse"
-    warehouse.refresh_snowflake(spark, source, warehouse_dir, cutoffs=())
-    with stop_at_publication(3):
+    warehouse.refresh_snowflake(spark, source, warehouse_dir)
+    with stop_at_publication(4):
         desk.returns_to_sales(spark, source, target, warehouse_dir)
     for _ in range(2):
         revenue = desk.returns_to_sales(spark, source, target, warehouse_dir)
@@ -174,6 +175,36 @@ def test_returns_reach_a_loaded_warehouse_once_even_after_a_stop(spark, shop_wit
     assert TableStore(spark, target).count("payment") == 5 + 1
 
 
+def test_misplaced_sign_ups_include_cities_that_earlier_calls_added(spark, shop_with_log):
+    places = [("Vael", "Ulm"), ("Vael", "Ir"), ("Lisk", "Osk"), ("Lisk", "Ulm"), ("Mard", None), ("Mard", "Ulm")]
+    calls = [(number, "insert_customer", *place) for number, place in enumerate([*places, ("Orn", None)])]
+    found = desk.misplaced_signups(spark, shop_with_log(rows("request_id request_type city_name country_name", *calls)))
+    assert sorted(tuples(found)) == [
+        (1, "Vael", "Ir", 2, "Ulm", "other_country"),
+        (3, "Lisk", "Ulm", 4, "Osk", "other_country"),
+        (5, "Mard", "Ulm", 5, None, "no_country"),
+    ]
+
+
+def test_the_legacy_sign_up_fails_on_a_new_city_in_an_ambiguous_country(spark, shop_with_log):
+    calls = [(1, "insert_customer", "Lisk", "Ir"), (2, "insert_customer", "Lisk", "Ulm")]
+    source = shop_with_log(rows("request_id request_type city_name country_name", *calls))
+    add_file(source, "city", rows("city_id country_id country", (9, 9, "Ir")))
+    assert tuples(desk.onboard_cities_as_written(spark, source)) == [(10, "Lisk", 2, 2)]
+
+
+def test_a_sign_up_is_stamped_with_the_real_clock(spark, shop_with_log):
+    (account,) = records(desk.onboard_customers(spark, shop_with_log([{"request_id": 1, "request_type": SIGN_UP}])))
+    assert abs(account["last_update"] - datetime.now()).days < 2
+
+
+def test_searches_without_results_settle_wildcards_by_the_longest_title(spark, shop_with_log):
+    texts = ["hero", "herro", "herro", "", "%", "_" * 14, "%" + "_" * 15, r"\_", None]
+    calls = rows("request_id request_type search_text", *((at, "search_movie", text) for at, text in enumerate(texts)))
+    found = desk.searches_without_results(spark, shop_with_log(calls))
+    assert sorted(tuples(found)) == [("%" + "_" * 15, 1), (r"\_", 1), ("herro", 2)]
+
+
 def test_stamping_refuses_to_write_over_the_input(spark, shop):
     with pytest.raises(LocationError):
         desk.stamp_returned_copies(spark, shop, f"{shop}/inventory.parquet")
@@ -197,7 +228,7 @@ def test_the_sql_fee_is_the_fee_of_the_jobs(spark, awkward):
 
 
 def test_own_sql_sees_the_source_the_functions_and_a_warehouse(spark, shop, target):
-    warehouse.refresh_snowflake(spark, shop, target, cutoffs=())
+    warehouse.refresh_snowflake(spark, shop, target)
     query = """
         SELECT category_name, sum(amount)
         FROM search_movie('action') JOIN fact_rental USING (film_id) JOIN film_category USING (film_id)

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart import desk, quality, reports
+from reelmart import desk, quality, reports, warehouse
 from reelmart.operators.lookups import lookup, with_group_totals
 from reelmart.quality.check_sql import BLOCKED_RENTALS
 from reelmart.session import concurrently
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, plans_of_writes
 from tests.support.tables import assert_matches_sql
 
 
@@ -57,6 +57,27 @@ def test_the_sales_report_reads_only_the_rows_and_columns_it_needs(spark, sample
     assert "partial_sum" in plan
 
 
+def shuffles_above(plan: str, table: str) -> list[str]:
+    """The keys of each shuffle that the rows of a source table pass through, from their first scan upward."""
+    lines = plan.splitlines()
+    scan = next(number for number, line in enumerate(lines) if f"/{table}.parquet" in line)
+    keys, depth = [], len(lines[scan])
+    for line in lines[scan::-1]:
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth = indent
+            keys += re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", line))
+    return keys
+
+
+def test_payments_are_shuffled_no_more_often_than_their_joins_need(spark, shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    report = physical_plan(reports.sales_by_day(spark, shop))
+    assert shuffles_above(report, "payment") == ["rental_id", "inventory_id", "month, return_day"]
+    with plans_of_writes() as plans:
+        warehouse.snowflake_fact(spark, shop)
+    assert shuffles_above(plans[-1], "payment") == ["rental_id, amount", "rental_id", "inventory_id"]
+
+
 def test_a_name_lookup_is_pushed_into_the_scan(spark, sample):
     assert "EqualTo(first_name,Maruel)" in physical_plan(desk.find_customers_by_name(spark, sample))
 

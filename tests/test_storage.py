@@ -79,6 +79,24 @@ def test_only_written_and_cleared_partitions_are_replaced(spark, tmp_path):
     assert store.partitions("parts") == [(-3,), (1,)]
 
 
+def test_refused_and_dropped_rows_lie_outside_a_tables_home(spark, target):
+    store = TableStore(spark, target)
+    with store.transaction() as change:
+        change.append("even", spark.range(100, 110))
+    with store.transaction() as change:
+        change.drop("even")
+        change.append_split(spark.range(5), F.col("id") % 2 == 0, into="even", otherwise="odd")
+        change.append("even", spark.range(6, 7))
+    assert sorted(tuples(spark.read.parquet(store.home("even")).select("id"))) == [(0,), (2,), (4,), (6,)]
+
+
+def test_the_newest_of_many_versions_is_opened(spark, target):
+    for number in range(1, 20):
+        with TableStore(spark, target).transaction() as change:
+            change.marks["number"] = number
+        assert TableStore(spark, target).version == number
+
+
 def test_a_split_write_may_leave_one_side_empty(spark, target):
     with TableStore(spark, target).transaction() as change:
         change.append_split(spark.range(3), F.col("id") > 5, into="high", otherwise="low")

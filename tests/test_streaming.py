@@ -1,21 +1,24 @@
 import time
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from reelmart import streaming, warehouse
 from reelmart.desk.check_sql import CLOSINGS
-from reelmart.errors import LocationError
 from reelmart.session import concurrently
+from reelmart.sources import table_store
+from reelmart.sources.operational import Source
+from reelmart.sources.scratch import work_folder
 from reelmart.sources.table_store import TableStore
-from reelmart.streaming import check_sql
+from reelmart.streaming import check_sql, standing
 from reelmart.warehouse.check_sql import TIME_DIMENSION
 from reelmart.warehouse.layouts import SNOWFLAKE
 from reelmart.warehouse.tables import Warehouse
 from tests.support.failures import stop_at_publication
 from tests.support.small_shop import rows
-from tests.support.tables import add_file, assert_matches_sql, bag, run_sql, tuples, write_tables
+from tests.support.tables import add_file, assert_matches_sql, bag, file_listing, frame, run_sql, tuples, write_tables
 
 # Each job with the tables that it streams and the SQL for its final result.
 STREAMS = {
@@ -73,14 +76,14 @@ def test_the_star_fact_keeps_the_first_row_of_each_rental(spark, awkward_rows, t
 def test_a_late_rental_joins_two_visits_and_rewrites_only_their_months(spark, tmp_path, target):
     columns = "rental_id customer_id rental_date"
     early = rows(columns, (1, 1, "2023-01-10 12:00"), (2, 1, "2023-05-31 23:40"), (3, 1, "2023-06-01 00:40"))
-    source = write_tables(tmp_path / "source", rental=early)
+    source = write_tables(tmp_path / "source", rental=early + rows(columns, (9, 1, "2023-11-10 12:00")))
     before = streaming.stream_customer_visits(spark, source, target)
-    assert before.count() == 3
+    assert before.count() == 4
     add_file(source, "rental", rows(columns, (4, 1, "2023-06-01 00:10")))
     after = streaming.stream_customer_visits(spark, source, target)
-    assert sorted(tuples(after.select("rentals"))) == [(1,), (3,)]
+    assert sorted(tuples(after.select("rentals"))) == [(1,), (1,), (3,)]
     untouched = set(before.inputFiles()) & set(after.inputFiles())
-    assert ["period=202301" in path for path in untouched] == [True]
+    assert sorted(Path(path).parent.name for path in untouched) == ["period=202301", "period=202311"]
 
 
 def test_a_late_payment_empties_the_month_before(spark, tmp_path, target):
@@ -90,13 +93,43 @@ def test_a_late_payment_empties_the_month_before(spark, tmp_path, target):
     assert streaming.stream_unpaid_rentals(spark, source, target).count() == 0
 
 
-def test_a_fact_is_streamed_from_the_start_only_into_an_empty_table(spark, shop, target):
-    warehouse.refresh_snowflake(spark, shop, target, cutoffs=())
-    with pytest.raises(LocationError):
-        streaming.stream_snowflake_fact(spark, shop, target)
+@pytest.mark.parametrize("load", [warehouse.refresh_snowflake, warehouse.load_snowflake], ids=lambda job: job.__name__)
+def test_streams_and_batch_loads_in_turn_store_each_sale_once(spark, own_shop, target, load):
+    for job in (streaming.stream_snowflake_fact, load) * 2:
+        add_file(own_shop, "payment", rows("rental_id amount", (1, "2.99"), (2, "5.00")))
+        job(spark, own_shop, target)
+        stored = TableStore(spark, target).read("fact_rental").drop("load_run")
+        assert_matches_sql(stored, own_shop, check_sql.FACT_PER_PAYMENT)
+
+
+def test_a_stream_can_take_over_a_loaded_fact_and_starts_over_after_a_drop(spark, shop, target):
+    warehouse.refresh_snowflake(spark, shop, target)
     for _ in range(2):
-        Warehouse(TableStore(spark, target), SNOWFLAKE).drop()
         assert streaming.stream_snowflake_fact(spark, shop, target).count() == 4
+        Warehouse(TableStore(spark, target), SNOWFLAKE).drop()
+
+
+def test_an_old_or_dangling_id_adds_only_its_own_range_to_what_a_batch_reads(spark, awkward, target, monkeypatch):
+    monkeypatch.setattr(standing, "RENTALS_PER_RANGE", 50)
+    source, store = Source(spark, awkward), TableStore(spark, target)
+    for _ in range(2):
+        rentals = standing.RentalLookup(source, store, "lookup", source["rental"], ["rental"])
+    assert (store.version, len(store.partitions("lookup"))) == (1, 11)
+    nearby = rentals.near(frame(spark, "rental_id bigint", [(490,), (491,), (3,), (2**50,), (None,)]))
+    assert len(nearby.inputFiles()) == 2
+    assert {(490,), (491,), (3,)} <= set(tuples(nearby.select("rental_id")))
+
+
+def test_many_batches_leave_few_folders_and_no_scratch(spark, own_shop, target, monkeypatch):
+    monkeypatch.setattr(table_store, "APPENDS_PER_MERGE", 2)
+    for number in range(7):
+        add_file(own_shop, "desk_request", rows("request_id", (number,), (number + 1,)))
+    scratch = work_folder(spark).removeprefix("file:")
+    before = file_listing(scratch)
+    counts = streaming.stream_request_counts(spark, own_shop, target, files_per_batch=1)
+    assert tuples(counts.select("requests")) == [(8,)]
+    assert len({Path(path).parent for path in TableStore(spark, target).read("seen_request").inputFiles()}) == 1
+    assert file_listing(scratch) == before
 
 
 def test_a_continuous_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, target):

@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 from urllib.parse import urlparse
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from reelmart.warehouse.layouts import SNOWFLAKE, STAR
 from reelmart.warehouse.tables import Warehouse, open_warehouse
 from tests.support.failures import stop_at_publication
 from tests.support.small_shop import DRAMA, HEIST, rows, small_shop_tables
-from tests.support.tables import add_file, assert_matches_sql, bag, records, tuples, write_tables
+from tests.support.tables import add_file, assert_matches_sql, bag, file_listing, records, tuples, write_tables
 
 DAILY_SALES = [
     (Decimal("4.99"), 2, date(2006, 2, 2)),
@@ -24,12 +25,6 @@ DAILY_SALES = [
 ]
 
 
-@pytest.fixture
-def own_shop(spark, tmp_path):
-    """A copy of the small shop that a test may add files to."""
-    return write_tables(tmp_path / "source", **small_shop_tables())
-
-
 def contents(stored: Warehouse) -> list:
     names = [table.name for table in stored.layout.tables]
     return [(bag(stored.read(name, with_run=True)), stored.quarantined(name).count()) for name in names]
@@ -92,7 +87,7 @@ def test_an_audit_finds_what_an_unchecked_refresh_let_in(spark, own_shop, target
     add_file(own_shop, "inventory", rows("inventory_id film_id", (60, 4)))
     add_file(own_shop, "rental", rows("rental_id inventory_id staff_id return_date", (7, 60, 1, "2023-05-01")))
     add_file(own_shop, "payment", rows("rental_id amount", (7, "0.99")))
-    warehouse.refresh_star(spark, own_shop, target, cutoffs=())
+    warehouse.refresh_star(spark, own_shop, target)
     found = warehouse.audit_warehouse(spark, target, "star")
     assert tuples(found) == [("fact_rental", "film_id is not in dim_film", 1, Decimal("0.99"))]
 
@@ -114,7 +109,7 @@ def test_a_strict_load_writes_clean_tables_and_leaves_a_refused_one_empty(spark,
 
 def test_late_payments_join_the_snowflake_and_leave_the_star_as_it_was(spark, own_shop, tmp_path):
     def first_rental(refresh):
-        fact = refresh(spark, own_shop, tmp_path / refresh.__name__, cutoffs=())
+        fact = refresh(spark, own_shop, tmp_path / refresh.__name__)
         return sorted((str(row["amount"]), row["load_run"]) for row in records(fact.where("rental_id = 1")))
 
     assert first_rental(warehouse.refresh_snowflake) == [("1.00", 1), ("2.99", 1)]
@@ -134,7 +129,7 @@ def test_a_mass_of_equal_payments_is_kept_whole_and_written_by_several_tasks(spa
 
 
 def test_new_credits_continue_the_stored_numbers(spark, own_shop, target):
-    warehouse.extend_actor_bridge(spark, own_shop, target, cutoffs=())
+    warehouse.extend_actor_bridge(spark, own_shop, target)
     add_file(own_shop, "film_actor", rows("actor_id film_id", (2, 4), (2, 2)))
     bridge = warehouse.extend_actor_bridge(spark, own_shop, target)
     assert sorted(tuples(bridge)) == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 1, 2, 1), (4, 2, 2, 2), (5, 2, 4, 2)]
@@ -143,7 +138,7 @@ def test_new_credits_continue_the_stored_numbers(spark, own_shop, target):
 @pytest.mark.parametrize("publication", [1, 2, 3], ids=["creating", "dim_time", "fact_rental"])
 def test_a_stopped_load_resumes_to_the_same_warehouse(spark, awkward, target, publication):
     with stop_at_publication(publication):
-        warehouse.refresh_snowflake(spark, awkward, target, cutoffs=())
+        warehouse.refresh_snowflake(spark, awkward, target)
     assert_matches_sql(warehouse.resume_load(spark, awkward, target), awkward, check_sql.MONTHLY_CONTROL_TOTALS)
 
 
@@ -160,6 +155,7 @@ def test_the_layouts_cannot_share_a_place_until_one_is_dropped(spark, shop, targ
 
 
 def test_a_repair_removes_doubled_facts_and_keeps_equal_payments(spark, own_shop, target, tmp_path):
+    warehouse.load_snowflake(spark, own_shop, target)
     add_file(own_shop, "payment", rows("rental_id amount", (1, "2.99")))
     source, damaged = open_warehouse(spark, own_shop, target, SNOWFLAKE)
     damaged.refresh(source, "dim_time", "fact_rental")
@@ -173,6 +169,7 @@ def test_a_repair_removes_doubled_facts_and_keeps_equal_payments(spark, own_shop
     ]
     repaired = TableStore(spark, tmp_path / "repaired")
     assert (bag(repaired.read("fact_rental")), repaired.count("dim_time")) == (sound, 4)
+    assert repaired.table_names == damaged.store.table_names
     with pytest.raises(LocationError):
         warehouse.repair_facts(spark, own_shop, target, target)
 
@@ -191,3 +188,67 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, own_shop, targe
     extract = warehouse.export_sales_extract(spark, own_shop, target, months=["2005-05"])
     assert sorted(str(row["amount"]) for row in records(extract)) == ["0.99", "1.00", "2.99", "4.99", "7.00"]
     assert before & set(extract.inputFiles()) == {path for path in before if "/month=2/" in path}
+    per_month = f"SELECT year, month, count(*) FROM '{target}/sales_extract/**/*.parquet' GROUP BY ALL ORDER BY ALL"
+    assert duckdb.sql(per_month).fetchall() == [(2005, 5, 4), (2006, 2, 1)]
+    assert duckdb.sql(f"SELECT count(*) FROM '{target}/superseded/**/*.parquet'").fetchall() == [(3,)]
+
+
+def test_an_export_leaves_a_folder_of_someone_else_alone(spark, shop, tmp_path):
+    (tmp_path / "sales_extract").mkdir()
+    with pytest.raises(LocationError, match="not written by this job"):
+        warehouse.export_sales_extract(spark, shop, tmp_path)
+
+
+def test_a_rebuild_that_stops_before_every_publication_still_ends(spark, shop, target):
+    with stop_at_publication(1):
+        warehouse.rebuild_warehouse(spark, shop, target)
+    for number in (2, 2, 2, 3, 4, 2, 2, 2, 2, 3):
+        with stop_at_publication(number):
+            warehouse.rebuild_warehouse(spark, shop, target)
+    for _ in range(2):
+        assert_matches_sql(warehouse.rebuild_warehouse(spark, shop, target), shop, check_sql.REBUILD_STAGES)
+    assert spark.read.parquet(TableStore(spark, target).home("fact_rental")).count() == 3
+
+
+def test_a_strict_snowflake_load_passes_a_refusal_on_to_the_tables_below(spark, own_shop):
+    def outcomes():
+        return [counts for _, *counts in tuples(warehouse.strict_snowflake_load(spark, own_shop))]
+
+    assert outcomes() == [[2, 0, 2], [2, 0, 2], [4, 0, 4], [3, 0, 3], [3, 0, 3], [4, 0, 4]]
+    add_file(own_shop, "film", rows("film_id title categories", (5, "Both", [HEIST, DRAMA])))
+    assert outcomes() == [[2, 0, 2], [2, 0, 2], [4, 0, 4], [5, 2, 0], [3, 3, 0], [4, 4, 0]]
+
+
+def test_a_loaded_star_is_reported_without_its_source_and_stays_as_it_is(spark, shop, target):
+    lowest_amounts = [DAILY_SALES[0], (Decimal("1.00"), 5, date(2005, 5, 26)), DAILY_SALES[2]]
+    assert tuples(warehouse.star_sales_by_day(spark, shop, target)) == lowest_amounts
+    source, stored = open_warehouse(spark, shop, target, STAR)
+    with stop_at_publication(1), stored.store.transaction() as change:
+        stored.append(change, "fact_rental", sales(source), run=2)
+    files, report = file_listing(target), warehouse.warehouse_sales_report(spark, target)
+    assert sorted(tuples(report.where("grain = 'month'"))) == [
+        ("star", "month", 2005, 5, None, 2, Decimal("1.99")),
+        ("star", "month", 2006, 2, None, 1, Decimal("4.99")),
+    ]
+    assert_matches_sql(report, shop, check_sql.STAR_SALES_REPORT)
+    assert file_listing(target) == files and all(target in path for path in report.inputFiles())
+
+
+def test_the_quarantine_report_names_the_revenue_held_back(spark, own_shop):
+    add_file(own_shop, "inventory", rows("inventory_id film_id", (60, 4)))
+    add_file(own_shop, "rental", rows("rental_id inventory_id staff_id return_date", (7, 60, 1, "2023-05-01")))
+    add_file(own_shop, "payment", rows("rental_id amount", (7, "0.99"), (7, "0.99"), (1, None)))
+    assert sorted(tuples(warehouse.quarantine_report(spark, own_shop))) == [
+        ("fact_rental", "amount is null", 1, Decimal("0.00")),
+        ("fact_rental", "film_id is not in dim_film", 2, Decimal("1.98")),
+    ]
+
+
+def test_legacy_loads_double_rows_and_when_strict_lose_whole_tables(spark, own_shop):
+    def counts(job, **options):
+        return [row["row_count"] for row in records(job(spark, own_shop, **options))]
+
+    assert counts(warehouse.load_snowflake_as_written) == [2, 2, 4, 3, 2 * 3, 2 * 4]
+    add_file(own_shop, "film", rows("film_id title categories", (5, "t" * 151, [HEIST])))
+    assert counts(warehouse.load_star_as_written) == [2, 4, 3, 3, 2 * 3]
+    assert counts(warehouse.load_star_as_written, strict=True) == [2, 4, 0, 0, 2 * 3]
