@@ -10,6 +10,7 @@ The band's rare end is a share of all documents, so the lexicon does not grow wi
 checked size becomes part of the expression, and fingerprinting needs no shuffle; a larger one is joined.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -21,11 +22,12 @@ from reelmart.operators.lookups import lookup
 from reelmart.sources.scratch import materialize_and_measure
 
 MAX_INLINE_TERMS = 200_000
+TERMS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
 class IMatchSettings:
-    """There are ``chains`` independent series of ``halvings`` subsets, each a random half of the one before.
+    """There are ``chains`` series of ``halvings`` subsets. A further bit of a term's hash picks each half.
 
     A text with fewer than ``min_terms`` terms in the lexicon is hashed by all its terms instead, since texts
     with next to none would otherwise all look alike.
@@ -34,7 +36,6 @@ class IMatchSettings:
     chains: int = 8
     halvings: int = 10
     min_terms: int = 5
-    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,7 @@ def fingerprint_documents(
     if lexicon.inline is None:
         return _fingerprint_by_join(docs, lexicon.table, settings, text, output)
     terms = spare_name(docs, "terms")
-    listed = ", ".join(f"{term}L" for term in lexicon.inline) or "NULL"
-    in_band = F.expr(f"filter({terms}, term -> term IN ({listed}))")
+    in_band = F.filter(terms, lambda term: _is_among(term, lexicon.inline))
     # A generator keeps Spark from splitting the text again for each use of its terms.
     split = docs.withColumn(terms, F.explode(F.array(_terms(text))))
     return split.select(*columns_except(docs, [output]), _fingerprint(in_band, F.col(terms), settings).alias(output))
@@ -96,24 +96,38 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _is_among(term: Column, members: tuple[int, ...]) -> Column:
+    """A lookup in a constant hash table. That is one node of the plan, where ``isin`` has one per member."""
+    buckets = [[] for _ in range(len(members) // TERMS_PER_BUCKET + 1)]
+    for member in members:
+        buckets[member % len(buckets)].append(member)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<array<bigint>>")
+    return F.array_contains(table[F.pmod(term, F.lit(len(buckets))).cast("int")], term)
+
+
 def _fingerprint(in_band: Column, all_terms: Column, settings: IMatchSettings) -> Column:
-    def halve(chain: Column, state: Column, step: Column) -> Column:
-        subset = F.filter(state.terms, lambda term: F.xxhash64(term, chain * settings.halvings + step) < 0)
+    def halve(state: Column, bit: Column) -> Column:
+        subset = F.filter(state.terms, lambda term: term.bitwiseAND(bit) == 0)
         return using(subset, lambda terms: _state(terms, F.concat(state.hashes, F.lit(":"), _subset_hash(terms))))
 
     def hash_all(terms: Column) -> Column:
         def hash_chain(chain: Column) -> Column:
-            steps = F.sequence(F.lit(1), F.lit(settings.halvings))
-            return F.aggregate(steps, _state(terms, F.lit("")), lambda state, step: halve(chain, state, step)).hashes
+            first = chain * (64 // settings.chains)
+            bits = F.transform(F.sequence(first, first + settings.halvings - 1), _single_bit)
+            return F.aggregate(bits, _state(terms, F.lit("")), halve).hashes
 
-        first = settings.seed * settings.chains
-        chains = F.transform(F.sequence(F.lit(first), F.lit(first + settings.chains - 1)), hash_chain)
+        chains = F.transform(F.sequence(F.lit(0), F.lit(settings.chains - 1)), hash_chain)
         return F.lower(F.concat(F.hex(F.xxhash64(terms)), F.array_join(chains, "")))
 
     chosen = using(in_band, lambda terms: F.when(F.size(terms) >= settings.min_terms, terms).otherwise(all_terms))
     return using(F.sort_array(chosen), hash_all)
 
 
+def _single_bit(place: Column) -> Column:
+    """Places beyond 63 wrap around."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def _state(terms: Column, hashes: Column) -> Column:
     return F.struct(terms.alias("terms"), hashes.alias("hashes"))
 

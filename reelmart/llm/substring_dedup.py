@@ -14,6 +14,7 @@ that any block that a stretch of text is not sent to cannot hold one of its wind
    windows, so no repeat is lost between them.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -143,18 +144,32 @@ def _quote_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         yield {
             **_keys(batch, owners),
             **dict(zip(stretches.column_names, stretches.columns)),
-            "text": [b" ".join(words[owner][start:end]) for owner, start, end in places],
+            "text": list(_first_two(b" ".join(words[owner][start:end]) for owner, start, end in places)),
         }
 
 
+def _first_two(texts: Iterable[bytes]) -> Iterator[bytes | None]:
+    """Two equal stretches already show their block the repeat, so further ones travel without their words."""
+    seen = Counter()
+    for text in texts:
+        seen[text] += 1
+        yield text if seen[text] <= 2 else None
+
+
 def _parse_blocks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for stretches in whole_groups(batches, "bucket"):
-        block = _ReferenceBlock(stretches, window)
-        yield block.copied_stretches()
+        block = _ReferenceBlock(stretches.filter(stretches["text"].is_valid()), window)
+        yield _single_factors(stretches.filter(stretches["text"].is_null()))
+        yield _single_factors(block.copied_stretches())
         yield block.parsed_spans()
         yield block.salted_windows()
 
 
+def _single_factors(copies: pa.RecordBatch) -> Columns:
+    """A stretch that equals another is one factor from end to end."""
+    return {**dict(zip(copies.column_names, copies.columns)), "digest": pa.nulls(copies.num_rows)}
+
+
 class _ReferenceBlock:
     """The stretches of some buckets. Equal ones enter the reference once."""
 
@@ -166,14 +181,11 @@ class _ReferenceBlock:
         self._words = Words(self._texts)
         self._index = SuffixArray(self._words.codes, self._words.offsets)
 
-    def copied_stretches(self) -> Columns:
-        """A stretch that equals another is a single factor."""
-        rows = np.flatnonzero(self._copies[self._text_of_row] > 1)
-        ends = {name: self._stretches[name].take(rows) for name in ("start", "end")}
-        return {**_keys(self._stretches, rows), **ends, "digest": pa.nulls(len(rows))}
+    def copied_stretches(self) -> pa.RecordBatch:
+        return self._stretches.filter(self._copies[self._text_of_row] > 1)
 
     def parsed_spans(self) -> Columns:
-        """The long factors of all other stretches, and the long matches that cross a factor's end."""
+        """The long factors of the stretches without a copy, and the long matches that cross a factor's end."""
         words, match = self._words, self._index.longest_match
         factors = _greedy_factors(match, words, np.flatnonzero(self._copies == 1))
         boundaries = factors + np.maximum(match[factors], 1)

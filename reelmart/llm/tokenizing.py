@@ -18,7 +18,7 @@ from reelmart.llm.batches import as_bytes, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 256
 
@@ -60,7 +60,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ends_tokens_at_spaces(json.loads(definition))
+        self._by_word = _ends_tokens_with_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -76,11 +76,13 @@ class _Encoder:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), WORDS_PER_CALL):
-            for place, ids in zip(places, self._encode_each([words[place] for place in places])):
+        for places in batched([place for place, ids in enumerate(found) if ids is None], WORDS_PER_CALL):
+            unknown = [words[place] for place in places]
+            encoded = self._encode_each(unknown)
+            for place, ids in zip(places, encoded):
                 found[place] = ids
-                if len(self._known) < MAX_CACHED_WORDS and len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                    self._known[words[place]] = ids
+            if len(self._known) < MAX_CACHED_WORDS:
+                self._known.update(entry for entry in zip(unknown, encoded) if len(entry[0]) <= MAX_CACHED_WORD_BYTES)
         return found
 
     def _encode_each(self, parts: list[bytes]) -> list[bytes]:
@@ -96,23 +98,27 @@ _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and the places of the spaces that surely follow something other than white space."""
-    spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
+    """The borders of the texts, the spaces that surely follow no white space, and the stops that follow a letter.
+
+    Cutting off commas and full stops lets a word share one cache entry with its forms at the end of a clause.
+    """
+    is_cut, previous, following = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    is_cut[1:-1] = (previous >= ord("a")) & (previous <= ord("z")) & ((following == ord(",")) | (following == ord(".")))
+    spaces = np.flatnonzero((following == 0x20) & (previous > 0x20)) + 1
     # Outside ASCII, white space is two bytes from C2 or three bytes from E1, E2 or E3.
     second_last, third_last = data.take(spaces - 2, mode="clip"), data.take(spaces - 3, mode="clip")
-    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _ends_tokens_at_spaces(settings: dict) -> bool:
-    """Whether cutting a text between a word and the space after it leaves its ids as they are."""
+def _ends_tokens_with_words(settings: dict) -> bool:
+    """Whether cutting a text between a word and the space or stop after it leaves its ids as they are."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(" " in token["content"] or token.get("rstrip") for token in settings.get("added_tokens", []))
+        and not any(set(" ,.") & set(token["content"]) or token["rstrip"] for token in settings["added_tokens"])
     )

@@ -85,4 +85,4 @@ def test_the_job_runs_no_python_and_shuffles_no_document(spark, sample):
     with plans_of_writes() as plans:
         plan = physical_plan(jobs.document_fingerprints(spark, sample))
     assert_scalable(*plans, plan)
-    assert "Exchange" not in plan and "INSET" in plan
+    assert "Exchange" not in plan and "from_json" not in plan

@@ -14,7 +14,7 @@ from reelmart.llm.tokenizing import Vocabulary, pack_ids
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents, prose, with_clashes, write_corpus
 from tests.support.tables import frame, records
 
-PARTS = [" ", "  ", "\n", "\t", "a", "Word", "'s", "12", "é", "…", " ", " ", "　", "\x1f", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "a", "Word", "'s", ",", ".", "12", "é", "…", " ", " ", "　", "\x1f", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), max_size=5))
