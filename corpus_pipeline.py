@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and their checksum. Each copy of a document is packed."""
-    return pack_documents(docs, Vocabulary.load()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs, Vocabulary.load())
 
 
 STAGES = [

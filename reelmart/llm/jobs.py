@@ -50,8 +50,7 @@ def packed_pieces(
     """Pack the corpus into sequences and list where each piece of a document lies, with a checksum of its ids."""
     docs = read_documents(spark, corpus_dir)
     pieces = pack_documents(docs, Vocabulary.load(tokenizer_file), PackingSettings(sequence_length))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str, window: int = WINDOW_WORDS) -> DataFrame:

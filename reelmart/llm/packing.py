@@ -46,7 +46,7 @@ class PackingSettings:
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSettings = PackingSettings()) -> DataFrame:
-    """One row per piece of a document, with its ``ids`` and its place: ``sequence_id`` and ``offset``.
+    """One row per piece of a document: its ``ids``, their ``ids_crc32``, its ``sequence_id`` and its ``offset``.
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token. Each id lies in
     exactly one piece; ``start`` counts the ids before it. Every row is packed, also a repeated one or one
@@ -55,10 +55,10 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSet
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     first_pass = partial(_pack_partition, vocabulary=vocabulary, settings=settings)
-    placed = materialize(map_batches(texts, first_pass, f"{PIECE_SCHEMA}, merge_group int"))
+    placed = _store(map_batches(texts, first_pass, f"{PIECE_SCHEMA}, merge_group int"))
     leftovers = placed.where("merge_group IS NOT NULL").repartition("merge_group")
     longest_first = leftovers.sortWithinPartitions("merge_group", F.desc("length"), "sequence_id", "offset")
-    merged = materialize(map_batches(longest_first, partial(_merge_leftovers, settings=settings), PIECE_SCHEMA))
+    merged = _store(map_batches(longest_first, partial(_merge_leftovers, settings=settings), PIECE_SCHEMA))
     return placed.where("merge_group IS NULL").drop("merge_group").unionByName(merged)
 
 
@@ -76,6 +76,11 @@ def assemble_sequences(pieces: DataFrame, settings: PackingSettings = PackingSet
     return gathered.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets"))
 
 
+def _store(pieces: DataFrame) -> DataFrame:
+    """The checksum is stored beside the ids, so that listing the pieces does not read them."""
+    return materialize(pieces.withColumn("ids_crc32", F.crc32("ids")))
+
+
 class Piece(NamedTuple):
     doc_id: int | None
     start: int
