@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -110,3 +111,8 @@ def file_versions(rows: DataFrame) -> set[FileVersion]:
     places = [unquote(uri).rpartition("/")[::2] for uri in rows.inputFiles()]
     listings = {folder: Folder(rows.sparkSession, folder).versions() for folder in dict(places)}
     return {listings[folder][name] for folder, name in places}
+
+
+def listing_digest(files: Iterable[FileVersion]) -> str:
+    """A short text that changes when a file is added, removed or rewritten."""
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()

@@ -1,6 +1,5 @@
 """The tables that stand still beside a stream, joined once and stored in ranges of rental ids."""
 
-import hashlib
 from collections.abc import Sequence
 from math import ceil
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranges import range_ends, range_number
+from reelmart.sources.files import listing_digest
 from reelmart.sources.operational import Source
 from reelmart.sources.table_store import TableStore
 
@@ -20,7 +20,7 @@ class RentalLookup:
 
     def __init__(self, source: Source, store: TableStore, name: str, rows: DataFrame, tables: Sequence[str]):
         self._store, self._name = store, name
-        built_from = hashlib.sha256(repr(sorted(source.files(*tables))).encode()).hexdigest()
+        built_from = listing_digest(source.files(*tables))
         if store.marks.get(name, {}).get("built_from") == built_from:
             return
         rentals = source["rental"]
