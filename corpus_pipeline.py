@@ -1,12 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage's result is stored as Parquet in the cluster's shared folder and read again by the next, so a lost
-executor never costs more than part of one stage. All stages but the last return the columns of the documents.
+Each stage's result is stored as Parquet and read again by the next, so a lost executor or a stopped run never
+costs more than one stage. All stages but the last return the columns of the documents and drop any others. They
+read each text to its end, and no rows give no rows.
+
+    python corpus_pipeline.py run CORPUS_DIR --target-dir TARGET_DIR
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.cli import main
 from reelmart.llm.corpus import DOCUMENT_COLUMNS, in_fold, read_documents, read_labels
 from reelmart.llm.jobs import MIX_BUDGET, MIX_MAX_COPIES, MIX_WEIGHTS, QUALITY_HOLDOUT, QUALITY_THRESHOLD
 from reelmart.llm.mixing import allocate_copies, cyclic_weights, repeat_copies
@@ -15,13 +19,20 @@ from reelmart.llm.quality_classifier import fit_quality, score_quality
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.substring_dedup import remove_repeated_passages
 from reelmart.llm.tokenizing import Vocabulary
-from reelmart.sources.scratch import materialize
+from reelmart.sources.files import file_versions, listing_digest
+from reelmart.sources.operational import Source
+from reelmart.sources.scratch import short_lived_scratch
+
+_OWNER = "the corpus pipeline"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the corpus's labels; without any, all stay."""
+    """Drop what the quality classifier rejects. A null text is judged as an empty one, and repeated rows alike.
+
+    The classifier learns from the stored corpus, whose texts the labels describe. Without labels, all rows stay.
+    """
     labels = read_labels(spark, sf_dir, "quality").where(~in_fold(*QUALITY_HOLDOUT))
-    scored = score_quality(docs.select(*DOCUMENT_COLUMNS), fit_quality(docs, labels))
+    scored = score_quality(docs.select(*DOCUMENT_COLUMNS), fit_quality(read_documents(spark, sf_dir), labels))
     return scored.where(F.col("score") >= QUALITY_THRESHOLD).drop("score")
 
 
@@ -31,20 +42,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages and correct ``n_chars``. A document that loses all its words goes; others stay."""
+    """Cut repeated passages and correct ``n_chars``. A document that loses all its words goes.
+
+    Null and empty texts have nothing to lose and stay. Repeated rows are copies of each other.
+    """
     cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where("n_removed = 0 OR n_removed < n_words").withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    remaining = cleaned.where("n_removed = 0 OR n_removed < n_words")
+    return remaining.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: not at all, once or twice, under its own id."""
+    """Return each row as often as the mix takes it: not at all, once or twice, under its own id.
+
+    Null is a source like any other. A text without words gets only the whole copies of its source.
+    """
     mix = allocate_copies(docs.select(*DOCUMENT_COLUMNS), cyclic_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_COPIES)
     return repeat_copies(mix).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and their checksum. Each copy of a document is packed."""
+    """One row per piece, with its token ids and their checksum. Each copy is packed; a null text is one token."""
     return pack_documents(docs, Vocabulary.load())
 
 
@@ -57,9 +75,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents under ``sf_dir``, and return the packed pieces.
+
+    ``target_dir`` keeps one table per stage. A run that stopped resumes there at the unfinished stage, unless
+    the files of the documents or labels have changed since.
+    """
+    store = Source(spark, sf_dir).open_target(target_dir)
+    store.check_owner(_OWNER)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    built_from = listing_digest(file_versions(docs) | file_versions(read_labels(spark, sf_dir, "quality")))
+    if store.marks.get("built_from") != built_from:
+        with store.transaction() as change:
+            for name in change.table_names:
+                change.drop(name)
+            change.marks.update(owner=_OWNER, built_from=built_from)
+    for name, stage in STAGES:
+        if not store.exists(name):
+            with short_lived_scratch(spark), store.transaction() as change:
+                change.append(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))

@@ -8,6 +8,7 @@ from reelmart.llm import jobs
 from reelmart.llm.corpus import read_documents
 from reelmart.sources.scratch import materialize
 from tests.llm.corpora import COLUMNS, ODD_TEXTS, document_rows, prose, with_clashes, write_corpus
+from tests.support.failures import stop_at_publication
 from tests.support.tables import frame, records
 
 
@@ -45,6 +46,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, token_ids)
     assert found == expected
 
 
+def test_a_stopped_run_resumes_and_a_changed_corpus_starts_over(spark, tmp_path, target, monkeypatch):
+    begun = []
+
+    def dropping(doc_id):
+        return f"without_{doc_id}", lambda _, docs, __: begun.append(doc_id) or docs.where(f"doc_id <> {doc_id}")
+
+    def remaining(corpus):
+        return sorted(row["doc_id"] for row in records(corpus_pipeline.run(spark, corpus, target)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(7)])
+    corpus = write_corpus(tmp_path / "corpus", "abc")
+    with stop_at_publication(3):
+        remaining(corpus)
+    assert remaining(corpus) == remaining(corpus) == [14]
+    assert begun == [0, 7, 7]
+    assert remaining(write_corpus(tmp_path / "corpus", "abcd")) == [14, 21]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_nulls_repeats_long_texts_and_clashing_columns(spark, tmp_path, name):
     rows = [*document_rows([*ODD_TEXTS, prose(1, 40)]) * 2, (None,) * 5, (99, prose(0, 150_000), None, None, None)]
