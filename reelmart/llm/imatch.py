@@ -3,8 +3,8 @@
 I-Match (Chowdhury et al., 2002) hashes the sorted distinct terms of a document that lie in a band of inverse
 document frequency, so that filler words and typos do not change the hash. Kolcz et al. (2004) add hashes over
 random subsets of that lexicon, some of which survive an edit. Here the subsets halve in size step by step:
-large ones agree only for near copies, small ones also for texts that share a part, and so the share of agreeing
-hashes is a graded likeness.
+large ones agree only for near copies, small ones also for texts that share a part, and so the number of agreeing
+hashes tells how much two texts share.
 
 The band's rare end is a share of all documents, so the lexicon does not grow with the corpus. A lexicon of
 checked size becomes part of the expression, and fingerprinting needs no shuffle; a larger one is joined.
@@ -27,16 +27,20 @@ TERMS_PER_BUCKET = 4
 
 @dataclass(frozen=True)
 class IMatchSettings:
-    """There are ``chains`` series of ``halvings`` subsets. A further bit of a term's hash picks each half.
+    """There are ``chains`` series of ``halvings`` subsets. Each hashes the terms anew, and one bit picks each half.
 
     A text with fewer than ``min_terms`` terms in the lexicon is hashed by all its terms instead, since texts
     with next to none would otherwise all look alike.
     """
 
-    chains: int = 8
-    halvings: int = 10
+    chains: int = 12
+    halvings: int = 16
     min_terms: int = 5
 
+    def __post_init__(self):
+        if self.chains < 1 or not 1 <= self.halvings <= 31:
+            raise ValueError("A fingerprint needs at least one chain, of 1 to 31 halvings.")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -82,12 +86,16 @@ def fingerprint_documents(
     return split.select(*columns_except(docs, [output]), _fingerprint(in_band, F.col(terms), settings).alias(output))
 
 
-def likeness(first: Column, second: Column) -> Column:
-    """The share of equal hashes, among the subsets in which either text has a term. Equal fingerprints give 1."""
-    agree = F.zip_with(
-        F.split(first, ":"), F.split(second, ":"), lambda one, other: F.when(F.concat(one, other) != "", one == other)
-    )
-    return using(F.array_compact(agree), lambda known: F.array_size(F.array_remove(known, False)) / F.array_size(known))
+def likeness(first: Column, second: Column, settings: IMatchSettings = IMatchSettings()) -> Column:
+    """An estimate of the Jaccard similarity of two texts' terms in the lexicon. Equal fingerprints give 1.
+
+    A subset agrees from the halving that drops the last differing term until the one that drops the last common
+    term. At similarity J these are ``log2(1 / (1 - J))`` halvings apart on average, whatever the texts' lengths,
+    as long as the chains are long enough to run out of terms.
+    """
+    agree = F.zip_with(F.split(first, ":"), F.split(second, ":"), lambda one, other: (one == other) & (one != ""))
+    per_chain = F.array_size(F.array_remove(agree, False)) / settings.chains
+    return F.when(first == second, 1.0).otherwise(1 - F.pow(0.5, per_chain))
 
 
 def _terms(text: str) -> Column:
@@ -112,22 +120,17 @@ def _fingerprint(in_band: Column, all_terms: Column, settings: IMatchSettings) -
 
     def hash_all(terms: Column) -> Column:
         def hash_chain(chain: Column) -> Column:
-            first = chain * (64 // settings.chains)
-            bits = F.transform(F.sequence(first, first + settings.halvings - 1), _single_bit)
-            return F.aggregate(bits, _state(terms, F.lit("")), halve).hashes
+            rehashed = F.transform(terms, lambda term: F.xxhash64(term.bitwiseXOR(chain)))
+            bits = F.lit([1 << place for place in range(settings.halvings)]).cast("array<bigint>")
+            return F.aggregate(bits, _state(rehashed, F.lit("")), halve).hashes
 
-        chains = F.transform(F.sequence(F.lit(0), F.lit(settings.chains - 1)), hash_chain)
+        chains = F.transform(F.lit(list(range(settings.chains))).cast("array<bigint>"), hash_chain)
         return F.lower(F.concat(F.hex(F.xxhash64(terms)), F.array_join(chains, "")))
 
     chosen = using(in_band, lambda terms: F.when(F.size(terms) >= settings.min_terms, terms).otherwise(all_terms))
     return using(F.sort_array(chosen), hash_all)
 
 
-def _single_bit(place: Column) -> Column:
-    """Places beyond 63 wrap around."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
 def _state(terms: Column, hashes: Column) -> Column:
     return F.struct(terms.alias("terms"), hashes.alias("hashes"))
 

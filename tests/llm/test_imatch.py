@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,14 +55,14 @@ def test_only_the_set_of_terms_in_the_band_matters(spark, lexicon):
     assert len(set(equal)) == 1 and len({equal[0], fewer, more}) == 3
 
 
-def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
-    def mixed(replaced):
-        return [" ".join(one.split()[replaced:] + other.split()[:replaced]) for one, other in zip(TEXTS, TEXTS[-30:])]
-
-    prints = fingerprints(spark, lexicon, [text for replaced in (0, 10, 100, 300) for text in mixed(replaced)])
-    values = likenesses(spark, zip(prints[:30] * 4, prints))
-    same, slightly, partly, wholly = (sum(values[first : first + 30]) / 30 for first in range(0, 120, 30))
-    assert same == 1 and slightly > 0.4 > partly > 0.1 > 0.02 > wholly
+@pytest.mark.parametrize(("replaced", "tolerance"), [(0, 0), (10, 0.05), (100, 0.1), (300, 0.03)])
+def test_likeness_estimates_the_share_of_common_terms(spark, lexicon, replaced, tolerance):
+    originals, band = TEXTS[:30], band_by_brute_force()
+    edited = [" ".join(one.split()[replaced:] + other.split()[:replaced]) for one, other in zip(TEXTS, TEXTS[-30:])]
+    in_band = [(terms(one) & band, terms(other) & band) for one, other in zip(originals, edited)]
+    exact = fmean(len(one & other) / len(one | other) for one, other in in_band)
+    prints = fingerprints(spark, lexicon, originals + edited)
+    assert fmean(likenesses(spark, zip(prints[:30], prints[30:]))) == pytest.approx(exact, abs=tolerance)
 
 
 def test_texts_outside_the_lexicon_are_still_told_apart(spark, lexicon):
