@@ -1,16 +1,19 @@
 """The dated runs with which the export of 2024-01-01 was taken over.
 
 Its history was backfilled in stages, and the sign-ups of January were posted together when that month ended.
+The reports were drawn up for the moment of the export, and the models were tried on its last weeks and months.
 These functions repeat those runs exactly. For any other export, call the jobs themselves, which use the real
 clock and a single run unless told otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart import desk, warehouse
+from reelmart import desk, models, quality, reports, warehouse
 
 START_OF_2023 = "2023-01-01"
 MIDDLE_OF_2023 = "2023-07-01"
+LAST_FOUR_WEEKS = "2023-12-04"
+EXPORT_TIME = "2024-01-01"
 POSTING_TIME = "2024-02-01"
 
 
@@ -32,3 +35,27 @@ def extend_actor_bridge(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def onboard_customers(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     return desk.onboard_customers(spark, source_dir, target_dir, POSTING_TIME)
+
+
+def overdue_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.overdue_rentals(spark, source_dir, EXPORT_TIME)
+
+
+def check_precision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_precision(spark, source_dir, EXPORT_TIME)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(spark, source_dir, EXPORT_TIME)
+
+
+def predict_late_return(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    return models.predict_late_return(spark, source_dir, MIDDLE_OF_2023, model_dir)
+
+
+def recommend_films(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
+    return models.recommend_films(spark, source_dir, MIDDLE_OF_2023, places)
+
+
+def forecast_store_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.forecast_store_rentals(spark, source_dir, LAST_FOUR_WEEKS)

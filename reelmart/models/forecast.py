@@ -8,7 +8,7 @@ by as much as it moved over the same weeks of earlier years.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.timestamps import Moment, calendar_date, timestamp
+from reelmart.functions.timestamps import Moment, calendar_date, stamp_now
 from reelmart.plans.stores import store_rentals
 from reelmart.sources.operational import Source
 from reelmart.sources.scratch import materialize
@@ -23,11 +23,11 @@ SEASON_PRIOR = 20
 
 
 def forecast_store_rentals(
-    spark: SparkSession, source_dir: str, first_day: Moment = "2023-12-04", days: int = 28
+    spark: SparkSession, source_dir: str, first_day: Moment = "now", days: int = 28
 ) -> DataFrame:
     """Forecast each store's rentals for ``days`` days from ``first_day``, from earlier rentals only."""
     source = Source(spark, source_dir)
-    start = calendar_date(timestamp(first_day))
+    start = calendar_date(stamp_now(spark, first_day))
     past = store_rentals(source).where(F.col("rental_date") < start.cast("timestamp_ntz"))
     age = F.datediff(start, calendar_date("rental_date"))
     history = materialize(past.groupBy("store_id", age.alias("age")).count())

@@ -16,8 +16,6 @@ from reelmart.sources.operational import Source
 from reelmart.sources.scratch import materialize_and_measure
 from reelmart.sources.table_store import TableStore
 
-LEARN_UNTIL = "2023-07-01"
-
 # Each factor's level, from what is known at checkout. In a struct, null is a level like any other.
 FACTORS = {
     "terms": "struct(dayofweek(rental_date) AS weekday, rental_rate)",
@@ -28,7 +26,7 @@ PENALTY = 1.0
 
 
 def predict_late_return(
-    spark: SparkSession, source_dir: str, model_dir: str | None = None, cutoff: Moment = LEARN_UNTIL
+    spark: SparkSession, source_dir: str, cutoff: Moment, model_dir: str | None = None
 ) -> DataFrame:
     """Learn from the rentals that ended before ``cutoff``, store the model, and score the later ones."""
     source = Source(spark, source_dir)
@@ -37,7 +35,7 @@ def predict_late_return(
     return score_late_return(spark, source_dir, model.location, since=cutoff)
 
 
-def score_late_return(spark: SparkSession, source_dir: str, model_dir: str, since: Moment = LEARN_UNTIL) -> DataFrame:
+def score_late_return(spark: SparkSession, source_dir: str, model_dir: str, since: Moment) -> DataFrame:
     """Give each rental from ``since`` on its probability of coming back late, by a stored model."""
     source, model = Source(spark, source_dir), TableStore(spark, model_dir)
     effects = {factor: model.read(f"effect_{factor}") for factor in FACTORS}

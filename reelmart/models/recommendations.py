@@ -11,7 +11,7 @@ among the first few of their shelves, and the result is exact without scoring ev
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.timestamps import Moment, timestamp
+from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.lookups import lookup, with_group_totals
 from reelmart.operators.multisets import replicate
 from reelmart.operators.ordering import assign_keys
@@ -27,9 +27,7 @@ CATALOGUE_WEIGHT = 0.1
 SHELF_PRIOR = 20
 
 
-def recommend_films(
-    spark: SparkSession, source_dir: str, cutoff: Moment = "2023-07-01", places: int = 10
-) -> DataFrame:
+def recommend_films(spark: SparkSession, source_dir: str, cutoff: Moment = "now", places: int = 10) -> DataFrame:
     """Recommend unseen films to everyone who rented before ``cutoff``, from those rentals only."""
     picks = materialize(shelf_picks(Source(spark, source_dir), cutoff))
     popularity = picks.groupBy("shelf", "film_id").agg(F.count("*").alias("renters"))
@@ -51,7 +49,7 @@ def shelf_picks(source: Source, cutoff: Moment) -> DataFrame:
     """Each distinct customer, film and ``shelf``, with the ``section`` that holds its category's shelves."""
     sections = source["film"].select("film_id", F.concat_ws("", main_category()["category_id"]).alias("section"))
     copies = source["inventory"].join(sections, "film_id").withColumn("shelf", F.concat_ws("@", "section", "store_id"))
-    rentals = source["rental"].where(F.isnotnull("customer_id") & (F.col("rental_date") < timestamp(cutoff)))
+    rentals = source["rental"].where(F.isnotnull("customer_id") & (F.col("rental_date") < stamp_now(source.spark, cutoff)))
     both = f"stack(2, section, shelf, '{CATALOGUE}', '{CATALOGUE}') AS (section, shelf)"
     return rentals.join(copies, "inventory_id").selectExpr("customer_id", "film_id", both).distinct()
 

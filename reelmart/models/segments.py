@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.money import or_zero, sum_amounts
 from reelmart.functions.timestamps import Moment, calendar_date, stamp_now
 from reelmart.sources.operational import Source
-from reelmart.sources.schemas import SNAPSHOT_TIME
 from reelmart.sources.scratch import materialize_and_measure
 
 MEASURES = ("rentals", "idle_days", "paid")
@@ -16,9 +15,7 @@ MEASURES = ("rentals", "idle_days", "paid")
 _LEAST_SPREAD = 1e-9
 
 
-def customer_segments(
-    spark: SparkSession, source_dir: str, as_of: Moment = SNAPSHOT_TIME, segments: int = 5
-) -> DataFrame:
+def customer_segments(spark: SparkSession, source_dir: str, as_of: Moment = "now", segments: int = 5) -> DataFrame:
     """Sort customers into segments by k-means. Segments are numbered from the lowest spending up.
 
     Each measure is taken as a logarithm and standardized, so a shared account pulls no centre to itself.

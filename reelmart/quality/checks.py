@@ -11,7 +11,6 @@ from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.constraints import key_violations, length_violations, null_violations, orphans
 from reelmart.plans.pricing import with_fee, with_rate
 from reelmart.sources.operational import Source
-from reelmart.sources.schemas import SNAPSHOT_TIME
 
 # Each input, and the column by which the warehouse or the desk keys it.
 KEYS = {"payment": "rental_id", "film_category": "film_id", "desk_request": "request_id"}
@@ -88,7 +87,7 @@ def check_length(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_precision(spark: SparkSession, source_dir: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
+def check_precision(spark: SparkSession, source_dir: str, as_of: Moment = "now") -> DataFrame:
     """The rentals whose late fee is too large for a single amount. Open ones are priced at ``as_of``."""
     source = Source(spark, source_dir)
     priced = with_fee(with_rate(source, source["rental"]), F.coalesce("return_date", stamp_now(spark, as_of)))

@@ -9,11 +9,10 @@ from reelmart.operators.partitioning import spread
 from reelmart.plans.pricing import with_fee, with_rate
 from reelmart.plans.stores import store_rentals
 from reelmart.sources.operational import Source
-from reelmart.sources.schemas import SNAPSHOT_TIME
 from reelmart.sources.scratch import materialize
 
 
-def overdue_rentals(spark: SparkSession, source_dir: str, as_of: Moment = SNAPSHOT_TIME) -> DataFrame:
+def overdue_rentals(spark: SparkSession, source_dir: str, as_of: Moment = "now") -> DataFrame:
     """The open rentals that are past due, with the customer to remind and the fee run up so far."""
     source = Source(spark, source_dir)
     now = stamp_now(spark, as_of)

@@ -38,9 +38,6 @@ SOURCE_SCHEMAS |= {
     for name in REVISED_TABLES
 }
 
-# The time at which the tables were exported. Reports that need a clock default to it.
-SNAPSHOT_TIME = "2024-01-01"
-
 ADDRESS_COLUMNS = ("address_id", "address", "address2", "district", "city_id", "postal_code", "phone")
 
 # The column that tells when a row of a growing table was written.

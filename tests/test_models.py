@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from reelmart import models
+from reelmart import first_export, models
 from reelmart.models.recommendations import CATALOGUE, CATALOGUE_WEIGHT, SHELF_PRIOR, shelf_picks
 from reelmart.plans.check_sql import STORE_RENTALS
 from reelmart.sources.operational import Source
@@ -32,7 +32,7 @@ def test_late_returns_are_ranked_above_punctual_ones(spark, large_sample):
         SELECT rental_id, return_date >= rental_date + INTERVAL 96 HOUR
         FROM rental WHERE rental_date >= '{CUTOFF}'"""
     outcomes = dict(tuples(run_sql(large_sample, query)))
-    scores = dict(tuples(models.predict_late_return(spark, large_sample)))
+    scores = dict(tuples(first_export.predict_late_return(spark, large_sample)))
     assert scores.keys() == outcomes.keys()
     late, punctual = (np.sort([scores[key] for key in scores if outcomes[key] is wanted]) for wanted in (True, False))
     area_under_curve = np.searchsorted(punctual, late).mean() / len(punctual)
@@ -40,15 +40,15 @@ def test_late_returns_are_ranked_above_punctual_ones(spark, large_sample):
 
 
 def test_a_stored_late_return_model_scores_alike_and_ignores_the_future(spark, awkward, awkward_rows, tmp_path, target):
-    scores = bag(models.predict_late_return(spark, awkward, target))
+    scores = bag(first_export.predict_late_return(spark, awkward, target))
     assert all(0 < probability < 1 for _, probability in scores)
-    assert bag(models.score_late_return(spark, awkward, target)) == scores
+    assert bag(models.score_late_return(spark, awkward, target, first_export.MIDDLE_OF_2023)) == scores
     altered = deepcopy(awkward_rows)
     for rental in altered["rental"]:
         rental["last_update"] = CUTOFF
         if rental["return_date"] and rental["return_date"] >= CUTOFF:
             rental["return_date"] = None
-    assert bag(models.predict_late_return(spark, write_tables(tmp_path / "altered", **altered))) == scores
+    assert bag(first_export.predict_late_return(spark, write_tables(tmp_path / "altered", **altered))) == scores
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -77,7 +77,7 @@ def test_a_films_own_label_does_not_affect_its_proposal(spark, tmp_path):
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, scale):
     query = f"WITH {STORE_RENTALS} SELECT store_id, rental_date::DATE FROM lent"
     rented = bag(run_sql(data_dir / scale, query))
-    forecast = tuples(models.forecast_store_rentals(spark, data_dir / scale))
+    forecast = tuples(first_export.forecast_store_rentals(spark, data_dir / scale))
     expected = np.array([rentals for *_, rentals in forecast])
     actual = np.array([rented[store, day] for store, day, _ in forecast])
     last_week = np.array(
@@ -96,7 +96,7 @@ def test_the_forecast_continues_a_steady_week_and_ignores_the_future(spark, tmp_
         staff=rows("staff_id store_id", (1, 1)),
         rental=rows("rental_id staff_id rental_date", *((number, 1, at) for number, at in enumerate(moments))),
     )
-    forecast = tuples(models.forecast_store_rentals(spark, source))
+    forecast = tuples(first_export.forecast_store_rentals(spark, source))
     assert len(forecast) == 2 * 28
     for store, day, rentals in forecast:
         assert rentals == pytest.approx(2 if store == 1 and day.isoweekday() == 6 else 0)
@@ -113,7 +113,7 @@ def films_by_customer(source, when):
 def test_recommendations_beat_the_most_popular_films(spark, large_sample):
     seen, later = films_by_customer(large_sample, "<"), films_by_customer(large_sample, ">=")
     offered = defaultdict(set)
-    for customer, _, film, _ in tuples(models.recommend_films(spark, large_sample)):
+    for customer, _, film, _ in tuples(first_export.recommend_films(spark, large_sample)):
         offered[customer].add(film)
     assert offered.keys() == seen.keys()
     assert all(len(films - seen[customer]) == 10 for customer, films in offered.items())
@@ -144,12 +144,12 @@ def test_recommendations_equal_scoring_every_film_for_everyone(spark, awkward, p
     for customer in sorted(seen):
         ranked = sorted((-score(customer, film), film) for film in set().union(*seen.values()) - seen[customer])
         expected += [(customer, place, film, -negated) for place, (negated, film) in enumerate(ranked[:places], 1)]
-    assert sorted(tuples(models.recommend_films(spark, awkward, places=places))) == expected
+    assert sorted(tuples(first_export.recommend_films(spark, awkward, places=places))) == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_segments_are_tight_clusters(spark, data_dir, scale):
-    table = np.array(tuples(models.customer_segments(spark, data_dir / scale)), dtype=float)
+    table = np.array(tuples(first_export.customer_segments(spark, data_dir / scale)), dtype=float)
     points, segments = np.log1p(table[:, 1:4]), table[:, 4].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(5))
@@ -168,5 +168,5 @@ def test_the_measures_behind_the_segments(spark, request, tables):
                (SELECT greatest(sum(amount), 0)::DECIMAL(18,2)
                 FROM payment p WHERE p.customer_id = r.customer_id) AS paid
         FROM rental r WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL GROUP BY customer_id"""
-    segments = models.customer_segments(spark, source)
+    segments = first_export.customer_segments(spark, source)
     assert_matches_sql(segments.where("segment BETWEEN 0 AND 4").drop("segment"), source, query)
