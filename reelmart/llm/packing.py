@@ -73,7 +73,8 @@ def assemble_sequences(pieces: DataFrame, settings: PackingSettings = PackingSet
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(settings.sequence_length)
     padded = F.rpad(ids, (width * ID_BYTES).cast("int"), F.lit(pack_ids([settings.end_id])))
-    return gathered.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets"))
+    offsets = F.col("pieces.offset")
+    return gathered.select("sequence_id", "n_tokens", padded.alias("ids"), offsets.alias("piece_offsets"))
 
 
 def _store(pieces: DataFrame) -> DataFrame:

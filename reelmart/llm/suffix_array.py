@@ -61,7 +61,8 @@ def _common_prefixes(sequence: np.ndarray, order: np.ndarray) -> np.ndarray:
     here, there, matched = here[left_maximal], there[left_maximal], 0
     while here.size:
         steps = matched + np.arange(max(1, min(matched // 2, len(sequence) // here.size)))
-        differs = sequence.take(here[:, None] + steps, mode="clip") != sequence.take(there[:, None] + steps, mode="clip")
+        ours, theirs = (sequence.take(starts[:, None] + steps, mode="clip") for starts in (here, there))
+        differs = ours != theirs
         ended = differs.any(axis=1)
         match_end[here[ended]] += matched + differs[ended].argmax(axis=1)
         here, there, matched = here[~ended], there[~ended], matched + len(steps)

@@ -90,7 +90,8 @@ class TokenLedger:
         changed = materialize(net.where("sign <> 0"))
         # Structs compare nulls as equal.
         document = F.struct(*_DOCUMENT).alias("document")
-        unseen = present.select("*", document).join(changed.where("tokens IS NULL").select(document), "document", "semi")
+        uncounted = changed.where("tokens IS NULL").select(document)
+        unseen = present.select("*", document).join(uncounted, "document", "semi")
         return changed.where("tokens IS NOT NULL").unionByName(_with_counts(unseen, vocabulary))
 
 

@@ -55,7 +55,8 @@ def test_only_what_changed_in_a_corpus_becomes_a_delta(spark, target, vocabulary
     ledger = TokenLedger(TableStore(spark, target))
     ledger.commit("first", ledger.changes_to(frame(spark, COLUMNS, ROWS), vocabulary))
     doc_id, text, lang, _, size = ROWS[9]
-    moved, reworded, unnamed = (doc_id, text, lang, "moved", size), (ROWS[8][0], "new", None, None, 3), (None, *ROWS[8][1:])
+    moved, reworded = (doc_id, text, lang, "moved", size), (ROWS[8][0], "new", None, None, 3)
+    unnamed = (None, *ROWS[8][1:])
     later = [*ROWS[1:8], reworded, moved, *ROWS[10:], ROWS[-1], unnamed, unnamed]
     changes = ledger.changes_to(frame(spark, COLUMNS, later), vocabulary)
     assert bag(changes.select("sign")) == {(-1,): 3, (1,): 5}

@@ -50,7 +50,8 @@ def test_misspelled_and_disguised_terms_are_caught(spark):
 
 
 def test_abuse_scores_above_mention_and_quotation(spark):
-    texts = ["you utter snork", "what a snork", "the word snork is rude", "it read “go away you snork” on the wall", "hi"]
+    quoting = "it read “go away you snork” on the wall"
+    texts = ["you utter snork", "what a snork", "the word snork is rude", quoting, "hi"]
     abuse, plain, mention, quotation, clean = (row["score"] for row in scored(spark, texts))
     assert abuse > plain > jobs.TOXICITY_THRESHOLD > mention > quotation > clean
 
