@@ -62,7 +62,8 @@ def misplaced_signups(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     source = Source(spark, source_dir)
     sign_ups = materialize(located_sign_ups(source))
-    cities = source["city"].unionByName(_added(sign_ups, source, "city")).selectExpr("city_id", "country AS city_country")
+    old_and_new = source["city"].unionByName(_added(sign_ups, source, "city"))
+    cities = old_and_new.selectExpr("city_id", "country AS city_country")
     placed = lookup(sign_ups.where("country IS NOT NULL"), cities, ["city_id"]).selectExpr(
         "request_id", "city AS city_name", "country AS country_name", "city_id", "city_country"
     )

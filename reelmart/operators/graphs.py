@@ -90,7 +90,8 @@ def _items(state: DataFrame) -> DataFrame:
 def _pass_down(edges: DataFrame, state: DataFrame, settled: DataFrame) -> DataFrame:
     """What each node gains: the newest items of its parents, and all items and shortcuts of its shortcuts."""
     shortcuts = state.where("shortcut IS NOT NULL")
-    links = edges.selectExpr("node", "parent", "false AS is_jump").union(shortcuts.selectExpr("node", "shortcut", "true"))
+    jumps = shortcuts.selectExpr("node", "shortcut AS parent", "true AS is_jump")
+    links = edges.selectExpr("node", "parent", "false AS is_jump").unionByName(jumps)
     to_children = state.where("item IS NOT NULL").withColumn("is_jump", F.lit(False))
     to_jumpers = shortcuts.unionByName(settled, allowMissingColumns=True).withColumn("is_jump", F.lit(True))
     offers = to_children.unionByName(to_jumpers).withColumnRenamed("node", "parent")
@@ -101,7 +102,8 @@ def _pass_down(edges: DataFrame, state: DataFrame, settled: DataFrame) -> DataFr
 def _condensed(state: DataFrame) -> DataFrame:
     """Each node's distinct new items, and a bounded choice of its shortcuts."""
     slot = F.pmod(F.xxhash64("shortcut"), F.lit(SHORTCUTS_PER_NODE))
-    merged = state.groupBy("node", "item", slot).agg(F.min("shortcut").alias("shortcut"), F.every("is_new").alias("new"))
+    per_slot = state.groupBy("node", "item", slot)
+    merged = per_slot.agg(F.min("shortcut").alias("shortcut"), F.every("is_new").alias("new"))
     return merged.where("new").select("node", "item", "shortcut")
 
 

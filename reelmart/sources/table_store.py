@@ -213,11 +213,12 @@ class Transaction(Tables):
         Called after every append, this keeps both the folders of a table and the rewrites of a row logarithmic.
         """
         for name, table in self._state["tables"].items():
-            while not table["partitioned"] and len(recent := table["folders"][-APPENDS_PER_MERGE:]) == APPENDS_PER_MERGE:
+            while not table["partitioned"] and len(table["folders"]) >= APPENDS_PER_MERGE:
+                recent = table["folders"][-APPENDS_PER_MERGE:]
                 if len(merges := set(map(_merges_of, recent))) > 1:
                     break
-                merged = self._write(self._new_folder(f"{table['home']}-merged", merges.pop() + 1), self._read(name, recent))
-                table["folders"][-APPENDS_PER_MERGE:] = [merged]
+                merged = self._new_folder(f"{table['home']}-merged", merges.pop() + 1)
+                table["folders"][-APPENDS_PER_MERGE:] = [self._write(merged, self._read(name, recent))]
 
     def discard(self) -> None:
         """Remove the files that this transaction wrote."""

@@ -186,7 +186,9 @@ def _periods_within_reach(visits: MonthlyTable, rentals: DataFrame) -> list[int]
     reach = (F.min("rental_date") - gap).cast("string"), (F.max("rental_date") + gap).cast("string")
     # One row per month.
     spans = rentals.groupBy(period("rental_date")).agg(*reach).collect()
-    overlaps = (f"visit_end >= TIMESTAMP_NTZ '{low}' AND visit_start <= TIMESTAMP_NTZ '{high}'" for _, low, high in spans)
+    overlaps = (
+        f"visit_end >= TIMESTAMP_NTZ '{low}' AND visit_start <= TIMESTAMP_NTZ '{high}'" for _, low, high in spans
+    )
     nearby = visits.read().where(" OR ".join(overlaps) or "false")
     extended = nearby.join(rentals.select("customer_id").distinct(), "customer_id", "left_semi")
     return sorted({*(month for month, *_ in spans), *extended.agg(F.collect_set(period("visit_end"))).first()[0]})

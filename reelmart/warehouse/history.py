@@ -79,7 +79,9 @@ def _store_states(source: Source) -> DataFrame:
     unborn = insert_missing(source["city"], source["city_revision"].select("city_id").distinct(), ["city_id"])
     cities = with_ends(row_versions(source, "city").unionByName(unborn, allowMissingColumns=True), "city_id")
     stores = with_ends(row_versions(source, "store"), "store_id")
-    overlap = "s.city_id = c.city_id AND coalesce(c.changed_at < s.until, true) AND coalesce(s.changed_at < c.until, true)"
+    overlap = (
+        "s.city_id = c.city_id AND coalesce(c.changed_at < s.until, true) AND coalesce(s.changed_at < c.until, true)"
+    )
     place = "named_struct('city', IF(c.deleted, NULL, city), 'country', IF(c.deleted, NULL, country))"
     return stores.alias("s").join(cities.alias("c"), F.expr(overlap), "left").selectExpr(
         "store_id AS row_id",

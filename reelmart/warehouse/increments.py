@@ -81,7 +81,8 @@ def _new_payments(source: Source, warehouse: Warehouse, seen: _Seen | None) -> D
     """The payments that the fact lacks, in its shape. ``film_id`` is null for those that are no sales yet."""
     payments, stored = source["payment"], warehouse.read("fact_rental")
     if seen:
-        payments = _arrived(source, "payment", seen).unionByName(warehouse.store.read(WAITING), allowMissingColumns=True)
+        waiting = warehouse.store.read(WAITING)
+        payments = _arrived(source, "payment", seen).unionByName(waiting, allowMissingColumns=True)
         nearby = within("rental_id", id_ranges(payments, "rental_id"))
         source, stored = source.with_tables(rental=source["rental"].where(nearby)), stored.where(nearby)
     payments = payments.select("rental_id", "amount").dropna()

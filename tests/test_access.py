@@ -11,7 +11,8 @@ def test_unused_privileges_of_principals_without_members(spark, tmp_path):
         ("grant", "clerk", None, "EXECUTE", "function", None),
         *(("member", member, role, None, None, None) for member, role in members),
     )
-    source = write_tables(tmp_path, access_rule=rules, desk_request=rows("request_id caller request_type", (1, "ana", "lend")))
+    calls = rows("request_id caller request_type", (1, "ana", "lend"))
+    source = write_tables(tmp_path, access_rule=rules, desk_request=calls)
     assert sorted(tuples(access.unused_privileges(spark, source))) == [
         ("ana", "search", True),
         ("empty team", "lend", False),
