@@ -22,7 +22,8 @@ FORECAST_START = date(2023, 12, 4)
 @pytest.mark.parametrize("name", sorted(set(models.__all__) - {"score_late_return"}))
 def test_no_data_gives_no_rows(spark, empty, name):
     with plans_of_writes() as plans:
-        result = getattr(models, name)(spark, empty)
+        dates = {"cutoff": first_export.MIDDLE_OF_2023} if name == "predict_late_return" else {}
+    result = getattr(models, name)(spark, empty, **dates)
     assert_scalable(*plans, physical_plan(result))
     assert result.isEmpty()
 
