@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelmart.llm import jobs
-from reelmart.llm.imatch import build_lexicon, fingerprint_documents, likeness
+from reelmart.llm.imatch import IMatchSettings, build_lexicon, fingerprint_documents, likeness
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support.plans import assert_scalable, physical_plan, plans_of_writes
 from tests.support.tables import bag, frame, records, tuples
@@ -87,3 +87,9 @@ def test_the_job_runs_no_python_and_shuffles_no_document(spark, sample):
         plan = physical_plan(jobs.document_fingerprints(spark, sample))
     assert_scalable(*plans, plan)
     assert "Exchange" not in plan and "from_json" not in plan
+
+
+@pytest.mark.parametrize("settings", [{"chains": 0}, {"halvings": 0}, {"halvings": 32}])
+def test_impossible_chains_are_refused(settings):
+    with pytest.raises(ValueError, match="at least one chain"):
+        IMatchSettings(**settings)

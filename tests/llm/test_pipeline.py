@@ -8,8 +8,8 @@ from reelmart.llm import jobs
 from reelmart.llm.corpus import read_documents
 from reelmart.sources.scratch import materialize
 from tests.llm.corpora import COLUMNS, ODD_TEXTS, document_rows, prose, with_clashes, write_corpus
-from tests.support.failures import stop_at_publication
-from tests.support.tables import frame, records
+from tests.support.failures import losing_shuffle_output, stop_at_publication
+from tests.support.tables import bag, frame, records
 
 
 def stage_results(spark, docs, corpus):
@@ -46,6 +46,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, token_ids)
     assert found == expected
 
 
+@pytest.mark.slow
+def test_lost_shuffle_output_changes_no_documents_tokens(spark, sample):
+    def tokens_per_document(pieces):
+        return bag(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
+
+    with losing_shuffle_output(spark, every_seconds=0.8):
+        disturbed = corpus_pipeline.run(spark, sample)
+    assert tokens_per_document(disturbed) == tokens_per_document(corpus_pipeline.run(spark, sample))
+    assert set(bag(disturbed.select("sequence_id", "offset")).values()) == {1}
+
+
 def test_a_stopped_run_resumes_and_a_changed_corpus_starts_over(spark, tmp_path, target, monkeypatch):
     begun = []
 
