@@ -39,8 +39,11 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def row_key() -> list[Column]:
-    """Two numbers, never null, that tell documents apart even where ids are missing or shared."""
-    return [F.xxhash64("doc_id"), F.hash(text_or_empty())]
+    """Two numbers, never null, that tell documents apart even where ids are missing or shared.
+
+    Both hash the id and the text, so rows that differ in either one have all 96 bits to differ in.
+    """
+    return [F.xxhash64("doc_id", text_or_empty()), F.hash("doc_id", text_or_empty())]
 
 
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:

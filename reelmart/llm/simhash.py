@@ -56,9 +56,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one row of each group, unchanged: one with the lowest ``doc_id``, a null id coming last."""
-    key = [spare_name(docs, name) for name in ("id_key", "text_key")]
+    key = [spare_name(docs, name) for name in ("key_high", "key_low")]
     leaders = _group_leaders(_fingerprints(docs, settings), settings).where("first = leader")
-    wanted = leaders.select("leader.id_key", "leader.text_key").toDF(*key)
+    wanted = leaders.select("leader.key_high", "leader.key_low").toDF(*key)
     kept = docs.withColumns(dict(zip(key, row_key()))).join(wanted, key, "left_semi")
     return kept.dropDuplicates(key).drop(*key)
 
@@ -85,13 +85,13 @@ def _fingerprints(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     def measure(texts: pa.Array) -> Columns:
         return {"fingerprint": [simhash(text, settings.shingle_words, settings.seed) for text in as_bytes(texts)]}
 
-    keyed = docs.select("doc_id", "text", *row_key()).toDF("doc_id", "text", "id_key", "text_key")
+    keyed = docs.select("doc_id", "text", *row_key()).toDF("doc_id", "text", "key_high", "key_low")
     return materialize(annotate(keyed, measure, "fingerprint long").drop("text"))
 
 
 def _group_leaders(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each distinct fingerprint with its own ``first`` document and the first of its group, the ``leader``."""
-    document = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "id_key", "text_key")
+    document = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key_high", "key_low")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(document).alias("first")))
     roots = connected_components(_links(distinct.select("fingerprint"), settings))
     rooted = lookup(distinct, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])

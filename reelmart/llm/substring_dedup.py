@@ -36,8 +36,8 @@ from reelmart.sources.scratch import materialize
 WINDOW_WORDS = 35
 MAX_BUCKET_STRETCHES = 512
 
-_KEY = ["id_key", "text_key"]
-_SPAN_SCHEMA = "id_key long, text_key int, start int, end int"
+_KEY = ["key_high", "key_low"]
+_SPAN_SCHEMA = "key_high long, key_low int, start int, end int"
 _ADDED = ("removed_spans", "n_words", "n_removed")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,7 +91,7 @@ def _duplicate_spans(stretches: DataFrame, window: int) -> DataFrame:
     blocks = stretches.repartition("bucket").sortWithinPartitions("bucket")
     found = map_batches(blocks, partial(_parse_blocks, window=window), f"{_SPAN_SCHEMA}, digest binary")
     # A digest comes at most once from each block. Spans have none, and are spread by their document.
-    same_window = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("id_key")))
+    same_window = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("key_high")))
     return found.withColumn("blocks", F.count("*").over(same_window)).where("digest IS NULL OR blocks > 1")
 
 

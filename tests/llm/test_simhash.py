@@ -76,7 +76,7 @@ def test_crowded_keys_lose_no_link_between_their_tiles(spark, small_batches):
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
     rows = [(5, first), (5, first), (9, first.upper()), (None, first), (5, second), (None, third), (3, None), (4, "")]
-    docs = with_clashes(frame(spark, "doc_id long, text string", rows), "fingerprint", "id_key")
+    docs = with_clashes(frame(spark, "doc_id long, text string", rows), "fingerprint", "key_high")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == dict.fromkeys([(5, first), (5, second), (None, third), (3, None)], 1)

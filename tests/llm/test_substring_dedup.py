@@ -72,9 +72,9 @@ def test_the_layout_of_what_remains_is_kept(spark):
 
 def test_rows_are_told_apart_without_unique_ids_and_keep_their_columns(spark):
     rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (None, "g h i"), (None, "x g h")]
-    docs = with_clashes(frame(spark, "doc_id long, text string", rows), "id_key", "start", "N_WORDS", "removed_spans")
+    docs = with_clashes(frame(spark, "doc_id long, text string", rows), "key_high", "start", "N_WORDS", "removed_spans")
     cleaned = remove_repeated_passages(docs, 2)
-    assert Counter((row["doc_id"], row["text"], row["n_words"], row["id_key"]) for row in records(cleaned)) == {
+    assert Counter((row["doc_id"], row["text"], row["n_words"], row["key_high"]) for row in records(cleaned)) == {
         (1, "", 3, "mine"): 2,
         (1, "d e f", 3, "mine"): 1,
         (None, "i", 3, "mine"): 1,
