@@ -4,20 +4,28 @@ A source's target is met by whole copies of all its documents, and by one sample
 A document's chance of being in the sample follows its preference; one whose chance reaches 1 is in for certain.
 The others are ranked by random odds divided by their inclusion odds, and taken in that order. The sample's
 size is fixed in the unit of the target, not in documents, so that the luck of lengths does not move the mix.
+Where a long document at the end would take a sample far from its size, it is passed over, and a further run
+of ranks fills the room with documents that fit. A large source needs only one run.
 
-No source is sorted as a whole. A histogram of the ranks finds the bin in which a sample ends, and only that
+No source is sorted as a whole. A histogram of the ranks finds the bin in which a run ends, and only that
 bin is ordered. What comes out is one row per source, against which each document is judged where it lies.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import columns_except, spare_name, using, word_count
 from reelmart.operators.lookups import lookup
 from reelmart.operators.ordering import assign_keys
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, materialize_and_measure
 
 RANK_BINS = 4096
+# The share of its target that a source may miss before a further run is tried.
+TOLERANCE = 0.005
+MAX_RUNS = 5
 
 _ADDED = ("size", "source_size", "target", "copies", "taken")
 
@@ -42,8 +50,8 @@ def allocate_copies(
 
     The sources share ``budget`` times the size of the corpus by their ``weights``. No target exceeds
     ``max_copies`` times its source, and the excess is shared anew. Each source ends within half a document of
-    its target. ``size`` is in words by default, and ``preference`` is the logarithm of it, which favours
-    full documents a little over stubs.
+    its target, and usually within ``TOLERANCE``. ``size`` is in words by default, and ``preference`` is the
+    logarithm of it, which favours full documents a little over stubs.
 
     Null is a source like any other, and one without a weight gets nothing. A document of size 0 gets only
     its source's whole copies, and one without a positive preference is sampled last. Chance is a hash of
@@ -53,11 +61,10 @@ def allocate_copies(
     own = {name: spare_name(docs, name) for name in ("source_key", "unit", "plan")}
     described = docs.withColumns({own["source_key"]: _source_key(), own["unit"]: _unit(size, preference, seed)})
     units = materialize(described.select(own["source_key"], own["unit"]).toDF("source_key", "unit"))
-    plans = _with_sample_ends(units, _source_plans(units, weights, budget, max_copies))
+    plans = _with_samples(units, _source_plans(units, weights, budget, max_copies))
     planned = lookup(described, plans.toDF(own["source_key"], own["plan"]), [own["source_key"]])
     unit, plan = F.col(own["unit"]), F.col(own["plan"])
-    rank = _rank(unit, plan)
-    copies = plan.whole_copies + F.when((rank == 0) | (rank <= plan.last_rank), 1).otherwise(0)
+    copies = plan.whole_copies + F.when(_is_sampled(unit, plan), 1).otherwise(0)
     values = (unit["size"], plan.source_size, plan.target, copies, copies * unit["size"])
     return planned.select(*columns_except(docs, _ADDED), *(value.alias(name) for name, value in zip(_ADDED, values)))
 
@@ -124,26 +131,65 @@ def _rank(unit: Column, plan: Column) -> Column:
     return F.when((unit["size"] > 0) & (plan.scale > 0), against / (against + in_favour))
 
 
-def _with_sample_ends(units: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add to each plan the ``last_rank`` at which its sample comes nearest to its size."""
+def _with_samples(units: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add to each plan the ``sample`` that comes nearest to its size: ``runs`` of ranks, and maybe a ``last_rank``."""
     rank = _rank(F.col("unit"), F.col("plan"))
-    ranked = lookup(units, plans, ["source_key"]).select(
-        "source_key", "plan.sample_size", "unit.size", rank.alias("rank"), F.ceil(rank * RANK_BINS).alias("bin")
+    ranked = lookup(units, plans, ["source_key"]).select("source_key", "unit.size", rank.alias("rank"))
+    searches = plans.select(
+        "source_key",
+        (F.col("plan.target") * TOLERANCE).alias("allowed_miss"),
+        F.array().alias("runs"),
+        F.col("plan.sample_size").alias("room"),
+        F.lit(-math.inf).alias("after"),
+        F.lit(math.inf).alias("max_size"),
     )
-    bins = _with_size_before(ranked.where("rank IS NOT NULL"), "bin")
-    last_bins = bins.where("before < sample_size AND sample_size <= before + size").selectExpr(
-        "source_key", "bin", "sample_size - before AS sample_size"
+    samples, too_far = [], F.col("miss") > F.col("allowed_miss")
+    for _ in range(MAX_RUNS):
+        extended, unmet = materialize_and_measure(_add_run(ranked, searches), F.count_if(too_far))
+        samples.append(extended)
+        if not unmet:
+            break
+        searches = extended.where(too_far)
+    nearest = F.min(F.struct("miss", "runs", "last_rank")).alias("sample")
+    chosen = reduce(DataFrame.union, samples).groupBy("source_key").agg(nearest)
+    completed = F.col("plan").withField("sample", F.col("sample"))
+    return materialize(plans.join(chosen, "source_key", "left").select("source_key", completed.alias("plan")))
+
+
+def _add_run(ranked: DataFrame, searches: DataFrame) -> DataFrame:
+    """Take the documents up to ``max_size`` in rank order from ``after``, until one reaches the end of the ``room``.
+
+    A sample that stops here takes that one as its ``last_rank`` if this makes its ``miss`` no larger. One that
+    goes on passes it over, and the result holds the search for that too.
+    """
+    in_reach = lookup(ranked, searches.select("source_key", "room", "after", "max_size"), ["source_key"], "inner")
+    binned = in_reach.withColumn("bin", F.ceil(F.col("rank") * RANK_BINS))
+    candidates = binned.where("rank > after AND size <= max_size")
+    last_bins = materialize(_last_step(candidates, "bin").drop("size"))
+    ends = _last_step(lookup(candidates.drop("room"), last_bins, ["source_key", "bin"], "inner"), "rank")
+    room, miss_if_taken = F.col("room"), F.abs(F.col("size") - F.col("room"))
+    return ends.join(searches.drop("room"), "source_key").select(
+        "source_key",
+        "allowed_miss",
+        F.concat("runs", F.array(F.struct("after", F.col("rank").alias("before"), "max_size"))).alias("runs"),
+        F.when(miss_if_taken <= room, F.col("rank")).alias("last_rank"),
+        F.least(miss_if_taken, room).alias("miss"),
+        "room",
+        F.col("rank").alias("after"),
+        room.alias("max_size"),
     )
-    in_last_bin = lookup(ranked.drop("sample_size"), materialize(last_bins), ["source_key", "bin"], "inner")
-    bin_start = (F.ceil(F.col("rank") * RANK_BINS) - 1) / RANK_BINS
-    reached = F.when(F.expr("before + size / 2 <= sample_size"), F.col("rank")).otherwise(bin_start)
-    ends = _with_size_before(in_last_bin, "rank").groupBy("source_key").agg(F.max(reached).alias("last_rank"))
-    completed = F.col("plan").withField("last_rank", F.col("last_rank"))
-    return materialize(plans.join(ends, "source_key", "left").select("source_key", completed.alias("plan")))
-
-
-def _with_size_before(ranked: DataFrame, step: str) -> DataFrame:
-    """Per source and value of ``step``: the ``size`` there, and the size at all lower values, ``before``."""
-    steps = ranked.groupBy("source_key", "sample_size", step).agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("source_key").orderBy(step))
-    return steps.withColumn("before", so_far - F.col("size"))
+
+
+def _last_step(ranked: DataFrame, step: str) -> DataFrame:
+    """Per source the highest value of ``step`` at which there is still ``room``, with that room and its ``size``."""
+    steps = ranked.groupBy("source_key", "room", step).agg(F.sum("size").alias("size"))
+    used = F.sum("size").over(Window.partitionBy("source_key").orderBy(step)) - F.col("size")
+    reached = steps.withColumn("room", F.col("room") - used).where("room > 0")
+    last = F.max(F.struct(step, "room", "size")).alias("last")
+    return reached.groupBy("source_key").agg(last).select("source_key", "last.*")
+
+
+def _is_sampled(unit: Column, plan: Column) -> Column:
+    rank, size, sample = _rank(unit, plan), unit["size"], plan["sample"]
+    in_a_run = F.exists(sample.runs, lambda run: (run.after < rank) & (rank < run.before) & (size <= run.max_size))
+    return (rank == 0) | (rank == sample.last_rank) | in_a_run

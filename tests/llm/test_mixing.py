@@ -1,11 +1,14 @@
+import math
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.llm import jobs
-from reelmart.llm.mixing import allocate_copies, cyclic_weights, repeat_copies
+from reelmart.llm.mixing import MAX_RUNS, TOLERANCE, allocate_copies, cyclic_weights, repeat_copies
 from tests.llm.corpora import ODD_TEXTS, document_rows, prose, with_clashes, write_corpus
 from tests.support.plans import assert_scalable, physical_plan, plans_of_writes
 from tests.support.tables import bag, frame, records, tuples
@@ -83,3 +86,43 @@ def test_ties_null_ids_unweighted_sources_and_clashing_columns(spark):
         (None, 1, 1, "mine"): 1,
         (None, 1, 2, "mine"): 1,
     }
+
+
+def sample_one_by_one(ranked, target):
+    """The ids that the rule takes from ``(doc_id, size)`` in rank order, walking through them one at a time."""
+    taken, room, max_size, samples = [], target, math.inf, []
+    for _ in range(MAX_RUNS):
+        if not (ranked := [(doc_id, size) for doc_id, size in ranked if size <= max_size]):
+            break
+        doc_id, size = ranked.pop(0)
+        while ranked and size < room:
+            taken, room = [*taken, doc_id], room - size
+            doc_id, size = ranked.pop(0)
+        samples += [(abs(size - room), [*taken, doc_id]), (room, taken)]
+        if min(abs(size - room), room) <= target * TOLERANCE:
+            break
+        max_size = room
+    return set(min(samples, key=lambda sample: sample[0])[1])
+
+
+def test_long_documents_at_the_end_of_a_sample_give_way_to_ones_that_fit(spark, many_partitions):
+    chance = Random(5)
+    rows = [(place, f"source {place % 30}", int(chance.lognormvariate(5, 1.2)) + 1) for place in range(1800)]
+    docs = frame(spark, "doc_id long, source string, words long", rows)
+    # Under equal preferences, the order of the ranks is that of the draws.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "words"), 12)
+    mixed = records(mix(docs, budget=0.25, preference=F.lit(1)).orderBy("source", draw))
+    for _, group in groupby(mixed, key=itemgetter("source")):
+        own = list(group)
+        target = own[0]["target"]
+        expected = sample_one_by_one([(row["doc_id"], row["size"]) for row in own], target)
+        assert {row["doc_id"] for row in own if row["copies"]} == expected
+        assert sum(row["taken"] for row in own) == pytest.approx(target, rel=0.02)
+
+
+def test_a_source_of_one_document_is_rounded_to_the_nearest_copy(spark):
+    targets = {"a": 40, "b": 90, "c": 140, "d": 160}
+    docs = frame(spark, "doc_id long, source string", list(enumerate(targets)))
+    weights = frame(spark, "source string, weight double", list(targets.items()))
+    mixed = allocate_copies(docs, weights, budget=sum(targets.values()) / 400, size=F.lit(100))
+    assert dict(tuples(mixed.select("source", "copies"))) == {"a": 0, "b": 1, "c": 1, "d": 2}
