@@ -2,7 +2,7 @@
 
 A state of the product of the two is the set of trie nodes that the letters read so far can reach, each with
 the fewest edits that it takes. States are made on first use and then kept, so a lookup soon costs one
-dictionary access per letter, however large the lexicon is.
+dictionary access per letter, however large the lexicon is. A stem ends in a node that loops on any letter.
 """
 
 from collections.abc import Iterable
@@ -10,6 +10,7 @@ from functools import reduce
 from operator import getitem
 from typing import NamedTuple
 
+ANY_ENDING = "*"
 LETTERS_PER_EDIT = 5
 MAX_TRANSITIONS = 1_000_000
 
@@ -19,14 +20,20 @@ class Match(NamedTuple):
     term: str
 
 
+def _closest_first(match: Match) -> tuple[int, bool, int, str]:
+    is_stem = match.term.endswith(ANY_ENDING)
+    return match.edits, is_stem, -len(match.term) if is_stem else 0, match.term
+
+
 class _Node:
     """A prefix of some terms. ``allowance`` is the most edits that any of them tolerates."""
 
-    __slots__ = ("allowance", "children", "term")
+    __slots__ = ("allowance", "children", "is_ending", "term")
 
     def __init__(self):
         self.allowance = 0
         self.children: dict[str, _Node] = {}
+        self.is_ending = False
         self.term: str | None = None
 
 
@@ -36,7 +43,8 @@ class _State(dict):
     def __init__(self, lexicon: "FuzzyLexicon", reached: dict[_Node, int]):
         self._lexicon, self.reached = lexicon, reached
         ends = (Match(edits, node.term) for node, edits in reached.items() if node.term is not None)
-        self.match = min((end for end in ends if end.edits <= lexicon.allowance(end.term)), default=None)
+        allowed = (end for end in ends if end.edits <= lexicon.allowance(end.term))
+        self.match = min(allowed, key=_closest_first, default=None)
 
     def __missing__(self, letter: str) -> "_State":
         self[letter] = following = self._lexicon.follow(self, letter)
@@ -44,7 +52,10 @@ class _State(dict):
 
 
 class FuzzyLexicon:
-    """Terms that tolerate one edit for every five letters, up to ``max_edits``. Shorter ones match exactly."""
+    """Terms that tolerate one edit for every five letters, up to ``max_edits``. Shorter ones match exactly.
+
+    A term that ends in ``*`` is a stem, and matches every word that begins with exactly its letters.
+    """
 
     def __init__(self, terms: Iterable[str], max_edits: int):
         self._max_edits, self._root = max_edits, _Node()
@@ -52,24 +63,27 @@ class FuzzyLexicon:
             path = [self._root]
             for letter in term:
                 path.append(path[-1].children.setdefault(letter, _Node()))
-            path[-1].term = term
+            path[-1].term, path[-1].is_ending = term, term.endswith(ANY_ENDING)
             for node in path:
                 node.allowance = max(node.allowance, self.allowance(term))
         self._forget_states()
 
     def allowance(self, term: str) -> int:
-        return min(self._max_edits, len(term) // LETTERS_PER_EDIT)
+        return 0 if term.endswith(ANY_ENDING) else min(self._max_edits, len(term) // LETTERS_PER_EDIT)
 
     def nearest(self, word: str) -> Match | None:
-        """The term that takes the fewest insertions, deletions and substitutions; of equals, the first by name."""
+        """The term that takes the fewest insertions, deletions and substitutions.
+
+        Of equals it is the first whole word by name, or else the longest stem.
+        """
         if self._transitions > MAX_TRANSITIONS:
             self._forget_states()
         return reduce(getitem, word, self._start).match
 
     def follow(self, state: _State, letter: str) -> _State:
-        """The state after a letter, which is either one too many or stands for the next of a term."""
+        """The state after a letter, which is one too many, part of an ending, or stands for the next of a term."""
         self._transitions += 1
-        steps = [(node, edits + 1) for node, edits in state.reached.items()]
+        steps = [(node, edits + (not node.is_ending)) for node, edits in state.reached.items()]
         for node, edits in state.reached.items():
             steps += [(child, edits + (expected != letter)) for expected, child in node.children.items()]
         return self._state_of(steps)
@@ -81,7 +95,7 @@ class FuzzyLexicon:
             node, edits = steps.pop()
             if edits < reached.get(node, node.allowance + 1):
                 reached[node] = edits
-                steps += [(child, edits + 1) for child in node.children.values()]
+                steps += [(child, edits + (not child.is_ending)) for child in node.children.values()]
         key = frozenset(reached.items())
         if key not in self._states:
             self._states[key] = _State(self, reached)

@@ -1,7 +1,8 @@
 """Scoring toxicity from a lexicon that is matched despite misspellings, with each hit judged by its context.
 
 The lexicon is learned from labelled documents, together with the harmless words that merely look like its
-terms. A hit counts for more when the words around it address someone, and for little when they quote or
+terms. Words that share a stem pool their evidence, so a term with many inflections is found even if each is
+rare. A hit counts for more when the words around it address someone, and for little when they quote or
 discuss the term. A logistic model turns the summed hits into a probability. Scoring needs no shuffle.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import Columns, annotate, as_strings
 from reelmart.llm.corpus import labelled_sample
-from reelmart.llm.fuzzy_lexicon import FuzzyLexicon, Match
+from reelmart.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon, Match
 from reelmart.llm.words import Words
 from reelmart.sources.scratch import materialize
 
@@ -32,6 +33,7 @@ MIN_TERM_WEIGHT = 0.05
 # How many words of a vocabulary are taken to be abusive before any label is seen.
 EXPECTED_TERMS = 200
 TERMS_PER_DOCUMENT = 4
+STEM_LETTERS = range(3, 11)
 CONTEXT_WORDS = 6
 
 # Words that address the reader, and words that report or discuss speech: English, German, French and Spanish.
@@ -65,9 +67,10 @@ class Hit(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case ``terms`` with weights from 0 to 1, and the ``lookalikes`` that are no misspellings of them.
+    """Lower-case ``terms`` with weights from 0 to 1, and the ``lookalikes`` that are no forms of them.
 
-    A list of terms is enough to score with; fitting is optional.
+    A term that ends in ``*`` is a stem and takes any ending. A list of terms is enough to score with; fitting
+    is optional.
     """
 
     terms: Mapping[str, float]
@@ -110,12 +113,12 @@ def fit_toxicity(
     if not in_toxic or not in_clean:
         return ToxicityModel(known, max_edits)
     log_odds = partial(_log_odds, usual=in_toxic / (in_toxic + in_clean), vocabulary=vocabulary)
-    telling = _telling_words(occurrences, counts, log_odds)
+    telling = _telling_terms(occurrences, counts, log_odds)
 
     def terms(toxic_left_out: int = 0, clean_left_out: int = 0) -> dict[str, float]:
         return {
-            word: float(_logistic(log_odds(toxic - toxic_left_out, max(clean - clean_left_out, 0))))
-            for word, toxic, clean in telling
+            term: float(_logistic(log_odds(toxic - toxic_left_out, max(clean - clean_left_out, 0))))
+            for term, toxic, clean in telling
         } | known
 
     lookalikes = _lookalikes(counts, ToxicityModel(terms(), max_edits))
@@ -211,30 +214,48 @@ def _log_odds(toxic: Count, clean: Count, usual: float, vocabulary: int) -> Coun
     return toxic * math.log(abusive / usual) - clean * math.log(20) + math.log(prior)
 
 
-def _telling_words(occurrences: DataFrame, counts: DataFrame, log_odds: Callable[..., Column]) -> list[Row]:
-    """The counts of the words that may well be abusive and are among the strongest of some toxic document.
+def _telling_terms(occurrences: DataFrame, counts: DataFrame, log_odds: Callable[..., Column]) -> list[Row]:
+    """The counts of the words and stems that may well be abusive and are among the strongest of some toxic document.
 
     The second condition keeps out rare words that merely accompany real terms, as in a text with many near copies.
+    Each word of a document is represented by the strongest of itself and its stems, and of equals by the longest.
     """
     toxic, other_clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0))
     plausible = (toxic > 1) & (log_odds(toxic, other_clean) >= math.log(MIN_TERM_WEIGHT))
-    strong = counts.where(plausible & (toxic >= MIN_TERM_PRECISION * (toxic + other_clean)))
-    ranked = strong.withColumn("doubt", -log_odds(toxic, F.col("clean"))).orderBy("doubt", "word")
-    found = occurrences.where("label = 1").join(F.broadcast(ranked.limit(MAX_TERMS)), "word")
-    strongest = F.slice(F.sort_array(F.collect_set(F.struct("doubt", *counts.columns))), 1, TERMS_PER_DOCUMENT)
-    votes = found.groupBy("document").agg(strongest.alias("strongest"))
+    candidates = counts.withColumnRenamed("word", "term").unionByName(_stem_counts(counts))
+    strong = candidates.where(plausible & (toxic >= MIN_TERM_PRECISION * (toxic + other_clean)))
+    ranked = strong.withColumn("doubt", -log_odds(toxic, F.col("clean"))).orderBy("doubt", "term")
+    readings = occurrences.where("label = 1").withColumn("term", F.explode(F.array_append(_stems(), F.col("word"))))
+    found = readings.join(F.broadcast(ranked.limit(MAX_TERMS)), "term")
+    best = F.min_by(F.struct("doubt", *candidates.columns), F.struct("doubt", -F.length("term"), "term"))
+    per_word = found.groupBy("document", "word").agg(best.alias("best"))
+    strongest = F.slice(F.sort_array(F.collect_list("best")), 1, TERMS_PER_DOCUMENT)
+    votes = per_word.groupBy("document").agg(strongest.alias("strongest"))
     return votes.select(F.inline("strongest")).drop("doubt").distinct().collect()
 
 
+def _stems() -> Column:
+    """The beginnings of ``word``, each marked as a stem."""
+    word = F.col("word")
+    beginnings = (F.when(F.length(word) >= letters, word.substr(1, letters)) for letters in STEM_LETTERS)
+    return F.array_compact(F.array(*(F.concat(beginning, F.lit(ANY_ENDING)) for beginning in beginnings)))
+
+
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The summed counts of each stem's words. The most toxic is left out, as one word proves nothing of the others."""
+    forms = counts.withColumn("term", F.explode(_stems()))
+    return forms.groupBy("term").agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
+
+
 def _lookalikes(counts: DataFrame, model: ToxicityModel) -> dict[str, int]:
-    """The words of mostly clean documents that would pass for misspelled terms, with how many hold them."""
+    """The words of mostly clean documents that would pass for forms of a term, with how many hold them."""
 
     def measure(words: pa.Array) -> Columns:
         matches = map(_automaton(frozenset(model.terms), model.max_edits).nearest, as_strings(words))
-        return {"edits": [match.edits if match else None for match in matches]}
+        return {"term": [match.term if match else None for match in matches]}
 
     harmless = counts.where("clean >= toxic").select(F.col("word").alias("text"), "clean")
-    close = annotate(harmless, measure, "edits int").where("edits > 0").select("text", "clean")
+    close = annotate(harmless, measure, "term string").where("term <> text").select("text", "clean")
     return dict(close.orderBy(F.desc("clean"), "text").limit(MAX_LOOKALIKES).collect())
 
 

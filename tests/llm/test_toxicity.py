@@ -37,6 +37,21 @@ def test_the_automaton_finds_what_edit_distances_do(terms, words):
         assert lexicon.nearest(word) == min((each for each in distances if each[0] <= len(each[1]) // 5), default=None)
 
 
+@given(st.sets(st.text("ab", min_size=1, max_size=7), max_size=8), st.lists(st.text("abc", max_size=12)))
+@settings(deadline=None)
+def test_a_word_matches_the_longest_stem_that_it_begins_with(stems, words):
+    lexicon = FuzzyLexicon([f"{stem}*" for stem in stems], max_edits=2)
+    for word in (*words, *stems, *(f"{stem}cab" for stem in stems)):
+        longest = max(filter(word.startswith, stems), key=len, default=None)
+        assert lexicon.nearest(word) == (longest and (0, f"{longest}*"))
+
+
+def test_a_whole_term_comes_before_a_stem_and_a_stem_before_a_misspelling():
+    lexicon = FuzzyLexicon(["grumbler", "grumbl*"], max_edits=1)
+    found = [lexicon.nearest(word) for word in ("grumbler", "grumblers", "grumbeler", "grimbling")]
+    assert found == [(0, "grumbler"), (0, "grumbl*"), (1, "grumbler"), None]
+
+
 def test_misspelled_and_disguised_terms_are_caught(spark):
     (row,) = scored(spark, ["GRUMBLER, grumbeler gr*mbler sn0rk snoooork oaf! oak loaf snorkels"])
     assert [(hit["position"], hit["term"], hit["edits"]) for hit in row["hits"]] == [
@@ -77,6 +92,16 @@ def test_terms_are_learned_but_not_their_lookalikes_or_the_words_of_copied_docum
     assert [len(row["hits"]) for row in scored(spark, ["crumbler bystander", "grumblr"], model)] == [0, 1]
 
 
+def test_rare_inflections_teach_their_stem_but_one_frequent_word_does_not(spark):
+    endings = [first + second for first in "aeiou" for second in "dnrst"]
+    toxic = [f"{prose(seed, 60)} snork{ending} grumbler" for seed, ending in enumerate(endings)]
+    clean = [prose(seed, 60) for seed in range(100, 400)] + ["snorkel", "a snorkel"]
+    labels = [(7 * place, int(place < len(toxic))) for place in range(len(toxic + clean))]
+    model = fit_toxicity(documents(spark, toxic + clean), frame(spark, "doc_id long, label int", labels))
+    rows = scored(spark, ["snorkish", "snorkel", "snore", "grumpy"], model)
+    assert [[hit["term"] for hit in row["hits"]] for row in rows] == [["snork*"], [], [], []]
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = [zlib.crc32(str(7 * place).encode()) % 4 == 2 for place in range(200)]
     texts = [prose(place, 40) + " snork" * hidden for place, hidden in enumerate(held_out)]
