@@ -105,8 +105,10 @@ def fit_toxicity(
     """
     sample = materialize(labelled_sample(docs, labels, max_training_rows).distinct())
     known = dict.fromkeys(map(str.lower, known_terms), 1.0)
-    worded = materialize(annotate(sample, _distinct_words, "words array<string>").drop("text"))
-    occurrences = worded.select(F.xxhash64("words").alias("document"), "label", F.explode("words").alias("word"))
+    worded = annotate(sample, _distinct_words, "words array<string>")
+    # The key is stored, or Spark would hash all of a document's words again for each of them.
+    keyed = materialize(worded.select(F.xxhash64("words").alias("document"), "label", "words"))
+    occurrences = keyed.select("document", "label", F.explode("words").alias("word"))
     tallies = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("clean")
     counts = materialize(occurrences.groupBy("word").agg(*tallies))
     vocabulary, in_toxic, in_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
