@@ -28,6 +28,8 @@ from reelmart.sources.scratch import materialize
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 5_000
 MAX_LOOKALIKES = 100_000
+MAX_CACHED_TOKENS = 300_000
+MAX_CACHED_TOKEN_LETTERS = 32
 MIN_TERM_PRECISION = 0.7
 MIN_TERM_WEIGHT = 0.05
 # How many words of a vocabulary are taken to be abusive before any label is seen.
@@ -158,23 +160,34 @@ def spellings(token: str) -> list[str]:
     return [word.translate(_DISGUISES) for word in _WORD.findall(plain) if not word.isdigit()]
 
 
-@lru_cache(maxsize=1)
-def _automaton(terms: frozenset[str], max_edits: int) -> FuzzyLexicon:
-    """One automaton per worker process, so that the states it has made outlive a task."""
-    return FuzzyLexicon(terms, max_edits)
+class _TokenMatches(dict):
+    """Each token's first match, or None. It stops growing when full, by when the frequent tokens are in."""
 
+    def __init__(self, terms: frozenset[str], max_edits: int, lookalikes: frozenset[str]):
+        self.lexicon, self._lookalikes = FuzzyLexicon(terms, max_edits), lookalikes
 
-def _find_hits(texts: pa.Array, model: ToxicityModel) -> list[list[Hit]]:
-    lexicon, words = _automaton(frozenset(model.terms), model.max_edits), Words(texts)
-
-    def match(token: str) -> Match | None:
+    def __missing__(self, token: str) -> Match | None:
+        found = None
         for word in spellings(token):
-            if (found := lexicon.nearest(word)) and word not in model.lookalikes:
-                return found
-        return None
+            if word not in self._lookalikes and (found := self.lexicon.nearest(word)):
+                break
+        if len(self) < MAX_CACHED_TOKENS and len(token) <= MAX_CACHED_TOKEN_LETTERS:
+            self[token] = found
+        return found
+
+
+# One per worker process, so that its matches and the states of its automaton outlive a task.
+_worker_matches = lru_cache(maxsize=1)(_TokenMatches)
+
 
+def _token_matches(model: ToxicityModel) -> _TokenMatches:
+    return _worker_matches(frozenset(model.terms), model.max_edits, frozenset(model.lookalikes))
+
+
+def _find_hits(texts: pa.Array, model: ToxicityModel) -> list[list[Hit]]:
+    words = Words(texts)
     tokens = as_strings(words.vocabulary)
-    matches = list(map(match, tokens))
+    matches = list(map(_token_matches(model).__getitem__, tokens))
     hits = [[] for _ in range(len(texts))]
     for at in np.flatnonzero(np.fromiter(map(bool, matches), bool)[words.codes]).tolist():
         text, code = words.text_of[at], words.codes[at]
@@ -253,7 +266,7 @@ def _lookalikes(counts: DataFrame, model: ToxicityModel) -> dict[str, int]:
     """The words of mostly clean documents that would pass for forms of a term, with how many hold them."""
 
     def measure(words: pa.Array) -> Columns:
-        matches = map(_automaton(frozenset(model.terms), model.max_edits).nearest, as_strings(words))
+        matches = map(_token_matches(model).lexicon.nearest, as_strings(words))
         return {"term": [match.term if match else None for match in matches]}
 
     harmless = counts.where("clean >= toxic").select(F.col("word").alias("text"), "clean")
