@@ -8,10 +8,12 @@ hashes tells how much two texts share.
 
 The band's rare end is a share of all documents, so the lexicon does not grow with the corpus. A lexicon of
 checked size becomes part of the expression, and fingerprinting needs no shuffle; a larger one is joined.
+Copies and large groups of near copies count as one document, or their own number would make their terms filler.
 """
 
 import json
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,19 +25,24 @@ from reelmart.sources.scratch import materialize_and_measure
 
 MAX_INLINE_TERMS = 200_000
 TERMS_PER_BUCKET = 4
+# A crowd is a group of near copies with this share of the distinct texts. So large a group shows in a small probe.
+CROWD_SHARE = 0.01
+CROWD_SIMILARITY = 0.5
+PROBED_TEXTS = 500
 
 
 @dataclass(frozen=True)
 class IMatchSettings:
     """There are ``chains`` series of ``halvings`` subsets. Each hashes the terms anew, and one bit picks each half.
 
-    A text with fewer than ``min_terms`` terms in the lexicon is hashed by all its terms instead, since texts
-    with next to none would otherwise all look alike.
+    A text of which the lexicon holds fewer than ``min_terms`` terms, or less than the share ``min_coverage``, gets
+    further chains over all its terms, since the few in the lexicon say little about it.
     """
 
     chains: int = 12
     halvings: int = 16
     min_terms: int = 5
+    min_coverage: float = 1 / 3
 
     def __post_init__(self):
         if self.chains < 1 or not 1 <= self.halvings <= 31:
@@ -53,12 +60,20 @@ class Lexicon:
 def build_lexicon(
     docs: DataFrame, min_idf: float = 2.5, max_idf: float = 7.5, max_inline_terms: int = MAX_INLINE_TERMS
 ) -> Lexicon:
-    """The terms for which ``ln(rows / rows with the term)`` lies in the band, counted over all rows of ``docs``.
+    """The terms for which ``ln(texts / texts with the term)`` lies in the band, over all distinct texts of ``docs``.
 
-    There are at most ``exp(max_idf)`` times as many as the average document has.
+    A crowd of near copies counts as one text with the terms of all its members. There are at most ``exp(max_idf)``
+    times as many terms as the average text has.
     """
-    documents = docs.count()
-    frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
+    texts, distinct = _distinct_texts(docs)
+    split = texts.select(F.explode(F.array(_terms("text"))).alias("terms"))
+    placed = split.withColumn("crowd", F.explode(F.array(_crowd_of(F.col("terms"), _crowd_cores(texts, distinct)))))
+    # Every text gets a null term, whose frequency is then the number of texts.
+    occurrences = placed.select("crowd", F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term"))
+    once_per_crowd = F.sum(F.when(F.col("crowd").isNull(), F.col("count")).otherwise(1)).alias("count")
+    counted = occurrences.groupBy("crowd", "term").count().groupBy("term").agg(once_per_crowd)
+    highest = F.coalesce(F.max("count"), F.lit(0))
+    frequencies, documents = materialize_and_measure(counted, highest, keep=F.col("term").isNotNull())
     in_band = F.col("count").between(documents * math.exp(-max_idf), documents * math.exp(-min_idf))
     table, size = materialize_and_measure(frequencies.where(in_band).select("term"), F.count("*"))
     return Lexicon(table, tuple(term for (term,) in table.collect()) if size <= max_inline_terms else None)
@@ -73,6 +88,7 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add a fingerprint: hexadecimal hashes joined by colons, that of the whole lexicon first.
 
+    Below ``min_terms`` terms in the lexicon, the first hash is that of all terms, so that it tells such texts apart.
     A subset that holds none of a text's terms leaves its place empty. Terms are lower-cased runs of letters and
     digits, so their order, case, repeats and punctuation do not matter. All texts without a term, null and
     empty ones too, have the same fingerprint.
@@ -92,12 +108,58 @@ def likeness(first: Column, second: Column, settings: IMatchSettings = IMatchSet
     A subset agrees from the halving that drops the last differing term until the one that drops the last common
     term. At similarity J these are ``log2(1 / (1 - J))`` halvings apart on average, whatever the texts' lengths,
     as long as the chains are long enough to run out of terms.
+
+    Two texts that both have chains over all their terms are compared by those. Like is always compared with like.
     """
-    agree = F.zip_with(F.split(first, ":"), F.split(second, ":"), lambda one, other: (one == other) & (one != ""))
-    per_chain = F.array_size(F.array_remove(agree, False)) / settings.chains
+    places = settings.chains * settings.halvings
+    hashes = F.split(first, ":"), F.split(second, ":")
+    agree = F.zip_with(*hashes, lambda one, other: (one == other) & (one != ""))
+    last_shared = F.slice(agree, F.least(*map(F.array_size, hashes)) - places + 1, places)
+    per_chain = F.array_size(F.array_remove(last_shared, False)) / settings.chains
     return F.when(first == second, 1.0).otherwise(1 - F.pow(0.5, per_chain))
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. Digests find the repeated ones, and only those are grouped by text."""
+    texts = docs.select(text_or_empty().alias("text")).withColumn("digest", F.md5("text"))
+    copies = texts.groupBy("digest").count()
+    repeated, distinct = materialize_and_measure(copies, F.count("*"), keep=F.col("count") > 1)
+    single, copied = (lookup(texts, repeated, ["digest"], how).select("text") for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct()), distinct
+
+
+def _crowd_cores(texts: DataFrame, distinct: int) -> list[list[int]]:
+    """For each crowd, the terms that most of its members have. The probe is chosen by hash, so it is repeatable."""
+    probe = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(distinct, 1))) < PROBED_TEXTS)
+    probed = sorted(terms for (terms,) in probe.select(F.sort_array(_terms("text"))).collect() if terms)
+    groups: list[list[set[int]]] = []
+    for terms in map(set, probed):
+        for group in groups:
+            if _are_near(len(terms & group[0]), len(terms), len(group[0])):
+                group.append(terms)
+                break
+        else:
+            groups.append([terms])
+    crowds = (group for group in groups if len(group) >= max(2, CROWD_SHARE * len(probed)))
+    tallies = ((Counter(term for terms in crowd for term in terms), len(crowd)) for crowd in crowds)
+    return [sorted(term for term, count in tally.items() if 2 * count > members) for tally, members in tallies]
+
+
+def _crowd_of(terms: Column, cores: list[list[int]]) -> Column:
+    """The number of the first crowd whose core the terms are near, or null."""
+
+    def is_near(core: Column) -> Column:
+        return _are_near(F.size(F.array_intersect(terms, core)), F.size(terms), F.size(core))
+
+    table = F.from_json(F.lit(json.dumps(cores)), "array<array<bigint>>")
+    return F.array_min(F.transform(table, lambda core, number: F.when(is_near(core), number)))
+
+
+def _are_near(shared: int | Column, one: int | Column, other: int | Column) -> bool | Column:
+    """Whether two sets of these sizes, with so many shared members, have the Jaccard similarity of a crowd."""
+    return shared * (1 + CROWD_SIMILARITY) >= (one + other) * CROWD_SIMILARITY
+
+
 def _terms(text: str) -> Column:
     """The 64-bit hashes of a text's distinct terms."""
     words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -118,17 +180,23 @@ def _fingerprint(in_band: Column, all_terms: Column, settings: IMatchSettings) -
         subset = F.filter(state.terms, lambda term: term.bitwiseAND(bit) == 0)
         return using(subset, lambda terms: _state(terms, F.concat(state.hashes, F.lit(":"), _subset_hash(terms))))
 
-    def hash_all(terms: Column) -> Column:
+    def hash_chains(terms: Column) -> Column:
         def hash_chain(chain: Column) -> Column:
             rehashed = F.transform(terms, lambda term: F.xxhash64(term.bitwiseXOR(chain)))
             bits = F.lit([1 << place for place in range(settings.halvings)]).cast("array<bigint>")
             return F.aggregate(bits, _state(rehashed, F.lit("")), halve).hashes
 
         chains = F.transform(F.lit(list(range(settings.chains))).cast("array<bigint>"), hash_chain)
-        return F.lower(F.concat(F.hex(F.xxhash64(terms)), F.array_join(chains, "")))
+        return F.array_join(chains, "")
+
+    def hash_all(known: Column) -> Column:
+        enough, everything = F.size(known) >= settings.min_terms, F.sort_array(all_terms)
+        covered = enough & (F.size(known) >= F.size(all_terms) * settings.min_coverage)
+        term_sets = F.when(covered, F.array(known)).otherwise(F.array(known, everything))
+        whole = F.hex(F.xxhash64(F.when(enough, known).otherwise(everything)))
+        return F.lower(F.concat(whole, F.array_join(F.transform(term_sets, hash_chains), "")))
 
-    chosen = using(in_band, lambda terms: F.when(F.size(terms) >= settings.min_terms, terms).otherwise(all_terms))
-    return using(F.sort_array(chosen), hash_all)
+    return using(F.sort_array(in_band), hash_all)
 
 
 def _state(terms: Column, hashes: Column) -> Column:
@@ -147,5 +215,5 @@ def _fingerprint_by_join(
     keyed = docs.withColumn(digest, F.md5(text_or_empty(text)))
     occurrences = lookup(keyed.select(digest, F.explode(_terms(text)).alias("term")), lexicon, ["term"], "left_semi")
     joined = lookup(keyed, occurrences.groupBy(digest).agg(F.collect_set("term").alias(found)), [digest])
-    fingerprint = _fingerprint(F.col(found), _terms(text), settings)
+    fingerprint = _fingerprint(F.coalesce(found, F.array().cast("array<bigint>")), _terms(text), settings)
     return joined.select(*columns_except(docs, [output]), fingerprint.alias(output))

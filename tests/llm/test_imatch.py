@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import combinations
 from statistics import fmean
 
 import pytest
@@ -71,6 +72,28 @@ def test_texts_outside_the_lexicon_are_still_told_apart(spark, lexicon):
     assert likenesses(spark, [(prints[0], prints[1]), (prints[0], prints[3]), (prints[3], prints[4])]) == [1, 0, 0]
 
 
+def test_copies_in_a_third_of_the_rows_leave_the_lexicon_as_it_is(spark, lexicon):
+    assert set(build_lexicon(documents(spark, TEXTS + TEXTS[:1] * 75), **BAND).inline) == set(lexicon.inline)
+
+
+@pytest.mark.parametrize("own_words", [0, 3, 30])
+def test_a_group_with_a_third_of_the_rows_stays_near_its_variants(spark, own_words):
+    group = [f"{TEXTS[0]} {prose(seed, own_words)}" for seed in range(1000, 1075)]
+    crowded = build_lexicon(documents(spark, TEXTS + group))
+    edited = " ".join(TEXTS[0].split()[:200] + TEXTS[1].split()[:100])
+    variant, unrelated, *members = fingerprints(spark, crowded, [edited, TEXTS[2], *group])
+    assert min(likenesses(spark, zip(members, members[1:]))) > 0.5
+    assert min(likenesses(spark, [(member, variant) for member in members])) > 0.2
+    assert max(likenesses(spark, [(member, unrelated) for member in members])) < 0.2
+
+
+def test_texts_on_both_sides_of_the_fewest_terms_are_comparable(spark, lexicon):
+    known, unknown = sorted(band_by_brute_force()), [f"unknown{number}" for number in range(100)]
+    texts = [" ".join(unknown + added) for added in ([], known[:4], known[:5], known[5:25])]
+    prints = fingerprints(spark, lexicon, texts)
+    assert min(likenesses(spark, combinations(prints, 2))) > 0.6
+
+
 def test_a_lexicon_too_large_to_inline_gives_the_same_fingerprints(spark, lexicon):
     joined, texts = build_lexicon(documents(spark, TEXTS), **BAND, max_inline_terms=10), [*TEXTS[:9] * 2, *ODD_TEXTS]
     assert joined.inline is None
