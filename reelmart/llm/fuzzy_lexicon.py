@@ -2,7 +2,8 @@
 
 A state of the product of the two is the set of trie nodes that the letters read so far can reach, each with
 the fewest edits that it takes. States are made on first use and then kept, so a lookup soon costs one
-dictionary access per letter, however large the lexicon is. A stem ends in a node that loops on any letter.
+dictionary access per letter, however large the lexicon is. A stem's last letter leads to a node of its own,
+which loops on any letter.
 """
 
 from collections.abc import Iterable
@@ -54,14 +55,15 @@ class _State(dict):
 class FuzzyLexicon:
     """Terms that tolerate one edit for every five letters, up to ``max_edits``. Shorter ones match exactly.
 
-    A term that ends in ``*`` is a stem, and matches every word that begins with exactly its letters.
+    A term that ends in ``*`` is a stem, and matches every word that begins with its letters, given the same edits.
+    A wrong or missing last letter leaves just a shorter stem, so it is tolerated if that stem tolerates as many edits.
     """
 
     def __init__(self, terms: Iterable[str], max_edits: int):
         self._max_edits, self._root = max_edits, _Node()
         for term in terms:
             path = [self._root]
-            for letter in term:
+            for letter in [*term[:-2], term[-2:]] if term.endswith(ANY_ENDING) else term:
                 path.append(path[-1].children.setdefault(letter, _Node()))
             path[-1].term, path[-1].is_ending = term, term.endswith(ANY_ENDING)
             for node in path:
@@ -69,7 +71,7 @@ class FuzzyLexicon:
         self._forget_states()
 
     def allowance(self, term: str) -> int:
-        return 0 if term.endswith(ANY_ENDING) else min(self._max_edits, len(term) // LETTERS_PER_EDIT)
+        return min(self._max_edits, len(term.removesuffix(ANY_ENDING)) // LETTERS_PER_EDIT)
 
     def nearest(self, word: str) -> Match | None:
         """The term that takes the fewest insertions, deletions and substitutions.
@@ -85,9 +87,17 @@ class FuzzyLexicon:
         self._transitions += 1
         steps = [(node, edits + (not node.is_ending)) for node, edits in state.reached.items()]
         for node, edits in state.reached.items():
-            steps += [(child, edits + (expected != letter)) for expected, child in node.children.items()]
+            steps += [(child, edits) for expected, child in node.children.items() if expected[0] == letter]
+            steps += self._edited_steps(node, edits)
         return self._state_of(steps)
 
+    def _edited_steps(self, node: _Node, edits: int) -> list[tuple[_Node, int]]:
+        """Where one more edit leads, if the next letter is wrong or missing."""
+        if edits >= node.allowance:
+            return []
+        children = node.children.values()
+        return [(each, edits + 1) for each in children if not each.is_ending or edits < self.allowance(each.term[:-2])]
+
     def _state_of(self, steps: list[tuple[_Node, int]]) -> _State:
         """The state of the given nodes and of those that leaving out letters reaches from them."""
         reached = {}
@@ -95,7 +105,7 @@ class FuzzyLexicon:
             node, edits = steps.pop()
             if edits < reached.get(node, node.allowance + 1):
                 reached[node] = edits
-                steps += [(child, edits + (not child.is_ending)) for child in node.children.values()]
+                steps += self._edited_steps(node, edits)
         key = frozenset(reached.items())
         if key not in self._states:
             self._states[key] = _State(self, reached)

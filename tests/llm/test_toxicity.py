@@ -23,6 +23,17 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def nearest_misspelled_stem(word, stems):
+    found = []
+    for stem in stems:
+        for end in range(len(word) + 1):
+            lacks_last = word[end : end + 1] != stem[-1]
+            edits = edit_distance(word[:end], stem[:-1]) + lacks_last
+            if edits <= (len(stem) - lacks_last) // 5:
+                found.append((edits, f"{stem}*"))
+    return min(found, key=lambda match: (match[0], -len(match[1]), match[1]), default=None)
+
+
 def scored(spark, texts, model=MODEL):
     docs = with_clashes(documents(spark, texts), "score", "HITS")
     return records(score_toxicity(docs, model).orderBy("doc_id"))
@@ -37,19 +48,25 @@ def test_the_automaton_finds_what_edit_distances_do(terms, words):
         assert lexicon.nearest(word) == min((each for each in distances if each[0] <= len(each[1]) // 5), default=None)
 
 
-@given(st.sets(st.text("ab", min_size=1, max_size=7), max_size=8), st.lists(st.text("abc", max_size=12)))
+@given(st.sets(st.text("ab", min_size=1, max_size=12), max_size=8), st.lists(st.text("abc", max_size=12)))
 @settings(deadline=None)
 def test_a_word_matches_the_longest_stem_that_it_begins_with(stems, words):
     lexicon = FuzzyLexicon([f"{stem}*" for stem in stems], max_edits=2)
-    for word in (*words, *stems, *(f"{stem}cab" for stem in stems)):
+    for word in (*words, *stems, *(f"{stem}cab" for stem in stems), *(f"c{stem[1:-1]}" for stem in stems)):
         longest = max(filter(word.startswith, stems), key=len, default=None)
-        assert lexicon.nearest(word) == (longest and (0, f"{longest}*"))
+        assert lexicon.nearest(word) == ((0, f"{longest}*") if longest else nearest_misspelled_stem(word, stems))
+
+
+def test_a_misspelled_stem_is_caught_whatever_its_ending():
+    lexicon = FuzzyLexicon(["grumbl*", "snork*", "oaf*"], max_edits=1)
+    assert {lexicon.nearest(word) for word in ("grimbling", "grmbled", "gruumbles", "grumbking")} == {(1, "grumbl*")}
+    assert [lexicon.nearest(word) for word in ("snarkish", "snoring", "oakish")] == [(1, "snork*"), None, None]
 
 
 def test_a_whole_term_comes_before_a_stem_and_a_stem_before_a_misspelling():
     lexicon = FuzzyLexicon(["grumbler", "grumbl*"], max_edits=1)
     found = [lexicon.nearest(word) for word in ("grumbler", "grumblers", "grumbeler", "grimbling")]
-    assert found == [(0, "grumbler"), (0, "grumbl*"), (1, "grumbler"), None]
+    assert found == [(0, "grumbler"), (0, "grumbl*"), (1, "grumbler"), (1, "grumbl*")]
 
 
 def test_misspelled_and_disguised_terms_are_caught(spark):
