@@ -23,6 +23,7 @@ from reelmart.llm.batches import Columns, annotate, as_strings
 from reelmart.llm.corpus import labelled_sample
 from reelmart.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon, Match
 from reelmart.llm.words import Words
+from reelmart.operators.lookups import lookup
 from reelmart.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 30_000
@@ -35,6 +36,10 @@ MIN_TERM_WEIGHT = 0.05
 # How many words of a vocabulary are taken to be abusive before any label is seen.
 EXPECTED_TERMS = 200
 TERMS_PER_DOCUMENT = 4
+# A term that is abusive with a probability of 95% needs no vote.
+CLEAR_LOG_ODDS = math.log(19)
+# Documents count as near copies if so many of their lowest word hashes are the same.
+FAMILY_HASHES = 4
 STEM_LETTERS = range(3, 11)
 CONTEXT_WORDS = 6
 
@@ -100,24 +105,31 @@ def fit_toxicity(
     known_terms: Iterable[str] = (),
     max_edits: int = 1,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    clear_log_odds: float = CLEAR_LOG_ODDS,
+    terms_per_document: int = TERMS_PER_DOCUMENT,
+    max_weak_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from at most ``max_training_rows`` of ``labels`` (``doc_id``, ``label``), equal texts counting once.
 
+    Every term whose own evidence reaches ``clear_log_odds`` is learned, however many there are. A weaker one must be
+    among the best ``max_weak_terms`` weak candidates and among the ``terms_per_document`` strongest of a toxic text.
+
     Without examples of both kinds, the model has just the ``known_terms`` and the prior coefficients.
     """
     sample = materialize(labelled_sample(docs, labels, max_training_rows).distinct())
     known = dict.fromkeys(map(str.lower, known_terms), 1.0)
     worded = annotate(sample, _distinct_words, "words array<string>")
-    # The key is stored, or Spark would hash all of a document's words again for each of them.
-    keyed = materialize(worded.select(F.xxhash64("words").alias("document"), "label", "words"))
-    occurrences = keyed.select("document", "label", F.explode("words").alias("word"))
+    # The keys are stored, or Spark would hash all of a document's words again for each of them.
+    family = F.xxhash64(F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, FAMILY_HASHES))
+    keyed = materialize(worded.select(F.xxhash64("words").alias("document"), family.alias("family"), "label", "words"))
+    occurrences = keyed.select("document", "family", "label", F.explode("words").alias("word"))
     tallies = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("clean")
     counts = materialize(occurrences.groupBy("word").agg(*tallies))
     vocabulary, in_toxic, in_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not in_toxic or not in_clean:
         return ToxicityModel(known, max_edits)
     log_odds = partial(_log_odds, usual=in_toxic / (in_toxic + in_clean), vocabulary=vocabulary)
-    telling = _telling_terms(occurrences, counts, log_odds)
+    telling = _telling_terms(occurrences, counts, log_odds, clear_log_odds, terms_per_document, max_weak_terms)
 
     def terms(toxic_left_out: int = 0, clean_left_out: int = 0) -> dict[str, float]:
         return {
@@ -229,24 +241,42 @@ def _log_odds(toxic: Count, clean: Count, usual: float, vocabulary: int) -> Coun
     return toxic * math.log(abusive / usual) - clean * math.log(20) + math.log(prior)
 
 
-def _telling_terms(occurrences: DataFrame, counts: DataFrame, log_odds: Callable[..., Column]) -> list[Row]:
-    """The counts of the words and stems that may well be abusive and are among the strongest of some toxic document.
+def _telling_terms(
+    occurrences: DataFrame,
+    counts: DataFrame,
+    log_odds: Callable[..., Column],
+    clear_log_odds: float,
+    terms_per_document: int,
+    max_weak_terms: int,
+) -> list[Row]:
+    """The counts of the words and stems that are clearly abusive, or may be and are among a toxic document's strongest.
 
-    The second condition keeps out rare words that merely accompany real terms, as in a text with many near copies.
+    That vote keeps out rare words that merely accompany real terms, as in a text with many near copies.
     Each word of a document is represented by the strongest of itself and its stems, and of equals by the longest.
     """
     toxic, other_clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0))
     plausible = (toxic > 1) & (log_odds(toxic, other_clean) >= math.log(MIN_TERM_WEIGHT))
     candidates = counts.withColumnRenamed("word", "term").unionByName(_stem_counts(counts))
     strong = candidates.where(plausible & (toxic >= MIN_TERM_PRECISION * (toxic + other_clean)))
-    ranked = strong.withColumn("doubt", -log_odds(toxic, F.col("clean"))).orderBy("doubt", "term")
+    judged = materialize(strong.withColumn("doubt", -log_odds(toxic, F.col("clean"))))
     readings = occurrences.where("label = 1").withColumn("term", F.explode(F.array_append(_stems(), F.col("word"))))
-    found = readings.join(F.broadcast(ranked.limit(MAX_TERMS)), "term")
-    best = F.min_by(F.struct("doubt", *candidates.columns), F.struct("doubt", -F.length("term"), "term"))
-    per_word = found.groupBy("document", "word").agg(best.alias("best"))
-    strongest = F.slice(F.sort_array(F.collect_list("best")), 1, TERMS_PER_DOCUMENT)
-    votes = per_word.groupBy("document").agg(strongest.alias("strongest"))
-    return votes.select(F.inline("strongest")).drop("doubt").distinct().collect()
+    found = materialize(lookup(readings, judged, ["term"], "left_semi"))
+    is_clear = log_odds(F.least(toxic, F.col("witnesses")), F.col("clean")) >= clear_log_odds
+    weighed = materialize(judged.join(_witnesses(found), "term").withColumn("clear", is_clear))
+    weak = weighed.where("NOT clear").orderBy("doubt", "term").limit(max_weak_terms)
+    admitted = lookup(found, weighed.where("clear").union(weak), ["term"], "inner")
+    best = F.min_by(F.struct("doubt", *candidates.columns, "clear"), F.struct("doubt", -F.length("term"), "term"))
+    per_word = admitted.groupBy("document", "word").agg(best.alias("best"), F.max("clear").alias("has_clear_reading"))
+    ranked = F.sort_array(F.collect_list(F.col("best").withField("clear", F.col("has_clear_reading"))))
+    kept = F.filter(ranked, lambda term, place: term["clear"] | (place < terms_per_document))
+    votes = per_word.groupBy("document").agg(kept.alias("kept"))
+    return votes.select(F.inline("kept")).drop("doubt", "clear").distinct().collect()
+
+
+def _witnesses(found: DataFrame) -> DataFrame:
+    """The effective number of independent uses of each term: all in unrelated documents, about one in near copies."""
+    families, uses = found.groupBy("term", "family", "word").count(), F.col("count")
+    return families.groupBy("term").agg((F.sum(uses) ** 2 / F.sum(uses**2)).alias("witnesses"))
 
 
 def _stems() -> Column:

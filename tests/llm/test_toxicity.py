@@ -119,6 +119,19 @@ def test_rare_inflections_teach_their_stem_but_one_frequent_word_does_not(spark)
     assert [[hit["term"] for hit in row["hits"]] for row in rows] == [["snork*"], [], [], []]
 
 
+def test_a_clear_term_is_learned_beside_stronger_ones_but_not_the_words_of_near_copies(spark):
+    stronger = "grumbler snork oaf dolt"
+    toxic = [f"{prose(seed, 60)} {stronger}" + " wazzock" * (seed < 10) for seed in range(30)]
+    toxic += [f"{prose(50, 60)} {stronger} bystander {prose(seed, 1)}" for seed in range(60, 72)]
+    clean = [prose(seed, 60) for seed in range(100, 400)]
+    judged = [(7 * place, int(place < len(toxic))) for place in range(len(toxic + clean))]
+    docs, labels = documents(spark, toxic + clean), frame(spark, "doc_id long, label int", judged)
+    insult, bystander = scored(spark, ["you wazzock", "you bystander"], fit_toxicity(docs, labels))
+    assert insult["score"] > jobs.TOXICITY_THRESHOLD and not bystander["hits"]
+    without_weak_terms = fit_toxicity(docs, labels, terms_per_document=0, max_weak_terms=0)
+    assert set(without_weak_terms.terms) == {*stronger.split(), "wazzock"}
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = [zlib.crc32(str(7 * place).encode()) % 4 == 2 for place in range(200)]
     texts = [prose(place, 40) + " snork" * hidden for place, hidden in enumerate(held_out)]
