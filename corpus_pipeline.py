@@ -78,23 +78,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``, and return the packed pieces.
 
-    ``target_dir`` keeps one table per stage. A run that stopped resumes there at the unfinished stage, unless
-    the files of the documents or labels have changed since.
+    ``target_dir`` keeps a plain Parquet folder per stage. A run that stopped resumes at the first stage without a
+    ``_SUCCESS`` file, unless the files of the documents or labels have changed since. Each attempt writes to a new
+    folder, so nothing is overwritten.
     """
     store = Source(spark, sf_dir).open_target(target_dir)
     store.check_owner(_OWNER)
     docs = read_documents(spark, sf_dir)
     built_from = listing_digest(file_versions(docs) | file_versions(read_labels(spark, sf_dir, "quality")))
-    if store.marks.get("built_from") != built_from:
-        with store.transaction() as change:
-            for name in change.table_names:
-                change.drop(name)
-            change.marks.update(owner=_OWNER, built_from=built_from)
     for name, stage in STAGES:
-        if not store.exists(name):
-            with short_lived_scratch(spark), store.transaction() as change:
-                change.append(name, stage(spark, docs, sf_dir))
-        docs = store.read(name)
+        attempts = f"corpus-{built_from[:16]}/{name}/attempt-"
+        finished = store.folder.find(f"{attempts}*/_SUCCESS")
+        folder = finished[0].removesuffix("/_SUCCESS") if finished else store.folder.new_name(attempts)
+        if not finished:
+            with short_lived_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{store.location}/{folder}")
+        docs = spark.read.parquet(f"{store.location}/{folder}")
     return docs
 
 

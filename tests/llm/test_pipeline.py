@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from reelmart.llm import jobs
 from reelmart.llm.corpus import read_documents
 from reelmart.sources.scratch import materialize
 from tests.llm.corpora import COLUMNS, ODD_TEXTS, document_rows, prose, with_clashes, write_corpus
-from tests.support.failures import losing_shuffle_output, stop_at_publication
+from tests.support.failures import losing_shuffle_output
 from tests.support.tables import bag, frame, records
 
 
@@ -61,17 +62,24 @@ def test_a_stopped_run_resumes_and_a_changed_corpus_starts_over(spark, tmp_path,
     begun = []
 
     def dropping(doc_id):
-        return f"without_{doc_id}", lambda _, docs, __: begun.append(doc_id) or docs.where(f"doc_id <> {doc_id}")
+        def stage(_, docs, __):
+            begun.append(doc_id)
+            kept = docs.where(f"doc_id <> {doc_id}")
+            return kept.selectExpr("string(raise_error('stopped by the test'))") if begun == [0, 7] else kept
+
+        return f"without_{doc_id}", stage
 
     def remaining(corpus):
         return sorted(row["doc_id"] for row in records(corpus_pipeline.run(spark, corpus, target)))
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(7)])
     corpus = write_corpus(tmp_path / "corpus", "abc")
-    with stop_at_publication(3):
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         remaining(corpus)
     assert remaining(corpus) == remaining(corpus) == [14]
     assert begun == [0, 7, 7]
+    assert [spark.read.parquet(str(mark.parent)).count() for mark in sorted(Path(target).rglob("_SUCCESS"))] == [2, 1]
+    assert not Path(target, "_versions").exists()
     assert remaining(write_corpus(tmp_path / "corpus", "abcd")) == [14, 21]
 
 
