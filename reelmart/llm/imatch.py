@@ -13,7 +13,6 @@ Copies and large groups of near copies count as one document, or their own numbe
 
 import json
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +20,17 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import columns_except, spare_name, text_or_empty, using
 from reelmart.operators.lookups import lookup
-from reelmart.sources.scratch import materialize_and_measure
+from reelmart.sources.scratch import materialize, materialize_and_measure
 
 MAX_INLINE_TERMS = 200_000
 TERMS_PER_BUCKET = 4
-# A crowd is a group of near copies with this share of the distinct texts. So large a group shows in a small probe.
+# A crowd is a group of near copies with this share of the distinct texts.
 CROWD_SHARE = 0.01
 CROWD_SIMILARITY = 0.5
-PROBED_TEXTS = 500
+# Only a part of a crowd has any one sketch in common, so a smaller share makes a sketch worth a look.
+SKETCH_SHARE = CROWD_SHARE / 4
+SKETCHES_PER_TEXT = 8
+TERMS_PER_SKETCH = 3
 
 
 @dataclass(frozen=True)
@@ -62,18 +64,22 @@ def build_lexicon(
 ) -> Lexicon:
     """The terms for which ``ln(texts / texts with the term)`` lies in the band, over all distinct texts of ``docs``.
 
-    A crowd of near copies counts as one text with the terms of all its members. There are at most ``exp(max_idf)``
-    times as many terms as the average text has.
+    A crowd of near copies counts as one text with the terms of all its members. Every text is compared with the core
+    of each possible crowd, and the exact number of texts near it decides whether it is one. There are at most
+    ``exp(max_idf)`` times as many terms as the average text has.
     """
     texts, distinct = _distinct_texts(docs)
     split = texts.select(F.explode(F.array(_terms("text"))).alias("terms"))
-    placed = split.withColumn("crowd", F.explode(F.array(_crowd_of(F.col("terms"), _crowd_cores(texts, distinct)))))
-    # Every text gets a null term, whose frequency is then the number of texts.
-    occurrences = placed.select("crowd", F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term"))
-    once_per_crowd = F.sum(F.when(F.col("crowd").isNull(), F.col("count")).otherwise(1)).alias("count")
-    counted = occurrences.groupBy("crowd", "term").count().groupBy("term").agg(once_per_crowd)
-    highest = F.coalesce(F.max("count"), F.lit(0))
-    frequencies, documents = materialize_and_measure(counted, highest, keep=F.col("term").isNotNull())
+    placed = split.withColumn("core", F.explode(F.array(_core_of(F.col("terms"), _crowd_cores(split, distinct)))))
+    # Every text gets a null term, whose count is then the number of texts.
+    occurrences = placed.select("core", F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term"))
+    counted = materialize(occurrences.groupBy("core", "term").count())
+    members = dict(counted.where("term IS NULL").select("core", "count").collect())
+    fewest = max(2, CROWD_SHARE * sum(members.values()))
+    crowds = [core for core, count in members.items() if core is not None and count >= fewest]
+    documents = sum(1 if core in crowds else count for core, count in members.items())
+    once_per_crowd = F.sum(F.when(F.col("core").isin(crowds), 1).otherwise(F.col("count"))).alias("count")
+    frequencies = counted.where("term IS NOT NULL").groupBy("term").agg(once_per_crowd)
     in_band = F.col("count").between(documents * math.exp(-max_idf), documents * math.exp(-min_idf))
     table, size = materialize_and_measure(frequencies.where(in_band).select("term"), F.count("*"))
     return Lexicon(table, tuple(term for (term,) in table.collect()) if size <= max_inline_terms else None)
@@ -128,25 +134,45 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return single.union(copied.distinct()), distinct
 
 
-def _crowd_cores(texts: DataFrame, distinct: int) -> list[list[int]]:
-    """For each crowd, the terms that most of its members have. The probe is chosen by hash, so it is repeatable."""
-    probe = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(distinct, 1))) < PROBED_TEXTS)
-    probed = sorted(terms for (terms,) in probe.select(F.sort_array(_terms("text"))).collect() if terms)
-    groups: list[list[set[int]]] = []
-    for terms in map(set, probed):
-        for group in groups:
-            if _are_near(len(terms & group[0]), len(terms), len(group[0])):
-                group.append(terms)
-                break
-        else:
-            groups.append([terms])
-    crowds = (group for group in groups if len(group) >= max(2, CROWD_SHARE * len(probed)))
-    tallies = ((Counter(term for terms in crowd for term in terms), len(crowd)) for crowd in crowds)
-    return [sorted(term for term, count in tally.items() if 2 * count > members) for tally, members in tallies]
-
-
-def _crowd_of(terms: Column, cores: list[list[int]]) -> Column:
-    """The number of the first crowd whose core the terms are near, or null."""
+def _crowd_cores(split: DataFrame, distinct: int) -> list[list[int]]:
+    """For each group of near copies that may be a crowd, the terms that most of its members have. Largest first.
+
+    All texts are grouped by their sketches. At most ``SKETCHES_PER_TEXT / SKETCH_SHARE`` groups are large enough,
+    whatever the size of the corpus, and a core leaves the executors only if its group's average text is near it.
+    """
+    sketched = split.withColumn("sketch", F.explode(_sketches(F.col("terms"))))
+    members, count = F.col("members"), F.col("count")
+    sizes = sketched.groupBy("sketch").agg(F.count("*").alias("members"))
+    large, found = materialize_and_measure(sizes.where(members >= max(2, SKETCH_SHARE * distinct)), F.count("*"))
+    if not found:
+        return []
+    grouped = sketched.join(F.broadcast(large), "sketch").withColumn("term", F.explode("terms"))
+    tallies, in_core = grouped.groupBy("sketch", "members", "term").count(), 2 * count > members
+    groups = tallies.groupBy("sketch", "members").agg(
+        F.collect_list(F.when(in_core, F.col("term"))).alias("core"),
+        _are_near(F.sum(F.when(in_core, count)), F.sum(count), members * F.count_if(in_core)).alias("is_close"),
+    )
+    cores: list[set[int]] = []
+    for group in sorted(groups.where("is_close").collect(), key=lambda group: (-group.members, group.sketch)):
+        core = set(group.core)
+        if not any(_are_near(len(core & other), len(core), len(other)) for other in cores):
+            cores.append(core)
+    return [sorted(core) for core in cores]
+
+
+def _sketches(terms: Column) -> Column:
+    """MinHash keys: the term hashes are dealt into parts, and each part that gets any is known by its lowest few."""
+
+    def lowest(part: Column) -> Column:
+        dealt = F.filter(terms, lambda term: F.pmod(term, SKETCHES_PER_TEXT) == part)
+        return F.slice(F.sort_array(dealt), 1, TERMS_PER_SKETCH)
+
+    parts = F.transform(F.lit(list(range(SKETCHES_PER_TEXT))).cast("array<bigint>"), lowest)
+    return F.transform(F.filter(parts, lambda part: F.size(part) > 0), lambda part: F.xxhash64(part))
+
+
+def _core_of(terms: Column, cores: list[list[int]]) -> Column:
+    """The number of the first core that the terms are near, or null."""
 
     def is_near(core: Column) -> Column:
         return _are_near(F.size(F.array_intersect(terms, core)), F.size(terms), F.size(core))

@@ -87,6 +87,20 @@ def test_a_group_with_a_third_of_the_rows_stays_near_its_variants(spark, own_wor
     assert max(likenesses(spark, [(member, unrelated) for member in members])) < 0.2
 
 
+def test_exactly_the_groups_with_a_hundredth_of_all_texts_count_once(spark):
+    # Made-up near copies: the members of a group share 30 words, and each adds one of its own.
+    groups = [
+        [" ".join([f"own{group}x{member}", *(f"shared{group}x{word}" for word in range(30))]) for member in range(size)]
+        for group, size in enumerate([20] * 20 + [19] * 20 + [1] * 1220)
+    ]
+    counted = [text for group in groups for text in ([" ".join(group)] if len(group) == 20 else group)]
+    frequencies = Counter(term for text in counted for term in terms(text))
+    band = {term for term, rows in frequencies.items() if 4 <= math.log(len(counted) / rows) <= 5}
+    found = build_lexicon(documents(spark, [text for group in groups for text in group]), min_idf=4, max_idf=5)
+    assert len(band) == 20 * 30
+    assert len({term % 2**64 for term in found.inline} ^ {xxh64_intdigest(term, 42) for term in band}) == 0
+
+
 def test_texts_on_both_sides_of_the_fewest_terms_are_comparable(spark, lexicon):
     known, unknown = sorted(band_by_brute_force()), [f"unknown{number}" for number in range(100)]
     texts = [" ".join(unknown + added) for added in ([], known[:4], known[:5], known[5:25])]
