@@ -24,6 +24,8 @@ from reelmart.sources.scratch import materialize, materialize_and_measure
 
 MAX_INLINE_TERMS = 200_000
 TERMS_PER_BUCKET = 4
+# The number of 64-bit words in a bitmap of digests.
+BITMAP_WORDS = 1 << 18
 # A crowd is a group of near copies with this share of the distinct texts.
 CROWD_SHARE = 0.01
 CROWD_SIMILARITY = 0.5
@@ -69,8 +71,8 @@ def build_lexicon(
     ``exp(max_idf)`` times as many terms as the average text has.
     """
     texts, distinct = _distinct_texts(docs)
-    split = texts.select(F.explode(F.array(_terms("text"))).alias("terms"))
-    placed = split.withColumn("core", F.explode(F.array(_core_of(F.col("terms"), _crowd_cores(split, distinct)))))
+    cores = _crowd_cores(texts, distinct)
+    placed = _split(texts).withColumn("core", F.explode(F.array(_core_of(F.col("terms"), cores))))
     # Every text gets a null term, whose count is then the number of texts.
     occurrences = placed.select("core", F.explode(F.array_append("terms", F.lit(None).cast("long"))).alias("term"))
     counted = materialize(occurrences.groupBy("core", "term").count())
@@ -126,28 +128,48 @@ def likeness(first: Column, second: Column, settings: IMatchSettings = IMatchSet
 
 
 def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``text`` once, and their number. Digests find the repeated ones, and only those are grouped by text."""
-    texts = docs.select(text_or_empty().alias("text")).withColumn("digest", F.md5("text"))
-    copies = texts.groupBy("digest").count()
+    """Each ``text`` once, and the number of their digests. Only those that may be repeated are grouped by text."""
+    texts = docs.select(text_or_empty().alias("text"))
+    copies = texts.groupBy(F.xxhash64("text").alias("digest")).count()
     repeated, distinct = materialize_and_measure(copies, F.count("*"), keep=F.col("count") > 1)
-    single, copied = (lookup(texts, repeated, ["digest"], how).select("text") for how in ("left_anti", "left_semi"))
-    return single.union(copied.distinct()), distinct
+    copied, single = _sift(texts, repeated)
+    return single.union(materialize(copied.distinct())), distinct
 
 
-def _crowd_cores(split: DataFrame, distinct: int) -> list[list[int]]:
+def _sift(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts whose ``digest`` may be in ``wanted``, and those whose digest surely is not.
+
+    A join on digests would shuffle every text, so they are marked in a bitmap of bounded size, which is broadcast.
+    The fuller it is, the more texts are in the first part by chance.
+    """
+    word = F.pmod(F.shiftright("digest", 6), BITMAP_WORDS)
+    bit = F.expr("shiftleft(1L, int(digest & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    looked_up = texts.withColumn("digest", F.xxhash64("text")).withColumn("word", word).join(bitmap, "word", "left")
+    is_marked = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return looked_up.where(is_marked).select("text"), looked_up.where(~is_marked).select("text")
+
+
+def _split(texts: DataFrame) -> DataFrame:
+    return texts.select("text", F.explode(F.array(_terms("text"))).alias("terms"))
+
+
+def _crowd_cores(texts: DataFrame, distinct: int) -> list[list[int]]:
     """For each group of near copies that may be a crowd, the terms that most of its members have. Largest first.
 
     All texts are grouped by their sketches. At most ``SKETCHES_PER_TEXT / SKETCH_SHARE`` groups are large enough,
     whatever the size of the corpus, and a core leaves the executors only if its group's average text is near it.
     """
-    sketched = split.withColumn("sketch", F.explode(_sketches(F.col("terms"))))
-    members, count = F.col("members"), F.col("count")
+    sketch, members, count = F.explode(_sketches(F.col("terms"))).alias("sketch"), F.col("members"), F.col("count")
+    sketched = materialize(_split(texts).select(F.xxhash64("text").alias("digest"), "terms").select("digest", sketch))
     sizes = sketched.groupBy("sketch").agg(F.count("*").alias("members"))
     large, found = materialize_and_measure(sizes.where(members >= max(2, SKETCH_SHARE * distinct)), F.count("*"))
     if not found:
         return []
-    grouped = sketched.join(F.broadcast(large), "sketch").withColumn("term", F.explode("terms"))
-    tallies, in_core = grouped.groupBy("sketch", "members", "term").count(), 2 * count > members
+    concerned, _ = _sift(texts, sketched.join(F.broadcast(large), "sketch"))
+    grouped = _split(concerned).select("terms", sketch).join(F.broadcast(large), "sketch")
+    tallies = grouped.withColumn("term", F.explode("terms")).groupBy("sketch", "members", "term").count()
+    in_core = 2 * count > members
     groups = tallies.groupBy("sketch", "members").agg(
         F.collect_list(F.when(in_core, F.col("term"))).alias("core"),
         _are_near(F.sum(F.when(in_core, count)), F.sum(count), members * F.count_if(in_core)).alias("is_close"),

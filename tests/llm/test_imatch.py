@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelmart.llm import jobs
+from reelmart.llm import imatch, jobs
 from reelmart.llm.imatch import IMatchSettings, build_lexicon, fingerprint_documents, likeness
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support.plans import assert_scalable, physical_plan, plans_of_writes
@@ -76,6 +76,17 @@ def test_copies_in_a_third_of_the_rows_leave_the_lexicon_as_it_is(spark, lexicon
     assert set(build_lexicon(documents(spark, TEXTS + TEXTS[:1] * 75), **BAND).inline) == set(lexicon.inline)
 
 
+@pytest.mark.parametrize("bitmap_words", [None, 1])
+def test_copies_are_found_without_a_shuffled_join(spark, lexicon, configure, monkeypatch, bitmap_words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if bitmap_words:
+        monkeypatch.setattr(imatch, "BITMAP_WORDS", bitmap_words)
+    with plans_of_writes() as plans:
+        found = build_lexicon(documents(spark, TEXTS + TEXTS[:40]), **BAND)
+    assert set(found.inline) == set(lexicon.inline)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", "".join(plans))
+
+
 @pytest.mark.parametrize("own_words", [0, 3, 30])
 def test_a_group_with_a_third_of_the_rows_stays_near_its_variants(spark, own_words):
     group = [f"{TEXTS[0]} {prose(seed, own_words)}" for seed in range(1000, 1075)]
