@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.access.privileges import held_privileges, memberships, runnable_routines, with_permission
 from reelmart.operators.graphs import shortest_paths
 from reelmart.operators.lookups import flag_present
+from reelmart.operators.partitioning import never_broadcast
 from reelmart.session import concurrently
 from reelmart.sources.operational import Source
 
@@ -37,8 +38,8 @@ def revoke_impact(spark: SparkSession, source_dir: str, role: str = "manager") -
     names_role = F.col("principal").eqNullSafe(role) | F.col("parent_role").eqNullSafe(role)
     remaining = rules.where(~names_role)
     before, after = concurrently(spark, lambda: runnable_routines(rules), lambda: runnable_routines(remaining))
-    lost = before.where(F.col("principal") != role).join(after, _RIGHT, "left_anti")
-    return lost.join(_call_counts(source), _RIGHT, "left").fillna({"calls": 0})
+    lost = before.where(F.col("principal") != role).join(never_broadcast(after), _RIGHT, "left_anti")
+    return lost.join(never_broadcast(_call_counts(source)), _RIGHT, "left").fillna({"calls": 0})
 
 
 def unused_privileges(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.graphs import inherit
 from reelmart.operators.lookups import lookup
+from reelmart.operators.partitioning import never_broadcast
 
 ROUTINE_KINDS = ("function", "procedure")
 
@@ -30,7 +31,7 @@ def direct_privileges(rules: DataFrame) -> DataFrame:
     covered = (
         grants.withColumnRenamed("object_name", "granted_on")
         .selectExpr("principal", "privilege", scope)
-        .join(scopes.selectExpr("object_kind", "object_name", scope), "scope")
+        .join(never_broadcast(scopes.selectExpr("object_kind", "object_name", scope)), "scope")
     )
     means_execute = (F.col("privilege") == "ALL") & F.col("object_kind").isin(*ROUTINE_KINDS)
     privilege = F.when(means_execute, "EXECUTE").otherwise(F.col("privilege"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.lookups import lookup, with_group_totals
+from reelmart.operators.partitioning import never_broadcast
 from reelmart.sources.scratch import materialize, materialize_and_measure
 
 SHORTCUTS_PER_NODE = 16
@@ -48,8 +49,8 @@ def inherit(edges: DataFrame, holdings: DataFrame) -> DataFrame:
     while gained:
         state, gained = materialize_and_measure(_pass_down(inner, state, settled), F.count("item"))
         settled = settled.unionByName(_items(state))
-    passed_on = edges.join(settled.withColumnRenamed("node", "parent"), "parent").select("node", "item")
-    return settled.unionByName(passed_on).distinct()
+    passed_on = never_broadcast(edges).join(settled.withColumnRenamed("node", "parent"), "parent")
+    return settled.unionByName(passed_on.select("node", "item")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _inner_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges that leave a node to which another edge leads."""
     parents = edges.select(F.col("parent").alias("node")).distinct()
-    return lookup(edges, parents, ["node"], "left_semi").distinct()
+    return lookup(edges, never_broadcast(parents), ["node"], "left_semi").distinct()
 
 
 def _continued(heads: DataFrame, paths: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _pass_down(edges: DataFrame, state: DataFrame, settled: DataFrame) -> DataFr
     """What each node gains: the newest items of its parents, and all items and shortcuts of its shortcuts."""
     shortcuts = state.where("shortcut IS NOT NULL")
     jumps = shortcuts.selectExpr("node", "shortcut AS parent", "true AS is_jump")
-    links = edges.selectExpr("node", "parent", "false AS is_jump").unionByName(jumps)
+    links = never_broadcast(edges.selectExpr("node", "parent", "false AS is_jump").unionByName(jumps))
     to_children = state.where("item IS NOT NULL").withColumn("is_jump", F.lit(False))
     to_jumpers = shortcuts.unionByName(settled, allowMissingColumns=True).withColumn("is_jump", F.lit(True))
     offers = to_children.unionByName(to_jumpers).withColumnRenamed("node", "parent")

@@ -1,4 +1,4 @@
-"""Placing rows before a step that multiplies them."""
+"""Placing rows before a join, or before a step that multiplies them."""
 
 from pyspark.sql import DataFrame
 
@@ -10,3 +10,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     It leaves an explicit number of partitions alone.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, for use where both grow with the input.
+
+    Spark judges a side by the size of its Parquet files. Names that repeat compress so well that it would gather
+    hundreds of megabytes in one process to broadcast them. Adaptive execution still splits a hot key.
+    """
+    return rows.hint("merge")

@@ -1,4 +1,7 @@
+import pytest
+
 from reelmart import access
+from tests.support.plans import physical_plan, plans_of_writes
 from tests.support.small_shop import rows
 from tests.support.tables import tuples, write_tables
 
@@ -18,3 +21,26 @@ def test_unused_privileges_of_principals_without_members(spark, tmp_path):
         ("empty team", "lend", False),
         ("empty team", "search", False),
     ]
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (access.revoke_impact, [("ana", "lend", 2), ("team", "lend", 0)]),
+        (access.effective_privileges, [(name, "EXECUTE", "function", "lend") for name in ("ana", "manager", "team")]),
+    ],
+)
+def test_rules_and_calls_are_not_broadcast_however_small_their_files(spark, tmp_path, report, expected):
+    rules = rows(
+        "entry_type principal parent_role privilege object_kind object_name",
+        ("object", None, None, None, "function", "lend"),
+        ("grant", "manager", None, "EXECUTE", "function", None),
+        ("member", "team", "manager", None, None, None),
+        ("member", "ana", "team", None, None, None),
+    )
+    calls = rows("request_id caller request_type", (1, "ana", "lend"), (1, "ana", "lend"), (2, "ana", "lend"))
+    source = write_tables(tmp_path, access_rule=rules, desk_request=calls)
+    with plans_of_writes() as plans:
+        result = report(spark, source)
+    assert sorted(map(tuple, result.collect())) == expected
+    assert "BroadcastExchange" not in "".join([*plans, physical_plan(result)])
