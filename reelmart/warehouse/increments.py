refresh_snowflake: pick out each stage's new rows once

Symptom: Each later stage of a backfill scanned all rentals and all payments again for every use of its small batch, and counted equal payments twice.
Evidence: At ten times sf0.1 the job read 37,803,188 rows, with 9 scans of rental and 9 of payment. Filters on zone-less timestamps skipped nothing in Parquet.
Fix: A stage stores the two or three columns of its returns and payments once, equal payments already counted, and finds its id ranges and new rows from that. Batches of new files are still read in place. refresh_star shares the code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 598 -> 571 s, shuffle 1.54 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.88 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 2257 -> 2127 s, shuffle 9.66 -> 9.32 GB, spill 0.04 -> 0.04 GB, read 26.53 -> 17.19 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1212 -> 1212 MB; with hot keys, at 1 GB of input CPU 596 -> 563 s, shuffle 1.51 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.85 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -21,6 +21,7 @@ from reelmart.plans.sales import SALE_SOURCES, join_rental_facts
 from reelmart.sources.files import FileVersion
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import WRITTEN_AT
+from reelmart.sources.scratch import materialize
 from reelmart.warehouse.tables import FACT_WRITER, Warehouse
 
 WAITING = "waiting_payment"
@@ -69,10 +70,16 @@ def _arrived(source: Source, name: str, seen: _Seen) -> DataFrame:
     return rows.unionByName(source.in_files(name, files & seen.files).where(hidden))
 
 
+def _picked_once(batch: DataFrame, seen: _Seen) -> DataFrame:
+    """Store a batch that a cutoff hid, since finding it takes a scan of the whole table. New files need no copy."""
+    return batch if seen.cutoff is None else materialize(batch)
+
+
 def _new_times(source: Source, warehouse: Warehouse, seen: _Seen | None) -> DataFrame:
     stored = warehouse.read("dim_time")
     if seen:
-        source = source.with_tables(rental=_arrived(source, "rental", seen))
+        returns = _arrived(source, "rental", seen).where("return_date IS NOT NULL").select("rental_id", "return_date")
+        source = source.before(None).with_tables(rental=_picked_once(returns, seen))
         stored = stored.where(within("time_id", id_ranges(source["rental"], "rental_id")))
     return warehouse.layout["dim_time"].new_rows(source, stored)
 
@@ -83,12 +90,15 @@ def _new_payments(source: Source, warehouse: Warehouse, seen: _Seen | None) -> D
     if seen:
         waiting = warehouse.store.read(WAITING)
         payments = _arrived(source, "payment", seen).unionByName(waiting, allowMissingColumns=True)
+    payments = payments.select("rental_id", "amount").dropna()
+    if seen:
+        # The star groups by rental in the shuffle of its joins, which storing the groups would cost it again.
+        payments = _picked_once(payments if warehouse.layout.skips_conflicts else count_copies(payments), seen)
         nearby = within("rental_id", id_ranges(payments, "rental_id"))
         source, stored = source.with_tables(rental=source["rental"].where(nearby)), stored.where(nearby)
-    payments = payments.select("rental_id", "amount").dropna()
     if warehouse.layout.skips_conflicts:
         lowest = payments.groupBy("rental_id").agg(F.min("amount").alias("amount"))
         missing = insert_missing(stored, lowest, ["rental_id"])
     else:
-        missing = count_copies(payments) if seen else missing_copies(stored, payments)
+        missing = payments if seen else missing_copies(stored, payments)
     return join_rental_facts(source, missing, how="left")

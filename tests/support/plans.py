@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 _ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 _WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
@@ -30,6 +31,25 @@ def plans_of_writes() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def plans_of_actions() -> Iterator[list[str]]:
+    """Record the plan of everything that is written or collected in this block."""
+    collect = ClassicDataFrame.collect
+
+    def record_and_collect(rows: DataFrame) -> list[Row]:
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    with plans_of_writes() as plans, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "collect", record_and_collect)
+        yield plans
+
+
+def scans_of(plans: list[str], path: str) -> int:
+    """How many scans read from a path that contains ``path``. The plans must show their paths in full."""
+    return sum("FileScan" in line and path in line for plan in plans for line in plan.splitlines())
+
+
 def assert_scalable(*plans: str) -> None:
     for plan in plans:
         assert not _ALL_PAIRS_OR_PYTHON.search(plan), plan

@@ -14,8 +14,8 @@ from reelmart.sources.table_store import TableStore
 from reelmart.streaming.check_sql import FACT_PER_PAYMENT
 from reelmart.warehouse.check_sql import REFRESHED_SNOWFLAKE_FACT, TIME_DIMENSION
 from tests.support.failures import stop_at_publication
-from tests.support.plans import plans_of_writes
-from tests.support.small_shop import rows
+from tests.support.plans import plans_of_actions, plans_of_writes, scans_of
+from tests.support.small_shop import rows, small_shop_tables
 from tests.support.tables import add_file, assert_matches_sql, bag, frame, tuples, write_tables
 
 
@@ -60,6 +60,47 @@ def test_old_payment_files_are_read_again_only_if_one_has_changed(spark, own_sho
     assert warehouse.refresh_snowflake(spark, own_shop, target).count() == 2 * 4 + 1
 
 
+@pytest.mark.parametrize(
+    ("job", "sales"),
+    [
+        (first_export.refresh_snowflake, {(1, 2, 1): 2, (1, 1, 2): 2, (2, 3, 2): 2, (2, 4, 3): 4}),
+        (first_export.refresh_star, {(1, 2, 1): 1, (2, 3, 2): 2}),
+    ],
+    ids=["snowflake", "star"],
+)
+def test_each_stage_of_a_backfill_picks_out_its_odd_rows_once(spark, tmp_path, target, configure, job, sales):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    # Made up for the test: null and repeated ids, equal payments, and payments that never become sales.
+    first, second, third = "2022-05-01", "2023-01-01", "2023-07-01"
+    rentals = rows(
+        "rental_id inventory_id staff_id return_date last_update",
+        (1, 1, 1, first, first),
+        (1, 1, 1, second, second),
+        *[(2, 2, 1, second, second)] * 2,
+        (3, 2, 1, None, third),
+        (None, 2, 1, third, third),
+    )
+    payments = rows(
+        "rental_id amount payment_date",
+        *[(1, "2.00", first), (2, "4.00", third)] * 2,
+        (1, "1.00", second),
+        (2, "3.00", first),
+        (2, None, second),
+        (3, "5.00", second),
+        (None, "6.00", third),
+    )
+    source = write_tables(tmp_path / "source", **{**small_shop_tables(), "rental": rentals, "payment": payments})
+    with plans_of_actions() as plans:
+        fact = job(spark, source, target)
+    assert bag(fact.select("rental_id", "amount", "load_run")) == sales
+    store = TableStore(spark, target)
+    assert set(tuples(store.read("dim_time").select("time_id", "load_run"))) == {(1, 1), (2, 2), (None, 3)}
+    assert tuples(store.read("waiting_payment").select("rental_id", "amount")) == [(3, 5)]
+    # The first stage is two writes. Each later one needs the rentals for its times and for its sales.
+    assert scans_of(plans[2:], "/payment.parquet") == 2
+    assert sum("/rental.parquet" in plan for plan in plans[2:]) == 2 * 2
+
+
 def test_stray_ids_get_ranges_of_their_own(spark, monkeypatch):
     ids = frame(spark, "id bigint", [(each,) for each in (None, -(2**63), 17, *range(90_000, 93_000, 7), 2**63 - 1)])
     assert id_ranges(ids, "id") == [(-(2**63), -(2**63)), (17, 17), (90_000, 92_996), (2**63 - 1, 2**63 - 1)]
