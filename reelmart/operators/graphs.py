@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.lookups import lookup, with_group_totals
 from reelmart.operators.partitioning import never_broadcast
-from reelmart.sources.scratch import materialize, materialize_and_measure
+from reelmart.sources.scratch import materialize, materialize_and_measure, read_together
 
 SHORTCUTS_PER_NODE = 16
 
@@ -45,10 +45,12 @@ def inherit(edges: DataFrame, holdings: DataFrame) -> DataFrame:
     # A row of the state gives its node either an item or a shortcut.
     start = holdings.unionByName(inner.withColumnRenamed("parent", "shortcut"), allowMissingColumns=True)
     state, gained = materialize_and_measure(_condensed(start.withColumn("is_new", F.lit(True))), F.count("item"))
-    settled = _items(state)
+    passes, settled = [state], _items(state)
     while gained:
         state, gained = materialize_and_measure(_pass_down(inner, state, settled), F.count("item"))
-        settled = settled.unionByName(_items(state))
+        passes.append(state)
+        if gained:
+            settled = _items(read_together(passes))
     passed_on = never_broadcast(edges).join(settled.withColumnRenamed("node", "parent"), "parent")
     return settled.unionByName(passed_on.select("node", "item")).distinct()
 
@@ -90,12 +92,11 @@ def _items(state: DataFrame) -> DataFrame:
 
 def _pass_down(edges: DataFrame, state: DataFrame, settled: DataFrame) -> DataFrame:
     """What each node gains: the newest items of its parents, and all items and shortcuts of its shortcuts."""
-    shortcuts = state.where("shortcut IS NOT NULL")
-    jumps = shortcuts.selectExpr("node", "shortcut AS parent", "true AS is_jump")
+    jumps = state.where("shortcut IS NOT NULL").selectExpr("node", "shortcut AS parent", "true AS is_jump")
     links = never_broadcast(edges.selectExpr("node", "parent", "false AS is_jump").unionByName(jumps))
-    to_children = state.where("item IS NOT NULL").withColumn("is_jump", F.lit(False))
-    to_jumpers = shortcuts.unionByName(settled, allowMissingColumns=True).withColumn("is_jump", F.lit(True))
-    offers = to_children.unionByName(to_jumpers).withColumnRenamed("node", "parent")
+    newest = state.where("item IS NOT NULL OR shortcut IS NOT NULL").withColumn("is_jump", F.isnotnull("shortcut"))
+    to_jumpers = settled.withColumn("is_jump", F.lit(True))
+    offers = newest.unionByName(to_jumpers, allowMissingColumns=True).withColumnRenamed("node", "parent")
     offered = links.join(offers, ["parent", "is_jump"]).selectExpr(*state.columns, "true AS is_new")
     return _condensed(offered.unionByName(settled.withColumn("is_new", F.lit(False)), allowMissingColumns=True))
 

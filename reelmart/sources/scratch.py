@@ -1,11 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -66,6 +67,12 @@ def measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Callable[[],
     return rows.observe(observation, measure.alias("value")), lambda: observation.get["value"]
 
 
+def read_together(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union of results of ``materialize`` with one schema, as a single scan however many they are."""
+    folders = {unquote(file).rpartition("/")[0] for part in parts for file in part.inputFiles()}
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(*sorted(folders))
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes in the block as soon as it ends, so that a stream leaves nothing behind."""

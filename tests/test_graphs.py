@@ -56,6 +56,15 @@ def test_inheritance(spark, edges):
     assert len(passes) <= MOST_PASSES
 
 
+def test_a_pass_of_inheritance_takes_no_more_scans_than_the_first(spark):
+    holdings = frame(spark, "node bigint, item string", [(9, "far"), (9, "far"), (5, None), (None, "stray")])
+    with plans_of_writes() as plans:
+        found = inherit(graph(spark, list(pairwise(range(10))) * 2), holdings)
+    assert bag(found) == Counter([(None, "stray"), *((node, "far") for node in range(10))])
+    scans = [plan.count("FileScan") for plan in plans[2:]]
+    assert len(scans) > 2 and set(scans) == {5}
+
+
 @every_graph
 def test_connected_components(spark, edges):
     both_ways = edges + [(parent, node) for node, parent in edges]
