@@ -124,8 +124,11 @@ def _daily_revenue(warehouse: Warehouse, fees: DataFrame, added: DataFrame) -> D
 
 
 def _authorize(tables: Source, change: Transaction) -> None:
+    # The journal holds each call once. Only one without an id can have been entered again by a later run.
+    log = tables["desk_request"]
+    once = log.where("request_id IS NOT NULL").unionByName(log.where("request_id IS NULL").distinct())
     calls = reject_where(
-        with_permission(tables["desk_request"].distinct(), tables["access_rule"]),
+        with_permission(once, tables["access_rule"]),
         denied=~F.col("permitted"),
         not_applied=~F.col("request_type").isin(SIGN_UP, RENT, RETURN, SEARCH),
     ).drop("permitted")

@@ -13,8 +13,9 @@ from reelmart.sources.operational import Source
 from reelmart.sources.schemas import RENT, RETURN, SIGN_UP
 from reelmart.sources.table_store import TableStore
 from tests.support.failures import stop_at_publication
-from tests.support.small_shop import return_calls, rows
-from tests.support.tables import add_file, records, tuples, write_tables
+from tests.support.plans import plans_of_actions
+from tests.support.small_shop import return_calls, rows, small_shop_tables
+from tests.support.tables import add_file, bag, records, tuples, write_tables
 
 JOBS = {
     "onboard_customers": first_export.onboard_customers,
@@ -118,3 +119,32 @@ def test_from_desk_to_sales_a_late_call_moves_revenue_and_a_rerun_doubles_none(s
     add_file(own_shop, "desk_request", by_clerk(return_calls((4, 7, "2024-01-06 09:00"))))
     for _ in range(2):
         assert recent_days() == [old_rental, ("2024-01-06", "1", "2.99", "2.99", "2.99")]
+
+
+@pytest.fixture(scope="module")
+def odd_day(spark, tmp_path_factory):
+    """The books of a job that stopped once its journal was written, and the plans of the run that finished it."""
+    # Made up for the test: a rental without an id, an id that is both open and returned, and repeated calls.
+    tables = small_shop_tables()
+    tables["rental"] += rows("rental_id return_date", (None, None), (5, "2023-01-01"), (20, "2023-01-01"))
+    calls = by_clerk([*return_calls((2, 5, "2023-05-02 20:00"), (None, 1, "2024-01-01")), *NEW_CUSTOMERS_VISIT[:2]])
+    folder = tmp_path_factory.mktemp("odd_day")
+    source = write_tables(folder / "source", **tables, access_rule=CLERKS_RIGHTS, desk_request=calls * 2)
+    with stop_at_publication(1, just_after=True):
+        desk.desk_to_sales(spark, source, folder / "books")
+    add_file(source, "desk_request", by_clerk(return_calls((4, 21, "2024-01-07 09:00"), (6, None, "2024-01-08"))))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        with plans_of_actions() as plans:
+            desk.desk_to_sales(spark, source, folder / "books")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    return TableStore(spark, folder / "books"), plans
+
+
+def test_only_calls_without_an_id_are_searched_for_repeats_again(odd_day):
+    books, plans = odd_day
+    assert bag(books.read("permitted_request").select("request_id")) == {(each,): 1 for each in (None, 1, 2, 3, 4, 6)}
+    (lines,) = (plan.splitlines() for plan in plans if "not_applied" in plan)
+    shuffle = next(number for number, line in enumerate(lines) if "Exchange" in line and "request_id" in line)
+    assert "IsNull(request_id)" in next(line for line in lines[shuffle:] if "FileScan" in line)
