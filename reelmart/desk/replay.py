@@ -132,7 +132,9 @@ def _authorize(tables: Source, change: Transaction) -> None:
         denied=~F.col("permitted"),
         not_applied=~F.col("request_type").isin(SIGN_UP, RENT, RETURN, SEARCH),
     ).drop("permitted")
-    change.append_split(calls, F.col("status") == OK, into="permitted_request", otherwise="skipped_request")
+    change.append_split(
+        calls, F.col("status") == OK, into="permitted_request", otherwise="skipped_request", sort_by=["request_type"]
+    )
 
 
 def _sign_up(tables: Source, change: Transaction, now: Column) -> None:

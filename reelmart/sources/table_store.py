@@ -178,10 +178,17 @@ class Transaction(Tables):
         self.append(name, rows)
         return self._read(name, self._table(name)["folders"][-1:])
 
-    def append_split(self, rows: DataFrame, condition: Column, *, into: str, otherwise: str) -> None:
-        """Add each row to one of two tables, computing the rows only once."""
+    def append_split(
+        self, rows: DataFrame, condition: Column, *, into: str, otherwise: str, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Add each row to one of two tables, computing the rows only once.
+
+        ``sort_by`` orders each file, in the sort that the split needs anyway, so that filters on it skip pages.
+        """
         tables = {name: self._admit(name, rows) for name in (into, otherwise)}
         routed = rows.withColumn("table", F.when(condition, into).otherwise(otherwise))
+        if sort_by:
+            routed = routed.sortWithinPartitions("table", *sort_by)
         with self.folder.draft() as draft:
             self._write(draft, routed, ["table"])
             for name, table in tables.items():

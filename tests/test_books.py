@@ -3,8 +3,10 @@
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart import desk, first_export, reports, streaming, warehouse
@@ -148,3 +150,10 @@ def test_only_calls_without_an_id_are_searched_for_repeats_again(odd_day):
     (lines,) = (plan.splitlines() for plan in plans if "not_applied" in plan)
     shuffle = next(number for number, line in enumerate(lines) if "Exchange" in line and "request_id" in line)
     assert "IsNull(request_id)" in next(line for line in lines[shuffle:] if "FileScan" in line)
+
+
+def test_permitted_calls_lie_together_by_routine(odd_day):
+    books, _ = odd_day
+    files = Path(books.home("permitted_request").removeprefix("file:")).rglob("*.parquet")
+    routines = [pq.read_table(file)["request_type"].to_pylist() for file in files]
+    assert routines and all(in_file == sorted(in_file) for in_file in routines)
