@@ -19,8 +19,10 @@ from reelmart.functions.timestamps import Moment, stamp_now
 from reelmart.operators.changes import project_to_schema
 from reelmart.operators.guards import OK, reject_where
 from reelmart.operators.lookups import lookup
+from reelmart.sources.literals import literal_rows
 from reelmart.sources.operational import Source
 from reelmart.sources.schemas import RENT, RETURN, SEARCH, SIGN_UP
+from reelmart.sources.scratch import materialize_and_measure
 from reelmart.sources.table_store import Transaction
 from reelmart.warehouse.layouts import SNOWFLAKE
 from reelmart.warehouse.tables import Warehouse, open_warehouse
@@ -45,7 +47,8 @@ def merge_rental_changes(
     """
 
     def merge(tables: Source, change: Transaction) -> None:
-        _close_rentals(_with_new_rentals(tables, rental_answers(tables)), change)
+        tables = _with_new_rentals(tables, rental_answers(tables))
+        _close_rentals(tables, change, closings(tables))
 
     books = Books(spark, source_dir, target_dir, "merge_rental_changes", [RENT, RETURN], through)
     books.apply("rentals_and_returns", merge)
@@ -143,9 +146,12 @@ def _sign_up(tables: Source, change: Transaction, now: Column) -> None:
 
 
 def _lend_and_take_back(tables: Source, change: Transaction) -> None:
-    lent = rental_answers(tables)
+    # One scan finds the open rentals, which alone can be closed, and the id from which new ones are numbered.
+    still_open, last_id = materialize_and_measure(tables["rental"], F.max("rental_id"), keep=F.isnull("return_date"))
+    lent = rental_answers(tables.with_tables(rental=literal_rows(tables.spark, [(last_id,)], "rental_id bigint")))
+    closable = _with_new_rentals(tables.with_tables(rental=still_open), lent)
     tables = _with_new_rentals(tables, lent)
-    closed = _close_rentals(tables, change)
+    closed = _close_rentals(tables, change, closings(closable))
     change.replace("inventory", with_return_stamps(tables["inventory"], closed))
     rentals = _answers(RENT, lent.select("request_id", "status", "rental_id"))
     change.append("answer", rentals.unionByName(_answers(RETURN, return_answers(tables, closed))))
@@ -164,8 +170,8 @@ def _with_new_rentals(tables: Source, lent: DataFrame) -> Source:
     return tables.with_tables(rental=rental.unionByName(added, allowMissingColumns=True))
 
 
-def _close_rentals(tables: Source, change: Transaction) -> DataFrame:
-    closed = change.append_and_read("closing", closings(tables))
+def _close_rentals(tables: Source, change: Transaction, closing: DataFrame) -> DataFrame:
+    closed = change.append_and_read("closing", closing)
     change.replace("rental", with_return_dates(tables["rental"].drop("opened_by"), closed))
     return closed
 

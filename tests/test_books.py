@@ -15,7 +15,7 @@ from reelmart.sources.operational import Source
 from reelmart.sources.schemas import RENT, RETURN, SIGN_UP
 from reelmart.sources.table_store import TableStore
 from tests.support.failures import stop_at_publication
-from tests.support.plans import plans_of_actions
+from tests.support.plans import plans_of_actions, scans_of
 from tests.support.small_shop import return_calls, rows, small_shop_tables
 from tests.support.tables import add_file, bag, records, tuples, write_tables
 
@@ -157,3 +157,12 @@ def test_permitted_calls_lie_together_by_routine(odd_day):
     files = Path(books.home("permitted_request").removeprefix("file:")).rglob("*.parquet")
     routines = [pq.read_table(file)["request_type"].to_pylist() for file in files]
     assert routines and all(in_file == sorted(in_file) for in_file in routines)
+
+
+def test_the_open_rentals_and_the_last_id_come_from_one_scan(odd_day):
+    books, plans = odd_day
+    assert tuples(books.read("answer").where("request_id = 3").select("rental_id")) == [(21,)]
+    assert sorted(tuples(books.read("closing").select("rental_id", "request_id"))) == [(5, 2), (21, 4)]
+    changed = books.read("rental").where("rental_id IS NULL OR rental_id = 5").selectExpr("date(return_date)")
+    assert bag(changed) == {(None,): 1, (date(2023, 5, 2),): 2}
+    assert scans_of(plans, "/rental.parquet") == 3
