@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MAX_RANGES = 64
 _MAX_BUCKETS = 2048
 _FINEST_BUCKET_BITS = 8
+_BUCKET_BITS = (*range(_FINEST_BUCKET_BITS, 63, 8), 63)
 
 
 def id_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
@@ -17,14 +18,9 @@ def id_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
 
     Ids rise with time, so a recent batch is one range, and a late or dangling id adds only itself.
     """
-    ids = rows.select(key).dropna()
-    for bits in (*range(_FINEST_BUCKET_BITS, 63, 8), 63):
-        buckets = ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).take(_MAX_BUCKETS + 1)
-        if len(buckets) <= _MAX_BUCKETS:
-            break
-    if not buckets:
+    spans = _bucket_spans(rows.select(key).dropna(), key)
+    if not spans:
         return []
-    spans = sorted((low, high) for _, low, high in buckets)
     gaps = sorted(((left[1], right[0]) for left, right in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
     wide = [gap for gap in gaps[: MAX_RANGES - 1] if gap[1] - gap[0] > 1 << _FINEST_BUCKET_BITS]
     edges = sorted([spans[0][0], *(edge for gap in wide for edge in gap), spans[-1][1]])
@@ -53,3 +49,26 @@ def range_number(key: str, ends: Sequence[int]) -> Column:
         return F.when(F.get(table, below + step - 1) < F.col(key), below + step).otherwise(below)
 
     return F.aggregate(steps, F.lit(0), advance)
+
+
+def _bucket_spans(ids: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The lowest and highest id of each bucket, at the finest width that needs at most ``_MAX_BUCKETS``.
+
+    All widths are filled in one pass over the ids. The widest buckets are fetched first, and enough of them
+    to hold every width that fits and to show that the next one does not.
+    """
+    widths = (
+        ids.withColumn("bits", F.explode(F.lit(list(_BUCKET_BITS))))
+        .groupBy("bits", F.expr(f"shiftright({key}, bits)"))
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        .orderBy(F.desc("bits"))
+        .limit(len(_BUCKET_BITS) * _MAX_BUCKETS + 1)
+        .groupBy("bits")
+        .agg(F.collect_list(F.struct("low", "high")))
+    )
+    spans = []
+    for _, finer in sorted(widths.collect(), reverse=True):
+        if len(finer) > _MAX_BUCKETS:
+            break
+        spans = finer
+    return sorted(spans)

@@ -110,6 +110,16 @@ def test_stray_ids_get_ranges_of_their_own(spark, monkeypatch):
     assert ids.where(within("id", id_ranges(ids.limit(0), "id"))).isEmpty()
 
 
+@pytest.mark.parametrize(("step", "count"), [(2**8, 2048), (2**8, 2049), (2**8, 20_000), (2**40, 3000)])
+def test_ranges_take_one_pass_however_wide_the_buckets_get(spark, step, count):
+    ids = spark.range(0, step * count, step).union(frame(spark, "id bigint", [(None,), (0,), (-(2**62),)]))
+    with plans_of_actions() as plans:
+        found = id_ranges(ids, "id")
+    assert (found[0], found[1][0], found[-1][1]) == ((-(2**62), -(2**62)), 0, step * (count - 1))
+    assert ids.where(within("id", found)).count() == count + 2
+    assert len(plans) == 1
+
+
 def test_scattered_ids_are_all_covered_by_few_ranges(spark):
     ids = spark.range(5000).selectExpr("xxhash64(id) AS id")
     assert ids.where(within("id", id_ranges(ids, "id"))).count() == 5000
