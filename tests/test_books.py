@@ -1,5 +1,6 @@
 """Desk jobs over a log that arrives in any order, and their folders as the source of the next job."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -153,10 +154,11 @@ def test_only_calls_without_an_id_are_searched_for_repeats_again(odd_day):
 
 
 def test_permitted_calls_lie_together_by_routine(odd_day):
-    books, _ = odd_day
+    books, plans = odd_day
     files = Path(books.home("permitted_request").removeprefix("file:")).rglob("*.parquet")
     routines = [pq.read_table(file)["request_type"].to_pylist() for file in files]
     assert routines and all(in_file == sorted(in_file) for in_file in routines)
+    assert any(re.search(r"Sort \[table#\d+ ASC NULLS FIRST, request_type#", plan) for plan in plans)
 
 
 def test_the_open_rentals_and_the_last_id_come_from_one_scan(odd_day):
